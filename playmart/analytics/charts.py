@@ -81,9 +81,11 @@ def frequent_songs(log_records: DataFrame, share: float = 0.001) -> DataFrame:
         )
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # With a group key, no plays give no row; a merge of no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
     )
-    top = merged.where("n > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "n")
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "n")
     pair = F.from_json("item", "array<string>")
     return top.where(F.col("count") >= 0.75 * share * F.col("n")).select(
         pair[0].alias("song"),

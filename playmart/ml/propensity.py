@@ -19,19 +19,31 @@ from playmart.storage.scratch import materialize
 HORIZON_DAYS = 21
 
 # The dates at which users are described for training, in days from the cutoff.
-_TRAINING_DAYS = (-HORIZON_DAYS, -HORIZON_DAYS - 7)
+_TRAINING_DAYS = (-HORIZON_DAYS, -HORIZON_DAYS - 7, -HORIZON_DAYS - 14)
 
 
 def churn_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
     """(user_id, score, churned) for the users who were active in the three weeks before."""
     users = _snapshots(log_records, cutoff).where(F.col("idle_days") <= HORIZON_DAYS)
-    return _scored(users, ~F.col("returns"), "churned")
+    features = [
+        F.col("idle_days"),
+        F.log(F.col("active_days") / (F.col("known_days") + 3)),
+        *map(F.log1p, ["active_days_1w", "active_days_3w", "events_3w"]),
+        F.col("was_paid"),
+    ]
+    return _scored(users, features, ~F.col("returns"), "churned")
 
 
 def upgrade_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
-    """(user_id, score, upgraded) for the users who were seen as free and never as paid."""
+    """(user_id, score, upgraded) for the users who were seen as free and never as paid.
+
+    Upgrades are rare, so the model is kept small. Its main signal is how often a user opens the
+    upgrade page, as a rate that starts from one view in a hundred events.
+    """
     users = _snapshots(log_records, cutoff).where(F.col("was_free") & ~F.col("was_paid"))
-    return _scored(users, F.col("pays"), "upgraded")
+    interest = (F.col("upgrade_views") + 0.3) / (F.col("events") + 30)
+    features = [F.log(interest), F.log1p("upgrade_views"), F.log1p("active_days_3w")]
+    return _scored(users, features, F.col("pays"), "upgraded")
 
 
 def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
@@ -43,50 +55,50 @@ def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
 
 
 def _snapshots(log_records: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each user as of the cutoff (day 0) and of each training date: their past, and what follows."""
+    """Each user as of the cutoff (day 0) and of each training date: their past and what follows."""
     day = period_number(F.col("ts") - epoch_millis(cutoff), DAY_MS)
-    daily = user_events(log_records).groupBy("user_id", day.alias("day")).agg(
-        F.count_distinct("ts").alias("events"),
-        F.bool_or(F.col("level") == "free").alias("free"),
-        F.bool_or(F.col("level") == "paid").alias("paid"),
-        F.bool_or(F.col("page") == "Upgrade").alias("saw_upgrade"),
-        F.bool_or(F.col("page").isin("Downgrade", "Error", "Help")).alias("had_trouble"),
+    daily = (
+        user_events(log_records)
+        .groupBy("user_id", "ts")
+        .agg(
+            F.bool_or(F.col("level") == "free").alias("free"),
+            F.bool_or(F.col("level") == "paid").alias("paid"),
+            F.bool_or(F.col("page") == "Upgrade").alias("upgrade_view"),
+        )
+        .groupBy("user_id", day.alias("day"))
+        .agg(
+            F.count("*").alias("events"),
+            F.bool_or("free").alias("free"),
+            F.bool_or("paid").alias("paid"),
+            F.count_if("upgrade_view").alias("upgrade_views"),
+        )
     )
     age = F.col("as_of") - F.col("day")
-    past, future = age > 0, age.between(1 - HORIZON_DAYS, 0)
-
-    def ever(condition: Column) -> Column:
-        return F.count_if(condition) > 0
-
-    def recent(value: Column, days: int) -> Column:
-        return F.sum(F.when(age.between(1, days), value).otherwise(0))
-
-    idle_days = F.min(F.when(past, age))
-    amounts = [
-        idle_days,
-        F.least(F.max(F.when(past, age)), F.lit(HORIZON_DAYS)),
-        *(recent(value, days) for value in (F.lit(1), F.col("events")) for days in (7, HORIZON_DAYS)),
-        *(
-            F.count_if(F.col(flag) & age.between(1, HORIZON_DAYS))
-            for flag in ("paid", "saw_upgrade", "had_trouble")
-        ),
-    ]
+    past, lately, future = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
+    described = {
+        "idle_days": F.min(F.when(past, age)),
+        "known_days": F.max(F.when(past, age)),
+        "active_days": F.count_if(past),
+        "active_days_1w": F.count_if(age.between(1, 7)),
+        "active_days_3w": F.count_if(lately),
+        "events": sum_where(past, "events"),
+        "events_3w": sum_where(lately, "events"),
+        "upgrade_views": sum_where(past, "upgrade_views"),
+        "was_free": F.count_if(past & F.col("free")) > 0,
+        "was_paid": F.count_if(past & F.col("paid")) > 0,
+        "returns": F.count_if(future) > 0,
+        "pays": F.count_if(future & F.col("paid")) > 0,
+    }
     return (
         daily.withColumn("as_of", F.explode(F.lit([0, *_TRAINING_DAYS])))
         .groupBy("user_id", "as_of")
-        .agg(
-            F.array(*map(F.log1p, amounts)).alias("features"),
-            idle_days.alias("idle_days"),
-            ever(past & F.col("free")).alias("was_free"),
-            ever(past & F.col("paid")).alias("was_paid"),
-            ever(future).alias("returns"),
-            ever(future & F.col("paid")).alias("pays"),
-        )
+        .agg(*(value.alias(name) for name, value in described.items()))
     )
 
 
-def _scored(snapshots: DataFrame, outcome: Column, name: str) -> DataFrame:
-    examples = snapshots.select("user_id", "as_of", "features", outcome.alias(name))
+def _scored(snapshots: DataFrame, features: list[Column], outcome: Column, name: str) -> DataFrame:
+    numbers = F.array(*(feature.cast("double") for feature in features)).alias("features")
+    examples = snapshots.select("user_id", "as_of", numbers, outcome.alias(name))
     examples = materialize(examples, "snapshots")
     training, current = examples.where("as_of < 0"), examples.where("as_of = 0")
     total, positive = training.agg(F.count("*"), F.count_if(name)).first()

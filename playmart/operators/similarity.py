@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import shuffle_partitions, splittable_join
+from playmart.operators.joins import lookup_join, shuffle_partitions, splittable_join
 from playmart.operators.keyed import top_per_key
 from playmart.storage.scratch import materialize
 
@@ -105,13 +105,14 @@ def _with_crowds(overlaps: DataFrame, crowded: DataFrame, count: int) -> DataFra
     partners = own.toDF("partner_size", "partner", "partner_circle")
     direct = splittable_join(overlaps, own, ["size", "owner"], "left")
     direct = splittable_join(direct, partners, ["partner_size", "partner"], "left")
-    direct = splittable_join(direct, between, ["circle", "partner_circle"], "left")
+    # Most owners can be in one circle, so joins on circles have their hot keys salted.
+    direct = lookup_join(materialize(direct, "overlaps"), between, ["circle", "partner_circle"])
 
     smallest = ["partner_size", "partner"]
     best = top_per_key(partners, ["partner_circle"], smallest, count + 1)
     best = splittable_join(between, best, ["partner_circle"])
     best = top_per_key(best, ["circle", "crowds"], smallest, count + 1)
-    crowd_only = splittable_join(own, best, ["circle"])
+    crowd_only = lookup_join(own, materialize(best, "best-in-crowds"), ["circle"], "inner")
 
     both = direct.unionByName(crowd_only, allowMissingColumns=True)
     shared = F.max(F.zeroifnull("shared") + F.zeroifnull("crowds"))
@@ -154,8 +155,10 @@ def _band_signatures(sized: DataFrame, bands: int, band_rows: int) -> DataFrame:
 
 
 def _bucket_mates(members: DataFrame, min_members: int = 1) -> DataFrame:
-    """(left, right) for members of the same bucket. A large bucket is cut into tiles, so that no
-    task compares more than about a thousand members with another thousand.
+    """(left, right) for members of the same bucket.
+
+    A large bucket is cut into tiles, so that no task compares more than about a thousand members
+    with another thousand.
     """
     sizes = members.groupBy("bucket").count().where(F.col("count") >= min_members)
     tiles = F.ceil(F.col("count") / _TILE_SIZE)
@@ -166,5 +169,5 @@ def _bucket_mates(members: DataFrame, min_members: int = 1) -> DataFrame:
         "member",
     )
     left = tiled.toDF("bucket", "row", "column", "left")
-    right = tiled.toDF("bucket", "column", "row", "right")
-    return left.join(right.hint("shuffle_hash"), ["bucket", "row", "column"]).select("left", "right")
+    right = tiled.toDF("bucket", "column", "row", "right").hint("shuffle_hash")
+    return left.join(right, ["bucket", "row", "column"]).select("left", "right")

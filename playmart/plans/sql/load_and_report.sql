@@ -1,12 +1,12 @@
 -- The five standard reports on a warehouse that holds just this delivery.
 WITH staged_events AS (
     SELECT file_path, line_no,
-           epoch_ms(CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999 THEN ts END) AS start_time,
+           epoch_ms(if(ts BETWEEN -62135596800000 AND 253402300799999, ts, NULL)) AS start_time,
            try_cast(user_id AS BIGINT) AS user_id, nullif(level, 'NaN') AS level, session_id,
            nullif(location, 'NaN') AS location, nullif(user_agent, 'NaN') AS user_agent,
            nullif(first_name, 'NaN') AS first_name, nullif(last_name, 'NaN') AS last_name,
            nullif(gender, 'NaN') AS gender, nullif(song, 'NaN') AS song,
-           nullif(artist, 'NaN') AS artist, nullif(length, 'NaN') AS length
+           nullif(artist, 'NaN') AS artist, if(isnan(length), NULL, length) AS length
     FROM log_records
     WHERE coalesce(user_id = 'NaN' OR regexp_full_match(user_id, '[0-9]{1,18}'), true)
       AND coalesce(length(rtrim(nullif(level, 'NaN'), ' ')), 0) <= 32

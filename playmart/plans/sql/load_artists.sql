@@ -1,9 +1,11 @@
 -- The stored artists, and the first delivered record of each unseen one.
 WITH delivered AS (
     SELECT file_path, line_no, nullif(song_id, 'NaN') AS song_id, nullif(title, 'NaN') AS title,
-           nullif(artist_id, 'NaN') AS artist_id, year, nullif(duration, 'NaN') AS duration,
-           nullif(artist_name, 'NaN') AS name, nullif(artist_location, 'NaN') AS location,
-           nullif(artist_latitude, 'NaN') AS latitude, nullif(artist_longitude, 'NaN') AS longitude
+           nullif(artist_id, 'NaN') AS artist_id, year,
+           if(isnan(duration), NULL, duration) AS duration, nullif(artist_name, 'NaN') AS name,
+           nullif(artist_location, 'NaN') AS location,
+           if(isnan(artist_latitude), NULL, artist_latitude) AS latitude,
+           if(isnan(artist_longitude), NULL, artist_longitude) AS longitude
     FROM song_records
     WHERE song_id IS DISTINCT FROM ''
 )

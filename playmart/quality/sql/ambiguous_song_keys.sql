@@ -1,11 +1,12 @@
 -- The titles, artists and durations that several delivered song ids share.
 WITH plays AS (
     SELECT nullif(song, 'NaN') AS song, nullif(artist, 'NaN') AS artist,
-           nullif(length, 'NaN') AS length
+           if(isnan(length), NULL, length) AS length
     FROM log_records WHERE page = 'NextSong'
 ), songs AS (
     SELECT file_path, line_no, song_id, nullif(title, 'NaN') AS title,
-           nullif(artist_name, 'NaN') AS artist_name, nullif(duration, 'NaN') AS duration
+           nullif(artist_name, 'NaN') AS artist_name,
+           if(isnan(duration), NULL, duration) AS duration
     FROM song_records WHERE song_id NOT IN ('', 'NaN')
 )
 SELECT title, artist_name, duration, count(DISTINCT song_id) AS song_ids,

@@ -1,11 +1,12 @@
 -- Per day, the plays that the delivered and the stored songs resolve.
 WITH plays AS (
     SELECT nullif(song, 'NaN') AS song, nullif(artist, 'NaN') AS artist,
-           nullif(length, 'NaN') AS length, epoch_ms(ts)::DATE AS play_date
+           if(isnan(length), NULL, length) AS length, epoch_ms(ts)::DATE AS play_date
     FROM log_records WHERE page = 'NextSong' AND ts BETWEEN -62135596800000 AND 253402300799999
 ), songs AS (
     SELECT file_path, line_no, song_id, nullif(title, 'NaN') AS title,
-           nullif(artist_name, 'NaN') AS artist_name, nullif(duration, 'NaN') AS duration
+           nullif(artist_name, 'NaN') AS artist_name,
+           if(isnan(duration), NULL, duration) AS duration
     FROM song_records WHERE song_id NOT IN ('', 'NaN')
 ), matched AS (
     SELECT play_date,

@@ -194,3 +194,4 @@ COUNT_HOURS = Stream("count_hours", LOG_RECORDS, _count_hours, prepare=_instants
 RANK_SONGS = Stream("rank_songs", LOG_RECORDS, _rank_songs, prepare=_song_plays)
 EXTEND_VISITS = Stream("extend_visits", LOG_RECORDS, _extend_visits, prepare=_instants)
 RAISE_ALERTS = Stream("raise_alerts", LOG_RECORDS, _raise_alerts, prepare=_levels)
+STREAMS = (COUNT_HOURS, RANK_SONGS, EXTEND_VISITS, RAISE_ALERTS)

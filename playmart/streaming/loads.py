@@ -93,3 +93,4 @@ INGEST_LINES = Stream("ingest_lines", LINES, _ingest_lines)
 LOAD_CATALOG = Stream("load_catalog", SONG_RECORDS, _load_catalog)
 LOAD_SONGPLAYS = Stream("load_songplays", LOG_RECORDS, _load_songplays, prepare=_plays)
 UPSERT_USERS = Stream("upsert_users", LOG_RECORDS, _upsert_users, prepare=_latest_levels)
+STREAMS = (INGEST_LINES, LOAD_CATALOG, LOAD_SONGPLAYS, UPSERT_USERS)
