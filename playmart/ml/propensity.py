@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import sum_where
 from playmart.functions.clock import DAY_MS, epoch_millis, period_number
 from playmart.sources.events import user_events
 from playmart.storage.scratch import materialize
