@@ -30,10 +30,8 @@ def weekly_chart(songplays: DataFrame, size: int = 15) -> DataFrame:
 
     standing = F.struct((-F.col("plays")).alias("fewer_plays"), "song", "artist")
     week_before = chart.select(F.date_sub("week_start", 7).alias("week_start"), "song", "artist")
-    entries = materialize(
-        tallies.join(week_before, week_song, "left_semi").select("week_start", standing.alias("entry")),
-        "chart-entries",
-    )
+    entries = tallies.join(week_before, week_song, "left_semi")
+    entries = materialize(entries.select("week_start", standing.alias("entry")), "chart-entries")
     earlier = (
         lookup_join(tallies, entries, ["week_start"], "inner")
         .where(standing <= F.col("entry"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import hour_number
 from playmart.functions.values import folded, is_known, is_play
 from playmart.operators.graph import connected_components, pagerank
 from playmart.operators.joins import splittable_join
@@ -40,10 +41,11 @@ def identity_groups(song_records: DataFrame, artists: DataFrame) -> DataFrame:
     Each id is linked only to the lowest id with its name, which connects the same ids as linking
     every pair would.
     """
-    listed = song_records.select("artist_id", "artist_name").union(artists.select("artist_id", "name"))
     name = F.col("artist_name")
     names = (
-        listed.where(is_known(F.col("artist_id")))
+        song_records.select("artist_id", name)
+        .union(artists.select("artist_id", "name"))
+        .where(is_known(F.col("artist_id")))
         .select("artist_id", F.when(is_known(name), folded(name)).alias("name"))
         .distinct()
     )
@@ -62,7 +64,7 @@ def transition_rank(songplays: DataFrame, iterations: int = 20, damping: float =
     """The PageRank of each played catalogue song, over the steps from one song to the next."""
     session, order = ["user_id", "session_id"], ["start_time", "song_id"]
     plays = songplays.select(*session, *order).dropna().distinct()
-    hour = F.unix_date(F.to_date("start_time")) * 24 + F.hour("start_time")
+    hour = hour_number(F.col("start_time"))
     steps = materialize(
         with_next(plays, session, order, hour, "song_id", "target")
         .groupBy(F.col("song_id").alias("source"), "target")

@@ -7,6 +7,7 @@ others count facts. A report counts its own label, so a group whose label is nul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import sum_where
 from playmart.operators.joins import lookup_join
 from playmart.operators.keyed import union_all
 
@@ -29,11 +30,10 @@ def activity_by(songplays: DataFrame, time: DataFrame, field: str) -> DataFrame:
     Facts are counted per instant before the join, so that one busy instant cannot skew it.
     """
     per_instant = songplays.groupBy("start_time").count()
-    facts = F.sum(F.when(F.col(field).isNotNull(), F.col("count")).otherwise(0))
     return (
         per_instant.join(time, "start_time")
         .groupBy(field)
-        .agg(facts.alias("users"))
+        .agg(sum_where(F.isnotnull(field)).alias("users"))
         .select("users", field)
         .orderBy(F.asc_nulls_last(field))
     )
@@ -61,7 +61,7 @@ def standard_reports(songplays: DataFrame, time: DataFrame) -> DataFrame:
         ("top_locations", top_locations(songplays), "location", _busiest_first("location")),
         ("users_by_level", users_by_level(songplays), "level", None),
     ]
-    return union_all(_report_section(*section) for section in sections)
+    return union_all(_section(*section) for section in sections)
 
 
 def activity_cube(songplays: DataFrame, users: DataFrame, time: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def _busiest_first(*labels: str) -> list[Column]:
     return [F.desc("users"), *map(F.asc_nulls_last, labels)]
 
 
-def _report_section(name: str, rows: DataFrame, label: str, order: list[Column] | None) -> DataFrame:
+def _section(name: str, rows: DataFrame, label: str, order: list[Column] | None) -> DataFrame:
     in_report = Window.partitionBy("report").orderBy(order or [F.asc_nulls_last(label)])
     detail = F.col("detail") if "detail" in rows.columns else F.lit(None).cast("string")
     return rows.withColumn("report", F.lit(name)).select(

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import wall_clock
-from playmart.functions.values import is_play
-from playmart.operators.joins import splittable_join
+from playmart.functions.aggregates import latest
+from playmart.functions.clock import DAY_MS, period_number, wall_clock
+from playmart.functions.values import first_label, is_play
+from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.keyed import last_per_key, union_all
 from playmart.operators.sequences import with_next, with_position, with_previous
 from playmart.schemas import ARRIVAL
@@ -16,14 +17,14 @@ from playmart.storage.scratch import materialize
 def level_history(log_records: DataFrame) -> DataFrame:
     """Each user's unbroken runs of one level, by event time, as periods without gaps."""
     user, by_time = ["user_id"], ["ts"]
-    levels = last_per_key(level_events(log_records), user + by_time).select("user_id", "ts", "level")
-    compared = with_previous(levels, user, by_time, clock_hour(), "level", "previous")
-    changed = compared.where(~F.col("level").eqNullSafe(F.col("previous"))).drop("previous")
-    runs = with_position(materialize(changed, "level-changes"), user, by_time, "run", clock_hour())
+    levels = _possible_changes(level_events(log_records))
+    compared = with_previous(levels, user, by_time, clock_hour(), "paid", "was_paid")
+    changes = compared.where(~F.col("paid").eqNullSafe(F.col("was_paid"))).drop("was_paid")
+    runs = with_position(materialize(changes, "level-changes"), user, by_time, "run", clock_hour())
     return with_next(runs, user, by_time, clock_hour(), "ts", "next_ts").select(
         "user_id",
         F.col("run").cast("int").alias("version"),
-        "level",
+        F.when(F.col("paid"), "paid").otherwise("free").alias("level"),
         wall_clock(F.col("ts")).alias("valid_from"),
         wall_clock(F.col("next_ts")).alias("valid_to"),
         F.isnull("next_ts").alias("is_current"),
@@ -39,7 +40,7 @@ def paying_users(log_records: DataFrame) -> DataFrame:
     day_ends = (
         level_events(log_records)
         .groupBy("user_id", F.to_date("start_time").alias("activity_date"))
-        .agg(F.max_by("level", F.struct("ts", *ARRIVAL)).alias("level"))
+        .agg(latest("level").alias("level"))
     )
     before = F.lag("level").over(Window.partitionBy("user_id").orderBy("activity_date"))
 
@@ -65,29 +66,63 @@ def paying_users(log_records: DataFrame) -> DataFrame:
 
 def upgrade_funnel(log_records: DataFrame) -> DataFrame:
     """How many users play for free, see the upgrade page, submit it and play as paid, in order."""
-    events = user_events(log_records)
+    steps = {
+        "free_play": is_play() & (F.col("level") == "free"),
+        "upgrade_page": F.col("page") == "Upgrade",
+        "upgrade_submitted": F.col("page") == "Submit Upgrade",
+        "paid_play": is_play() & (F.col("level") == "paid"),
+    }
+    # Plays are most of the log, but only a user's first free and last paid play can matter.
+    step = F.col("step_name")
+    chances = materialize(
+        user_events(log_records)
+        .withColumn("step_name", first_label(steps))
+        .dropna(subset="step_name")
+        .groupBy("user_id", step, F.when(~is_play(), F.col("ts")).alias("viewed"))
+        .agg(F.when(step == "paid_play", F.max("ts")).otherwise(F.min("ts")).alias("ts"))
+        .drop("viewed"),
+        "funnel-chances",
+    )
+    first, *later = steps
+    reached = [chances.where(step == first)]
+    for name in later:
+        since = reached[-1].select("user_id", F.col("ts").alias("since"))
+        tried = splittable_join(chances.where(step == name), since, ["user_id"]).where("ts > since")
+        reached.append(tried.groupBy("user_id", step).agg(F.min("ts").alias("ts")))
+
+    counts = F.array(*(F.count_if(step == name) for name in steps)).alias("counts")
+    place = F.col("place")
+    return (
+        union_all(reached)
+        .agg(counts)
+        .select("counts", F.posexplode("counts").alias("place", "users"))
+        .select(
+            (place + 1).alias("step"),
+            F.get(F.lit(list(steps)), place).alias("step_name"),
+            "users",
+            F.try_divide("users", F.get("counts", place - 1)).alias("conversion"),
+        )
+    )
 
-    def plays_at(level: str, pick: Column) -> DataFrame:
-        plays = events.where(is_play() & (F.col("level") == level))
-        return plays.groupBy("user_id").agg(pick.alias("ts"))
 
-    def views_of(page: str) -> DataFrame:
-        return events.where(F.col("page") == page).select("user_id", "ts")
+def _possible_changes(events: DataFrame) -> DataFrame:
+    """(user_id, ts, paid) for the events at which a level can have changed, one per instant.
 
-    # Plays are most of the log, but only a user's first free and last paid play can matter.
-    later_steps = {
-        "upgrade_page": views_of("Upgrade"),
-        "upgrade_submitted": views_of("Submit Upgrade"),
-        "paid_play": plays_at("paid", F.max("ts")),
-    }
-    reached = [plays_at("free", F.min("ts"))]
-    for chances in later_steps.values():
-        tried = splittable_join(chances, reached[-1].withColumnRenamed("ts", "since"), ["user_id"])
-        reached.append(tried.where("ts > since").groupBy("user_id").agg(F.min("ts").alias("ts")))
-
-    counts = union_all(
-        users.agg(F.lit(step).alias("step"), F.lit(name).alias("step_name"), F.count("*").alias("users"))
-        for step, (name, users) in enumerate(zip(["free_play", *later_steps], reached), start=1)
+    Of a user's day with a single level that is only the first event, so few rows are shuffled.
+    """
+    user_day = ["user_id", "day"]
+    events = events.select(
+        "user_id",
+        period_number(F.col("ts"), DAY_MS).alias("day"),
+        "ts",
+        (F.col("level") == "paid").alias("paid"),
+        *ARRIVAL,
+    )
+    days = events.groupBy(user_day).agg(
+        F.min("ts").alias("ts"),
+        F.when(F.bool_and("paid") == F.bool_or("paid"), F.bool_or("paid")).alias("paid"),
     )
-    previous = F.lag("users").over(Window.orderBy("step"))
-    return counts.withColumn("conversion", F.try_divide("users", previous))
+    days = materialize(days, "level-days")
+    mixed = lookup_join(events, days.where("paid IS NULL").select(user_day), user_day, "left_semi")
+    both = union_all([days.dropna(), last_per_key(mixed, ["user_id", "ts"])])
+    return both.select("user_id", "ts", "paid")

@@ -8,6 +8,7 @@ busy the account is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import hour_number
 from playmart.operators.joins import splittable_join
 
 PAUSE_MINUTES = 30
@@ -15,8 +16,7 @@ PAUSE_MINUTES = 30
 
 def cell(time: Column) -> Column:
     """The number of the cell in which a time falls."""
-    minutes = F.unix_date(F.to_date(time)).cast("bigint") * 1440 + F.hour(time) * 60 + F.minute(time)
-    return F.floor(minutes / PAUSE_MINUTES)
+    return F.floor((hour_number(time) * 60 + F.minute(time)) / PAUSE_MINUTES)
 
 
 def with_visit_no(spans: DataFrame) -> DataFrame:

@@ -14,3 +14,8 @@ def sum_where(condition: Column, value: str = "count") -> Column:
 def first_arrived(*columns: str) -> Column:
     """A struct of `columns` from the group's first row to arrive, nulls included."""
     return F.min_by(F.struct(*columns), F.struct(*ARRIVAL))
+
+
+def latest(column: str) -> Column:
+    """The value at the group's highest `ts`; of several, the last to arrive."""
+    return F.max_by(column, F.struct("ts", *ARRIVAL))

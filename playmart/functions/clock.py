@@ -36,6 +36,16 @@ def period_number(ts: Column, period_ms: int) -> Column:
     return F.floor(ts / period_ms)
 
 
+def hour_number(time: Column) -> Column:
+    """How many whole hours lie between the epoch and a wall-clock time."""
+    return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
+
+
+def hour_start(time: Column) -> Column:
+    """The beginning of a time's clock hour. `date_trunc` would go through the session's zone."""
+    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
+
+
 def week_start(time: Column) -> Column:
     """The Monday on or before a date or time."""
     return F.date_sub(F.to_date(time), F.weekday(time))

@@ -20,6 +20,11 @@ def is_empty(text: Column) -> Column:
     return text.eqNullSafe("")
 
 
+def is_missing(text: Column) -> Column:
+    """Whether text is null or "NaN", which a load turns into null. Empty text is a value."""
+    return text.isNull() | (text == NAN_TEXT)
+
+
 def is_known(text: Column) -> Column:
     """Whether text names something: it is not null, empty or "NaN"."""
     return text.isNotNull() & ~text.isin("", NAN_TEXT)
@@ -56,12 +61,14 @@ def first_label(cases: dict[str, Column]) -> Column:
 
 
 def nan_to_null(rows: DataFrame, *columns: str) -> DataFrame:
-    """Turn the text "NaN" and the number NaN into null, in the named columns or in all.
+    """Turn the text "NaN" and the number NaN into null, in all columns or only in `columns`.
 
     Producers write both for a missing value. Empty text and 0 are values and stay.
     """
     cleaned = {}
-    for name, kind in rows.select(*columns or "*").dtypes:
+    for name, kind in rows.dtypes:
+        if columns and name not in columns:
+            continue
         if kind == "string":
             cleaned[name] = F.nullif(F.col(name), F.lit(NAN_TEXT))
         elif kind == "double":

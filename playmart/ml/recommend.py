@@ -36,12 +36,13 @@ def candidates(plays: DataFrame, count: int = 10, prior: float = 30.0) -> DataFr
 
     # The ranks that a very busy account must look at are listed by many tasks.
     depth, first = F.col("known") + count, F.col("first_rank")
+    last = F.least(first + _RANKS_PER_TASK - 1, depth)
     wanted = (
         shelved.groupBy("user_id", "shelf")
         .agg(F.count("*").alias("known"))
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
         .repartition(shuffle_partitions(plays), "user_id", "shelf", "first_rank")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_TASK - 1, depth))))
+        .withColumn("rank", F.explode(F.sequence(first, last)))
     )
     is_artist = F.col("shelf") != _ALL_SONGS
     own_taste = F.when(is_artist, F.col("known") / F.col("shelf_listeners")).otherwise(0.0)

@@ -1,10 +1,11 @@
 """Segments of users who are active at similar hours of the day."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import side_by_side
 from playmart.sources.events import user_events
 from playmart.storage.scratch import materialize
 
@@ -29,9 +30,14 @@ def with_segments(users: DataFrame, count: int = 4, starts: int = 3) -> DataFram
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector("hour_shares"))
-    kmeans = KMeans(k=count, initMode="random", maxIter=15, tol=1e-3, predictionCol="segment")
-    models = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+    def fitted(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=count, initMode="random", maxIter=15, tol=1e-3, seed=seed)
+        return kmeans.setPredictionCol("segment").fit(points)
+
+    models = side_by_side(users.sparkSession, fitted, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

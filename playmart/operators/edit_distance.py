@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 def segments(text: Column, edits: int) -> Column:
     """An array with a join key for each of the text's segments."""
-    size = F.length(text)
-    return F.transform(F.lit(list(range(edits + 1))), lambda i: _key(text, size, i, F.lit(0), edits))
+    numbers = F.lit(list(range(edits + 1)))
+    return F.transform(numbers, lambda i: _key(text, F.length(text), i, F.lit(0), edits))
 
 
 def probes(text: Column, edits: int) -> Column:

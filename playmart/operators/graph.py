@@ -1,12 +1,14 @@
-"""Iterative graph algorithms. Each step is written down, so a lost executor costs one step."""
+"""Iterative graph algorithms. Their steps are written down, so a lost executor costs only a few."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import shuffle_partitions, splittable_join
+from playmart.operators.joins import partitions_for, splittable_join
+from playmart.operators.keyed import union_all
 from playmart.storage.scratch import cached, materialize
 
-_LINKS_PER_SHARD = 100_000
+_ROUTES_PER_SHARD = 100_000
+_ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,27 +27,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(node, score) for the distinct `nodes` and their links (source, target, weight).
 
-    A node without outgoing links hands its score to all nodes evenly. The links are partitioned
+    A node without outgoing links hands its score to all nodes evenly. The routes are partitioned
     once, with those of a hub spread over several shards; after that only scores are shuffled.
     """
-    links = materialize(_shares(nodes, links), "links")
-    own = links.where(F.col("shards").isNotNull())
-    count = own.count()
-    scores = own.select("source", "shards", F.lit(1 / max(count, 1)).alias("score"))
-    with cached(links.repartition(shuffle_partitions(links), "source", "shard")) as placed:
-        for _ in range(iterations if count else 0):
-            received = materialize(
-                scores.selectExpr("source", "explode(sequence(0, shards - 1)) AS shard", "score")
+    routes = materialize(_routes(nodes, links, damping), "routes")
+    # Every node starts with an even share, which is what the pool hands out.
+    scores = routes.where(_is_pool("source")).selectExpr("target", "shards", "share AS score")
+    placed = routes.repartition(partitions_for(routes, _ROUTES_PER_SHARD), "source", "shard")
+    with cached(placed.sortWithinPartitions("source", "shard")) as placed:
+        for iteration in range(1, iterations + 1):
+            scores = (
+                scores.withColumnRenamed("target", "source")
+                .selectExpr("source", "explode(sequence(0, shards - 1)) AS shard", "score")
                 .join(placed.hint("shuffle_merge"), ["source", "shard"])
-                .groupBy("target")
-                .agg(F.expr("max(shards) AS shards"), F.expr("sum(score * share) AS received")),
-                "scores",
+                .groupBy("target", "shards")
+                .agg(F.expr("sum(score * share) AS score"))
             )
-            # Scores sum to 1, so whatever didn't travel along a link is shared out evenly.
-            even_share = (1 - damping * received.selectExpr("sum(received)").first()[0]) / count
-            score = even_share + damping * F.col("received")
-            scores = received.select("target", "shards", score).toDF("source", "shards", "score")
-    return scores.select(F.col("source").alias("node"), "score")
+            if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+                scores = materialize(scores, "scores")
+    return scores.where(~_is_pool("target")).select("target.node", "score")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -73,20 +73,42 @@ def _only_stars(edges: DataFrame) -> bool:
     return per_node.where("end = 0 AND edges > 1").isEmpty()
 
 
-def _shares(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each link's share of its source's weight, and the shard that it lies in.
+def _routes(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """(source, shard, target, shards, share): what one iteration moves from vertex to vertex.
 
-    Every node also gets an empty link to itself, which keeps it in each iteration and carries
-    its number of shards.
+    One more vertex, the pool, holds all score that is about to be shared out evenly. Whatever a
+    route brings to a node that the node won't pass along a link is also booked to the pool. So an
+    iteration is one join and one sum, and needs no total over all nodes. `shards` is the target's.
     """
-    shards = F.ceil(F.count("*") / _LINKS_PER_SHARD).cast("int")
-    own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = links.unionByName(own, allowMissingColumns=True)
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"), shards.alias("shards"))
-    return splittable_join(links, totals, ["source"]).select(
+    pool = _vertex(F.lit(None).cast(nodes.schema["node"].dataType))
+    even = nodes.select(pool, _vertex(F.col("node")), F.lit(1.0))
+    linked = links.select(_vertex(F.col("source")), _vertex(F.col("target")), "weight")
+    edges = even.union(linked).toDF("source", "target", "weight")
+    shards = F.ceil(F.count("*") / _ROUTES_PER_SHARD).cast("int").alias("shards")
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("total"), shards)
+
+    passed_on = F.when(_is_pool("source"), 1.0).otherwise(damping)
+    to_nodes = splittable_join(edges, senders, ["source"]).select(
         "source",
         F.pmod(F.hash("target"), "shards").alias("shard"),
         "target",
-        F.zeroifnull(F.col("weight") / F.col("total")).alias("share"),
-        F.when(F.isnull("weight"), F.col("shards")).alias("shards"),
+        (passed_on * F.col("weight") / F.col("total")).alias("share"),
     )
+    receivers = senders.select(F.col("source").alias("target"), "shards")
+    to_nodes = splittable_join(to_nodes, receivers, ["target"], "left")
+
+    left_over = F.when(F.isnull("shards"), 1.0).otherwise(1 - damping)
+    to_pool = to_nodes.groupBy("source", "shard").agg(
+        F.sum(F.col("share") * left_over).alias("share")
+    )
+    to_pool = to_pool.withColumns({"target": pool, "shards": nodes.agg(shards).scalar()})
+    return union_all([to_nodes.fillna(1, "shards"), to_pool])
+
+
+def _vertex(node: Column) -> Column:
+    """A node inside a struct, where even the pool's null is equal to itself in a join."""
+    return F.struct(node.alias("node"))
+
+
+def _is_pool(vertex: str) -> Column:
+    return F.isnull(f"{vertex}.node")

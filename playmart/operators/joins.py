@@ -1,8 +1,9 @@
 """Equi-joins that stay parallel when one key holds much of the large side."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MAX_HOT_KEYS = 500
@@ -14,18 +15,23 @@ _NESTED_TYPES = ("array", "map", "struct")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
-    """Join event-sized `rows` to a `lookup` that has few rows per key, as a left or inner join.
+    """Join event-sized `rows` to a `lookup` that has few rows per key.
 
-    The lookup is measured first. If it fits the session's broadcast threshold, `rows` are not
-    shuffled at all. Otherwise the busiest keys are salted over many tasks, and only their lookup
-    rows are copied.
+    `how` is left, inner, left_semi or left_anti. The lookup is measured first. If it fits the
+    session's broadcast threshold, `rows` are not shuffled at all. Otherwise the busiest keys are
+    salted over many tasks, and only their lookup rows are copied. They are found in a sample of
+    `rows`, or of `sampled`: a table with much the same keys that is cheaper to read.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold >= 0 and size_in_bytes(lookup) <= threshold:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+    hot = _hot_digests(rows if sampled is None else sampled, keys)
+    return _salted_join(rows, lookup, keys, how, hot)
 
 
 def splittable_join(
@@ -42,6 +48,22 @@ def splittable_join(
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct `wanted`, or all rows if that would take a shuffle.
+
+    It saves work for a later step that gives the same result either way.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(rows.columns)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table's measured size is within the session's broadcast threshold."""
+    threshold = broadcast_threshold(rows.sparkSession)
+    return threshold >= 0 and size_in_bytes(rows) <= threshold
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Roughly the memory that a table's rows take, measured from the data itself."""
     size = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
@@ -53,20 +75,37 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join with hot keys salted. The sample only picks them; every row is joined."""
-    digest = F.xxhash64(*keys)
-    sample = rows.select(digest.alias("digest")).sample(_HOT_SAMPLE_FRACTION, seed=0)
+def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Like `shuffle_partitions`, but fewer for a small table, which is counted to tell."""
+    return min(rows.count() // rows_per_task + 1, shuffle_partitions(rows))
+
+
+def _hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the busiest keys. The sample only picks them; every row gets joined."""
+    sample = rows.select(F.xxhash64(*keys).alias("digest")).sample(_HOT_SAMPLE_FRACTION, seed=0)
     busy = sample.groupBy("digest").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    is_hot = digest.isin([row.digest for row in busy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)])
+    return [row.digest for row in busy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
 
-    salts = F.when(is_hot, min(4 * shuffle_partitions(rows), _MAX_SALTS)).otherwise(1)
-    # The salt comes from the row's content, so a retried task sends it to the same place.
-    left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: list[int]
+) -> DataFrame:
+    spread = min(4 * shuffle_partitions(rows), _MAX_SALTS)
+    salts = F.when(F.xxhash64(*keys).isin(hot), spread).otherwise(1)
+    # Unlike a hash of the row, the task's number also parts exact copies. Unlike a random number,
+    # it is the same when a lost task runs again.
+    left = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

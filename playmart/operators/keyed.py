@@ -12,8 +12,8 @@ Order = Sequence[str | Column]
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables that have the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of several tables, by column name. A column that a table lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def top_per_key(
@@ -59,7 +59,7 @@ def upsert(
     )
     old, new = F.col("old"), F.col("new")
     kept, current = F.coalesce(old, new), F.coalesce(new, old)
-    before, after = (F.struct(*(row[name].alias(name) for name in update)) for row in (old, current))
+    before, after = (F.struct(*(row[n].alias(n) for n in update)) for row in (old, current))
     action = F.when(old.isNull(), "inserted").when(before != after, "updated")
     return both.select(
         *keys,

@@ -1,42 +1,60 @@
-"""Jaccard similarity between many sets, each given as distinct rows of (owner, element)."""
+"""Jaccard similarity between many sets, each given as distinct rows of (owner, element).
+
+Inside this module a *member* is a struct of a set's size and its owner, which sorts small first.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, shuffle_partitions, splittable_join
-from playmart.operators.keyed import top_per_key
+from playmart.operators.keyed import top_per_key, union_all
+from playmart.operators.sequences import with_position
 from playmart.storage.scratch import materialize
 
 _TILE_SIZE = 1024
 _ELEMENTS_PER_TASK = 50_000
 _BANDS_PER_GROUP = 8
+_PAIR = ["size", "owner", "partner_size", "partner"]
 
 
 def similar_pairs(
-    sets: DataFrame, threshold: float, min_size: int = 1, bands: int = 96, band_rows: int = 4
+    sets: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    bands: int = 96,
+    band_rows: int = 4,
+    crowd_size: int = 64,
 ) -> DataFrame:
     """(owner, partner, similarity) for pairs at or above `threshold`, the lower owner first.
 
     MinHash bands propose pairs, and each proposal is verified against the whole sets. So the
     similarities are exact, but a pair of similarity s is missed with the probability
     (1 - s ** band_rows) ** bands, which the defaults make 0.2% for s = 0.5.
+
+    One very common element can draw a crowd of otherwise unlike sets into a bucket. A bucket of
+    more than `crowd_size` is therefore split by its sets' rarest elements, which loses no pair.
     """
-    sized = splittable_join(sets, _sizes(sets, min_size), ["owner"])
-    sized = materialize(sized, "sets")
-    signatures = _band_signatures(sized, bands, band_rows)
-    small, large = F.col("left"), F.col("right")
+    members = materialize(_members(sets, min_size), "sets")
+    buckets = _band_signatures(members, bands, band_rows)
+    buckets = materialize(_with_company(buckets, "bucket"), "buckets")
+    mates = _pairs_within(buckets.where(F.col("owners") <= crowd_size), "bucket")
+    crowded = buckets.where(F.col("owners") > crowd_size)
+    if not crowded.isEmpty():
+        split = splittable_join(_rarest_elements(members, threshold), crowded, ["member"])
+        split = split.select(F.xxhash64("bucket", "element").alias("bucket"), "member")
+        mates = mates.union(_bucket_mates(split, min_members=2).where("left < right"))
+
     proposed = (
-        _bucket_mates(signatures, min_members=2)
-        .where((small < large) & (small.size >= threshold * large.size))
-        .select("left.owner", "left.size", "right.owner", "right.size")
-        .toDF("owner", "size", "partner", "partner_size")
+        mates.where(F.col("left.size") >= threshold * F.col("right.size"))
+        .select("left.*", "right.*")
+        .toDF(*_PAIR)
         .distinct()
     )
-    elements = sized.select("owner", "element")
+    elements = members.select("member.owner", "element")
     return (
         splittable_join(proposed, elements, ["owner"])
         .join(elements.toDF("partner", "element"), ["partner", "element"], "left_semi")
-        .groupBy(*proposed.columns)
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("shared"))
         .select(
             F.least("owner", "partner").alias("owner"),
@@ -56,23 +74,16 @@ def closest_partners(
     lower partner. Only elements with at most `crowd_size` owners pair them directly, so that work
     is linear in the input. Larger crowds go through `_with_crowds`, which doesn't pair owners.
     """
-    members = splittable_join(sets, _sizes(sets, min_shared), ["owner"]).select(
-        "element", F.struct("size", "owner").alias("member")
-    )
-    owners = members.groupBy("element").agg(F.count("*").alias("owners")).where("owners > 1")
-    members = materialize(splittable_join(members, owners, ["element"]), "members")
-
-    overlaps = (
-        members.where(F.col("owners") <= crowd_size)
-        .repartition(shuffle_partitions(sets), "element")
-        .groupBy("element")
-        .agg(F.collect_list("member").alias("members"))
-        .select(F.inline("members"), "members")
-        .select("size", "owner", F.inline("members").alias("partner_size", "partner"))
-        .where("owner != partner")
-        .groupBy("size", "owner", "partner_size", "partner")
+    members = materialize(_with_company(_members(sets, min_shared), "element"), "members")
+    one_way = (
+        _pairs_within(members.where(F.col("owners") <= crowd_size), "element")
+        .select("left.*", "right.*")
+        .toDF(*_PAIR)
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("shared"))
     )
+    both_ways = F.stack(F.lit(2), *_PAIR, *_PAIR[2:], *_PAIR[:2]).alias(*_PAIR)
+    overlaps = one_way.select(both_ways, "shared")
     crowded = members.where(F.col("owners") > crowd_size)
     if not crowded.isEmpty():
         overlaps = _with_crowds(overlaps, crowded, count)
@@ -106,7 +117,7 @@ def _with_crowds(overlaps: DataFrame, crowded: DataFrame, count: int) -> DataFra
     direct = splittable_join(overlaps, own, ["size", "owner"], "left")
     direct = splittable_join(direct, partners, ["partner_size", "partner"], "left")
     # Most owners can be in one circle, so joins on circles have their hot keys salted.
-    direct = lookup_join(materialize(direct, "overlaps"), between, ["circle", "partner_circle"])
+    direct = lookup_join(direct, between, ["circle", "partner_circle"])
 
     smallest = ["partner_size", "partner"]
     best = top_per_key(partners, ["partner_circle"], smallest, count + 1)
@@ -114,21 +125,39 @@ def _with_crowds(overlaps: DataFrame, crowded: DataFrame, count: int) -> DataFra
     best = top_per_key(best, ["circle", "crowds"], smallest, count + 1)
     crowd_only = lookup_join(own, materialize(best, "best-in-crowds"), ["circle"], "inner")
 
-    both = direct.unionByName(crowd_only, allowMissingColumns=True)
     shared = F.max(F.zeroifnull("shared") + F.zeroifnull("crowds"))
-    return both.groupBy("size", "owner", "partner_size", "partner").agg(shared.alias("shared"))
+    return union_all([direct, crowd_only]).groupBy(_PAIR).agg(shared.alias("shared"))
 
 
-def _sizes(sets: DataFrame, at_least: int) -> DataFrame:
+def _members(sets: DataFrame, min_size: int) -> DataFrame:
+    """(element, member) for the sets that are large enough."""
     sizes = sets.groupBy("owner").agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") >= at_least)
+    sized = splittable_join(sets, sizes.where(F.col("size") >= min_size), ["owner"])
+    return sized.select("element", F.struct("size", "owner").alias("member"))
+
+
+def _with_company(members: DataFrame, group: str) -> DataFrame:
+    """The rows that aren't alone in their group, with the group's number of `owners`."""
+    owners = members.groupBy(group).agg(F.count("*").alias("owners")).where("owners > 1")
+    return splittable_join(members, owners, [group])
 
 
 def _jaccard() -> Column:
     return F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))
 
 
-def _band_signatures(sized: DataFrame, bands: int, band_rows: int) -> DataFrame:
+def _rarest_elements(members: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest elements: so many that two similar sets must have one of them in common.
+
+    This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+    """
+    counted = splittable_join(members, members.groupBy("element").count(), ["element"])
+    ranked = with_position(counted, ["member"], ["count", "element"], "rarity")
+    size = F.col("member.size")
+    return ranked.where(F.col("rarity") <= size - F.ceil(threshold * size) + 1)
+
+
+def _band_signatures(members: DataFrame, bands: int, band_rows: int) -> DataFrame:
     """(bucket, member): one bucket per set and band, named by the band's minimum hashes.
 
     A set's rows are brought together first, a huge set's in several parts, so that the minimums
@@ -142,7 +171,8 @@ def _band_signatures(sized: DataFrame, bands: int, band_rows: int) -> DataFrame:
         return F.xxhash64(*(F.expr(f"min(xxhash64(code, {seed}))") for seed in seeds))
 
     return (
-        sized.repartition(shuffle_partitions(sized), "owner", part)
+        members.select("member.*", "element")
+        .repartition(shuffle_partitions(members), "owner", part)
         .withColumn("first_band", F.explode(first_bands))
         .withColumn("code", F.xxhash64("element", "first_band"))
         .groupBy("owner", "size", "first_band")
@@ -154,8 +184,19 @@ def _band_signatures(sized: DataFrame, bands: int, band_rows: int) -> DataFrame:
     )
 
 
+def _pairs_within(members: DataFrame, group: str) -> DataFrame:
+    """(left, right), the lower member first, in groups that the caller has found to be small."""
+    return (
+        members.repartition(shuffle_partitions(members), group)
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .selectExpr("members", "posexplode(members) AS (place, left)")
+        .selectExpr("left", "explode(slice(members, place + 2, size(members))) AS right")
+    )
+
+
 def _bucket_mates(members: DataFrame, min_members: int = 1) -> DataFrame:
-    """(left, right) for members of the same bucket.
+    """(left, right) for members of the same bucket, of whatever size.
 
     A large bucket is cut into tiles, so that no task compares more than about a thousand members
     with another thousand.

@@ -5,7 +5,6 @@ load has two halves. `stage` commits the delivery to the staging tables, and `fi
 nothing but those, so after a stop it can be called alone and carries on where the load was.
 """
 
-import uuid
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,13 +13,11 @@ from pyspark.sql import functions as F
 
 from playmart.plans import staging, star
 from playmart.plans.catalog import delivery_lookup
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
 from playmart.sources.json_lines import parse_events, parse_songs
-from playmart.sources.lines import read_lines, record_lines, until_empty_object
-from playmart.storage.scratch import cached
-from playmart.storage.warehouse import Mark, Warehouse
-
-_WRITER = "bulk_load"
+from playmart.sources.lines import read_json_trees, record_lines, until_empty_object
+from playmart.storage.tables import Change
+from playmart.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -36,6 +33,7 @@ class BulkOptions:
     on_violation: staging.OnViolation = "quarantine"
 
     def __post_init__(self):
+        staging.check_on_violation(self.on_violation)
         if self.match_in not in ("delivery", "dimensions"):
             raise ValueError(f"match_in must be 'delivery' or 'dimensions', not {self.match_in!r}")
 
@@ -47,9 +45,7 @@ def load_folders(
     warehouse: Warehouse, song_folder: str, log_folder: str, options: BulkOptions = DEFAULTS
 ) -> None:
     """Load the JSON files at any depth of two folder trees."""
-    song_lines = read_lines(warehouse.spark, song_folder, "*.json")
-    log_lines = read_lines(warehouse.spark, log_folder, "*.json")
-    load_lines(warehouse, song_lines, log_lines, options)
+    load_lines(warehouse, *read_json_trees(warehouse.spark, song_folder, log_folder), options)
 
 
 def load_lines(
@@ -58,13 +54,9 @@ def load_lines(
     log_lines: DataFrame,
     options: BulkOptions = DEFAULTS,
 ) -> None:
-    """Load raw JSON lines. They are parsed once, for both staging and the quarantine."""
-    with (
-        cached(screened_songs(parse_songs(bulk_lines(song_lines)))) as songs,
-        cached(screened_events(parse_events(bulk_lines(log_lines)), options.zone)) as events,
-    ):
-        stage(warehouse, songs, events, options)
-    fill_star(warehouse, options)
+    """Load raw JSON lines."""
+    songs, events = parse_songs(bulk_lines(song_lines)), parse_events(bulk_lines(log_lines))
+    load_records(warehouse, songs, events, options)
 
 
 def load_records(
@@ -72,11 +64,10 @@ def load_records(
     song_records: DataFrame,
     log_records: DataFrame,
     options: BulkOptions = DEFAULTS,
-    stop_after: Table | None = None,
+    stop_after: Table = SONGPLAYS,
 ) -> None:
     """Load records that are already parsed."""
-    events = screened_events(log_records, options.zone)
-    stage(warehouse, screened_songs(song_records), events, options)
+    stage(warehouse, song_records, log_records, options)
     fill_star(warehouse, options, stop_after)
 
 
@@ -96,47 +87,38 @@ def screened_events(records: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def stage(
-    warehouse: Warehouse, songs: DataFrame, events: DataFrame, options: BulkOptions = DEFAULTS
+    warehouse: Warehouse,
+    song_records: DataFrame,
+    log_records: DataFrame,
+    options: BulkOptions = DEFAULTS,
 ) -> None:
-    """Set a screened delivery's bad records aside and replace both staging tables with the rest."""
+    """Set a delivery's bad records aside and replace both staging tables with the rest."""
     star.create_tables(warehouse)
-    bad_events = staging.rejected_events(events, zero_user_id=F.col("user_id") == 0)
-    bad = staging.rejected_songs(songs).unionByName(bad_events)
-    staging.quarantine(warehouse, bad, options.on_violation)
-
-    delivery = (_WRITER, uuid.uuid4().hex)
-    warehouse.replace(STAGING_SONGS, staging.accepted(songs), once=delivery)
-    warehouse.replace(STAGING_EVENTS, staging.accepted(events), once=delivery)
+    songs, events = screened_songs(song_records), screened_events(log_records, options.zone)
+    staging.stage(warehouse, options.on_violation, songs=songs, logs=events)
 
 
 def fill_star(
-    warehouse: Warehouse, options: BulkOptions = DEFAULTS, stop_after: Table | None = None
+    warehouse: Warehouse, options: BulkOptions = DEFAULTS, stop_after: Table = SONGPLAYS
 ) -> None:
-    """Bring the staged delivery into each star table that doesn't have it yet, parents first."""
-    delivery = _staged_delivery(warehouse)
+    """Bring the staged delivery into each star table that doesn't have it yet.
+
+    The tables are committed in turn, parents first: artists, songs, time, users and songplays.
+    """
+    delivery = staging.staged_delivery(warehouse)
+    wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
+
+    def apply(*changes: Change) -> None:
+        warehouse.apply(*(change for change in changes if change.table in wanted), once=delivery)
+
     songs, events = warehouse.read(STAGING_SONGS), warehouse.read(STAGING_EVENTS)
+    apply(star.new_artists(warehouse, songs), star.new_songs(warehouse, songs))
 
-    def add_facts() -> None:
+    dates = star.dates_to_compare(warehouse, events)
+    changes = [star.new_instants(warehouse, events, dates), star.new_users(warehouse, events)]
+    if SONGPLAYS in wanted:
         in_delivery = options.match_in == "delivery"
         lookup = delivery_lookup(songs) if in_delivery else star.stored_lookup(warehouse)
-        star.add_songplays(warehouse, events.where(F.col("user_id") != 0), lookup, delivery)
-
-    steps = {
-        "artists": lambda: star.add_artists(warehouse, songs, delivery),
-        "songs": lambda: star.add_songs(warehouse, songs, delivery),
-        "time": lambda: star.add_time(warehouse, events, delivery),
-        "users": lambda: star.add_users(warehouse, events, delivery),
-        "songplays": add_facts,
-    }
-    for table in STAR_TABLES:
-        if (_WRITER, warehouse.last_mark(table, _WRITER)) != delivery:
-            steps[table.name]()
-        if table == stop_after:
-            return
-
-
-def _staged_delivery(warehouse: Warehouse) -> Mark:
-    songs, events = (warehouse.last_mark(t, _WRITER) for t in (STAGING_SONGS, STAGING_EVENTS))
-    if songs is None or songs != events:
-        raise RuntimeError("Staging doesn't hold one whole delivery; run the load from the start.")
-    return _WRITER, songs
+        of_users = events.where(F.col("user_id") != 0)
+        changes.append(star.new_songplays(warehouse, of_users, lookup, dates))
+    apply(*changes)

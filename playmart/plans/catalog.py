@@ -37,9 +37,11 @@ def dimension_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def with_song_ids(plays: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_song_ids(
+    plays: DataFrame, lookup: DataFrame, sampled: DataFrame | None = None
+) -> DataFrame:
     """Every play once, with the lookup's columns added; they are null where nothing matches."""
-    return lookup_join(plays, lookup, MATCH_KEY)
+    return lookup_join(plays, lookup, MATCH_KEY, sampled=sampled)
 
 
 def resolve_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.dates import dates_in
 from playmart.operators.keyed import unseen
 from playmart.schemas import BIGINT, DATE, SONGPLAYS, TIMESTAMP, Table, struct
 from playmart.sources.events import user_events, user_facts
-from playmart.storage.warehouse import Warehouse, dates_in
+from playmart.storage.tables import Change
+from playmart.storage.warehouse import Warehouse
 
 DAILY_ACTIVITY = Table(
     "daily_activity",
@@ -31,21 +33,27 @@ DELIVERED_ACTIVITIES = Table(
 
 def build_summary(warehouse: Warehouse) -> None:
     """Summarise every date afresh."""
-    warehouse.replace(DAILY_ACTIVITY, _summary(warehouse))
+    warehouse.replace(DAILY_ACTIVITY, _summary(_known_activities(warehouse)))
 
 
 def refresh_summary(warehouse: Warehouse, log_records: DataFrame) -> None:
     """Bring a delivery in, reading and replacing only the dates on which it has activity."""
     delivered = user_events(log_records).select(DELIVERED_ACTIVITIES.columns)
     dates = dates_in(delivered, "start_time")
-    known = warehouse.read(DELIVERED_ACTIVITIES, dates)
-    warehouse.append(DELIVERED_ACTIVITIES, unseen(delivered.distinct(), known, SONGPLAYS.key))
-    warehouse.replace_dates(DAILY_ACTIVITY, _summary(warehouse, dates), dates)
+    known = _known_activities(warehouse, dates)
+    warehouse.apply(
+        Change(DELIVERED_ACTIVITIES, unseen(delivered.distinct(), known, SONGPLAYS.key)),
+        Change(DAILY_ACTIVITY, _summary(known.union(delivered)), replaces=dates),
+    )
 
 
-def _summary(warehouse: Warehouse, dates: list[date] | None = None) -> DataFrame:
+def _known_activities(warehouse: Warehouse, dates: list[date] | None = None) -> DataFrame:
     stored = user_facts(warehouse.read(SONGPLAYS, dates)).select(DELIVERED_ACTIVITIES.columns)
-    activities = stored.union(warehouse.read(DELIVERED_ACTIVITIES, dates)).distinct()
-    return activities.groupBy(F.to_date("start_time").alias("event_date")).agg(
+    return stored.union(warehouse.read(DELIVERED_ACTIVITIES, dates))
+
+
+def _summary(activities: DataFrame) -> DataFrame:
+    per_date = activities.distinct().groupBy(F.to_date("start_time").alias("event_date"))
+    return per_date.agg(
         F.count("*").alias("activities"), F.count_distinct("user_id").alias("users")
     )

@@ -4,7 +4,6 @@ Each writes to the warehouse at `location`, or to a scratch one, and never to th
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from playmart.operators.keyed import union_all
 from playmart.plans import bulk, catalog, daily_activity, maintenance, plays, staging, star
 from playmart.schemas import (
     ARTISTS,
+    DIMENSIONS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
@@ -29,6 +29,7 @@ from playmart.sources import delimited
 from playmart.sources.dataset import read_table, read_tables, working_warehouse
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.storage.scratch import scratch_path
+from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
 
@@ -41,7 +42,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str, location: str | None = N
     listed = [",".join(table.value_columns) for table in tables.values()]
     column_names = F.map_from_arrays(F.lit(list(tables)), F.lit(listed))[F.col("table_name")]
     return (
-        _side_by_side(before, _row_counts(warehouse, "rows_after"))
+        _per_table(before, _row_counts(warehouse, "rows_after"))
         .dropna(subset="rows_after")
         .select("table_name", column_names.alias("column_names"), "rows_before", "rows_after")
     )
@@ -88,7 +89,7 @@ def bulk_load_restart(spark: SparkSession, data_dir: str, location: str | None =
 
     reopened = Warehouse(spark, warehouse.location)
     bulk.fill_star(reopened)
-    return _side_by_side(before, at_stop, _row_counts(reopened, "rows_after", *STAR_TABLES))
+    return _per_table(before, at_stop, _row_counts(reopened, "rows_after", *STAR_TABLES))
 
 
 def plays_load_resume(
@@ -125,7 +126,8 @@ def refresh_staging_events(
     """Replace the event staging table with the usable records among raw log lines."""
     records = parse_events(bulk.bulk_lines(read_table(spark, data_dir, "log_lines")))
     warehouse = working_warehouse(spark, data_dir, location)
-    return staging.restage(warehouse, STAGING_EVENTS, "logs", bulk.screened_events(records))
+    staging.stage(warehouse, logs=bulk.screened_events(records))
+    return warehouse.read(STAGING_EVENTS)
 
 
 def refresh_staging_songs(
@@ -134,26 +136,36 @@ def refresh_staging_songs(
     """Replace the song staging table with the usable records among raw song lines."""
     records = parse_songs(bulk.bulk_lines(read_table(spark, data_dir, "song_lines")))
     warehouse = working_warehouse(spark, data_dir, location)
-    return staging.restage(warehouse, STAGING_SONGS, "songs", bulk.screened_songs(records))
+    staging.stage(warehouse, songs=bulk.screened_songs(records))
+    return warehouse.read(STAGING_SONGS)
+
+
+def quarantine_by_reason(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stage a delivery, and count its quarantined records by reason, with the first of each."""
+    warehouse = working_warehouse(spark, data_dir, location)
+    bulk.stage(warehouse, *_delivery(spark, data_dir))
+    return staging.quarantine_summary(warehouse)
 
 
 def load_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add a delivery's unseen artists to the dimension, and return it with the new rows flagged."""
-    return _load_catalog_table(spark, data_dir, location, ARTISTS, star.add_artists)
+    return _load_catalog_table(spark, data_dir, location, ARTISTS, star.new_artists)
 
 
 def load_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add a delivery's unseen songs to the dimension, and return it with the new rows flagged."""
-    return _load_catalog_table(spark, data_dir, location, SONGS, star.add_songs)
+    return _load_catalog_table(spark, data_dir, location, SONGS, star.new_songs)
 
 
 def load_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add a delivery's unseen instants to the time dimension, and return the new rows."""
     warehouse = working_warehouse(spark, data_dir, location, TIME)
-    version = warehouse.version(TIME)
-    records = staging.drop_logged_out(read_table(spark, data_dir, "log_records"))
-    star.add_time(warehouse, staging.event_rows(records))
-    return warehouse.appended_since(TIME, version)
+    events = staging.event_rows(staging.drop_logged_out(read_table(spark, data_dir, "log_records")))
+    dates = star.dates_to_compare(warehouse, events)
+    [added] = warehouse.apply(star.new_instants(warehouse, events, dates))
+    return added.read()
 
 
 def load_time_local_zone(
@@ -188,7 +200,7 @@ def load_users_first_seen(
     """Add a delivery's unseen users to the dimension, and return it with the new rows flagged."""
     warehouse = working_warehouse(spark, data_dir, location, USERS)
     events = staging.event_rows(read_table(spark, data_dir, "log_records"))
-    return _with_additions(warehouse, USERS, star.add_users, events)
+    return _table_with_additions(warehouse, star.new_users(warehouse, events))
 
 
 def upsert_users_level(
@@ -197,9 +209,8 @@ def upsert_users_level(
     """Insert unseen users and update the level of known ones, and say what happened to each."""
     warehouse = working_warehouse(spark, data_dir, location, USERS)
     played = staging.event_rows(read_table(spark, data_dir, "log_records").where(is_play()))
-    merged = warehouse.publish("user_changes", star.upserted_users(warehouse.read(USERS), played))
-    warehouse.replace(USERS, merged)
-    return merged
+    [merged] = warehouse.apply(star.updated_users(warehouse, played))
+    return merged.read()
 
 
 def lookup_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +219,12 @@ def lookup_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.resolve_plays(log.where(is_play()), songs, artists)
 
 
-def export_delimited(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Export cleaned events as pipe-separated files to a new folder, and read them back."""
+def export_delimited(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export cleaned events as pipe-separated files to a new `folder`, and read them back."""
     records = staging.drop_logged_out(read_table(spark, data_dir, "log_records"))
     timed = records.withColumn("start_time", wall_clock(F.col("ts")))
     events = nan_to_null(timed.select(STAGING_EVENTS.value_columns))
-    folder = location or scratch_path(spark, "export")
+    folder = folder or scratch_path(spark, "export")
     delimited.write_delimited(events, folder)
     return delimited.read_delimited(spark, folder, events.schema)
 
@@ -236,6 +247,16 @@ def compact_songplays(spark: SparkSession, data_dir: str, location: str | None =
     return maintenance.compact(working_warehouse(spark, data_dir, location, SONGPLAYS))
 
 
+def complete_dimensions(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Add the dimension rows that are referred to but missing, and count each table's rows."""
+    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
+    before = _row_counts(warehouse, "rows_before", *DIMENSIONS)
+    maintenance.complete_dimensions(warehouse)
+    return _per_table(before, _row_counts(warehouse, "rows_after", *DIMENSIONS))
+
+
 def refresh_daily_activity(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -281,22 +302,25 @@ def _facts_added(
 
 
 def _load_catalog_table(
-    spark: SparkSession, data_dir: str, location: str | None, table: Table, add: Callable
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    table: Table,
+    new_rows: Callable[[Warehouse, DataFrame], Change],
 ) -> DataFrame:
     """Load one catalogue dimension alone. Only a missing key keeps a record out of it."""
     warehouse = working_warehouse(spark, data_dir, location, table)
-    [key] = table.key
-    songs = bulk.screened_songs(read_table(spark, data_dir, "song_records"))
-    songs = songs.withColumn("reason", F.when(F.isnull(key), f"missing_{key}"))
-    staging.quarantine(warehouse, staging.rejected(songs, "songs"))
-    return _with_additions(warehouse, table, add, songs)
+    records = staging.drop_unnamed_songs(read_table(spark, data_dir, "song_records"))
+    keyless = staging.new_in_quarantine(warehouse, staging.songs_without(records, *table.key))
+    addition = new_rows(warehouse, staging.song_rows(records))
+    return _table_with_additions(warehouse, addition, keyless)
 
 
-def _with_additions(warehouse: Warehouse, table: Table, add: Callable, rows: DataFrame) -> DataFrame:
-    stored, version = warehouse.read(table), warehouse.version(table)
-    add(warehouse, rows)
-    added = warehouse.appended_since(table, version)
-    return stored.withColumn("added", F.lit(False)).union(added.withColumn("added", F.lit(True)))
+def _table_with_additions(warehouse: Warehouse, addition: Change, *others: Change) -> DataFrame:
+    """Apply changes, and return the table of the first with its new rows flagged as `added`."""
+    stored = warehouse.read(addition.table).withColumn("added", F.lit(False))
+    added, *_ = warehouse.apply(addition, *others)
+    return stored.union(added.read().withColumn("added", F.lit(True)))
 
 
 def _row_counts(warehouse: Warehouse, name: str, *tables: Table) -> DataFrame:
@@ -307,5 +331,7 @@ def _row_counts(warehouse: Warehouse, name: str, *tables: Table) -> DataFrame:
     )
 
 
-def _side_by_side(*counts: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.join(right, "table_name", "full"), counts)
+def _per_table(*counts: DataFrame) -> DataFrame:
+    """Several `_row_counts` as columns; a count is null where the table didn't exist."""
+    names = [counted.columns[1] for counted in counts]
+    return union_all(counts).groupBy("table_name").agg(*(F.max(n).alias(n) for n in names))

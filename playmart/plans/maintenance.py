@@ -1,19 +1,22 @@
-"""Upkeep of a loaded fact table: repair, late song ids and a wide copy for analysts."""
+"""Upkeep of a loaded star schema: repairs, late song ids and a wide copy for analysts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import is_known
+from playmart.operators.dates import dates_in
 from playmart.operators.joins import lookup_join
-from playmart.operators.keyed import first_per_key
+from playmart.operators.keyed import first_per_key, union_all, unseen
 from playmart.plans import star
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.storage.scratch import materialize
+from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
 QUARANTINED_SONGPLAYS = Table("quarantined_songplays", SONGPLAYS.schema)
 
 _PLAYED_TEXT = ["song", "artist"]
+_IDS = ["song_id", "artist_id"]
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
@@ -24,12 +27,13 @@ def compact(warehouse: Warehouse) -> DataFrame:
     """
     before = warehouse.read(SONGPLAYS)
     keyless = F.isnull("start_time") | F.isnull("user_id")
-    this_fact = ("compaction", warehouse.version(SONGPLAYS))
-    warehouse.append(QUARANTINED_SONGPLAYS, before.where(keyless), once=this_fact)
-
     others = [name for name in SONGPLAYS.columns if name not in SONGPLAYS.key]
     fullest = [F.isnull("song_id"), *map(F.asc_nulls_last, others)]
-    warehouse.replace(SONGPLAYS, first_per_key(before.where(~keyless), SONGPLAYS.key, fullest))
+    warehouse.apply(
+        Change(QUARANTINED_SONGPLAYS, before.where(keyless).hint("rebalance")),
+        Change(SONGPLAYS, first_per_key(before.where(~keyless), SONGPLAYS.key, fullest), "all"),
+        once=("compaction", warehouse.version(SONGPLAYS)),
+    )
 
     both = before.withColumn("after", F.lit(False)).unionByName(
         warehouse.read(SONGPLAYS).withColumn("after", F.lit(True))
@@ -43,41 +47,62 @@ def compact(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def merge_files(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite a table that many small appends have scattered. No row changes."""
+    warehouse.replace(table, warehouse.read(table).hint("rebalance"))
+
+
 def backfill(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
     """Give ids to stored plays whose song is among the staging rows `songs`; return those facts.
 
     Facts hold no length, so a title and artist must point to a single pair of ids. The songs and
-    artists concerned are added first, and no reader ever sees an id that leads nowhere.
+    artists concerned are committed first, so no reader ever sees an id that leads nowhere. Of a
+    fact that is stored by date, only the dates with something to fill are rewritten.
     """
-    before = warehouse.read(SONGPLAYS)
     songs = songs.where(is_known(F.col("song_id")) & is_known(F.col("artist_id")))
-    unresolved = before.where(F.isnull("song_id")).select(*_PLAYED_TEXT).distinct()
-    ids = F.struct("song_id", "artist_id")
-    matches = materialize(
-        songs.groupBy(F.col("title").alias("song"), F.col("name").alias("artist"))
-        .agg(F.min(ids).alias("match"), F.max(ids).alias("other"))
-        .where(F.col("match") == F.col("other"))
-        .join(unresolved, _PLAYED_TEXT, "left_semi")
-        .drop("other"),
-        "late-songs",
+    matches = materialize(_late_matches(warehouse.read(SONGPLAYS), songs), "late-songs")
+
+    dates = None
+    if warehouse.is_stored_by_date(SONGPLAYS) and matches.where("undated").isEmpty():
+        dates = dates_in(matches.select(F.explode("dates").alias("day")), "day")
+    facts = warehouse.read(SONGPLAYS, dates)
+    new_ids = {n: F.when(F.col("filled"), F.col("match")[n]).otherwise(F.col(n)) for n in _IDS}
+    filled = (
+        lookup_join(facts, matches.select(*_PLAYED_TEXT, "match"), _PLAYED_TEXT)
+        .withColumn("filled", F.isnull("song_id") & F.isnotnull("match"))
+        .withColumns(new_ids)
     )
+    *_, rewritten = warehouse.apply(
+        *_new_in_catalog(warehouse, songs, matches.select("match.*")),
+        Change(SONGPLAYS, filled, "all" if dates is None else dates, notes=("filled",)),
+    )
+    return rewritten.read().where("filled").select(*SONGPLAYS.key, *_PLAYED_TEXT, *_IDS)
 
-    for key, add in (("artist_id", star.add_artists), ("song_id", star.add_songs)):
-        add(warehouse, lookup_join(songs, matches.select(f"match.{key}").distinct(), [key], "inner"))
-
-    fills = F.isnull("song_id") & F.col("match").isNotNull()
-    new_ids = {
-        name: F.when(fills, F.col(f"match.{name}")).otherwise(F.col(name))
-        for name in ("song_id", "artist_id")
-    }
-    warehouse.replace(SONGPLAYS, lookup_join(before, matches, _PLAYED_TEXT).withColumns(new_ids))
 
-    def resolved(facts: DataFrame) -> DataFrame:
-        columns = [*SONGPLAYS.key, *_PLAYED_TEXT, "song_id", "artist_id"]
-        with_ids = facts.select(columns).dropna(subset="song_id")
-        return lookup_join(with_ids, matches.drop("match"), _PLAYED_TEXT, "inner").select(columns)
+def complete_dimensions(warehouse: Warehouse) -> None:
+    """Add a dimension row for each key that is referred to but missing.
 
-    return resolved(warehouse.read(SONGPLAYS)).exceptAll(resolved(before))
+    Reports join the fact to its dimensions and silently lose such facts. A new row gets what the
+    earliest fact that refers to it knows, such as the played title; its other columns are null.
+    """
+    facts = warehouse.read(SONGPLAYS)
+    of_songs = warehouse.read(SONGS).select("artist_id")
+
+    def inferred(table: Table, referring: DataFrame, **known: str) -> Change:
+        described = referring.dropna(subset=table.key).select(
+            *table.key, "start_time", *(F.col(old).alias(new) for new, old in known.items())
+        )
+        earliest = [F.asc_nulls_last(name) for name in ("start_time", *known)]
+        stored = warehouse.read(table)
+        missing = unseen(first_per_key(described, table.key, earliest), stored, table.key)
+        return Change(table, missing.to(table.schema))
+
+    warehouse.apply(
+        inferred(ARTISTS, union_all([facts, of_songs]), name="artist"),
+        inferred(SONGS, facts, title="song", artist_id="artist_id"),
+        star.new_instants(warehouse, facts),
+        inferred(USERS, facts, level="level"),
+    )
 
 
 def wide_songplays(warehouse: Warehouse) -> DataFrame:
@@ -92,8 +117,36 @@ def wide_songplays(warehouse: Warehouse) -> DataFrame:
 
     # Time grows with the fact and is the likeliest to need a shuffle, so it is joined while the
     # rows are still narrow.
-    wide = warehouse.read(SONGPLAYS).select(own)
+    wide = facts = warehouse.read(SONGPLAYS).select(own)
     for dimension in (time, users, songs, artists):
-        wide = lookup_join(wide, dimension, dimension.columns[:1])
+        wide = lookup_join(wide, dimension, dimension.columns[:1], sampled=facts)
     added = [name for dimension in (users, songs, artists, time) for name in dimension.columns[1:]]
     return wide.select(*own, *added)
+
+
+def _late_matches(songplays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per played text that lacks ids, its only `match`, and the dates on which it was played."""
+    unresolved = (
+        songplays.where(F.isnull("song_id"))
+        .select(*_PLAYED_TEXT, F.to_date("start_time").alias("day"))
+        .distinct()
+        .groupBy(_PLAYED_TEXT)
+        .agg(F.collect_list("day").alias("dates"), F.bool_or(F.isnull("day")).alias("undated"))
+    )
+    ids = F.struct(*_IDS)
+    return (
+        songs.groupBy(F.col("title").alias("song"), F.col("name").alias("artist"))
+        .agg(F.min(ids).alias("match"), F.max(ids).alias("other"))
+        .where(F.col("match") == F.col("other"))
+        .join(unresolved, _PLAYED_TEXT)
+        .drop("other")
+    )
+
+
+def _new_in_catalog(warehouse: Warehouse, songs: DataFrame, ids: DataFrame) -> list[Change]:
+    """The unseen artists and songs that the `ids` lead to, as a load would add them."""
+    new_songs = star.new_songs(warehouse, songs).rows
+    new_songs = new_songs.join(ids.select("song_id").distinct(), "song_id", "left_semi")
+    artist_ids = ids.select("artist_id").union(new_songs.select("artist_id")).distinct()
+    new_artists = star.new_artists(warehouse, songs).rows.join(artist_ids, "artist_id", "left_semi")
+    return [Change(ARTISTS, new_artists), Change(SONGS, new_songs)]

@@ -6,22 +6,21 @@ are done, so running the load again, or after a stop, takes up only the others.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.functions.values import is_play
 from playmart.operators.joins import lookup_join
-from playmart.operators.keyed import unseen
 from playmart.operators.sequences import with_position
 from playmart.plans import staging, star
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TEXT, USERS, Table, struct
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TEXT, Table, struct
 from playmart.sources.json_lines import parse_events, parse_songs
-from playmart.sources.lines import first_of_each_file, in_json_file, read_lines, record_lines
-from playmart.storage.scratch import cached
+from playmart.sources.lines import first_of_each_file, in_json_file, read_json_trees, record_lines
+from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,6 +40,11 @@ class PlaysOptions:
     stop_before: str | None = None
     on_violation: staging.OnViolation = "quarantine"
 
+    def __post_init__(self):
+        staging.check_on_violation(self.on_violation)
+        if self.files_per_commit is not None and self.files_per_commit < 1:
+            raise ValueError("files_per_commit must be at least 1")
+
 
 DEFAULTS = PlaysOptions()
 
@@ -56,8 +60,7 @@ def load_folders(
     warehouse: Warehouse, song_folder: str, log_folder: str, options: PlaysOptions = DEFAULTS
 ) -> dict[str, Progress]:
     """Load the JSON files at any depth of two folder trees."""
-    song_lines = read_lines(warehouse.spark, song_folder, "*.json")
-    log_lines = read_lines(warehouse.spark, log_folder, "*.json")
+    song_lines, log_lines = read_json_trees(warehouse.spark, song_folder, log_folder)
     return load_lines(warehouse, song_lines, log_lines, options)
 
 
@@ -69,22 +72,18 @@ def load_lines(
 ) -> dict[str, Progress]:
     """Load raw JSON lines. Only the files that are still to do get parsed."""
 
-    def load_songs(lines: DataFrame) -> None:
-        records = parse_songs(first_of_each_file(record_lines(lines)))
-        with cached(staging.screen_songs(records)) as songs:
-            _write_catalog(warehouse, songs, options)
+    def songs_in(lines: DataFrame) -> list[Change]:
+        return _catalog(warehouse, parse_songs(first_of_each_file(record_lines(lines))), options)
 
-    def load_logs(lines: DataFrame) -> None:
+    def plays_in(lines: DataFrame) -> list[Change]:
         # A broken line may have been a play, so it goes on to the quarantine.
         wanted = is_play() | (F.col("damage") == "malformed")
-        with cached(staging.screen_events(parse_events(record_lines(lines)).where(wanted))) as plays:
-            _write_plays(warehouse, plays, options)
+        return _plays(warehouse, parse_events(record_lines(lines)).where(wanted), options)
 
-    songs, logs = song_lines.where(in_json_file()), log_lines.where(in_json_file())
     star.create_tables(warehouse)
     return {
-        "songs": _load_source(warehouse, "songs", songs, load_songs),
-        "logs": _load_source(warehouse, "logs", logs, load_logs, options),
+        "songs": _load_files(warehouse, "songs", song_lines.where(in_json_file()), songs_in),
+        "logs": _load_files(warehouse, "logs", log_lines.where(in_json_file()), plays_in, options),
     }
 
 
@@ -96,71 +95,94 @@ def load_records(
 ) -> dict[str, Progress]:
     """Load records that are already parsed."""
 
-    def load_songs(records: DataFrame) -> None:
-        _write_catalog(warehouse, staging.screen_songs(first_of_each_file(records)), options)
+    def songs_in(records: DataFrame) -> list[Change]:
+        return _catalog(warehouse, first_of_each_file(records), options)
 
-    def load_logs(records: DataFrame) -> None:
-        _write_plays(warehouse, staging.screen_events(records.where(is_play())), options)
+    def plays_in(records: DataFrame) -> list[Change]:
+        return _plays(warehouse, records.where(is_play()), options)
 
     star.create_tables(warehouse)
     return {
-        "songs": _load_source(warehouse, "songs", song_records, load_songs),
-        "logs": _load_source(warehouse, "logs", log_records, load_logs, options),
+        "songs": _load_files(warehouse, "songs", song_records, songs_in),
+        "logs": _load_files(warehouse, "logs", log_records, plays_in, options),
     }
 
 
-def _write_catalog(warehouse: Warehouse, screened: DataFrame, options: PlaysOptions) -> None:
-    staging.quarantine(warehouse, staging.rejected_songs(screened), options.on_violation)
-    warehouse.replace(STAGING_SONGS, staging.accepted(screened))
+def screened_plays(records: DataFrame) -> DataFrame:
+    """Plays screened for staging. To this load, 0 is a user like any other."""
+    return staging.screen_events(records, zero_is_user=True)
+
+
+def _catalog(warehouse: Warehouse, records: DataFrame, options: PlaysOptions) -> list[Change]:
+    """Stage song records, and return what they add to the star tables."""
+    staging.stage(warehouse, options.on_violation, songs=staging.screen_songs(records))
     songs = warehouse.read(STAGING_SONGS)
-    star.add_artists(warehouse, songs)
-    star.add_songs(warehouse, songs)
+    return [star.new_artists(warehouse, songs), star.new_songs(warehouse, songs)]
 
 
-def _write_plays(warehouse: Warehouse, screened: DataFrame, options: PlaysOptions) -> None:
-    staging.quarantine(warehouse, staging.rejected_events(screened), options.on_violation)
-    warehouse.replace(STAGING_EVENTS, staging.accepted(screened))
+def _plays(warehouse: Warehouse, records: DataFrame, options: PlaysOptions) -> list[Change]:
+    """Stage plays, and return what they change in the star tables."""
+    staging.stage(warehouse, options.on_violation, logs=screened_plays(records))
     plays = warehouse.read(STAGING_EVENTS).dropna(subset="start_time")
-    star.add_time(warehouse, plays, monday_first=True)
-    warehouse.replace(USERS, star.upserted_users(warehouse.read(USERS), plays))
-    star.add_songplays(warehouse, plays, star.stored_lookup(warehouse))
+    dates = star.dates_to_compare(warehouse, plays)
+    return [
+        star.new_instants(warehouse, plays, dates, monday_first=True),
+        star.updated_users(warehouse, plays),
+        star.new_songplays(warehouse, plays, star.stored_lookup(warehouse), dates),
+    ]
 
 
-def _load_source(
+def _load_files(
     warehouse: Warehouse,
     source: str,
     rows: DataFrame,
-    load: Callable[[DataFrame], None],
+    changes_of: Callable[[DataFrame], list[Change]],
     options: PlaysOptions = DEFAULTS,
 ) -> Progress:
-    """Pass the rows of the files not yet done to `load`, and list each group of files after it.
+    """Apply the changes of each group of files not yet done, and then list its files as done.
 
     A stop between the two repeats one group, which is harmless because every write is keyed.
     """
-    files = rows.select(F.lit(source).alias("source"), "file_path").distinct()
-    with cached(files), cached(unseen(files, warehouse.read(LOADED_FILES), LOADED_FILES.key)) as due:
-        found = files.count()
-        processed = done_before = found - due.count()
-        logger.info("%s: %d files found, %d of them loaded earlier", source, found, processed)
-        for first, last, count in _commit_ranges(due, options):
-            in_range = F.col("file_path").between(first, last)
-            part = rows.where(in_range)
-            if done_before:
-                part = lookup_join(part, due.select("file_path"), ["file_path"], "inner")
-            load(part)
-            warehouse.append(LOADED_FILES, due.where(in_range))
-            processed += count
-            logger.info("%s: %d of %d files processed", source, processed, found)
+    loaded = warehouse.read(LOADED_FILES).where(F.col("source") == source).select("file_path")
+    groups = _file_groups(rows, loaded, options)
+    found = sum(group.files for group in groups)
+    earlier = [group for group in groups if group.state == "loaded"]
+    processed = sum(group.files for group in earlier)
+    logger.info("%s: %d files found, %d of them loaded earlier", source, found, processed)
+
+    for group in (group for group in groups if group.state == "due"):
+        part = rows.where(F.col("file_path").between(group.first, group.last))
+        if any(done.last > group.first for done in earlier):
+            part = lookup_join(part, loaded, ["file_path"], "left_anti")
+        files = part.select(F.lit(source).alias("source"), "file_path").distinct()
+        warehouse.apply(*changes_of(part), Change(LOADED_FILES, files))
+        processed += group.files
+        logger.info("%s: %d of %d files processed", source, processed, found)
     return Progress(processed, found)
 
 
-def _commit_ranges(files: DataFrame, options: PlaysOptions) -> Iterator[tuple[str, str, int]]:
-    """The first path, last path and number of files of each commit, in path order."""
+def _file_groups(rows: DataFrame, loaded: DataFrame, options: PlaysOptions) -> list[Row]:
+    """(first, last, state, files) in path order, for each commit and for the files in none.
+
+    The state is `due` for a commit, `loaded` for earlier runs' files and `later` for those left.
+    """
+    state = F.when(F.col("loaded"), "loaded")
     if options.stop_before is not None:
-        files = files.where(F.col("file_path") < options.stop_before)
-    commit = F.col("source")
+        state = state.when(F.col("file_path") >= options.stop_before, "later")
+    files = (
+        rows.select("file_path")
+        .distinct()
+        .join(loaded.withColumn("loaded", F.lit(True)), "file_path", "left")
+        .select("file_path", state.otherwise("due").alias("state"))
+    )
+    keys = [F.col("state")]
     if options.files_per_commit:
-        files = with_position(files, ["source"], ["file_path"], "file_no")
+        files = with_position(files, ["state"], ["file_path"], "file_no")
         commit = F.ceil(F.col("file_no") / options.files_per_commit)
-    ranges = files.groupBy(commit).agg(F.min("file_path"), F.max("file_path"), F.count("*"))
-    yield from sorted(row[1:] for row in ranges.collect())
+        keys.append(F.when(F.col("state") == "due", commit))
+    groups = files.groupBy(keys).agg(
+        F.min("file_path").alias("first"),
+        F.max("file_path").alias("last"),
+        F.count("*").alias("files"),
+    )
+    return sorted(groups.select("first", "last", "state", "files").collect())

@@ -1,25 +1,30 @@
 """Screening delivered records into the staging tables and the quarantine.
 
-A screened record has the columns of its staging table and two more: `reason`, which is null if it
-may be staged, and `record`, its text as delivered.
+A screened record has the columns of its staging table and three more. `fits` says whether it may
+be staged. `reason` says why it is quarantined, if it is, and then `record` is its text as
+delivered. A record that only lacks a key is both staged and quarantined, since the tables that
+don't need that key can still use it.
 """
 
+import uuid
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import wall_clock
+from playmart.functions.clock import valid_millis, wall_clock
 from playmart.functions.values import (
     first_label,
     id_number,
     is_bad_id,
     is_empty,
+    is_known,
+    is_missing,
     is_over_long,
     nan_to_null,
 )
-from playmart.operators.keyed import unseen
+from playmart.operators.keyed import union_all, unseen
 from playmart.schemas import (
     ARRIVAL,
     EVENT_TEXT_LIMITS,
@@ -27,14 +32,17 @@ from playmart.schemas import (
     SONG_TEXT_LIMITS,
     STAGING_EVENTS,
     STAGING_SONGS,
-    Table,
 )
 from playmart.sources.delimited import parse_delimited
-from playmart.storage.scratch import cached
+from playmart.storage.tables import Change, Mark
 from playmart.storage.warehouse import Warehouse
 
 OnViolation = Literal["quarantine", "raise"]
 
+_WRITER = "staging"
+_VERDICT = ("fits", "reason", "record")
+_TABLE_OF_SOURCE = {"songs": STAGING_SONGS, "logs": STAGING_EVENTS, "delimited": STAGING_EVENTS}
+
 
 class DeliveryError(ValueError):
     """A delivery holds records that cannot be loaded, and the caller asked for a failure."""
@@ -63,73 +71,52 @@ def event_rows(records: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def screen_songs(records: DataFrame) -> DataFrame:
-    """Song records as staging rows, with a reason on those that don't fit the table."""
-    judged = _with_reason(records, _over_long(SONG_TEXT_LIMITS))
-    return song_rows(judged).select(*STAGING_SONGS.columns, "reason", "record")
-
+    """Song records as staging rows, judged by their lengths and their two ids."""
+    judged = _judged(records, _over_long(SONG_TEXT_LIMITS), _missing("song_id", "artist_id"))
+    return song_rows(judged).select(*STAGING_SONGS.columns, *_VERDICT)
 
-def screen_events(records: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Log records as staging rows, with a reason on those that don't fit the table."""
-    faults = {"mistyped_user_id": is_bad_id(F.col("user_id"))} | _over_long(EVENT_TEXT_LIMITS)
-    judged = _with_reason(records, faults)
-    return event_rows(judged, zone).select(*STAGING_EVENTS.columns, "reason", "record")
 
+def screen_events(records: DataFrame, zone: str = "UTC", zero_is_user: bool = False) -> DataFrame:
+    """Log records as staging rows, judged by their lengths and by the two parts of a fact's key."""
+    user_id = F.col("user_id")
+    misfits = {"mistyped_user_id": is_bad_id(user_id)} | _over_long(EVENT_TEXT_LIMITS)
+    gaps = {"missing_ts": valid_millis(F.col("ts")).isNull(), "missing_user_id": ~is_known(user_id)}
+    if not zero_is_user:
+        gaps["zero_user_id"] = id_number(user_id) == 0
+    judged = _judged(records, misfits, gaps)
+    return event_rows(judged, zone).select(*STAGING_EVENTS.columns, *_VERDICT)
 
-def accepted(screened: DataFrame) -> DataFrame:
-    """The screened records that may be staged."""
-    return screened.where(F.col("reason").isNull())
 
+def stage(
+    warehouse: Warehouse, on_violation: OnViolation = "quarantine", **screened: DataFrame
+) -> list[DataFrame]:
+    """Replace the staging table of each source, `songs` or `logs`, and quarantine its bad records.
 
-def rejected(screened: DataFrame, source: str, **key_faults: Column) -> DataFrame:
-    """Quarantine rows for the records that can't be staged or have one of the `key_faults`.
-
-    A record with a key fault is still staged: the tables that don't need that key can use it.
+    The records are parsed and written in a single pass, and the quarantine takes its rows from
+    those files before they are committed. Returns each source's screened records as written.
     """
-    reason = F.coalesce("reason", first_label(key_faults)) if key_faults else F.col("reason")
-    rows = screened.withColumns({"source": F.lit(source), "reason": reason})
-    return rows.where(F.col("reason").isNotNull()).select(QUARANTINE.columns)
-
-
-def rejected_songs(screened: DataFrame) -> DataFrame:
-    """Quarantine rows for the songs that don't fit staging or lack one of their two ids."""
-    return rejected(
-        screened,
-        "songs",
-        missing_song_id=F.isnull("song_id"),
-        missing_artist_id=F.isnull("artist_id"),
-    )
-
-
-def rejected_events(screened: DataFrame, **more_faults: Column) -> DataFrame:
-    """Quarantine rows for the events that don't fit staging or lack a part of the fact's key."""
-    return rejected(
-        screened,
-        "logs",
-        missing_ts=F.isnull("start_time"),
-        missing_user_id=F.isnull("user_id"),
-        **more_faults,
+    drafts = warehouse.write(
+        *(
+            Change(_TABLE_OF_SOURCE[source], rows, "all", notes=_VERDICT, keep=F.col("fits"))
+            for source, rows in screened.items()
+        )
     )
+    written = [draft.read() for draft in drafts]
+    bad = union_all(map(rejected, written, screened))
+    if on_violation == "raise":
+        _refuse_any(bad)
+    else:
+        warehouse.apply(new_in_quarantine(warehouse, bad))
+    warehouse.commit(*drafts, once=(_WRITER, uuid.uuid4().hex))
+    return written
 
 
-def quarantine(
-    warehouse: Warehouse, rows: DataFrame, on_violation: OnViolation = "quarantine"
-) -> None:
-    """Add rejected rows to the quarantine, each only once, or fail if there are any."""
-    if on_violation == "quarantine":
-        warehouse.append(QUARANTINE, unseen(rows, warehouse.read(QUARANTINE), QUARANTINE.key))
-    elif on_violation != "raise":
-        raise ValueError(f"on_violation must be 'quarantine' or 'raise', not {on_violation!r}")
-    elif counts := rows.groupBy("source", "reason").count().orderBy("source", "reason").collect():
-        found = ", ".join(f"{count} {reason} in {source}" for source, reason, count in counts)
-        raise DeliveryError(f"Unusable records: {found}")
-
-
-def restage(warehouse: Warehouse, table: Table, source: str, screened: DataFrame) -> DataFrame:
-    """Replace one staging table with screened records, quarantine the bad ones, and read it."""
-    with cached(screened):
-        quarantine(warehouse, rejected(screened, source))
-        warehouse.replace(table, accepted(screened))
-    return warehouse.read(table)
+def staged_delivery(warehouse: Warehouse) -> Mark:
+    """What identifies the songs and events that were staged together last."""
+    songs, events = (warehouse.last_mark(t, _WRITER) for t in (STAGING_SONGS, STAGING_EVENTS))
+    if songs is None or songs != events:
+        raise RuntimeError("Staging doesn't hold one whole delivery; run the load from the start.")
+    return _WRITER, songs
 
 
 def stage_delimited(
@@ -139,21 +126,73 @@ def stage_delimited(
 
     The result has a row for every line: its staged values, or the `reason` it was quarantined.
     """
+    fits = F.isnull("reason")
     parsed = parse_delimited(lines, STAGING_EVENTS.schema, columns)
-    screened = parsed.withColumnRenamed("line", "record")
-    loaded = restage(warehouse, STAGING_EVENTS, "delimited", screened)
-    refused = rejected(screened, "delimited").select(*ARRIVAL, "reason")
-    return loaded.unionByName(refused, allowMissingColumns=True)
+    screened = parsed.withColumns({"fits": fits, "record": F.when(~fits, F.col("line"))})
+    [written] = stage(warehouse, delimited=screened)
+    return written.select(*STAGING_EVENTS.columns, "reason")
+
+
+def rejected(screened: DataFrame, source: str) -> DataFrame:
+    """Quarantine rows for the screened records that have a reason."""
+    found = screened.dropna(subset="reason").withColumn("source", F.lit(source))
+    return found.select(QUARANTINE.columns)
+
+
+def songs_without(records: DataFrame, column: str) -> DataFrame:
+    """Quarantine rows for the song records that have no value in one column."""
+    return rejected(_judged(records, _missing(column), {}), "songs")
+
+
+def new_in_quarantine(warehouse: Warehouse, rows: DataFrame) -> Change:
+    """The rejected rows that the quarantine doesn't hold yet, gathered into few files."""
+    new = unseen(rows, warehouse.read(QUARANTINE), QUARANTINE.key)
+    return Change(QUARANTINE, new.hint("rebalance"))
+
+
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """Per source and reason, the quarantined records, their files, and where the first one is."""
+    per_reason = warehouse.read(QUARANTINE).groupBy("source", "reason")
+    counted = per_reason.agg(
+        F.count("*").alias("records"),
+        F.count_distinct("file_path").alias("files"),
+        F.min(F.struct(*ARRIVAL)).alias("first"),
+    )
+    return counted.select("source", "reason", "records", "files", "first.*")
+
+
+def check_on_violation(value: str) -> None:
+    """Refuse a misspelt choice before any work is done."""
+    if value not in ("quarantine", "raise"):
+        raise ValueError(f"on_violation must be 'quarantine' or 'raise', not {value!r}")
+
+
+def _refuse_any(bad: DataFrame) -> None:
+    if counts := sorted(bad.groupBy("source", "reason").count().collect()):
+        found = ", ".join(f"{count} {reason} in {source}" for source, reason, count in counts)
+        raise DeliveryError(f"Unusable records: {found}")
 
 
 def _over_long(limits: dict[str, int]) -> dict[str, Column]:
     return {f"too_long_{name}": is_over_long(F.col(name), most) for name, most in limits.items()}
 
 
-def _with_reason(records: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    """Records parsed from JSON bring their own line and damage; others are shown as JSON."""
-    reason = first_label(faults)
+def _missing(*names: str) -> dict[str, Column]:
+    return {f"missing_{name}": is_missing(F.col(name)) for name in names}
+
+
+def _judged(records: DataFrame, misfits: dict[str, Column], gaps: dict[str, Column]) -> DataFrame:
+    """Add the verdict: `misfits` keep a record out of staging, and `gaps` only report it.
+
+    Records parsed from JSON bring their own line and damage; others are shown as JSON.
+    """
+    misfit = first_label(misfits)
     if "damage" in records.columns:
-        return records.withColumns({"reason": F.coalesce("damage", reason), "record": F.col("line")})
-    fields = [name for name in records.columns if name not in ARRIVAL]
-    return records.withColumns({"reason": reason, "record": F.to_json(F.struct(*fields))})
+        misfit, text = F.coalesce("damage", misfit), F.col("line")
+    else:
+        text = F.to_json(F.struct(*(name for name in records.columns if name not in ARRIVAL)))
+    return (
+        records.withColumn("misfit", misfit)
+        .withColumn("reason", F.coalesce("misfit", *(F.when(gap, n) for n, gap in gaps.items())))
+        .withColumns({"fits": F.isnull("misfit"), "record": F.when(F.isnotnull("reason"), text)})
+    )

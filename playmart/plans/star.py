@@ -1,9 +1,17 @@
-"""Writes from staging rows to the five star tables. Repeating any of them changes nothing."""
+"""What staging rows add to each of the five star tables.
+
+Each `new_*` function compares the rows with the stored table and returns the change to apply, so
+repeating a load changes nothing. Where rows share a key, the first to arrive wins.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import first_arrived
 from playmart.functions.clock import calendar_fields
+from playmart.operators.dates import dates_in
 from playmart.operators.keyed import first_per_key, unseen, upsert
 from playmart.plans.catalog import dimension_lookup, with_song_ids
 from playmart.schemas import (
@@ -16,7 +24,8 @@ from playmart.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from playmart.storage.warehouse import Mark, Warehouse, dates_in
+from playmart.storage.tables import Change
+from playmart.storage.warehouse import Warehouse
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -38,74 +47,76 @@ def reset(warehouse: Warehouse) -> None:
     create_tables(warehouse)
 
 
-def add_artists(warehouse: Warehouse, songs: DataFrame, once: Mark | None = None) -> None:
-    """Add unseen artists, each as its first record describes it."""
-    _add_first_seen(warehouse, ARTISTS, songs, once)
+def new_artists(warehouse: Warehouse, songs: DataFrame) -> Change:
+    """The unseen artists, each as its first record describes it."""
+    return _first_seen(ARTISTS, songs, warehouse.read(ARTISTS))
 
 
-def add_songs(warehouse: Warehouse, songs: DataFrame, once: Mark | None = None) -> None:
-    """Add unseen songs, each as its first record describes it."""
-    _add_first_seen(warehouse, SONGS, songs, once)
+def new_songs(warehouse: Warehouse, songs: DataFrame) -> Change:
+    """The unseen songs, each as its first record describes it."""
+    return _first_seen(SONGS, songs, warehouse.read(SONGS))
 
 
-def add_users(warehouse: Warehouse, events: DataFrame, once: Mark | None = None) -> None:
-    """Add unseen users as their first event describes them. User 0 is a placeholder."""
-    _add_first_seen(warehouse, USERS, events.where(F.col("user_id") != 0), once)
+def new_users(warehouse: Warehouse, events: DataFrame) -> Change:
+    """The unseen users, each as their first event describes them. User 0 is a placeholder."""
+    return _first_seen(USERS, events.where(F.col("user_id") != 0), warehouse.read(USERS))
 
 
-def time_rows(events: DataFrame, monday_first: bool = False) -> DataFrame:
-    """One row of the time dimension per instant that occurs; gaps aren't filled."""
-    instants = events.select("start_time").dropna().distinct()
-    return instants.withColumns(calendar_fields(F.col("start_time"), monday_first))
+def new_instants(
+    warehouse: Warehouse,
+    events: DataFrame,
+    dates: list[date] | None = None,
+    monday_first: bool = False,
+) -> Change:
+    """The unseen instants with their calendar fields. For `dates`, see `dates_to_compare`."""
+    rows = unseen(time_rows(events, monday_first), warehouse.read(TIME, dates), TIME.key)
+    return Change(TIME, rows)
 
 
-def add_time(
-    warehouse: Warehouse, events: DataFrame, once: Mark | None = None, monday_first: bool = False
-) -> None:
-    """Add unseen instants with their calendar fields."""
-    stored = _stored_on_same_dates(warehouse, TIME, events)
-    warehouse.append(TIME, unseen(time_rows(events, monday_first), stored, TIME.key), once)
+def new_songplays(
+    warehouse: Warehouse, events: DataFrame, lookup: DataFrame, dates: list[date] | None = None
+) -> Change:
+    """A fact for each unseen user and instant, with the song ids that `lookup` gives it."""
+    firsts = _first_seen(SONGPLAYS, events, warehouse.read(SONGPLAYS, dates)).rows
+    return Change(SONGPLAYS, with_song_ids(firsts, lookup, sampled=events))
 
 
-def upserted_users(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    """The user table with each level from the user's last play, and an `action` per row.
+def updated_users(warehouse: Warehouse, plays: DataFrame) -> Change:
+    """The user table with each level from the user's last play, and a note of each `action`.
 
     An unseen user's other values come from their first play; a stored user's stay as they are.
     """
-    arrival = F.struct(*ARRIVAL)
     changes = (
         plays.dropna(subset="user_id")
         .groupBy("user_id")
         .agg(
-            F.min_by(F.struct("first_name", "last_name", "gender"), arrival).alias("first"),
-            F.max_by("level", arrival).alias("level"),
+            first_arrived("first_name", "last_name", "gender").alias("first"),
+            F.max_by("level", F.struct(*ARRIVAL)).alias("level"),
         )
         .select("user_id", "first.*", "level")
     )
-    return upsert(stored, changes, USERS.key, update=["level"])
+    merged = upsert(warehouse.read(USERS), changes, USERS.key, update=["level"])
+    return Change(USERS, merged, replaces="all", notes=("action",))
 
 
-def stored_lookup(warehouse: Warehouse) -> DataFrame:
-    """A song lookup over everything that the warehouse has loaded so far."""
-    return dimension_lookup(warehouse.read(SONGS), warehouse.read(ARTISTS))
+def time_rows(events: DataFrame, monday_first: bool = False) -> DataFrame:
+    """One row of the time dimension per instant that occurs; gaps aren't filled."""
+    instants = events.select("start_time").dropna().distinct()
+    return instants.withColumns(calendar_fields(F.col("start_time"), monday_first))
 
 
-def add_songplays(
-    warehouse: Warehouse, events: DataFrame, lookup: DataFrame, once: Mark | None = None
-) -> None:
-    """Add a fact for each unseen user and instant, from the first event that has them."""
-    firsts = first_per_key(events.dropna(subset=SONGPLAYS.key), SONGPLAYS.key)
-    new = unseen(firsts, _stored_on_same_dates(warehouse, SONGPLAYS, events), SONGPLAYS.key)
-    warehouse.append(SONGPLAYS, with_song_ids(new, lookup), once)
+def dates_to_compare(warehouse: Warehouse, events: DataFrame) -> list[date]:
+    """The dates of the stored instants and facts that can share a key with `events`."""
+    if warehouse.is_unwritten(TIME) and warehouse.is_unwritten(SONGPLAYS):
+        return []
+    return dates_in(events, "start_time")
 
 
-def _add_first_seen(warehouse: Warehouse, table: Table, rows: DataFrame, once: Mark | None) -> None:
-    firsts = first_per_key(rows.dropna(subset=table.key), table.key)
-    warehouse.append(table, unseen(firsts, warehouse.read(table), table.key), once)
+def stored_lookup(warehouse: Warehouse) -> DataFrame:
+    """A song lookup over everything that the warehouse has loaded so far."""
+    return dimension_lookup(warehouse.read(SONGS), warehouse.read(ARTISTS))
 
 
-def _stored_on_same_dates(warehouse: Warehouse, table: Table, events: DataFrame) -> DataFrame:
-    """Only these rows can share a key with `events`, so a load doesn't slow as history grows."""
-    if warehouse.is_unwritten(table):
-        return warehouse.read(table)
-    return warehouse.read(table, dates_in(events, "start_time"))
+def _first_seen(table: Table, rows: DataFrame, stored: DataFrame) -> Change:
+    firsts = first_per_key(rows.dropna(subset=table.key), table.key)
+    return Change(table, unseen(firsts, stored, table.key))

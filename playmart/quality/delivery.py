@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import sum_where
 from playmart.functions.clock import valid_millis, wall_clock
 from playmart.functions.values import (
     NAN_TEXT,
@@ -13,7 +14,8 @@ from playmart.functions.values import (
     is_over_long,
     is_play,
 )
-from playmart.operators.joins import splittable_join
+from playmart.operators.dates import dates_in, on_dates
+from playmart.operators.keyed import union_all
 from playmart.plans.staging import drop_logged_out, drop_unnamed_songs
 from playmart.schemas import ARRIVAL, EVENT_TEXT_LIMITS, SONG_TEXT_LIMITS, SONGPLAYS, struct
 from playmart.sources.events import user_events
@@ -38,7 +40,7 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
             "malformed": F.isnull("object"),
         }
     )
-    judged = with_object(with_stop_line(lines), struct())
+    judged = with_object(with_stop_line(lines), "object", F.col("line"), struct())
     return judged.select(*ARRIVAL, reason.alias("reason"), "line").dropna(subset="reason")
 
 
@@ -72,8 +74,8 @@ def misfit_values(song_records: DataFrame, log_records: DataFrame) -> DataFrame:
 def reconcile_files(log_records: DataFrame, songplays: DataFrame) -> DataFrame:
     """Per log file, how many records a bulk load adds to `songplays`, and why not the others.
 
-    Copies of a record are counted per file before anything is joined. A new key is credited to
-    the first file that has it, and what then remains of each file is its duplicates.
+    Copies of a record are counted per file first, so a key has at most one row per file. Stored
+    facts take part as a file without a path, which comes first. A key belongs to its first file.
     """
     user_id, start_time = id_number(F.col("user_id")), wall_clock(F.col("ts"))
     usable = (user_id != 0) & start_time.isNotNull()
@@ -85,28 +87,25 @@ def reconcile_files(log_records: DataFrame, songplays: DataFrame) -> DataFrame:
         F.when(usable, start_time).alias("start_time"),
         F.when(usable, user_id).alias("user_id"),
     )
-    stored = songplays.select(*SONGPLAYS.key).distinct().withColumn("stored", F.lit(True))
-    copies = splittable_join(records.groupBy(records.columns).count(), stored, SONGPLAYS.key, "left")
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    is_new = F.col("user_id").isNotNull() & F.isnull("stored")
-    per_file = copies.groupBy("file_path").agg(
-        F.sum("count").alias("records"),
-        total(F.col("logged_out")).alias("logged_out"),
-        total(F.isnull("user_id") & ~F.col("logged_out")).alias("rejected"),
-        total(F.col("stored")).alias("already_stored"),
-        total(is_new).alias("new"),
-    )
-    first_files = (
-        copies.where(is_new).groupBy(*SONGPLAYS.key).agg(F.min("file_path").alias("file_path"))
-    )
-    added = first_files.groupBy("file_path").agg(F.count("*").alias("added"))
-    return per_file.join(added, "file_path", "left").select(
-        *per_file.drop("new").columns,
-        (F.col("new") - F.zeroifnull("added")).alias("duplicate"),
-        F.zeroifnull("added").alias("added"),
+    dates = dates_in(log_records.select(start_time.alias("start_time")), "start_time")
+    stored = on_dates(songplays, "start_time", dates).select(*SONGPLAYS.key)
+    copies = union_all([records, stored]).groupBy(records.columns).count()
+
+    in_order = Window.partitionBy(*SONGPLAYS.key).orderBy(F.asc_nulls_first("file_path"))
+    owned = copies.withColumn("owner", F.first("file_path").over(in_order))
+    keyed, is_stored = F.isnotnull("user_id"), F.isnull("owner")
+    added = F.count_if(keyed & (F.col("owner") == F.col("file_path")))
+    return (
+        owned.dropna(subset="file_path")
+        .groupBy("file_path")
+        .agg(
+            F.sum("count").alias("records"),
+            sum_where(F.col("logged_out")).alias("logged_out"),
+            sum_where(~keyed & ~F.col("logged_out")).alias("rejected"),
+            sum_where(is_stored).alias("already_stored"),
+            (sum_where(keyed & ~is_stored) - added).alias("duplicate"),
+            added.alias("added"),
+        )
     )
 
 
@@ -126,9 +125,9 @@ def plays_lost_to_views(log_records: DataFrame) -> DataFrame:
 def late_arrivals(log_records: DataFrame) -> DataFrame:
     """Records by their date and by days until the date in their file's path, with running share."""
     arrived = F.regexp_extract("file_path", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-    per_file = log_records.groupBy("file_path", F.to_date(wall_clock(F.col("ts"))).alias("event_date"))
     per_delay = (
-        per_file.count()
+        log_records.groupBy("file_path", F.to_date(wall_clock(F.col("ts"))).alias("event_date"))
+        .count()
         .where(F.col("event_date").isNotNull() & (F.year(arrived) > 0))
         .groupBy("event_date", F.datediff(arrived, "event_date").alias("days_late"))
         .agg(F.sum("count").alias("records"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.keyed import union_all
-from playmart.quality import constraints, delivery, matching
-from playmart.schemas import FOREIGN_KEYS, SONGPLAYS, STAR_TABLES, Table
+from playmart.plans import bulk, catalog, star
+from playmart.quality import constraints, delivery, dimensions, matching
+from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAYS, SONGS, STAR_TABLES, Table
+from playmart.session import side_by_side
 from playmart.sources.dataset import STORED_NAMES, read_table, read_tables, working_warehouse
 from playmart.sources.json_lines import infer_fields
 from playmart.sources.lines import by_source, file_manifest, in_json_file
@@ -70,6 +72,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(dangling(child, parent) for child, parent in FOREIGN_KEYS)
 
 
+def check_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit per date that every fact has a time row, and that its calendar fields are right."""
+    return dimensions.time_coverage(*read_tables(spark, data_dir, "fact_songplays", "dim_time"))
+
+
+def stale_user_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users whose stored subscription level isn't that of their latest fact."""
+    return dimensions.stale_levels(*read_tables(spark, data_dir, "fact_songplays", "dim_users"))
+
+
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the delivered records that lack a value which a star table's key needs."""
     return delivery.missing_values(*read_tables(spark, data_dir, "song_records", "log_records"))
@@ -111,6 +123,18 @@ def ambiguous_song_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.ambiguous_keys(*read_tables(spark, data_dir, "song_records", "log_records"))
 
 
+def song_lookup_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, before a bulk load, the plays whose song id depends on where it looks songs up."""
+    warehouse = working_warehouse(spark, data_dir, None, SONGS, ARTISTS)
+    staged = bulk.screened_songs(read_table(spark, data_dir, "song_records")).where("fits")
+    after_load = (
+        warehouse.read(new.table).union(new.rows.select(new.table.columns))
+        for new in (star.new_songs(warehouse, staged), star.new_artists(warehouse, staged))
+    )
+    lookups = catalog.delivery_lookup(staged), catalog.dimension_lookup(*after_load)
+    return matching.lookup_differences(read_table(spark, data_dir, "log_records"), *lookups)
+
+
 def artist_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the artist names and locations that are lost because the first record wins."""
     return matching.artist_conflicts(read_table(spark, data_dir, "song_records"))
@@ -128,7 +152,7 @@ def _named(table: Table, rows: DataFrame) -> DataFrame:
 def _for_each_table(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Table], DataFrame]
 ) -> DataFrame:
-    return union_all(
-        _named(table, check(read_table(spark, data_dir, STORED_NAMES[table.name]), table))
-        for table in STAR_TABLES
-    )
+    def checked(table: Table) -> DataFrame:
+        return _named(table, check(read_table(spark, data_dir, STORED_NAMES[table.name]), table))
+
+    return union_all(side_by_side(spark, checked, STAR_TABLES))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import sum_where
 from playmart.functions.clock import wall_clock
 from playmart.functions.values import (
     first_label,
@@ -37,18 +38,14 @@ def match_rate(
         .count()
         .dropna(subset="play_date")
     )
-
-    def plays_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         splittable_join(played, known, MATCH_KEY, "left")
         .groupBy("play_date")
         .agg(
             F.sum("count").alias("plays"),
-            plays_where(F.col("delivered")).alias("in_delivery"),
-            plays_where(F.col("stored")).alias("in_warehouse"),
-            plays_where(F.col("delivered") | F.col("stored")).alias("in_either"),
+            sum_where(F.col("delivered")).alias("in_delivery"),
+            sum_where(F.col("stored")).alias("in_warehouse"),
+            sum_where(F.col("delivered") | F.col("stored")).alias("in_either"),
         )
         .withColumn("match_rate", F.col("in_either") / F.col("plays"))
     )
@@ -80,11 +77,12 @@ def unmatched_reasons(log_records: DataFrame, song_records: DataFrame) -> DataFr
             "unknown_title": F.lit(True),
         }
     )
-    return missed.groupBy("song", "artist", reason.alias("reason")).agg(F.sum("plays").alias("plays"))
+    per_reason = missed.groupBy("song", "artist", reason.alias("reason"))
+    return per_reason.agg(F.sum("plays").alias("plays"))
 
 
 def ambiguous_keys(song_records: DataFrame, log_records: DataFrame) -> DataFrame:
-    """The match keys that several song ids share, the id each load picks, and the plays at stake."""
+    """The match keys that several song ids share, the id each load picks, and their plays."""
     shared = (
         _delivered_songs(song_records)
         .dropna(subset=MATCH_KEY)
@@ -103,6 +101,17 @@ def ambiguous_keys(song_records: DataFrame, log_records: DataFrame) -> DataFrame
     )
 
 
+def lookup_differences(
+    log_records: DataFrame, in_delivery: DataFrame, in_dimensions: DataFrame
+) -> DataFrame:
+    """The played songs to which two lookups give different ids, or only one of them an id."""
+    compared = _play_counts(log_records)
+    for name, lookup in (("delivery_song_id", in_delivery), ("dimension_song_id", in_dimensions)):
+        ids = lookup.select(*MATCH_KEY, F.col("song_id").alias(name))
+        compared = compared.join(ids, list(MATCH_KEY), "left")
+    return compared.where("delivery_song_id IS DISTINCT FROM dimension_song_id")
+
+
 def artist_conflicts(song_records: DataFrame) -> DataFrame:
     """The artists whose records disagree on a name or location, and what a load keeps of it."""
     records = nan_to_null(drop_unnamed_songs(song_records)).dropna(subset="artist_id")

@@ -18,6 +18,11 @@ def struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def subset(schema: T.StructType, *names: str) -> T.StructType:
+    """The named columns of a schema."""
+    return T.StructType([schema[name] for name in names])
+
+
 @dataclass(frozen=True)
 class Table:
     """A warehouse table. With `dated_by`, it is stored in one folder per date of that column."""
@@ -177,7 +182,8 @@ QUARANTINE = Table(
 )
 
 # In load order: a table comes after those that it refers to.
-STAR_TABLES = (ARTISTS, SONGS, TIME, USERS, SONGPLAYS)
+DIMENSIONS = (ARTISTS, SONGS, TIME, USERS)
+STAR_TABLES = (*DIMENSIONS, SONGPLAYS)
 WAREHOUSE_TABLES = (STAGING_SONGS, STAGING_EVENTS, *STAR_TABLES)
 
 # (child, parent): the child holds the parent's key under the same column name.

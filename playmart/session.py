@@ -1,8 +1,15 @@
 """A Spark session with the settings that the library's jobs are written for."""
 
-from pyspark import SparkConf
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     # Splitting a hot key's partition is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,3 +23,17 @@ def build_session(name: str = "playmart", settings: dict[str, str] | None = None
     """Start or join a session. `settings` override the defaults; `spark-submit` gives the rest."""
     conf = SparkConf().setAll((DEFAULT_SETTINGS | (settings or {})).items())
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run a Spark action for each of a few items at once, and return the results in order.
+
+    One after the other, each small job and each job's last tasks would leave the cluster idle.
+    """
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

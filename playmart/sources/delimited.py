@@ -62,12 +62,9 @@ def parse_delimited(
         if kinds[name] != TEXT:
             misfit |= text.isNotNull() & values[name].isNull()
     reason = first_label({"field_count": F.size("fields") != len(columns), "bad_value": misfit})
-    loaded = F.col("reason").isNull()
-    return (
-        _with_fields(lines)
-        .withColumn("reason", reason)
-        .select(*ARRIVAL, *(F.when(loaded, v).alias(n) for n, v in values.items()), "line", "reason")
-    )
+    loaded = [F.when(F.isnull("reason"), value).alias(name) for name, value in values.items()]
+    judged = _with_fields(lines).withColumn("reason", reason)
+    return judged.select(*ARRIVAL, *loaded, "line", "reason")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.functions.aggregates import sum_where
 from playmart.functions.values import NAN_TEXT, first_label
 from playmart.schemas import ARRIVAL, DOUBLE, LOG_RECORDS, SONG_RECORDS, TEXT, struct
 
@@ -52,73 +53,77 @@ def parse_records(
     """
     kinds = {field.name: field.dataType for field in schema if field.name not in ARRIVAL}
     keys = {name: json_keys.get(name, name) for name in kinds}
-    # Numbers are read as variants, which remember what kind of value was written.
-    as_written = {keys[n]: TEXT if kind == TEXT else T.VariantType() for n, kind in kinds.items()}
-    parsed = with_object(lines, struct(**as_written))
-
-    raw = {name: F.col("object")[key] for name, key in keys.items()}
-    values = {n: raw[n] if kind == TEXT else _number(raw[n], kind) for n, kind in kinds.items()}
-    damage = {"malformed": F.col("object").isNull()} | {
-        f"mistyped_{name}": values[name].isNull() & (raw[name].try_cast(TEXT) != NAN_TEXT)
+    declared = {keys[name]: kind for name, kind in kinds.items()}
+    # Only a line that doesn't fit the declared types is parsed again, with its numbers as variants,
+    # which remember what kind of value was written.
+    lenient = {key: TEXT if kind == TEXT else T.VariantType() for key, kind in declared.items()}
+    typed, loose = F.col("typed"), F.col("loose")
+    parsed = with_object(lines, "typed", F.col("line"), struct(**declared))
+    parsed = with_object(parsed, "loose", F.when(typed.isNull(), F.col("line")), struct(**lenient))
+
+    def salvaged(name: str) -> Column:
+        value = loose[keys[name]]
+        return value if kinds[name] == TEXT else _number(value, kinds[name])
+
+    damage = {"malformed": typed.isNull() & loose.isNull()} | {
+        f"mistyped_{name}": (loose[keys[name]].try_cast(TEXT) != NAN_TEXT) & salvaged(name).isNull()
         for name in checked
     }
     return parsed.select(
         *ARRIVAL,
-        *(value.alias(name) for name, value in values.items()),
+        *(F.coalesce(typed[key], salvaged(name)).alias(name) for name, key in keys.items()),
         "line",
         first_label(damage).alias("damage"),
     )
 
 
-def with_object(lines: DataFrame, shape: T.StructType | T.MapType) -> DataFrame:
-    """Add `object`: the line parsed into `shape`, or null unless it is exactly one JSON object.
+def with_object(
+    rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType
+) -> DataFrame:
+    """Add as `name` the `text` parsed into `shape`, or null unless it is exactly one such object.
 
-    Spark's parser stops after the first value and would accept `{...} junk`. So the line is put
+    Spark's parser stops after the first value and would accept `{...} junk`. So the text is put
     in a list in front of a seal, its own hash, and must leave exactly itself and the seal there.
     """
     if isinstance(shape, T.StructType):
         shape = T.StructType([*shape, T.StructField(_SEAL, TEXT)])
-    seal = F.xxhash64("line").cast(TEXT)
-    text = F.concat(F.lit('{"sealed_line":['), "line", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(text, struct(sealed_line=T.ArrayType(shape), damage=TEXT), _STRICT_JSON)
-    items = F.col("_parsed.sealed_line")
+    seal = F.xxhash64(text).cast(TEXT)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(sealed, struct(items=T.ArrayType(shape), damage=TEXT), _STRICT_JSON)
+    items = F.col("_parsed.items")
     intact = (
         F.col("_parsed.damage").isNull()
         & (F.size(items) == 2)
         & (F.get(items, 1)[_SEAL].try_cast(TEXT) == seal)
     )
-    # Behind a generator the line is parsed once, however many filters later look at the result.
-    once = lines.withColumn("_parsed", F.explode_outer(F.array(parsed)))
-    return once.withColumn("object", F.when(intact, F.get(items, 0))).drop("_parsed")
+    # Behind a generator the text is parsed once, however many filters later look at the result.
+    once = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
+    found = F.explode_outer(F.when(intact, F.slice(items, 1, 1)))
+    return once.withColumn(name, found).drop("_parsed")
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Per source and top-level field, the type that fits all its values and how often it is set."""
-    objects = with_object(lines, T.MapType(TEXT, T.VariantType())).select(
-        "source", F.map_keys("object").alias("keys"), F.map_values("object").alias("values")
-    )
+    objects = with_object(lines, "object", F.col("line"), T.MapType(TEXT, T.VariantType()))
+    entries = F.map_entries("object")
     # Where a line repeats a key, its last value counts.
-    keys, values = F.col("keys"), F.col("values")
-    distinct = F.array_distinct(keys)
-    last_values = F.transform(
-        distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+    keys = F.map_keys("object")
+    last_entries = F.filter(
+        entries, lambda entry, i: i == F.size(keys) - F.array_position(F.reverse(keys), entry.key)
     )
-    fields = objects.select(
-        "source",
-        distinct.alias("field"),
-        F.when(F.size(distinct) == F.size(keys), values).otherwise(last_values).alias("value"),
-    ).select("source", F.inline(F.arrays_zip("field", "value")))
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    fields = objects.select("source", F.inline(F.when(repeats, last_entries).otherwise(entries)))
 
-    per_kind = fields.groupBy("source", "field", _variant_kind(F.col("value")).alias("kind")).count()
+    kind = _variant_kind(F.col("value")).alias("kind")
+    per_kind = fields.groupBy("source", F.col("key").alias("field"), kind).count()
     kinds = F.collect_set("kind")
     inferred = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(F.sort_array(kinds) == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    filled = F.sum(F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0))
     return per_kind.groupBy("source", "field").agg(
-        inferred.alias("inferred_type"), filled.alias("filled")
+        inferred.alias("inferred_type"), sum_where(F.isnotnull("kind")).alias("filled")
     )
 
 

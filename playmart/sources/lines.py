@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.keyed import first_per_key, union_all
-from playmart.operators.sequences import with_position
+from playmart.operators.sequences import RANGE, in_ranges, with_position
+from playmart.session import side_by_side
 from playmart.storage.scratch import materialize
 
 
@@ -29,9 +30,8 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
         ),
         "lines",
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col(
-        "lines"
-    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    lines_before = lines_so_far - F.col("lines")
     blocks = (
         scanned.groupBy("file_path", "block")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
@@ -41,6 +41,11 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     return numbered.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
+def read_json_trees(spark: SparkSession, *folders: str) -> list[DataFrame]:
+    """The lines of the JSON files in each of several folder trees."""
+    return side_by_side(spark, lambda folder: read_lines(spark, folder, "*.json"), folders)
+
+
 def in_json_file() -> Column:
     """Whether a row comes from a file that loads read. Case matters."""
     return F.col("file_path").endswith(".json")
@@ -80,25 +85,27 @@ def first_of_each_file(rows: DataFrame) -> DataFrame:
 
 def by_source(**sources: DataFrame) -> DataFrame:
     """Several tables as one, with the name of each in a leading column `source`."""
-    return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in sources.items())
+    named = (rows.select(F.lit(name).alias("source"), "*") for name, rows in sources.items())
+    return union_all(named)
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per source and JSON file, with its place in load order and its size."""
-    files = materialize(
+    files = (
         lines.where(in_json_file())
         .groupBy("source", "file_path")
-        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")),
-        "files",
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"))
     )
-    numbered = with_position(files, ["source"], ["file_path"], "file_no")
+    files = in_ranges(files, ["source", "file_path"])
+    numbered = with_position(files, ["source"], ["file_path"], "file_no", F.col(RANGE))
+    # The totals are one row per source, however many files there are.
     totals = files.groupBy("source").agg(F.count("*").alias("files_found"))
-    return lookup_join(numbered, totals, ["source"]).select(
+    return numbered.join(F.broadcast(totals), "source").select(
         "source", "file_path", "file_no", "files_found", "lines", "bytes"
     )
 
 
 def folder_manifest(spark: SparkSession, **folders: str) -> DataFrame:
     """The manifest of folder trees, each given under the name of its source."""
-    trees = {source: read_lines(spark, folder, "*.json") for source, folder in folders.items()}
+    trees = dict(zip(folders, read_json_trees(spark, *folders.values())))
     return file_manifest(by_source(**trees))

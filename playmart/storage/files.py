@@ -9,18 +9,25 @@ class Folder:
     """A folder on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         system, glob = self._locate(pattern)
         return sorted(entry.getPath().getName() for entry in system.globStatus(glob) or ())
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the `names`, without fetching the others from the JVM, which sorts them."""
+        system, glob = self._locate(pattern)
+        entries = system.globStatus(glob)
+        return entries[-1].getPath().getName() if entries else None
+
     def create(self) -> None:
+        """Make the folder and its parents where they are missing."""
         system, path = self._locate()
         system.mkdirs(path)
 
@@ -33,6 +40,7 @@ class Folder:
         return made
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         system, path = self._locate(name)
         stream = system.open(path)
         try:
@@ -53,5 +61,5 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def _locate(self, name: str = ""):
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

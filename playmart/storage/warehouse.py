@@ -10,36 +10,31 @@ Until the pointer exists, readers see the earlier table. Files are never changed
 DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
 """
 
-import json
-import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playmart.schemas import Table
+from playmart.session import side_by_side
 from playmart.storage.files import Folder
+from playmart.storage.tables import Change, Mark, Pointer, TableFolder
 
-DATE_COLUMN = "event_date"
 
-# A writer's name and the unit of work that it is writing, such as a stream and its batch number.
-Mark = tuple[str, str | int]
+@dataclass(frozen=True)
+class Draft:
+    """A change whose files are written, but which readers don't see until it is committed."""
 
+    change: Change
+    files: Folder
+    pointer: Pointer
 
-@dataclass
-class _Pointer:
-    """What a table consists of. A missing or dropped table has no schema."""
-
-    number: int = 0
-    schema: dict | None = None
-    dated_by: str | None = None
-    adopted: str | None = None
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, str | int] = field(default_factory=dict)
+    def read(self) -> DataFrame:
+        """All rows as written, with their notes, including those that the table doesn't keep."""
+        schema = self.change.written_schema
+        return self.files.spark.read.schema(schema).parquet(self.files.path).select(schema.names)
 
 
 class Warehouse:
@@ -49,83 +44,64 @@ class Warehouse:
         self.spark = spark
         self.location = str(location)
         self._root = Folder(spark, location)
-        self._database = self._root / max(self._root.names("database-*"), default="database-0001")
+        self._database = self._root / (self._root.last_name("database-*") or "database-0001")
 
     def recreate_database(self) -> None:
         """Drop the database, with all its tables and stream progress, and start an empty one."""
-        names = self._root.names("database-*")
-        number = int(names[-1].removeprefix("database-")) + 1 if names else 1
-        self._database = self._root / f"database-{number:04d}"
+        last = self._root.last_name("database-*") or "database-0000"
+        self._database = self._root / f"database-{int(last.removeprefix('database-')) + 1:04d}"
         self._database.create()
 
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
-        pointers = {name: self._pointer(name) for name in self._database.names("[a-zA-Z]*")}
-        return {
-            name: Table(name, StructType.fromJson(pointer.schema), dated_by=pointer.dated_by)
-            for name, pointer in pointers.items()
-            if pointer.schema
-        }
+        pointers = {name: self._folder(name).pointer() for name in self._table_names()}
+        return {name: pointer.table(name) for name, pointer in pointers.items() if pointer.schema}
 
     def create(self, table: Table, adopt: str | None = None) -> None:
         """Create a table if it is absent: empty, or as a copy of the Parquet data at `adopt`.
 
         Adopted files are read where they lie and never written, so the copy costs nothing.
         """
-        pointer = self._pointer(table.name)
+        folder = self._folder(table.name)
+        pointer = folder.pointer()
         if not pointer.schema:
-            pointer.adopted = adopt
-            self._commit(table, pointer)
+            folder.save(pointer.successor(table, adopted=adopt))
 
     def drop(self, table: Table) -> None:
         """Drop a table if it is present."""
-        pointer = self._pointer(table.name)
+        folder = self._folder(table.name)
+        pointer = folder.pointer()
         if pointer.schema:
-            self._save(table.name, _Pointer(pointer.number))
+            folder.save(Pointer(pointer.number + 1))
 
-    def is_unwritten(self, table: Table) -> bool:
-        """Whether a table is absent or has no data files, which takes no Spark job to tell."""
-        pointer = self._pointer(table.name)
-        return not (pointer.adopted or pointer.folders)
+    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+        """A table's current rows; of a dated table, optionally those of some dates only."""
+        folder = self._folder(table.name)
+        return folder.scan(table, folder.pointer(), dates).select(table.columns)
 
-    def dates(self, table: Table) -> list[date]:
-        """The dates for which a dated table has folders."""
-        names = {folder.rpartition("=")[2] for folder in self._pointer(table.name).folders}
-        return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
+    def appended_since(self, table: Table, version: int) -> DataFrame:
+        """The rows that were appended to a table after it had the given version."""
+        folder = self._folder(table.name)
+        added = sorted(set(folder.pointer().folders) - set(folder.pointer(version).folders))
+        return folder.scan(table, Pointer(folders=added)).select(table.columns)
 
-    def last_mark(self, table: Table, writer: str) -> str | int | None:
-        """The last unit of work that `writer` committed to a table."""
-        return self._pointer(table.name).marks.get(writer)
+    def sql(self, text: str, values: dict[str, Any] | list | None = None) -> DataFrame:
+        """Run SQL with the tables as views under their names, binding `:name` or `?` values.
 
-    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
-        """A table's current rows; of a dated table, optionally those of some dates only."""
-        return self._scan(table, self._pointer(table.name), dates).select(table.columns)
+        Dated tables also show `event_date`; a filter on it skips the other dates' folders.
+        """
+        for name, table in self.tables().items():
+            folder = self._folder(name)
+            folder.scan(table, folder.pointer()).createOrReplaceTempView(name)
+        return self.spark.sql(text, args=values)
 
     def append(self, table: Table, rows: DataFrame, once: Mark | None = None) -> None:
-        """Add rows. With `once`, nothing happens if that unit of work is already committed."""
-        pointer = self._pointer(table.name)
-        if once not in pointer.marks.items():
-            pointer.folders += self._write(table, rows)
-            self._commit(table, pointer, once)
+        """Add rows to a table."""
+        self.apply(Change(table, rows), once=once)
 
     def replace(self, table: Table, rows: DataFrame, once: Mark | None = None) -> None:
-        """Replace all rows. `rows` may be derived from the table itself."""
-        pointer = self._pointer(table.name)
-        if once not in pointer.marks.items():
-            pointer.adopted, pointer.folders = None, self._write(table, rows)
-            self._commit(table, pointer, once)
-
-    def replace_dates(
-        self, table: Table, rows: DataFrame, dates: Collection[date], once: Mark | None = None
-    ) -> None:
-        """Take the rows of `dates` out of a dated table and add `rows`; other dates stay."""
-        pointer = self._pointer(table.name)
-        if pointer.adopted or not table.dated_by:
-            raise ValueError(f"{table.name} is not stored in one folder per date")
-        if once not in pointer.marks.items():
-            kept = set(pointer.folders) - set(_of_dates(pointer.folders, dates))
-            pointer.folders = sorted(kept) + self._write(table, rows)
-            self._commit(table, pointer, once)
+        """Replace all rows of a table. They may be derived from the table itself."""
+        self.apply(Change(table, rows, replaces="all"), once=once)
 
     def publish(self, name: str, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
         """Store a result under a name, replacing an earlier one, and read it back."""
@@ -133,24 +109,51 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def apply(self, *changes: Change, once: Mark | None = None) -> list[Draft]:
+        """Write and commit changes, but none to a table that already has the work named `once`."""
+        due = [change for change in changes if not (once and self.has_mark(change.table, once))]
+        drafts = self.write(*due)
+        self.commit(*drafts, once=once)
+        return drafts
+
+    def write(self, *changes: Change) -> list[Draft]:
+        """Write the files of changes to different tables, all at the same time."""
+
+        def draft(change: Change) -> Draft:
+            return Draft(change, *self._folder(change.table.name).write(change))
+
+        return side_by_side(self.spark, draft, changes)
+
+    def commit(self, *drafts: Draft, once: Mark | None = None) -> None:
+        """Show drafts to readers, one table after the other in the order given."""
+        for draft in drafts:
+            self._folder(draft.change.table.name).save(draft.pointer.marked(once))
+
     def version(self, table: Table) -> int:
         """A number that rises with every change to a table."""
-        return self._pointer(table.name).number
+        return self._folder(table.name).pointer().number
 
-    def appended_since(self, table: Table, version: int) -> DataFrame:
-        """The rows that were appended to a table after it had the given version."""
-        earlier = set(self._pointer(table.name, version).folders)
-        added = [name for name in self._pointer(table.name).folders if name not in earlier]
-        return self._scan(table, _Pointer(folders=added)).select(table.columns)
+    def last_mark(self, table: Table, writer: str) -> str | int | None:
+        """The last unit of work that `writer` committed to a table."""
+        return self._folder(table.name).pointer().marks.get(writer)
 
-    def sql(self, text: str, values: dict[str, Any] | list | None = None) -> DataFrame:
-        """Run SQL with the tables as views under their names, binding `:name` or `?` values.
+    def has_mark(self, table: Table, mark: Mark) -> bool:
+        """Whether this unit of work is the last that its writer committed to a table."""
+        writer, unit = mark
+        return self.last_mark(table, writer) == unit
 
-        Dated tables also show `event_date`; a filter on it skips the other dates' folders.
-        """
-        for name, table in self.tables().items():
-            self._scan(table, self._pointer(name)).createOrReplaceTempView(name)
-        return self.spark.sql(text, args=values)
+    def is_unwritten(self, table: Table) -> bool:
+        """Whether a table is absent or has no data files, which takes no Spark job to tell."""
+        pointer = self._folder(table.name).pointer()
+        return not (pointer.adopted or pointer.folders)
+
+    def is_stored_by_date(self, table: Table) -> bool:
+        """Whether all of a table's rows lie in date folders, so that dates can be replaced."""
+        return bool(table.dated_by) and not self._folder(table.name).pointer().adopted
+
+    def dates(self, table: Table) -> list[date]:
+        """The dates for which a dated table has folders."""
+        return self._folder(table.name).pointer().dates
 
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress, so that it is dropped together with its tables."""
@@ -159,73 +162,11 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Dropped databases and replaced or unfinished writes, for a retention job to remove."""
         databases = [(self._root / name).path for name in self._root.names("database-*")]
-        unused = [path for path in databases if path < self._database.path]
-        for name in self._database.names("[a-zA-Z]*"):
-            folder = self._database / name
-            live = {path.split("/")[0] for path in self._pointer(name).folders}
-            unused += [(folder / old).path for old in folder.names("batch=*") if old not in live]
-        return unused
-
-    def _scan(
-        self, table: Table, pointer: _Pointer, dates: Collection[date] | None = None
-    ) -> DataFrame:
-        base = (self._database / table.name).path
-        folders = pointer.folders if dates is None else _of_dates(pointer.folders, dates)
-        adopted = [pointer.adopted] if pointer.adopted else []
-        reader = self.spark.read.schema(table.schema)
-        rows = reader.parquet(*adopted) if adopted else _no_rows(self.spark, table.schema)
-        if table.dated_by:
-            rows = rows.withColumn(DATE_COLUMN, F.to_date(table.dated_by))
-        if dates is not None and adopted:
-            rows = rows.where(F.col(DATE_COLUMN).isin(list(dates)))
-        if not folders:
-            return rows
-        own = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
-        return own.select(rows.columns).union(rows) if adopted else own.select(rows.columns)
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        batch = f"batch=b{uuid.uuid4().hex[:16]}"
-        target = self._database / table.name / batch
-        rows = rows.select(table.columns).to(table.schema)
-        if not table.dated_by:
-            rows.write.parquet(target.path)
-            return [batch]
-        # Rebalancing gives each date few files, yet splits a busy date over many tasks.
-        dated = rows.withColumn(DATE_COLUMN, F.to_date(table.dated_by))
-        dated.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(target.path)
-        return [f"{batch}/{name}" for name in target.names(f"{DATE_COLUMN}=*")]
-
-    def _pointer(self, name: str, number: int | None = None) -> _Pointer:
-        folder = self._database / name
-        found = folder.names("_pointer-*.json" if number is None else _pointer_file(number))
-        return _Pointer(**json.loads(folder.read_text(found[-1]))) if found else _Pointer()
-
-    def _commit(self, table: Table, pointer: _Pointer, once: Mark | None = None) -> None:
-        pointer.schema, pointer.dated_by = table.schema.jsonValue(), table.dated_by
-        pointer.marks.update([once] if once else [])
-        self._save(table.name, pointer)
-
-    def _save(self, name: str, pointer: _Pointer) -> None:
-        pointer.number += 1
-        text = json.dumps(asdict(pointer))
-        (self._database / name).create_text(_pointer_file(pointer.number), text)
-
-
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The dates on which a time column falls: a list no longer than the calendar."""
-    days = rows.select(F.to_date(column).alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.collect())
-
-
-def _pointer_file(number: int) -> str:
-    return f"_pointer-{number:08d}.json"
-
-
-def _of_dates(folders: list[str], dates: Collection[date]) -> list[str]:
-    wanted = {f"{DATE_COLUMN}={day.isoformat()}" for day in dates}
-    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        dropped = [path for path in databases if path < self._database.path]
+        return dropped + [path for n in self._table_names() for path in self._folder(n).unused()]
+
+    def _table_names(self) -> list[str]:
+        return self._database.names("[a-zA-Z]*")
+
+    def _folder(self, name: str) -> TableFolder:
+        return TableFolder(self._database / name)

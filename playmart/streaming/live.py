@@ -1,18 +1,25 @@
 """Streams that keep live summaries exact, however late or often an event arrives.
 
 A watermark would drop late events, and without one a state store would grow with every event. So
-what has been seen is kept in tables stored by date, and a batch reads only the dates it touches.
+what has been seen is kept in tables stored by date. A batch reads only the dates that it touches,
+and a small batch shuffles only those of their rows that concern its own users or songs.
+
+Each stream commits its summary first and what it has seen last. A batch that is repeated after a
+failure therefore still looks new, and the mark on the summary keeps it from counting twice.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.visits import cell, with_visit_no
-from playmart.functions.clock import wall_clock
+from playmart.functions.clock import hour_start, wall_clock
 from playmart.functions.values import is_play
-from playmart.operators.keyed import first_per_key, top_per_key
+from playmart.operators.dates import dates_in
+from playmart.operators.joins import lookup_join, narrowed
+from playmart.operators.keyed import first_per_key, top_per_key, union_all
 from playmart.operators.sequences import with_preceding
 from playmart.schemas import (
     ARRIVAL,
@@ -25,12 +32,15 @@ from playmart.schemas import (
     TIMESTAMP,
     Table,
     struct,
+    subset,
 )
 from playmart.sources.events import clock_hour, level_events, named_plays, user_events
-from playmart.storage.scratch import cached
-from playmart.storage.warehouse import Mark, Warehouse, dates_in
+from playmart.storage.tables import Change, Mark
+from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import Stream
 
+CHART_SIZE = 15
+
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
     struct(hour_start=TIMESTAMP, activities=BIGINT, plays=BIGINT, users=BIGINT),
@@ -53,94 +63,77 @@ LEVEL_ALERTS = Table(
     key=("user_id", "changed_at"),
 )
 
-# What each stream has seen. A row can appear once per batch, so readers merge repeats.
-_INSTANT = ["user_id", "start_time"]
+# What each stream has seen. Resent events are stored again, so readers merge repeats.
 _INSTANTS = struct(user_id=BIGINT, start_time=TIMESTAMP, played=BOOLEAN)
 _HOURLY_SEEN = Table("hourly_activity_seen", _INSTANTS, dated_by="start_time")
 _VISITS_SEEN = Table("visits_seen", _INSTANTS, dated_by="start_time")
 _CHART_SEEN = Table(
     "daily_top_songs_seen",
-    struct(user_id=BIGINT, start_time=TIMESTAMP, song=TEXT, artist=TEXT),
-    dated_by="start_time",
+    struct(play_date=DATE, song=TEXT, artist=TEXT, user_id=BIGINT, ts=BIGINT),
+    dated_by="play_date",
 )
 _LAST_LEVELS = Table("level_alerts_seen", struct(user_id=BIGINT, ts=BIGINT, level=TEXT))
 
-CHART_SIZE = 15
-
 
 def _instants(records: DataFrame) -> DataFrame:
-    return user_events(records).select(*_INSTANT, is_play().alias("played"))
-
-
-def _merged(instants: DataFrame) -> DataFrame:
-    return instants.groupBy(_INSTANT).agg(F.bool_or("played").alias("played"))
-
-
-def _with_dates_replaced(stored: DataFrame, fresh: DataFrame, dates: list[date]) -> DataFrame:
-    """A summary with a few rows per day is rewritten whole; its first column holds the date."""
-    return stored.where(~F.to_date(stored.columns[0]).isin(dates)).unionByName(fresh)
+    return user_events(records).select("user_id", "start_time", is_play().alias("played"))
 
 
 def _count_hours(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> None:
-    """Count the hours of the batch's dates again."""
-    warehouse.append(_HOURLY_SEEN, _merged(instants), once=batch)
+    """Add to each hour the activities, plays and users that it didn't have yet."""
     dates = dates_in(instants, "start_time")
-    midnight = F.to_date("start_time").cast(TIMESTAMP)
-    counts = (
-        _merged(warehouse.read(_HOURLY_SEEN, dates))
-        .groupBy(F.timestamp_add("HOUR", F.hour("start_time"), midnight).alias("hour_start"))
+    gains = (
+        _compared(warehouse, _HOURLY_SEEN, instants, dates)
+        .groupBy(hour_start(F.col("start_time")).alias("hour_start"), "user_id")
         .agg(
-            F.count("*").alias("activities"),
-            F.count_if("played").alias("plays"),
-            F.count_distinct("user_id").alias("users"),
+            F.count_if("new_instant").alias("activities"),
+            F.count_if("new_play").alias("plays"),
+            F.bool_and("new_instant").cast(BIGINT).alias("users"),
         )
     )
-    stored = warehouse.read(HOURLY_ACTIVITY)
-    warehouse.replace(HOURLY_ACTIVITY, _with_dates_replaced(stored, counts, dates), once=batch)
+    both = union_all([warehouse.read(HOURLY_ACTIVITY), gains])
+    totals = both.groupBy("hour_start").agg(*_sums("activities", "plays", "users"))
+    warehouse.apply(
+        Change(HOURLY_ACTIVITY, totals, replaces="all"), Change(_HOURLY_SEEN, instants), once=batch
+    )
 
 
 def _song_plays(records: DataFrame) -> DataFrame:
-    return named_plays(user_events(records)).select(_CHART_SEEN.columns)
+    plays = named_plays(user_events(records)).withColumn("play_date", F.to_date("start_time"))
+    return plays.select(_CHART_SEEN.columns)
 
 
 def _rank_songs(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
-    """Rank the songs of the batch's dates again."""
-    warehouse.append(_CHART_SEEN, plays.distinct(), once=batch)
-    dates = dates_in(plays, "start_time")
-    tallies = (
-        warehouse.read(_CHART_SEEN, dates)
-        .distinct()
-        .groupBy(F.to_date("start_time").alias("play_date"), "song", "artist")
-        .agg(F.count("*").alias("plays"))
+    """Count the batch's songs again and merge them into the charts.
+
+    Counts only ever grow, so no other song can enter a chart.
+    """
+    entry = ["play_date", "song", "artist"]
+    seen = _seen(warehouse, _CHART_SEEN, dates_in(plays, "play_date"), plays, entry)
+    counted = plays.unionByName(seen).distinct().groupBy(entry).agg(F.count("*").alias("plays"))
+    both = union_all([warehouse.read(DAILY_TOP_SONGS), counted])
+    tallies = both.groupBy(entry).agg(F.max("plays").alias("plays"))
+    charts = top_per_key(tallies, ["play_date"], [F.desc("plays"), "song", "artist"], CHART_SIZE)
+    warehouse.apply(
+        Change(DAILY_TOP_SONGS, charts, replaces="all"), Change(_CHART_SEEN, plays), once=batch
     )
-    chart = top_per_key(tallies, ["play_date"], [F.desc("plays"), "song", "artist"], CHART_SIZE)
-    stored = warehouse.read(DAILY_TOP_SONGS)
-    warehouse.replace(DAILY_TOP_SONGS, _with_dates_replaced(stored, chart, dates), once=batch)
 
 
 def _extend_visits(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> None:
-    """Merge what is new in the batch into the visits that end late enough to be affected.
-
-    The batch is recorded as seen last. If it is repeated after a failure, it therefore still looks
-    new, and the mark on the visits keeps it from being added twice.
-    """
+    """Merge what is new in the batch into the visits that end late enough to be affected."""
     dates = dates_in(instants, "start_time")
     if not dates:
         return
-    seen = warehouse.read(_VISITS_SEEN, dates).withColumnRenamed("played", "was_played")
-    new_instant = F.isnull("was_played")
-    new_play = F.col("played") & ~F.col("was_played").eqNullSafe(True)
-    news = (
-        instants.unionByName(seen, allowMissingColumns=True)
-        .groupBy(_INSTANT)
-        .agg(F.bool_or("played").alias("played"), F.bool_or("was_played").alias("was_played"))
-        .where(new_instant | new_play)
-    )
-    spans = news.groupBy("user_id", cell(F.col("start_time"))).agg(
-        F.min("start_time").alias("started"),
-        F.max("start_time").alias("ended"),
-        F.count_if(new_instant).alias("instants"),
-        F.count_if(new_play).alias("plays"),
+    spans = (
+        _compared(warehouse, _VISITS_SEEN, instants, dates)
+        .where("new_instant OR new_play")
+        .groupBy("user_id", cell(F.col("start_time")))
+        .agg(
+            F.min("start_time").alias("started"),
+            F.max("start_time").alias("ended"),
+            F.count_if("new_instant").alias("instants"),
+            F.count_if("new_play").alias("plays"),
+        )
     )
     reachable = [day for day in warehouse.dates(VISITS) if (dates[0] - day).days <= 1]
     merged = (
@@ -149,13 +142,12 @@ def _extend_visits(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> No
         .agg(
             F.min("started").alias("started"),
             F.max("ended").alias("ended"),
-            F.sum("instants").alias("instants"),
-            F.sum("plays").alias("plays"),
+            *_sums("instants", "plays"),
         )
     )
-    with cached(news):
-        warehouse.replace_dates(VISITS, merged, reachable, once=batch)
-        warehouse.append(_VISITS_SEEN, news, once=batch)
+    warehouse.apply(
+        Change(VISITS, merged, replaces=reachable), Change(_VISITS_SEEN, instants), once=batch
+    )
 
 
 def _levels(records: DataFrame) -> DataFrame:
@@ -163,35 +155,77 @@ def _levels(records: DataFrame) -> DataFrame:
 
 
 def _raise_alerts(warehouse: Warehouse, levels: DataFrame, batch: Mark) -> None:
-    """Append an alert for each accepted event that changes its user's level.
+    """Append the batch's alerts, and keep each user's last accepted event for the next batch.
+
+    That event takes part with a null arrival, which sorts first. Only the few users who then show
+    both levels have their events put in order.
+    """
+    events = union_all([levels, warehouse.read(_LAST_LEVELS)])
+    per_user = events.groupBy("user_id").agg(
+        F.max("ts").alias("ts"),
+        F.min_by("level", F.struct(-F.col("ts"), *ARRIVAL)).alias("level"),
+        (F.min("level") != F.max("level")).alias("both_levels"),
+    )
+    [last] = warehouse.write(Change(_LAST_LEVELS, per_user, "all", notes=("both_levels",)))
+    changers = last.read().where("both_levels").select("user_id")
+    alerts = _level_changes(lookup_join(events, changers, ["user_id"], "left_semi"))
+    warehouse.append(LEVEL_ALERTS, alerts, once=batch)
+    warehouse.commit(last)
+
+
+def _level_changes(events: DataFrame) -> DataFrame:
+    """An alert for each accepted event whose level differs from that of the one before.
 
     An event is accepted if it arrived before every event with a later time, and the first of those
     to arrive is then the next accepted one. A running minimum from the latest time backwards finds
-    it, so not even the busiest user's events are walked through one by one. The user's last
-    accepted event of earlier batches takes part with a null arrival, which sorts first.
+    it, so not even the busiest user's events are walked through one by one.
     """
-    stored = warehouse.read(_LAST_LEVELS)
-    active = stored.join(levels.select("user_id").distinct(), "user_id", "left_semi")
-    events = first_per_key(levels.unionByName(active, allowMissingColumns=True), ["user_id", "ts"])
+    events = first_per_key(events, ["user_id", "ts"])
     event, following = F.struct(*ARRIVAL, "ts", "level"), F.col("following")
     linked = with_preceding(
         events, ["user_id"], [F.desc("ts")], -clock_hour(), F.min, event, "following"
     )
-    alerts = linked.where((event < following) & (F.col("level") != following.level)).select(
+    return linked.where((event < following) & (F.col("level") != following.level)).select(
         "user_id",
         wall_clock(following.ts).alias("changed_at"),
         F.col("level").alias("old_level"),
         following.level.alias("new_level"),
     )
-    warehouse.append(LEVEL_ALERTS, alerts, once=batch)
 
-    everyone = levels.unionByName(stored, allowMissingColumns=True)
-    newest = first_per_key(everyone, ["user_id"], [F.desc("ts"), *ARRIVAL])
-    warehouse.replace(_LAST_LEVELS, newest, once=batch)
 
+def _seen(
+    warehouse: Warehouse, table: Table, dates: list[date], batch: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """What earlier batches brought on these dates; at least that with the `keys` of this one."""
+    earlier = warehouse.read(table, dates)
+    if set(dates).isdisjoint(warehouse.dates(table)):
+        return earlier
+    return narrowed(earlier, batch.select(*keys).distinct())
+
+
+def _compared(
+    warehouse: Warehouse, table: Table, instants: DataFrame, dates: list[date]
+) -> DataFrame:
+    """The instants of the batch's users on its dates, with whether each is new, or newly a play."""
+    seen = _seen(warehouse, table, dates, instants, ["user_id"])
+    both = union_all([instants, seen.withColumnRenamed("played", "was_played")])
+    played, was_played = F.bool_or("played"), F.bool_or("was_played")
+    return both.groupBy("user_id", "start_time").agg(
+        was_played.isNull().alias("new_instant"),
+        (played.eqNullSafe(True) & ~was_played.eqNullSafe(True)).alias("new_play"),
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+_PAGE_VIEWS = subset(LOG_RECORDS, "user_id", "ts", "page")
+_SONG_VIEWS = subset(LOG_RECORDS, "user_id", "ts", "page", "song", "artist")
+_LEVEL_VIEWS = subset(LOG_RECORDS, *ARRIVAL, "user_id", "ts", "level")
 
-COUNT_HOURS = Stream("count_hours", LOG_RECORDS, _count_hours, prepare=_instants)
-RANK_SONGS = Stream("rank_songs", LOG_RECORDS, _rank_songs, prepare=_song_plays)
-EXTEND_VISITS = Stream("extend_visits", LOG_RECORDS, _extend_visits, prepare=_instants)
-RAISE_ALERTS = Stream("raise_alerts", LOG_RECORDS, _raise_alerts, prepare=_levels)
+COUNT_HOURS = Stream("count_hours", _PAGE_VIEWS, _count_hours, prepare=_instants)
+RANK_SONGS = Stream("rank_songs", _SONG_VIEWS, _rank_songs, prepare=_song_plays)
+EXTEND_VISITS = Stream("extend_visits", _PAGE_VIEWS, _extend_visits, prepare=_instants)
+RAISE_ALERTS = Stream("raise_alerts", _LEVEL_VIEWS, _raise_alerts, prepare=_levels)
 STREAMS = (COUNT_HOURS, RANK_SONGS, EXTEND_VISITS, RAISE_ALERTS)

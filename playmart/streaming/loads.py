@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from playmart.functions.aggregates import first_arrived, latest
 from playmart.functions.clock import wall_clock
 from playmart.functions.values import is_bad_id, is_play, nan_to_null
 from playmart.operators.keyed import upsert
@@ -14,16 +15,17 @@ from playmart.schemas import (
     LOG_RECORDS,
     QUARANTINE,
     SONG_RECORDS,
-    STAGING_EVENTS,
+    SONGPLAYS,
     TIMESTAMP,
     USERS,
     Table,
+    subset,
 )
 from playmart.sources.events import level_events
 from playmart.sources.json_lines import parse_events
 from playmart.sources.lines import is_empty_object, record_lines
-from playmart.storage.scratch import cached
-from playmart.storage.warehouse import Mark, Warehouse
+from playmart.storage.tables import Change, Mark
+from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import Stream
 
 EVENTS = Table("events", LOG_RECORDS, key=ARRIVAL)
@@ -33,37 +35,55 @@ LIVE_USERS = Table(
     USERS.name, StructType([*USERS.schema, StructField("level_time", TIMESTAMP)]), USERS.key
 )
 
+_PERSONAL = ("first_name", "last_name", "gender")
+_PLAYED = ("page", "session_id", "location", "user_agent", "song", "artist", "length")
+_USER_RECORDS = subset(LOG_RECORDS, *ARRIVAL, "user_id", "ts", "level", *_PERSONAL)
+_PLAY_RECORDS = subset(LOG_RECORDS, *ARRIVAL, "user_id", "ts", "level", *_PLAYED)
 
-def _ingest_lines(warehouse: Warehouse, lines: DataFrame, batch: Mark) -> None:
-    """Append JSON objects as events, with mistyped fields null, and quarantine broken lines."""
+
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """JSON objects as events with mistyped fields null, and other lines with a `reason`."""
     records = parse_events(record_lines(lines).where(~is_empty_object()))
-    broken = F.col("damage").eqNullSafe("malformed")
-    screened = records.withColumns(
+    broken = F.col("damage") == "malformed"
+    return records.withColumns(
         {
             "user_id": F.when(~is_bad_id(F.col("user_id")), F.col("user_id")),
             "reason": F.when(broken, F.col("damage")),
             "record": F.when(broken, F.col("line")),
         }
-    )
-    with cached(screened.drop("line", "damage")) as screened:
-        warehouse.append(EVENTS, staging.accepted(screened), once=batch)
-        warehouse.append(QUARANTINE, staging.rejected(screened, "logs"), once=batch)
+    ).drop("line", "damage")
 
 
-def _load_catalog(warehouse: Warehouse, records: DataFrame, batch: Mark) -> None:
-    """Add unseen artists, and only then their songs."""
-    songs = staging.song_rows(staging.drop_unnamed_songs(records))
-    star.add_artists(warehouse, songs, batch)
-    star.add_songs(warehouse, songs, batch)
+def _ingest_lines(warehouse: Warehouse, parsed: DataFrame, batch: Mark) -> None:
+    """Append the events and quarantine the broken lines, from one pass over the batch."""
+    if warehouse.has_mark(EVENTS, batch):
+        return
+    events = Change(EVENTS, parsed, notes=("reason", "record"), keep=F.isnull("reason"))
+    [draft] = warehouse.write(events)
+    broken = staging.rejected(draft.read(), "logs").hint("rebalance")
+    warehouse.append(QUARANTINE, broken, once=batch)
+    warehouse.commit(draft, once=batch)
 
 
-def _load_songplays(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
-    """Add unseen facts. The table itself tells which are known, so a repeat can be any age."""
-    star.add_songplays(warehouse, plays, star.stored_lookup(warehouse), batch)
+def _songs(records: DataFrame) -> DataFrame:
+    return staging.song_rows(staging.drop_unnamed_songs(records))
+
+
+def _load_catalog(warehouse: Warehouse, songs: DataFrame, batch: Mark) -> None:
+    """Add unseen artists, and only then their songs."""
+    changes = star.new_artists(warehouse, songs), star.new_songs(warehouse, songs)
+    warehouse.apply(*changes, once=batch)
 
 
 def _plays(records: DataFrame) -> DataFrame:
-    return staging.event_rows(records.where(is_play())).select(STAGING_EVENTS.columns)
+    plays = staging.event_rows(records.where(is_play()))
+    return plays.drop("page", "ts").dropna(subset=SONGPLAYS.key)
+
+
+def _load_songplays(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
+    """Add unseen facts. The table itself tells which are known, so a repeat can be any age."""
+    dates, lookup = star.dates_to_compare(warehouse, plays), star.stored_lookup(warehouse)
+    warehouse.apply(star.new_songplays(warehouse, plays, lookup, dates), once=batch)
 
 
 def _latest_levels(records: DataFrame) -> DataFrame:
@@ -71,12 +91,12 @@ def _latest_levels(records: DataFrame) -> DataFrame:
 
     The state is one row per user. It has no watermark, so no event is ever too late to count.
     """
-    events = nan_to_null(level_events(records), "first_name", "last_name", "gender")
+    events = nan_to_null(level_events(records), *_PERSONAL)
     return (
         events.groupBy("user_id")
         .agg(
-            F.min_by(F.struct("first_name", "last_name", "gender"), F.struct(*ARRIVAL)).alias("first"),
-            F.max_by("level", F.struct("ts", *ARRIVAL)).alias("level"),
+            first_arrived(*_PERSONAL).alias("first"),
+            latest("level").alias("level"),
             wall_clock(F.max("ts")).alias("level_time"),
         )
         .select("user_id", "first.*", "level", "level_time")
@@ -89,8 +109,8 @@ def _upsert_users(warehouse: Warehouse, changed: DataFrame, batch: Mark) -> None
     warehouse.replace(LIVE_USERS, merged)
 
 
-INGEST_LINES = Stream("ingest_lines", LINES, _ingest_lines)
-LOAD_CATALOG = Stream("load_catalog", SONG_RECORDS, _load_catalog)
-LOAD_SONGPLAYS = Stream("load_songplays", LOG_RECORDS, _load_songplays, prepare=_plays)
-UPSERT_USERS = Stream("upsert_users", LOG_RECORDS, _upsert_users, prepare=_latest_levels)
+INGEST_LINES = Stream("ingest_lines", LINES, _ingest_lines, prepare=_parsed_lines)
+LOAD_CATALOG = Stream("load_catalog", SONG_RECORDS, _load_catalog, prepare=_songs)
+LOAD_SONGPLAYS = Stream("load_songplays", _PLAY_RECORDS, _load_songplays, prepare=_plays)
+UPSERT_USERS = Stream("upsert_users", _USER_RECORDS, _upsert_users, prepare=_latest_levels)
 STREAMS = (INGEST_LINES, LOAD_CATALOG, LOAD_SONGPLAYS, UPSERT_USERS)

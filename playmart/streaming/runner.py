@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playmart.storage.files import Folder
-from playmart.storage.warehouse import Mark, Warehouse
+from playmart.storage.tables import Mark
+from playmart.storage.warehouse import Warehouse
 
 _SAMPLED_PATHS = 1000
 
@@ -59,6 +60,7 @@ def replay(stream: Stream, warehouse: Warehouse, rows: DataFrame, waves: int = 2
         if not landing.names(f"wave-{number}/_SUCCESS"):
             wave = rows.where(F.col("file_path") >= first)
             wave = wave if end is None else wave.where(F.col("file_path") < end)
+            wave = wave.select(stream.schema.names)
             wave.write.mode("append").parquet((landing / f"wave-{number}").path)
         start(stream, warehouse, landing.path).awaitTermination()
 

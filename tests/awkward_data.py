@@ -127,7 +127,7 @@ def _user(draw: random.Random, user_id: int) -> dict:
 
 def _in_files(draw: random.Random, rows: list[dict], files: list[str]) -> list[dict]:
     """Give each row a place in some file, and store the rows out of order."""
-    placed = [row | {"file_path": draw.choice(files), "line_no": n} for n, row in enumerate(rows, 1)]
+    placed = [r | {"file_path": draw.choice(files), "line_no": n} for n, r in enumerate(rows, 1)]
     return draw.sample(placed, len(placed))
 
 
@@ -156,7 +156,8 @@ def _delimited(draw: random.Random) -> dict:
     bad_times = ["2021-02-29 00:00:00", "2020-11-17", "2020-11-17T08:05:09", "2020-11-17 24:00:00"]
     bad_times += ["2020-11-17 08:05:60", "2020-11-17 08:05:09.1234567", "0000-01-01 00:00:00", ""]
     ids = ["7", "0042", "0", "\\N"] * 6 + ["", "-1", " 7", "1" * 19, "1.0"]
-    lengths = ["200.5", "-1", "+.5e1", "3.", "\\N"] * 4 + ["", "NaN", "Infinity", "1d", "3:41", " 1"]
+    lengths = ["200.5", "-1", "+.5e1", "3.", "\\N"] * 4
+    lengths += ["", "NaN", "Infinity", "1d", "3:41", " 1"]
     texts = ["text", "", "\\N", "NaN", '"quoted', " \\n ", "x" * 70] * 20 + ["a|b"]
     fields = [draw.choice(times * 6 + bad_times), draw.choice(ids), "free", draw.choice(ids)]
     fields += [*draw.choices(texts, k=draw.choice([7] * 15 + [6])), draw.choice(lengths)]

@@ -10,13 +10,24 @@ from playmart.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.helpers import write_dataset
 
+QUICK_START_JVM = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms3g",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose zone has clock changes, so that any dependence on it shows."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, whose time goes into compiling code and not into running it.
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

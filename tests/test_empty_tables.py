@@ -1,0 +1,11 @@
+"""The jobs that no SQL can state still run on a dataset without rows."""
+
+import pytest
+
+from playmart.registry import JOBS, expected_sql
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not expected_sql(name)])
+def test_job_accepts_empty_tables(spark, empty, name):
+    hours_forecast = 168 if name == "forecast_hourly_activity" else 0
+    assert len(JOBS[name](spark, empty).collect()) == hours_forecast

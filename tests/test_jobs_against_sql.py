@@ -1,26 +1,41 @@
 """Every job whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from playmart.registry import JOBS, expected_sql
 from tests.helpers import assert_same_rows, run_sql
 
 WITH_SQL = [name for name in JOBS if expected_sql(name)]
-WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
+
+
+class Run(NamedTuple):
+    dataset: str
+    data_dir: str
+    results: dict[str, Future]
+
+
+@pytest.fixture(scope="module", params=["usual", "awkward", "empty"])
+def run(request, spark):
+    """The selected jobs, started on one dataset. They are small, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    names = [case["name"] for case in cases if case["run"] == request.param]
+
+    def result(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield Run(request.param, data_dir, {name: pool.submit(result, name) for name in names})
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("dataset", ["usual", "awkward", "empty"])
-def test_job_matches_its_sql(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(dataset)
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, expected_sql(name))
+def test_job_matches_its_sql(run, name):
+    actual, expected = run.results[name].result(), run_sql(run.data_dir, expected_sql(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
-    assert dataset == "empty" or expected.num_rows > 0
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_jobs_accept_empty_tables(spark, empty, name):
-    hours_forecast = 168 if name == "forecast_hourly_activity" else 0
-    assert len(JOBS[name](spark, empty).collect()) == hours_forecast
+    assert run.dataset == "empty" or expected.num_rows > 0
