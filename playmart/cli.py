@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics.reports import standard_reports
 from playmart.plans import bulk, maintenance, plays, staging, star
+from playmart.quality import constraints
 from playmart.registry import JOBS
 from playmart.schemas import SONGPLAYS, TIME
 from playmart.session import build_session
@@ -60,11 +61,35 @@ def _stage_delimited(args: argparse.Namespace) -> DataFrame:
     return staging.stage_delimited(_warehouse(args), lines, args.columns).groupBy("reason").count()
 
 
+def _quarantine(args: argparse.Namespace) -> DataFrame:
+    """Count the quarantined records by reason."""
+    return staging.quarantine_summary(_warehouse(args)).orderBy("source", "reason")
+
+
+def _check(args: argparse.Namespace) -> DataFrame:
+    """Audit the star schema's primary and foreign keys, and fail if one is broken."""
+    warehouse = _warehouse(args)
+    results = warehouse.publish("audit", constraints.audit(warehouse)).orderBy("table_name", "rule")
+    if broken := results.where("violations > 0").collect():
+        found = (f"{table} breaks '{rule}' in {count} rows" for table, rule, count in broken)
+        raise SystemExit("\n".join(found))
+    return results
+
+
 def _compact(args: argparse.Namespace) -> DataFrame:
     """Rewrite the fact by date, with one row per key."""
     return maintenance.compact(_warehouse(args)).orderBy("event_date")
 
 
+def _merge_files(args: argparse.Namespace) -> None:
+    """Rewrite a table that many small appends have scattered."""
+    warehouse = _warehouse(args)
+    tables = warehouse.tables()
+    if args.table not in tables:
+        raise SystemExit(f"No table {args.table}; the warehouse has: {', '.join(tables)}")
+    maintenance.merge_files(warehouse, tables[args.table])
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the warehouse's folders that no table uses any more."""
     for folder in _warehouse(args).unused_folders():
@@ -150,7 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     delimited.add_argument("folder")
     delimited.add_argument("--columns", nargs="+", help="the fields' columns, if not all in order")
     command(_manifest, target, folders)
+    command(_quarantine, target)
+    command(_check, target)
     command(_compact, target)
+    command(_merge_files, target).add_argument("table")
     command(_unused, target)
     command(_report, target)
     sql = command(_sql, target)

@@ -22,6 +22,9 @@ HORIZON_DAYS = 21
 # The dates at which users are described for training, in days from the cutoff.
 _TRAINING_DAYS = (-HORIZON_DAYS, -HORIZON_DAYS - 7, -HORIZON_DAYS - 14)
 
+# The pull of the weights toward 0 counts like this many examples, so it fades as data grows.
+_PRIOR_EXAMPLES = 10
+
 
 def churn_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
     """(user_id, score, churned) for the users who were active in the three weeks before."""
@@ -38,12 +41,20 @@ def churn_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
 def upgrade_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
     """(user_id, score, upgraded) for the users who were seen as free and never as paid.
 
-    Upgrades are rare, so the model is kept small. Its main signal is how often a user opens the
-    upgrade page, as a rate that starts from one view in a hundred events.
+    Upgrades are rare, so the model is kept small. It asks how keen a user is: how often they open
+    the upgrade page, and how many sessions they have already spent without paying. And it asks how
+    many more chances they will have: their pace, and how many sessions they have lately missed.
     """
     users = _snapshots(log_records, cutoff).where(F.col("was_free") & ~F.col("was_paid"))
-    interest = (F.col("upgrade_views") + 0.3) / (F.col("events") + 30)
-    features = [F.log(interest), F.log1p("upgrade_views"), F.log1p("active_days_3w")]
+    # The constants damp each rate, so that a user with little history starts near the usual one.
+    sessions_per_day = (F.col("sessions") + 1) / (F.col("known_days") + 6)
+    features = [
+        F.log((F.col("upgrade_views") + 1) / (F.col("events") + 30)),
+        F.log(F.col("sessions") + 10),
+        F.col("upgrade_submits") > 0,
+        F.log(sessions_per_day),
+        F.log1p(F.col("idle_days") * sessions_per_day),
+    ]
     return _scored(users, features, F.col("pays"), "upgraded")
 
 
@@ -55,43 +66,44 @@ def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)
 
 
-def _snapshots(log_records: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each user as of the cutoff (day 0) and of each training date: their past and what follows."""
-    day = period_number(F.col("ts") - epoch_millis(cutoff), DAY_MS)
-    daily = (
+def _daily_counts(log_records: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per user and day from the cutoff, the distinct instants in all and of several kinds."""
+    kinds = {
+        "free": F.col("level") == "free",
+        "paid": F.col("level") == "paid",
+        "sessions": F.col("item_in_session") == 0,
+        "upgrade_views": F.col("page") == "Upgrade",
+        "upgrade_submits": F.col("page") == "Submit Upgrade",
+    }
+    return (
         user_events(log_records)
         .groupBy("user_id", "ts")
-        .agg(
-            F.bool_or(F.col("level") == "free").alias("free"),
-            F.bool_or(F.col("level") == "paid").alias("paid"),
-            F.bool_or(F.col("page") == "Upgrade").alias("upgrade_view"),
-        )
-        .groupBy("user_id", day.alias("day"))
-        .agg(
-            F.count("*").alias("events"),
-            F.bool_or("free").alias("free"),
-            F.bool_or("paid").alias("paid"),
-            F.count_if("upgrade_view").alias("upgrade_views"),
-        )
+        .agg(*(F.bool_or(condition).alias(name) for name, condition in kinds.items()))
+        .groupBy("user_id", period_number(F.col("ts") - epoch_millis(cutoff), DAY_MS).alias("day"))
+        .agg(F.count("*").alias("events"), *(F.count_if(name).alias(name) for name in kinds))
     )
+
+
+def _snapshots(log_records: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each user as of the cutoff (day 0) and of each training date: their past and what follows."""
     age = F.col("as_of") - F.col("day")
     past, lately, future = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
-    described = {
+    totals = ("events", "sessions", "upgrade_views", "upgrade_submits")
+    described = {name: sum_where(past, name) for name in totals} | {
         "idle_days": F.min(F.when(past, age)),
         "known_days": F.max(F.when(past, age)),
         "active_days": F.count_if(past),
         "active_days_1w": F.count_if(age.between(1, 7)),
         "active_days_3w": F.count_if(lately),
-        "events": sum_where(past, "events"),
         "events_3w": sum_where(lately, "events"),
-        "upgrade_views": sum_where(past, "upgrade_views"),
-        "was_free": F.count_if(past & F.col("free")) > 0,
-        "was_paid": F.count_if(past & F.col("paid")) > 0,
+        "was_free": sum_where(past, "free") > 0,
+        "was_paid": sum_where(past, "paid") > 0,
         "returns": F.count_if(future) > 0,
-        "pays": F.count_if(future & F.col("paid")) > 0,
+        "pays": sum_where(future, "paid") > 0,
     }
     return (
-        daily.withColumn("as_of", F.explode(F.lit([0, *_TRAINING_DAYS])))
+        _daily_counts(log_records, cutoff)
+        .withColumn("as_of", F.explode(F.lit([0, *_TRAINING_DAYS])))
         .groupBy("user_id", "as_of")
         .agg(*(value.alias(name) for name, value in described.items()))
     )
@@ -107,7 +119,7 @@ def _scored(snapshots: DataFrame, features: list[Column], outcome: Column, name:
         # With one outcome there is nothing to tell apart, so all get its smoothed rate.
         return current.select("user_id", F.lit((positive + 1) / (total + 2)).alias("score"), name)
     labelled = training.select(array_to_vector("features"), F.col(name).cast("double"))
-    regression = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=_PRIOR_EXAMPLES / total, maxIter=30, tol=1e-4)
     model = regression.fit(labelled.toDF("features", "label"))
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     score = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))

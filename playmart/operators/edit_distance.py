@@ -2,37 +2,38 @@
 
 Cut a text into `edits + 1` segments. Any text at most that many edits away holds one of them
 unchanged and near its place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). So an equi-join of
-one side's `segments` with the other's `probes` finds every such pair; it then has to be verified.
+one side's segments with the other's probes finds every such pair; it then has to be verified.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def segments(text: Column, edits: int) -> Column:
-    """An array with a join key for each of the text's segments."""
-    numbers = F.lit(list(range(edits + 1)))
-    return F.transform(numbers, lambda i: _key(text, F.length(text), i, F.lit(0), edits))
+def with_segments(rows: DataFrame, text: str, edits: int, name: str) -> DataFrame:
+    """A row for each segment of the column `text`, with its join key as `name`."""
+    return _with_keys(rows, F.col(text), edits, name, [(0, i, 0) for i in range(edits + 1)])
 
 
-def probes(text: Column, edits: int) -> Column:
-    """An array with the keys of every segment that a text within `edits` could share with it."""
+def with_probes(rows: DataFrame, text: str, edits: int, name: str) -> DataFrame:
+    """A row for each segment that a text within `edits` could share, with its key as `name`."""
     # An unchanged segment can be chosen with at most `i` edits before and `edits - i` after it.
     places = [
-        f"named_struct('longer', {longer}, 'i', {i}, 'shift', {shift})"
+        (longer, i, shift)
         for longer in range(-edits, edits + 1)
         for i in range(edits + 1)
         for shift in range(-i, i + 1)
         if abs(longer - shift) <= edits - i
     ]
-    keys = F.transform(
-        F.expr(f"array({', '.join(places)})"),
-        lambda place: _key(text, F.length(text) - place.longer, place.i, place.shift, edits),
-    )
-    return F.array_distinct(keys)
+    return _with_keys(rows, F.col(text), edits, name, places)
 
 
-def _key(text: Column, size: Column, i: Column, shift: Column, edits: int) -> Column:
-    """The hash of segment `i` of a text of `size` code points, read from `text` at a shift."""
+def _with_keys(
+    rows: DataFrame, text: Column, edits: int, name: str, places: list[tuple[int, int, int]]
+) -> DataFrame:
+    """For each place, hash segment `i` of a text that this one is `longer` than, at a `shift`."""
+    listed = F.expr(f"array({', '.join(f'struct{place}' for place in places)})")
+    size, i = F.length(text) - F.col("_longer"), F.col("_i")
     start, end = (F.floor(size * n / (edits + 1)).cast("int") for n in (i, i + 1))
-    return F.xxhash64(size, i, F.substring(text, start + shift + 1, end - start))
+    key = F.xxhash64(size, i, F.substring(text, start + F.col("_shift") + 1, end - start))
+    placed = rows.select("*", F.inline(listed).alias("_longer", "_i", "_shift"))
+    return placed.select(*rows.columns, key.alias(name))

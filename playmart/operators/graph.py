@@ -7,7 +7,7 @@ from playmart.operators.joins import partitions_for, splittable_join
 from playmart.operators.keyed import union_all
 from playmart.storage.scratch import cached, materialize
 
-_ROUTES_PER_SHARD = 100_000
+_ROUTES_PER_SHARD = 30_000
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -35,6 +35,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
     scores = routes.where(_is_pool("source")).selectExpr("target", "shards", "share AS score")
     placed = routes.repartition(partitions_for(routes, _ROUTES_PER_SHARD), "source", "shard")
     with cached(placed.sortWithinPartitions("source", "shard")) as placed:
+        # Spark knows how a cached table is partitioned only once it has been computed.
+        placed.count()
         for iteration in range(1, iterations + 1):
             scores = (
                 scores.withColumnRenamed("target", "source")
@@ -86,6 +88,7 @@ def _routes(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     edges = even.union(linked).toDF("source", "target", "weight")
     shards = F.ceil(F.count("*") / _ROUTES_PER_SHARD).cast("int").alias("shards")
     senders = edges.groupBy("source").agg(F.sum("weight").alias("total"), shards)
+    senders = materialize(senders, "senders")
 
     passed_on = F.when(_is_pool("source"), 1.0).otherwise(damping)
     to_nodes = splittable_join(edges, senders, ["source"]).select(

@@ -124,6 +124,7 @@ def _with_crowds(overlaps: DataFrame, crowded: DataFrame, count: int) -> DataFra
     best = splittable_join(between, best, ["partner_circle"])
     best = top_per_key(best, ["circle", "crowds"], smallest, count + 1)
     crowd_only = lookup_join(own, materialize(best, "best-in-crowds"), ["circle"], "inner")
+    crowd_only = crowd_only.where("owner != partner")
 
     shared = F.max(F.zeroifnull("shared") + F.zeroifnull("crowds"))
     return union_all([direct, crowd_only]).groupBy(_PAIR).agg(shared.alias("shared"))

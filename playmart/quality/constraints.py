@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.operators.keyed import union_all
+from playmart.schemas import FOREIGN_KEYS, STAR_TABLES, Table
 from playmart.storage.scratch import materialize
+from playmart.storage.warehouse import Warehouse
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
@@ -79,3 +82,22 @@ def dangling_values(child: DataFrame, parent: DataFrame, column: str) -> DataFra
         F.col(column).cast("string").alias("missing_value"),
         "row_count",
     )
+
+
+def audit(warehouse: Warehouse) -> DataFrame:
+    """(table_name, rule, violations) for every primary and foreign key of a star schema."""
+
+    def result(table: Table, rule: str, counted: DataFrame) -> DataFrame:
+        named = F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule")
+        return counted.agg(*named, F.zeroifnull(F.sum("row_count")).alias("violations"))
+
+    results = []
+    for table in STAR_TABLES:
+        per_key = warehouse.read(table).groupBy(*table.key).agg(F.count("*").alias("row_count"))
+        repeated = per_key.dropna().where(F.col("row_count") > 1)
+        results.append(result(table, "key is filled", per_key.where(has_null(table.key))))
+        results.append(result(table, "key is unique", repeated))
+    for child, parent in FOREIGN_KEYS:
+        dangling = dangling_values(warehouse.read(child), warehouse.read(parent), *parent.key)
+        results.append(result(child, f"{parent.key[0]} is in {parent.name}", dangling))
+    return union_all(results)

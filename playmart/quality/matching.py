@@ -19,6 +19,7 @@ from playmart.operators.keyed import first_per_key
 from playmart.plans.catalog import MATCH_KEY, dimension_lookup
 from playmart.plans.staging import drop_unnamed_songs
 from playmart.schemas import ARRIVAL
+from playmart.storage.scratch import materialize
 
 
 def match_rate(
@@ -146,7 +147,7 @@ def fuzzy_matches(
     """
     loose = {"title": folded(F.col("song")), "act": folded(F.col("artist"))}
     complete = F.isnotnull("song") & F.isnotnull("artist") & is_finite(F.col("length"))
-    played = _play_counts(log_records).where(complete)
+    played = materialize(_play_counts(log_records).where(complete), "played-songs")
 
     # A song is filed under each band that its tolerance reaches into, which is at most two.
     reach = max_seconds + 0.001
@@ -162,14 +163,13 @@ def fuzzy_matches(
         .groupBy("act", F.col("title").alias("listed_title"), F.col("length").alias("duration"))
         .agg(F.min("song_id").alias("song_id"))
         .withColumn("band", F.explode(F.sequence(band(duration - reach), band(duration + reach))))
-        .withColumn("piece", F.explode(edit_distance.segments(F.col("listed_title"), max_edits)))
-    )
-    probing = played.withColumns({**loose, "band": band(F.col("length"))}).withColumn(
-        "piece", F.explode(edit_distance.probes(F.col("title"), max_edits))
+        .transform(edit_distance.with_segments, "listed_title", max_edits, "piece")
     )
     gap = F.abs(duration - F.col("length"))
     candidates = (
-        probing.join(filed, ["act", "band", "piece"])
+        played.withColumns({**loose, "band": band(F.col("length"))})
+        .transform(edit_distance.with_probes, "title", max_edits, "piece")
+        .join(filed, ["act", "band", "piece"])
         .where(gap <= max_seconds)
         .withColumn("edits", F.levenshtein("title", "listed_title", max_edits))
         .where(F.col("edits") >= 0)

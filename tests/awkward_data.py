@@ -8,7 +8,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
-from tests.helpers import DAY, HOUR, MINUTE, NOON
+from tests.helpers import DAY, HOUR, JSON_KEYS, MINUTE, NOON, at
 
 USER_IDS = ["7"] * 8 + ["1", "2", "3", "42", "0042", "999999999999999999"] * 2
 ODD_USER_IDS = ["", "0", "000", None, "NaN", "guest", "-5", " 7", "7\n", "٤٢", "1" * 19]
@@ -38,14 +38,6 @@ LOG_FILES = [
 BROKEN_LINES = ["", " \t", "plain text", '{"ts":1', "[]", '[{"ts":1}]', "null", "7", '{"a":1} x']
 BROKEN_LINES += ['{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '{"other":{"ts":[1]}}']
 WRONG_TYPES = ["soon", "12", "NaN", "", 1.5, 2.0, 10**19, 2**31, True, [1], {"a": 1}, None, 7]
-JSON_KEYS = {
-    "first_name": "firstName",
-    "last_name": "lastName",
-    "item_in_session": "itemInSession",
-    "session_id": "sessionId",
-    "user_agent": "userAgent",
-    "user_id": "userId",
-}
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -107,7 +99,7 @@ def _song(draw: random.Random) -> dict:
 
 
 def _fact(draw: random.Random) -> dict:
-    start_time = datetime(1970, 1, 1) + timedelta(milliseconds=_instant(draw))
+    start_time = at(_instant(draw))
     return _event(draw) | {
         "start_time": draw.choice([start_time] * 12 + [start_time + timedelta.resolution, None]),
         "user_id": draw.choice([7, 7, 7, 1, 42, 600, 0, None]),

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from playmart.session import build_session
+from playmart.storage.files import Folder
 from playmart.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.helpers import write_dataset
+from tests.helpers import Crash, write_dataset
 
 QUICK_START_JVM = [
     "-XX:TieredStopAtLevel=1",
@@ -83,3 +84,24 @@ def configure(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_at(monkeypatch):
+    """A function that makes a coming commit to one table fail, after `skip` that succeed."""
+    countdowns = {}
+    create_text = Folder.create_text
+
+    def create_or_crash(folder: Folder, name: str, text: str) -> None:
+        location, _, table_name = folder.path.rsplit("/", 2)
+        if (location, table_name) in countdowns:
+            countdowns[location, table_name] -= 1
+            if countdowns[location, table_name] == -1:
+                raise Crash(table_name)
+        create_text(folder, name, text)
+
+    def arm(warehouse: Warehouse, table_name: str, skip: int = 0) -> None:
+        countdowns[warehouse.location, table_name] = skip
+
+    monkeypatch.setattr(Folder, "create_text", create_or_crash)
+    return arm

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playmart.schemas import Table
+from playmart.session import side_by_side
 from playmart.sources.dataset import TABLE_SCHEMAS
+from playmart.storage.warehouse import Warehouse
 
 # 2020-11-01 12:00 UTC, a Sunday.
 NOON = 1_604_232_000_000
@@ -20,6 +25,29 @@ MINUTE = 60_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+JSON_KEYS = {
+    "first_name": "firstName",
+    "last_name": "lastName",
+    "item_in_session": "itemInSession",
+    "session_id": "sessionId",
+    "user_agent": "userAgent",
+    "user_id": "userId",
+}
+
+# A DuckDB table of the log records of real users, with a numeric id and a usable or null time.
+USER_RECORDS = """(
+    SELECT * REPLACE (
+        try_cast(user_id AS BIGINT) AS user_id,
+        if(ts BETWEEN -62135596800000 AND 253402300799999, ts, NULL) AS ts
+    )
+    FROM log_records
+    WHERE regexp_full_match(user_id, '[0-9]{1,18}') AND try_cast(user_id AS BIGINT) <> 0
+)"""
+
+
+class Crash(Exception):
+    """Stands for the death of the application."""
+
 
 def play(**values) -> dict:
     """A log record of user 1 playing the song that `song()` describes, with `values` changed."""
@@ -40,10 +68,6 @@ def in_one_file(records: Iterable[dict], path: str = "logs/a.json") -> list[dict
     return [{"file_path": path, "line_no": n} | row for n, row in enumerate(records, start=1)]
 
 
-def in_own_files(records: Iterable[dict]) -> list[dict]:
-    return [{"file_path": f"files/{n:04d}.json", "line_no": 1} | r for n, r in enumerate(records)]
-
-
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
     """A DataFrame of dicts, in which missing columns are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
@@ -58,6 +82,32 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_tree(folder: Path, files: dict[str, list[dict | str]]) -> str:
+    """Write a folder tree of JSON-lines files. Dicts are records, and text is written as it is."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, records in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{json_line(record)}\n" for record in records))
+    return str(folder)
+
+
+def json_line(record: dict | str) -> str:
+    if isinstance(record, str):
+        return record
+    return json.dumps({JSON_KEYS.get(name, name): value for name, value in record.items()})
+
+
+def at(ts: int) -> datetime:
+    """Epoch milliseconds as UTC wall-clock time."""
+    return datetime(1970, 1, 1) + timedelta(milliseconds=ts)
+
+
+def contents(warehouse: Warehouse, tables: Sequence[Table]) -> dict[str, list[str]]:
+    """The rows of some tables by name, as text so that NaN equals NaN."""
+    found = side_by_side(warehouse.spark, lambda table: rows_of(warehouse.read(table)), tables)
+    return {table.name: list(map(repr, rows)) for table, rows in zip(tables, found)}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with a dataset's tables under their names."""
     with duckdb.connect() as connection:
