@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_millis
-from playmart.ml import forecast, jobs, propensity, recommend
+from playmart.ml import embeddings, forecast, jobs, propensity, recommend
 from playmart.schemas import LOG_RECORDS
 from playmart.sources.dataset import read_table
 from tests.helpers import (
@@ -190,6 +190,21 @@ def test_the_nearest_songs_are_of_the_same_genre(spark, three_genres):
     assert np.mean([artist[0] == other[0] for artist, other in near]) > 0.95
 
 
+def test_the_nearest_songs_predict_later_sessions_better_than_the_hits(spark, usual):
+    steps = f"""
+        SELECT ts < {epoch_millis(CUTOFF)}, song, artist, lead(song) OVER w, lead(artist) OVER w
+        FROM {USER_RECORDS} WHERE page = 'NextSong' AND song <> '' AND session_id IS NOT NULL
+        WINDOW w AS (PARTITION BY user_id, session_id ORDER BY ts)
+    """
+    rows = rows_of(run_sql(usual, steps))
+    hits = dict(Counter(row[1:3] for row in rows if row[0]).most_common(10))
+    later = [row[1:] for row in rows if row[0] is False and row[1:3] != row[3:]]
+    earlier = read_table(spark, usual, "log_records").where(F.col("ts") < epoch_millis(CUTOFF))
+    nearest = embeddings.nearest_songs(embeddings.song_vectors(earlier))
+    near = set(rows_of(nearest, "song", "artist", "near_song", "near_artist"))
+    assert sum(step in near for step in later) > 1.5 * sum(step[2:] in hits for step in later)
+
+
 def test_communities_do_not_mix_genres(spark, three_genres, warehouse):
     found = jobs.listener_communities(spark, three_genres, warehouse.location)
     genres = defaultdict(set)
