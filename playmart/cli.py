@@ -11,8 +11,9 @@ from playmart.analytics.reports import standard_reports
 from playmart.plans import bulk, maintenance, plays, staging, star
 from playmart.quality import constraints
 from playmart.registry import JOBS
-from playmart.schemas import SONGPLAYS, TIME
+from playmart.schemas import SONGPLAYS, TIME, Table
 from playmart.session import build_session
+from playmart.sources.delimited import write_delimited
 from playmart.sources.lines import folder_manifest, read_lines
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import live, loads, runner
@@ -83,11 +84,12 @@ def _compact(args: argparse.Namespace) -> DataFrame:
 
 def _merge_files(args: argparse.Namespace) -> None:
     """Rewrite a table that many small appends have scattered."""
-    warehouse = _warehouse(args)
-    tables = warehouse.tables()
-    if args.table not in tables:
-        raise SystemExit(f"No table {args.table}; the warehouse has: {', '.join(tables)}")
-    maintenance.merge_files(warehouse, tables[args.table])
+    maintenance.merge_files(_warehouse(args), _table(args))
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write a table to a new folder as pipe-separated text for a database's bulk loader."""
+    write_delimited(_warehouse(args).read(_table(args)), args.folder)
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -109,7 +111,7 @@ def _sql(args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Run a stream on the Parquet files that arrive in a landing folder."""
+    """Run a stream on the files that arrive in a landing folder."""
     runner.start(_STREAMS[args.name], _warehouse(args), args.landing, args.every).awaitTermination()
 
 
@@ -141,6 +143,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse)
 
 
+def _table(args: argparse.Namespace) -> Table:
+    tables = _warehouse(args).tables()
+    if args.table not in tables:
+        raise SystemExit(f"No table {args.table}; the warehouse has: {', '.join(tables)}")
+    return tables[args.table]
+
+
 def _binding(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -179,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_check, target)
     command(_compact, target)
     command(_merge_files, target).add_argument("table")
+    export = command(_export, target)
+    export.add_argument("table")
+    export.add_argument("folder")
     command(_unused, target)
     command(_report, target)
     sql = command(_sql, target)

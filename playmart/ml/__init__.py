@@ -1 +1 @@
-"""Models learned from the activity log, each with a measure of how good it is."""
+"""Models learned from the activity log: tastes, risks, segments, forecasts and outliers."""

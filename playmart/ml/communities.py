@@ -1,11 +1,14 @@
 """Communities of listeners and artists, found by spreading labels over who plays whom.
 
 With plain label propagation the label of the biggest hit floods the graph. Here a member takes the
-label to which it is tied most *beyond what the label's size would predict*, which never lowers
-the bipartite modularity (Barber and Clark, Phys. Rev. E 80, 2009). Listeners and artists take
-turns, so labels cannot swing back and forth.
+label to which it is tied most *beyond what the label's size would predict*. The sum of those
+excesses is the bipartite modularity (Barber and Clark, Phys. Rev. E 80, 2009): the share of weight
+inside communities, less the share that chance would put there. Listeners and artists take turns,
+so labels cannot swing back and forth.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,14 @@ from playmart.operators.keyed import first_per_key
 from playmart.storage.scratch import materialize
 
 
+class Communities(NamedTuple):
+    """The `label` of each listener and of each artist, and how well the labels fit the graph."""
+
+    listeners: DataFrame
+    artists: DataFrame
+    modularity: float
+
+
 def listening_graph(log_records: DataFrame) -> DataFrame:
     """A link per listener and artist, with its `weight` and the total weight at both its ends.
 
@@ -31,21 +42,22 @@ def listening_graph(log_records: DataFrame) -> DataFrame:
     return materialize(graph, "listening-graph")
 
 
-def spread_labels(graph: DataFrame, sweeps: int = 4) -> tuple[DataFrame, DataFrame]:
-    """The `label` of each listener and of each artist. Every artist starts with its own name."""
+def spread_labels(graph: DataFrame, max_sweeps: int = 10, min_gain: float = 0.02) -> Communities:
+    """Spread labels until a sweep gains too little modularity. Artists start with their names."""
     artists = graph.select("artist", F.col("artist").alias("label"), "artist_weight").distinct()
-    listeners = _relabel(graph, "user_id", "artist", artists)
-    for _ in range(sweeps - 1):
-        artists = _relabel(graph, "artist", "user_id", listeners)
-        listeners = _relabel(graph, "user_id", "artist", artists)
-    return listeners, _relabel(graph, "artist", "user_id", listeners)
+    found = _sweep(graph, artists)
+    for _ in range(max_sweeps - 1):
+        earlier, found = found, _sweep(graph, found.artists)
+        if found.modularity - earlier.modularity < min_gain:
+            break
+    return found
 
 
-def members(listeners: DataFrame, artists: DataFrame) -> DataFrame:
-    """Every listener and artist with their community, named after its most played artist."""
-    everyone = listeners.selectExpr(
+def members(found: Communities) -> DataFrame:
+    """Every listener and artist with their community, its most played artist and its size."""
+    everyone = found.listeners.selectExpr(
         "'listener' AS member_type", "string(user_id) AS member", "label", "NULL AS weight"
-    ).union(artists.select(F.lit("artist"), "artist", "label", "artist_weight"))
+    ).union(found.artists.select(F.lit("artist"), "artist", "label", "artist_weight"))
     is_artist = F.col("member_type") == "artist"
     leading = F.min_by("member", F.when(is_artist, F.struct(-F.col("weight"), "member")))
     summary = everyone.groupBy("label").agg(
@@ -58,28 +70,23 @@ def members(listeners: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def modularity(graph: DataFrame, listeners: DataFrame, artists: DataFrame) -> float:
-    """The share of weight inside communities, less the share that chance would put there."""
-    labelled = splittable_join(graph, listeners.select("user_id", "label"), ["user_id"])
-    inside = splittable_join(labelled, artists.select("artist", "label"), ["artist", "label"])
-    both = _label_weights(listeners, "user_id").join(_label_weights(artists, "artist"), "label")
-    by_chance = both.select(-F.col("user_id_total") * F.col("artist_total"))
-    return inside.select("weight").union(by_chance).agg(F.sum("weight")).first()[0] or 0.0
-
-
-def _label_weights(labelled: DataFrame, side: str) -> DataFrame:
-    return labelled.groupBy("label").agg(F.sum(f"{side}_weight").alias(f"{side}_total"))
+def _sweep(graph: DataFrame, artists: DataFrame) -> Communities:
+    listeners = _relabel(graph, "user_id", "artist", artists)
+    artists = _relabel(graph, "artist", "user_id", listeners)
+    return Communities(listeners, artists, artists.agg(F.sum("excess")).first()[0] or 0.0)
 
 
 def _relabel(graph: DataFrame, side: str, other: str, others: DataFrame) -> DataFrame:
     """Give each member of one side the best of its neighbours' labels."""
+    weight = F.col(f"{side}_weight")
     ties = (
         splittable_join(graph, others.select(other, "label"), [other])
-        .groupBy(side, f"{side}_weight", "label")
+        .groupBy(side, weight, "label")
         .agg(F.sum("weight").alias("tie"))
     )
-    weighed = splittable_join(ties, _label_weights(others, other), ["label"])
-    gain = F.col("tie") / F.col(f"{side}_weight") - F.col(f"{other}_total")
-    # Rounding lets the label, and not the order of summing, decide between equal gains.
-    chosen = first_per_key(weighed, [side], [F.round(gain, 10).desc(), "label"])
-    return materialize(chosen.select(side, "label", f"{side}_weight"), "labels")
+    sizes = others.groupBy("label").agg(F.sum(f"{other}_weight").alias("size"))
+    excess = F.col("tie") - weight * F.col("size")
+    # Rounding lets the label, and not the order of summing, decide between equal excesses.
+    best_first = [F.round(excess / weight, 10).desc(), "label"]
+    chosen = first_per_key(splittable_join(ties, sizes, ["label"]), [side], best_first)
+    return materialize(chosen.select(side, "label", weight, excess.alias("excess")), "labels")

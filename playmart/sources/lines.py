@@ -13,32 +13,41 @@ from playmart.storage.scratch import materialize
 def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of the files that match `glob` at any depth, numbered from 1 in each file.
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts
-    of the earlier blocks are added afterwards. The scan is written down once, which fixes that
-    numbering and spares later steps from opening many tiny files again. Like every Spark reader,
-    this skips names that start with a dot or an underscore.
+    The scan is written down once, which fixes how files are split and spares later steps from
+    opening many tiny files again. Like every Spark reader, this skips names that start with a dot
+    or an underscore.
     """
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=glob)
+    return numbered(materialize(with_serial(located(text)), "lines"))
+
+
+def located(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text reader as (file_path, block, line). One task reads a block."""
     # Spark reports paths as URIs, in which a plus sign stands for itself.
     uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    scanned = materialize(
-        text.select(
-            F.url_decode(uri).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        ),
-        "lines",
+    return text.select(
+        F.url_decode(uri).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
+
+
+def with_serial(lines: DataFrame) -> DataFrame:
+    """Add to `located` lines, before any filter or shuffle, a number that counts up in a block."""
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """(file_path, line_no, line), from each line's serial and the sizes of the earlier blocks."""
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     lines_before = lines_so_far - F.col("lines")
     blocks = (
-        scanned.groupBy("file_path", "block")
+        lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
         .select("file_path", "block", (lines_before - F.col("first") + 1).alias("shift"))
     )
-    numbered = lookup_join(scanned, blocks, ["file_path", "block"], "inner")
-    return numbered.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    shifted = lookup_join(lines, blocks, ["file_path", "block"])
+    return shifted.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_json_trees(spark: SparkSession, *folders: str) -> list[DataFrame]:

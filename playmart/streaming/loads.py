@@ -16,14 +16,16 @@ from playmart.schemas import (
     QUARANTINE,
     SONG_RECORDS,
     SONGPLAYS,
+    TEXT,
     TIMESTAMP,
     USERS,
     Table,
+    struct,
     subset,
 )
 from playmart.sources.events import level_events
 from playmart.sources.json_lines import parse_events
-from playmart.sources.lines import is_empty_object, record_lines
+from playmart.sources.lines import is_empty_object, located, numbered, record_lines, with_serial
 from playmart.storage.tables import Change, Mark
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import Stream
@@ -65,6 +67,11 @@ def _ingest_lines(warehouse: Warehouse, parsed: DataFrame, batch: Mark) -> None:
     warehouse.commit(draft, once=batch)
 
 
+def _ingest_files(warehouse: Warehouse, lines: DataFrame, batch: Mark) -> None:
+    """Ingest raw log files. A batch's split into tasks is fixed, so its lines can be numbered."""
+    _ingest_lines(warehouse, _parsed_lines(numbered(with_serial(lines))), batch)
+
+
 def _songs(records: DataFrame) -> DataFrame:
     return staging.song_rows(staging.drop_unnamed_songs(records))
 
@@ -109,8 +116,11 @@ def _upsert_users(warehouse: Warehouse, changed: DataFrame, batch: Mark) -> None
     warehouse.replace(LIVE_USERS, merged)
 
 
+INGEST_FILES = Stream(
+    "ingest_files", struct(value=TEXT), _ingest_files, prepare=located, file_format="text"
+)
 INGEST_LINES = Stream("ingest_lines", LINES, _ingest_lines, prepare=_parsed_lines)
 LOAD_CATALOG = Stream("load_catalog", SONG_RECORDS, _load_catalog, prepare=_songs)
 LOAD_SONGPLAYS = Stream("load_songplays", _PLAY_RECORDS, _load_songplays, prepare=_plays)
 UPSERT_USERS = Stream("upsert_users", _USER_RECORDS, _upsert_users, prepare=_latest_levels)
-STREAMS = (INGEST_LINES, LOAD_CATALOG, LOAD_SONGPLAYS, UPSERT_USERS)
+STREAMS = (INGEST_FILES, INGEST_LINES, LOAD_CATALOG, LOAD_SONGPLAYS, UPSERT_USERS)

@@ -17,7 +17,7 @@ _SAMPLED_PATHS = 1000
 
 @dataclass(frozen=True)
 class Stream:
-    """A job that keeps warehouse tables current from arriving rows of `schema`.
+    """A job that keeps warehouse tables current from arriving files whose rows have `schema`.
 
     `prepare` is applied to the stream and may hold state. `apply` then writes each micro-batch.
     After a failure Spark offers the same batch under the same mark again, and `apply` must leave
@@ -27,18 +27,19 @@ class Stream:
     name: str
     schema: StructType
     apply: Callable[[Warehouse, DataFrame, Mark], None]
-    prepare: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals
+    prepare: Callable[[DataFrame], DataFrame]
+    file_format: str = "parquet"
 
 
 def start(
     stream: Stream, warehouse: Warehouse, landing: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume a stream on the Parquet files that arrive, in order, under `landing`.
+    """Start or resume a stream on the files that arrive, in order, at any depth of `landing`.
 
     It polls at the interval `every`, such as "1 minute", or else stops once it has caught up.
     """
-    reader = warehouse.spark.readStream.schema(stream.schema)
-    arrivals = stream.prepare(reader.parquet(landing, recursiveFileLookup=True))
+    reader = warehouse.spark.readStream.format(stream.file_format).schema(stream.schema)
+    arrivals = stream.prepare(reader.load(landing, recursiveFileLookup=True))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         arrivals.writeStream.outputMode("update")
@@ -50,9 +51,11 @@ def start(
 
 
 def replay(stream: Stream, warehouse: Warehouse, rows: DataFrame, waves: int = 2) -> None:
-    """Feed a whole stored delivery to a stream, its files arriving in path order.
+    """Fill a stream's tables from a whole stored delivery, as if its files arrived in path order.
 
-    They land in `waves`. After each, the stream resumes from its checkpoint, catches up and stops.
+    A stored table's own files are in no order. So the columns that the stream reads are copied to
+    a landing folder in `waves`. After each, the stream resumes from its checkpoint, catches up and
+    stops. A replay that was stopped carries on when it is called again.
     """
     landing = Folder(warehouse.spark, warehouse.stream_path(stream.name)) / "landing"
     bounds = _wave_bounds(rows, waves)

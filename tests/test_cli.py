@@ -53,10 +53,13 @@ def test_a_check_fails_on_a_damaged_warehouse(run_command, awkward):
         run_command("check")
 
 
-def test_delimited_files_are_staged(run_command, tmp_path):
+def test_delimited_files_are_staged_and_exported(run_command, tmp_path):
     folder = write_tree(tmp_path / "export", {"a.psv": ["7|paid", "x|free"]})
     run_command("stage-delimited", folder, "--columns", "user_id", "level")
     assert run_command("sql", "SELECT user_id, level FROM staging_events")[1:] == ["7|paid"]
+    run_command("export", "staging_events", str(tmp_path / "out"))
+    [written] = (tmp_path / "out").glob("*.txt")
+    assert "|7|paid|" in written.read_text()
 
 
 def test_a_stream_catches_up_on_its_landing_folder(spark, run_command, tmp_path):

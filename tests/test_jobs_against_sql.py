@@ -1,14 +1,16 @@
-"""Every job whose result SQL can state returns what DuckDB computes from the same tables."""
+"""Every job runs on usual, odd and empty tables, and returns what its SQL gives in DuckDB."""
 
+import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
 
 from playmart.registry import JOBS, expected_sql
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql
 
 WITH_SQL = [name for name in JOBS if expected_sql(name)]
+WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 
 
 class Run(NamedTuple):
@@ -28,7 +30,8 @@ def run(request, spark):
         return JOBS[name](spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(6)
-    yield Run(request.param, data_dir, {name: pool.submit(result, name) for name in names})
+    # The models come last and take longest, so they are started first.
+    yield Run(request.param, data_dir, {name: pool.submit(result, name) for name in names[::-1]})
     pool.shutdown(cancel_futures=True)
 
 
@@ -39,3 +42,16 @@ def test_job_matches_its_sql(run, name):
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
     assert run.dataset == "empty" or expected.num_rows > 0
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_other_jobs_give_distinct_rows_of_finite_numbers(run, name):
+    rows = rows_of(run.results[name].result())
+    assert len(set(map(repr, rows))) == len(rows)
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    if name == "forecast_hourly_activity":
+        assert len(rows) == 168
+    elif run.dataset == "empty":
+        assert not rows
+    elif run.dataset == "usual" or name not in ("predict_churn", "predict_upgrade"):
+        assert rows

@@ -1,6 +1,5 @@
 """The models find planted structure, beat their baselines on later data and never look ahead."""
 
-import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -142,6 +141,26 @@ def test_scores_do_not_depend_on_events_from_the_cutoff_on(spark, usual, model):
     assert scores == pytest.approx(dict(rows_of(blind, "user_id", "score")))
 
 
+def test_outcomes_include_the_start_of_a_period_and_not_its_end(spark):
+    cutoff, period = epoch_millis(CUTOFF), 21 * DAY
+    records = [
+        play(user_id="1", ts=cutoff - period),
+        play(user_id="01", ts=cutoff, level="paid"),
+        play(user_id="2", ts=cutoff - 1, page=None),
+        play(user_id="2", ts=cutoff + period, level="paid"),
+        play(user_id="3", ts=cutoff - period - 1),
+        play(user_id="3", ts=cutoff + period - 1, level="paid"),
+        play(user_id="4", ts=cutoff - 1, level="FREE"),
+        play(user_id="0", ts=cutoff - 1),
+        play(user_id="5", ts=None),
+    ]
+    log = frame(spark, LOG_RECORDS, records * 2)
+    churned = rows_of(propensity.churn_scores(log, CUTOFF), "user_id", "churned")
+    upgraded = rows_of(propensity.upgrade_scores(log, CUTOFF), "user_id", "upgraded")
+    assert churned == [(1, False), (2, True), (4, True)]
+    assert upgraded == [(1, True), (2, False), (3, True)]
+
+
 def test_a_user_gets_a_score_even_if_training_saw_one_outcome(spark):
     log = frame(spark, LOG_RECORDS, [play(ts=NOON + day * DAY) for day in range(40)])
     [(user_id, score, churned)] = rows_of(propensity.churn_scores(log, CUTOFF))
@@ -220,18 +239,3 @@ def test_only_the_bot_is_an_unusual_account(spark, three_genres):
     found = rows_of(accounts, "score", "user_id", "unusual")
     assert len(found) == 91 and found[-1][1] == 999
     assert [user_id for _, user_id, unusual in found if unusual] == [999]
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.recommend_songs,
-        jobs.song_embeddings,
-        jobs.listener_communities,
-        jobs.detect_unusual_accounts,
-    ],
-)
-def test_odd_rows_give_finite_results(spark, awkward, job):
-    rows = rows_of(job(spark, awkward))
-    assert rows and len(set(rows)) == len(rows)
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

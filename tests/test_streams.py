@@ -3,11 +3,23 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.schemas import ARTISTS, LOG_RECORDS, SONGS, USERS
+from playmart.schemas import ARTISTS, LOG_RECORDS, QUARANTINE, SONGS, USERS
 from playmart.session import side_by_side
 from playmart.sources.dataset import read_table, working_warehouse
 from playmart.streaming import live, loads, runner
-from tests.helpers import DAY, HOUR, MINUTE, NOON, at, contents, frame, in_one_file, play, rows_of
+from tests.helpers import (
+    DAY,
+    HOUR,
+    MINUTE,
+    NOON,
+    at,
+    contents,
+    frame,
+    in_one_file,
+    play,
+    rows_of,
+    write_tree,
+)
 
 
 @pytest.fixture
@@ -53,6 +65,19 @@ def test_three_batches_with_a_crash_in_the_second_end_like_one_batch(
     assert contents(broken, tables) == contents(unbroken, tables)
 
 
+def test_raw_files_are_ingested_once_with_their_line_numbers(warehouse, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    # The second file's first line is made up to be broken.
+    first, second = [play(ts=number) for number in range(1, 61)], ['{"ts"', "{}", play(ts=3)]
+    for files in ({"11/a.json": first, "notes.txt": first}, {"12/b.json": second}):
+        landing = write_tree(tmp_path / "logs", files)
+        runner.start(loads.INGEST_FILES, warehouse, landing).awaitTermination()
+    events = rows_of(warehouse.read(loads.EVENTS), "line_no", "ts")
+    assert events == sorted((number, number) for number in (*range(1, 61), 3))
+    quarantined = rows_of(warehouse.read(QUARANTINE), "file_path", "line_no", "record")
+    assert quarantined == [(f"file:{landing}/12/b.json", 1, '{"ts"')]
+
+
 def test_a_late_event_joins_two_visits_across_midnight(warehouse, feed):
     midnight = NOON + 12 * HOUR
     first, last = midnight - 30 * MINUTE, midnight + 30 * MINUTE
