@@ -26,6 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
+    if args.conf:
+        build_session(settings=dict(args.conf))
     try:
         result = args.action(args)
     except staging.DeliveryError as error:
@@ -160,6 +162,8 @@ def _binding(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to show")
+    pairs = {"type": _binding, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting, which overrides playmart's own", **pairs)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -195,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, target)
     sql = command(_sql, target)
     sql.add_argument("text", help="SQL, with :NAME for each bound value")
-    sql.add_argument("--bind", type=_binding, action="append", default=[], metavar="NAME=VALUE")
+    sql.add_argument("--bind", help="the value for one :NAME", **pairs)
     stream = command(_stream, target)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")

@@ -19,10 +19,13 @@ def valid_millis(ts: Column) -> Column:
 
 
 def wall_clock(ts: Column, zone: str = "UTC") -> Column:
-    """Epoch milliseconds as the time that a clock in `zone` shows."""
+    """Epoch milliseconds as the time that a clock in `zone` shows, within the years 1 to 9999."""
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     utc = F.timestamp_add("MILLISECOND", valid_millis(ts), epoch)
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    if zone == "UTC":
+        return utc
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.when(F.year(local).between(1, 9999), local)
 
 
 def epoch_millis(moment: datetime) -> int:

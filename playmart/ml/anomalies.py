@@ -1,59 +1,68 @@
 """Accounts whose listening departs from the usual: bots, stream farms and shared logins.
 
 Each account gets a few measures that such accounts inflate. What is normal is learned as each
-measure's median and spread, which the unusual accounts themselves barely move.
+measure's median and spread, which the unusual accounts themselves barely move. Heavy listeners
+naturally repeat more songs, so light, medium and heavy accounts are each compared with their peers.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import is_finite
+from playmart.functions.clock import DAY_MS, period_number
 from playmart.operators.keyed import first_per_key
 from playmart.sources.events import clock_hour, named_plays, user_events
+from playmart.storage.scratch import materialize
 
 # Ratios are damped as if each account had this many more ordinary plays, so that two plays of one
 # song don't look like an obsession.
 _DAMPING_PLAYS = 20
 
+# A length beyond a day is a fault of the record, and says nothing about the account.
+_LONGEST_SONG_SECONDS = 86_400
+
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
 _UPPER_DECILE = 1.2816
-_MIN_SPREAD = 0.05
+
+# Small counts can be nearly the same for all peers. Still, double the usual is no cause for alarm.
+_MIN_SPREAD = 0.3
+_SMALLEST_VALUE = 0.001
 
 
 def account_measures(log_records: DataFrame) -> DataFrame:
-    """One row per account and measure, with the account's plays and the measure's `value`."""
-    plays = first_per_key(named_plays(user_events(log_records)), ["user_id", "ts"]).select(
-        "user_id",
-        F.xxhash64("song", "artist").alias("song"),
-        clock_hour().alias("hour"),
-        F.when(is_finite(F.col("length")), F.greatest("length", F.lit(0.0))).alias("seconds"),
-    )
-    tallies = plays.groupingSets(
-        [["user_id", "song"], ["user_id", "hour"]], "user_id", "song", "hour"
-    ).agg(F.count("*").alias("count"), F.zeroifnull(F.sum("seconds")).alias("seconds"))
+    """(user_id, plays, peers, measure, value): one row per account and measure."""
 
-    def of(facet: str, value: str = "count") -> Column:
+    def of(facet: str, value: str) -> Column:
         return F.when(F.isnotnull(facet), F.col(value))
 
-    total, damping = F.sum(of("song")), _DAMPING_PLAYS
+    total = F.sum(of("artist", "plays"))
+    damped = total + _DAMPING_PLAYS
     measures = {
         "plays": total,
-        "active_hours": F.count("hour"),
-        "plays_in_busiest_hour": F.max(of("hour")),
-        "music_hours_in_one_hour": F.max(of("hour", "seconds")) / 3600,
-        "plays_per_song": (total + damping) / (F.count("song") + damping),
-        "top_song_share": F.max(of("song")) / (total + damping),
+        "active_hours_in_one_day": F.max(of("day", "parts")),
+        "plays_in_one_hour": F.max(of("day", "most_plays")),
+        "music_hours_in_one_hour": F.max(of("day", "most_seconds")) / 3600,
+        "plays_per_song": damped / (F.sum(of("artist", "parts")) + _DAMPING_PLAYS),
+        "top_song_share": F.max(of("artist", "most_plays")) / damped,
+        "top_artist_share": F.max(of("artist", "plays")) / damped,
     }
     named = F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values()))
-    accounts = tallies.groupBy("user_id").agg(total.alias("plays"), named.alias("measures"))
-    return accounts.select("user_id", "plays", F.explode("measures").alias("measure", "value"))
+    per_account = _per_artist_and_day(log_records).groupBy("user_id")
+    accounts = materialize(per_account.agg(total.alias("plays"), named.alias("named")), "accounts")
+
+    bounds = accounts.agg(F.percentile_approx("plays", [0.5, 0.8])).scalar()
+    plays = F.col("plays")
+    peers = F.when(plays < bounds[0], "light").when(plays < bounds[1], "medium").otherwise("heavy")
+    return accounts.withColumn("peers", peers).select(
+        "user_id", "plays", "peers", F.explode("named").alias("measure", "value")
+    )
 
 
 def normal_ranges(measures: DataFrame) -> DataFrame:
-    """Each measure's median and upward spread across accounts, on a logarithmic scale."""
-    quantiles = F.percentile_approx(F.log1p("value"), [0.5, 0.9])
+    """Each measure's median and upward spread among each group of peers, on a logarithmic scale."""
+    quantiles = F.percentile_approx(_log_value(), [0.5, 0.9])
     spread = F.greatest((quantiles[1] - quantiles[0]) / _UPPER_DECILE, F.lit(_MIN_SPREAD))
-    return measures.groupBy("measure").agg(quantiles[0].alias("median"), spread.alias("spread"))
+    per_group = measures.groupBy("peers", "measure")
+    return per_group.agg(quantiles[0].alias("median"), spread.alias("spread"))
 
 
 def account_scores(measures: DataFrame, ranges: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -61,12 +70,12 @@ def account_scores(measures: DataFrame, ranges: DataFrame, threshold: float = 4.
 
     Only excess counts: an account that listens little distorts no chart.
     """
-    excess = F.greatest((F.log1p("value") - F.col("median")) / F.col("spread"), F.lit(0.0))
+    excess = F.greatest((_log_value() - F.col("median")) / F.col("spread"), F.lit(0.0))
     worst = F.max(F.when(excess > 0, F.struct(excess, "measure", "value")))
-    # The ranges are one row per measure, however many accounts there are.
+    # The ranges are three rows per measure, however many accounts there are.
     return (
-        measures.join(F.broadcast(ranges), "measure")
-        .groupBy("user_id", "plays")
+        measures.join(F.broadcast(ranges), ["peers", "measure"])
+        .groupBy("user_id", "plays", "peers")
         .agg(
             F.sqrt(F.sum(excess * excess)).alias("score"),
             worst["measure"].alias("main_reason"),
@@ -74,3 +83,35 @@ def account_scores(measures: DataFrame, ranges: DataFrame, threshold: float = 4.
         )
         .withColumn("unusual", F.col("score") >= threshold)
     )
+
+
+def _log_value() -> Column:
+    return F.log(F.greatest("value", F.lit(_SMALLEST_VALUE)))
+
+
+def _per_artist_and_day(log_records: DataFrame) -> DataFrame:
+    """An account's plays in a row per `artist` and another per `day`, from one pass.
+
+    The `parts` of an artist are its songs and those of a day its hours. Each row also tells the
+    most plays and seconds of music in one part.
+    """
+    plays = first_per_key(named_plays(user_events(log_records)), ["user_id", "ts"]).select(
+        "user_id",
+        F.xxhash64("artist").alias("artist"),
+        F.xxhash64("song").alias("song"),
+        period_number(F.col("ts"), DAY_MS).alias("day"),
+        clock_hour().alias("hour"),
+        F.when(F.col("length").between(0, _LONGEST_SONG_SECONDS), F.col("length")).alias("seconds"),
+    )
+    parts = [["user_id", "artist", "song"], ["user_id", "day", "hour"]]
+    return (
+        plays.groupingSets(parts, "user_id", "artist", "song", "day", "hour")
+        .agg(F.count("*").alias("plays"), F.zeroifnull(F.sum("seconds")).alias("seconds"))
+        .groupBy("user_id", "artist", "day")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("parts"),
+            F.max("plays").alias("most_plays"),
+            F.max("seconds").alias("most_seconds"),
+        )
+    )

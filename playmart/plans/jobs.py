@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.analytics.reports import standard_reports
-from playmart.functions.clock import calendar_fields, wall_clock
+from playmart.functions.clock import wall_clock
 from playmart.functions.values import is_play, nan_to_null
 from playmart.operators.keyed import union_all
 from playmart.plans import bulk, catalog, daily_activity, maintenance, plays, staging, star
@@ -173,15 +173,7 @@ def load_time_local_zone(
 ) -> DataFrame:
     """Build a time table on a local clock; `instants` is 2 where a clock change merged two."""
     records = staging.drop_logged_out(read_table(spark, data_dir, "log_records"))
-    local = (
-        records.select("ts", wall_clock(F.col("ts"), zone).alias("start_time"))
-        .dropna()
-        .groupBy("start_time")
-        # A clock shows the same time at most twice, so the extremes tell how often it did.
-        .agg(F.when(F.min("ts") == F.max("ts"), 1).otherwise(2).cast("bigint").alias("instants"))
-        .withColumns(calendar_fields(F.col("start_time")))
-        .select(*TIME.columns, "instants")
-    )
+    local = star.local_time_rows(records, zone)
     return working_warehouse(spark, data_dir, location).publish("local_time", local, "start_time")
 
 

@@ -9,4 +9,5 @@ SELECT start_time, hour(start_time)::INTEGER AS hour, day(start_time)::INTEGER A
        year(start_time)::INTEGER AS year, dayofweek(start_time)::INTEGER AS weekday,
        count(*) AS instants
 FROM instants
+WHERE year(start_time) BETWEEN 1 AND 9999
 GROUP BY start_time

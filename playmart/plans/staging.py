@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import valid_millis, wall_clock
+from playmart.functions.clock import wall_clock
 from playmart.functions.values import (
     first_label,
     id_number,
@@ -80,7 +80,8 @@ def screen_events(records: DataFrame, zone: str = "UTC", zero_is_user: bool = Fa
     """Log records as staging rows, judged by their lengths and by the two parts of a fact's key."""
     user_id = F.col("user_id")
     misfits = {"mistyped_user_id": is_bad_id(user_id)} | _over_long(EVENT_TEXT_LIMITS)
-    gaps = {"missing_ts": valid_millis(F.col("ts")).isNull(), "missing_user_id": ~is_known(user_id)}
+    untimed = wall_clock(F.col("ts"), zone).isNull()
+    gaps = {"missing_ts": untimed, "missing_user_id": ~is_known(user_id)}
     if not zero_is_user:
         gaps["zero_user_id"] = id_number(user_id) == 0
     judged = _judged(records, misfits, gaps)
@@ -97,7 +98,7 @@ def stage(
     """
     drafts = warehouse.write(
         *(
-            Change(_TABLE_OF_SOURCE[source], rows, "all", notes=_VERDICT, keep=F.col("fits"))
+            Change(_TABLE_OF_SOURCE[source], rows, "all", notes=_VERDICT, hidden=~F.col("fits"))
             for source, rows in screened.items()
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import first_arrived
-from playmart.functions.clock import calendar_fields
+from playmart.functions.clock import calendar_fields, wall_clock
 from playmart.operators.dates import dates_in
 from playmart.operators.keyed import first_per_key, unseen, upsert
 from playmart.plans.catalog import dimension_lookup, with_song_ids
@@ -105,6 +105,19 @@ def time_rows(events: DataFrame, monday_first: bool = False) -> DataFrame:
     return instants.withColumns(calendar_fields(F.col("start_time"), monday_first))
 
 
+def local_time_rows(log_records: DataFrame, zone: str) -> DataFrame:
+    """Time rows on the clock of `zone`, each with the number of `instants` that it stands for."""
+    # A clock shows the same time at most twice, so the extremes tell how often it did.
+    instants = F.when(F.min("ts") == F.max("ts"), 1).otherwise(2).cast("bigint")
+    return (
+        log_records.groupBy(wall_clock(F.col("ts"), zone).alias("start_time"))
+        .agg(instants.alias("instants"))
+        .dropna(subset="start_time")
+        .withColumns(calendar_fields(F.col("start_time")))
+        .select(*TIME.columns, "instants")
+    )
+
+
 def dates_to_compare(warehouse: Warehouse, events: DataFrame) -> list[date]:
     """The dates of the stored instants and facts that can share a key with `events`."""
     if warehouse.is_unwritten(TIME) and warehouse.is_unwritten(SONGPLAYS):

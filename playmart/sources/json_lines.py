@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from playmart.functions.aggregates import sum_where
 from playmart.functions.values import NAN_TEXT, first_label
-from playmart.schemas import ARRIVAL, DOUBLE, LOG_RECORDS, SONG_RECORDS, TEXT, struct
+from playmart.schemas import ARRIVAL, LOG_RECORDS, SONG_RECORDS, TEXT, struct
 
 # Event columns whose JSON key is spelt differently.
 _EVENT_KEYS = {
@@ -31,6 +31,17 @@ _STRICT_JSON = {
 }
 _SEAL = "line_seal"
 
+# The kinds of value that Spark tells apart in JSON, and the column type that suits each.
+_COLUMN_TYPES = {
+    "STRING": "string",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "OBJECT": "struct",
+    "ARRAY": "array",
+}
+
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Log lines as log records. See `parse_records` for the two extra columns."""
@@ -51,30 +62,25 @@ def parse_records(
     reads as its JSON text. `damage` is `malformed` if the line isn't exactly one object,
     `mistyped_<column>` if a `checked` number holds something else, and otherwise null.
     """
-    kinds = {field.name: field.dataType for field in schema if field.name not in ARRIVAL}
-    keys = {name: json_keys.get(name, name) for name in kinds}
-    declared = {keys[name]: kind for name, kind in kinds.items()}
-    # Only a line that doesn't fit the declared types is parsed again, with its numbers as variants,
-    # which remember what kind of value was written.
-    lenient = {key: TEXT if kind == TEXT else T.VariantType() for key, kind in declared.items()}
-    typed, loose = F.col("typed"), F.col("loose")
-    parsed = with_object(lines, "typed", F.col("line"), struct(**declared))
-    parsed = with_object(parsed, "loose", F.when(typed.isNull(), F.col("line")), struct(**lenient))
-
-    def salvaged(name: str) -> Column:
-        value = loose[keys[name]]
-        return value if kinds[name] == TEXT else _number(value, kinds[name])
-
-    damage = {"malformed": typed.isNull() & loose.isNull()} | {
-        f"mistyped_{name}": (loose[keys[name]].try_cast(TEXT) != NAN_TEXT) & salvaged(name).isNull()
+    keys = {name: json_keys.get(name, name) for name in schema.names if name not in ARRIVAL}
+    declared = struct(**{key: schema[name].dataType for name, key in keys.items()})
+    line, typed, texts = F.col("line"), F.col("typed"), F.col("texts")
+    parsed = with_object(lines, "typed", line, declared)
+
+    # Only the few lines that don't fit the declared types are parsed again: for the text of their
+    # numbers, and then for those of their values that do fit.
+    as_text = struct(**{keys[name]: TEXT for name in checked})
+    parsed = with_object(parsed, "texts", F.when(typed.isNull(), line), as_text)
+    salvaged = F.from_json(F.when(texts.isNotNull(), line), _with_seal(declared), _STRICT_JSON)
+    parsed = parsed.withColumn("malformed", typed.isNull() & texts.isNull())
+    records = parsed.select("*", F.inline(F.array(F.coalesce(typed, salvaged))))
+
+    damage = {"malformed": F.col("malformed")} | {
+        f"mistyped_{name}": F.isnull(keys[name]) & (texts[keys[name]] != NAN_TEXT)
         for name in checked
     }
-    return parsed.select(
-        *ARRIVAL,
-        *(F.coalesce(typed[key], salvaged(name)).alias(name) for name, key in keys.items()),
-        "line",
-        first_label(damage).alias("damage"),
-    )
+    values = (F.col(key).alias(name) for name, key in keys.items())
+    return records.select(*ARRIVAL, *values, line, first_label(damage).alias("damage"))
 
 
 def with_object(
@@ -85,8 +91,7 @@ def with_object(
     Spark's parser stops after the first value and would accept `{...} junk`. So the text is put
     in a list in front of a seal, its own hash, and must leave exactly itself and the seal there.
     """
-    if isinstance(shape, T.StructType):
-        shape = T.StructType([*shape, T.StructField(_SEAL, TEXT)])
+    shape = _with_seal(shape) if isinstance(shape, T.StructType) else shape
     seal = F.xxhash64(text).cast(TEXT)
     sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(sealed, struct(items=T.ArrayType(shape), damage=TEXT), _STRICT_JSON)
@@ -98,8 +103,7 @@ def with_object(
     )
     # Behind a generator the text is parsed once, however many filters later look at the result.
     once = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
-    found = F.explode_outer(F.when(intact, F.slice(items, 1, 1)))
-    return once.withColumn(name, found).drop("_parsed")
+    return once.withColumn(name, F.when(intact, F.get(items, 0))).drop("_parsed")
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -114,8 +118,12 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     fields = objects.select("source", F.inline(F.when(repeats, last_entries).otherwise(entries)))
 
-    kind = _variant_kind(F.col("value")).alias("kind")
-    per_kind = fields.groupBy("source", F.col("key").alias("field"), kind).count()
+    per_kind = (
+        fields.withColumn("variant_type", F.schema_of_variant("value"))
+        .groupBy("source", F.col("key").alias("field"), "variant_type")
+        .count()
+        .withColumn("kind", _column_type(F.col("variant_type")))
+    )
     kinds = F.collect_set("kind")
     inferred = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
@@ -132,27 +140,11 @@ def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
 
 
-def _written_as(value: Column) -> Column:
-    """A variant's type name without its details, such as DECIMAL for DECIMAL(8,5)."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-
-
-def _variant_kind(value: Column) -> Column:
-    """The column type that suits one JSON value, or null for JSON null."""
-    kinds = {
-        "STRING": "string",
-        "BIGINT": "bigint",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "BOOLEAN": "boolean",
-        "OBJECT": "struct",
-        "ARRAY": "array",
-    }
-    names = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.try_element_at(names, _written_as(value))
+def _with_seal(shape: T.StructType) -> T.StructType:
+    return T.StructType([*shape, T.StructField(_SEAL, TEXT)])
 
 
-def _number(value: Column, kind: T.DataType) -> Column:
-    """A JSON number that fits `kind`, else null. Quoted numbers are text and don't fit."""
-    accepted = ("BIGINT", "DECIMAL", "DOUBLE") if kind == DOUBLE else ("BIGINT",)
-    return F.when(_written_as(value).isin(*accepted), value.try_cast(kind))
+def _column_type(variant_type: Column) -> Column:
+    """The column type for a variant's, such as double for DECIMAL(8,5). JSON null has none."""
+    names = F.map_from_arrays(F.lit(list(_COLUMN_TYPES)), F.lit(list(_COLUMN_TYPES.values())))
+    return F.try_element_at(names, F.regexp_extract(variant_type, "^[A-Z]+", 0))

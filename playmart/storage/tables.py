@@ -9,13 +9,15 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from playmart.operators.dates import on_dates
-from playmart.schemas import Table
+from playmart.operators.keyed import union_all
+from playmart.schemas import BOOLEAN, Table
 from playmart.storage.files import Folder
 
 DATE_COLUMN = "event_date"
+_HIDDEN = StructField("is_hidden", BOOLEAN)
 
 # A writer's name and the unit of work that it is writing, such as a stream and its batch number.
 Mark = tuple[str, str | int]
@@ -25,18 +27,19 @@ Mark = tuple[str, str | int]
 class Change:
     """Rows to add to a table, in place of nothing, of all its rows or of those of some dates.
 
-    One pass over the rows can serve the writer too: the columns named in `notes` are written
-    beside the table's, and rows that fail `keep` go to a folder that the table doesn't list.
+    One pass over the rows can serve the writer too. The columns named in `notes` and the rows that
+    are `hidden` go into the same files, but only the writer's draft shows them.
     """
 
     table: Table
     rows: DataFrame
     replaces: Literal["nothing", "all"] | Collection[date] = "nothing"
     notes: tuple[str, ...] = ()
-    keep: Column | None = None
+    hidden: Column | None = None
 
     @property
     def written_schema(self) -> StructType:
+        """The table's columns and the notes."""
         return StructType([*self.table.schema, *(self.rows.schema[name] for name in self.notes)])
 
 
@@ -49,25 +52,31 @@ class Pointer:
     dated_by: str | None = None
     adopted: str | None = None
     folders: list[str] = field(default_factory=list)
+    hides_rows: bool = False
     marks: dict[str, str | int] = field(default_factory=dict)
 
     @property
     def dates(self) -> list[date]:
+        """The dates that have folders. Rows without a time lie in a folder that names none."""
         names = {folder.rpartition("=")[2] for folder in self.folders}
         return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
 
     def folders_of(self, dates: Collection[date]) -> list[str]:
+        """The folders that hold the rows of some dates."""
         wanted = {f"{DATE_COLUMN}={day.isoformat()}" for day in dates}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
     def table(self, name: str) -> Table:
+        """The table as it was last written."""
         return Table(name, StructType.fromJson(self.schema), dated_by=self.dated_by)
 
     def successor(self, table: Table, **content) -> "Pointer":
+        """The next version, with the fields in `content` changed."""
         shape = {"schema": table.schema.jsonValue(), "dated_by": table.dated_by}
         return replace(self, number=self.number + 1, **shape, **content)
 
     def marked(self, mark: Mark | None) -> "Pointer":
+        """This version, recording a unit of work as done."""
         return replace(self, marks=self.marks | dict([mark])) if mark else self
 
 
@@ -91,60 +100,77 @@ class TableFolder:
         self, table: Table, pointer: Pointer, dates: Collection[date] | None = None
     ) -> DataFrame:
         """The rows that a pointer lists, with `event_date` if the table is dated."""
-        spark = self._folder.spark
-        reader = spark.read.schema(table.schema)
-        rows = reader.parquet(pointer.adopted) if pointer.adopted else _no_rows(spark, table.schema)
-        if table.dated_by:
-            rows = rows if dates is None else on_dates(rows, table.dated_by, dates)
-            rows = rows.withColumn(DATE_COLUMN, F.to_date(table.dated_by))
-            reader = reader.option("basePath", self._folder.path)
         folders = pointer.folders if dates is None else pointer.folders_of(dates)
-        if not folders:
-            return rows
-        own = reader.parquet(*((self._folder / name).path for name in folders)).select(rows.columns)
-        return own.union(rows) if pointer.adopted else own
+        parts = [self._own_rows(table, folders, pointer.hides_rows)] if folders else []
+        if pointer.adopted or not folders:
+            parts.append(_adopted_rows(self._folder.spark, table, pointer.adopted, dates))
+        return union_all(parts)
 
     def write(self, change: Change) -> tuple[Folder, Pointer]:
         """Write a change to a new folder. Return it, and the pointer that would commit it."""
-        current = self.pointer()
-        adopted, folders = _left_standing(current, change)
+        kept = _left_standing(self.pointer(), change)
         batch = f"batch=b{uuid.uuid4().hex[:16]}"
-        written = [batch + part for part in _write_rows(change, self._folder / batch)]
-        following = current.successor(change.table, adopted=adopted, folders=folders + written)
-        return self._folder / batch, following
+        target = self._folder / batch
+        _write_rows(change, target.path)
+        written = [batch]
+        if change.table.dated_by:
+            written = [f"{batch}/{day}" for day in target.names(f"{DATE_COLUMN}=*")]
+        following = kept.successor(
+            change.table,
+            folders=kept.folders + written,
+            hides_rows=kept.hides_rows or change.hidden is not None,
+        )
+        return target, following
 
     def unused(self) -> list[str]:
         """The paths of the batches of which the current pointer lists nothing."""
         live = {folder.partition("/")[0] for folder in self.pointer().folders}
         return [(self._folder / n).path for n in self._folder.names("batch=*") if n not in live]
 
+    def _own_rows(self, table: Table, folders: list[str], hides_rows: bool) -> DataFrame:
+        schema = StructType([*table.schema, _HIDDEN]) if hides_rows else table.schema
+        reader, columns = self._folder.spark.read.schema(schema), table.columns
+        if table.dated_by:
+            reader = reader.option("basePath", self._folder.path)
+            columns = list(dict.fromkeys([*columns, DATE_COLUMN]))
+        rows = reader.parquet(*((self._folder / name).path for name in folders))
+        shown = rows.where(f"{_HIDDEN.name} IS NOT TRUE") if hides_rows else rows
+        return shown.select(columns)
+
+
+def _adopted_rows(
+    spark: SparkSession, table: Table, path: str | None, dates: Collection[date] | None
+) -> DataFrame:
+    """The rows of adopted files, which are not in date folders; without a path, no rows."""
+    rows = spark.read.schema(table.schema).parquet(path) if path else _no_rows(spark, table.schema)
+    if path and dates is not None:
+        rows = on_dates(rows, table.dated_by, dates)
+    return rows.withColumn(DATE_COLUMN, F.to_date(table.dated_by)) if table.dated_by else rows
+
 
-def _left_standing(pointer: Pointer, change: Change) -> tuple[str | None, list[str]]:
-    """The adopted data and the folders that a change doesn't replace."""
+def _left_standing(pointer: Pointer, change: Change) -> Pointer:
+    """A pointer without what a change replaces."""
     if change.replaces == "nothing":
-        return pointer.adopted, pointer.folders
+        return pointer
     if change.replaces == "all":
-        return None, []
+        return Pointer(pointer.number, marks=pointer.marks)
     if pointer.adopted or not change.table.dated_by:
         raise ValueError(f"{change.table.name} is not stored in one folder per date")
-    return None, sorted(set(pointer.folders) - set(pointer.folders_of(change.replaces)))
+    replaced = set(pointer.folders_of(change.replaces))
+    return replace(pointer, folders=[name for name in pointer.folders if name not in replaced])
 
 
-def _write_rows(change: Change, target: Folder) -> list[str]:
-    """Write a change's rows, and return the paths below `target` that hold the table's."""
-    schema, dated_by = change.written_schema, change.table.dated_by
-    rows, splits, kept = change.rows.select(schema.names).to(schema), [], ""
-    if change.keep is not None:
-        rows, splits, kept = rows.withColumn("kept", change.keep), ["kept"], "/kept=true"
-    if dated_by:
+def _write_rows(change: Change, path: str) -> None:
+    schema = change.written_schema
+    rows = change.rows.select(schema.names).to(schema)
+    if change.hidden is not None:
+        rows = rows.withColumn(_HIDDEN.name, change.hidden)
+    if change.table.dated_by:
         # Rebalancing gives each date few files, yet splits a busy date over many tasks.
-        rows = rows.withColumn(DATE_COLUMN, F.to_date(dated_by)).hint("rebalance", DATE_COLUMN)
-        splits.append(DATE_COLUMN)
-    rows.write.partitionBy(splits).parquet(target.path)
-    if dated_by:
-        days = Folder(target.spark, target.path + kept).names(f"{DATE_COLUMN}=*")
-        return [f"{kept}/{day}" for day in days]
-    return [kept] if not kept or target.names("kept=true") else []
+        dated = rows.withColumn(DATE_COLUMN, F.to_date(change.table.dated_by))
+        dated.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(path)
+    else:
+        rows.write.parquet(path)
 
 
 def _pointer_name(number: int) -> str:

@@ -10,6 +10,7 @@ Until the pointer exists, readers see the earlier table. Files are never changed
 DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -32,7 +33,7 @@ class Draft:
     pointer: Pointer
 
     def read(self) -> DataFrame:
-        """All rows as written, with their notes, including those that the table doesn't keep."""
+        """All rows as written, with their notes, including the hidden ones."""
         schema = self.change.written_schema
         return self.files.spark.read.schema(schema).parquet(self.files.path).select(schema.names)
 
@@ -90,9 +91,12 @@ class Warehouse:
 
         Dated tables also show `event_date`; a filter on it skips the other dates' folders.
         """
+        # Listing a table's files takes time, so one that cannot be meant gets no view.
+        words = set(re.findall(r"\w+", f"{text} {values}".lower()))
         for name, table in self.tables().items():
-            folder = self._folder(name)
-            folder.scan(table, folder.pointer()).createOrReplaceTempView(name)
+            if name.lower() in words:
+                folder = self._folder(name)
+                folder.scan(table, folder.pointer()).createOrReplaceTempView(name)
         return self.spark.sql(text, args=values)
 
     def append(self, table: Table, rows: DataFrame, once: Mark | None = None) -> None:

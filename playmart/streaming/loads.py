@@ -60,7 +60,7 @@ def _ingest_lines(warehouse: Warehouse, parsed: DataFrame, batch: Mark) -> None:
     """Append the events and quarantine the broken lines, from one pass over the batch."""
     if warehouse.has_mark(EVENTS, batch):
         return
-    events = Change(EVENTS, parsed, notes=("reason", "record"), keep=F.isnull("reason"))
+    events = Change(EVENTS, parsed, notes=("reason", "record"), hidden=F.isnotnull("reason"))
     [draft] = warehouse.write(events)
     broken = staging.rejected(draft.read(), "logs").hint("rebalance")
     warehouse.append(QUARANTINE, broken, once=batch)

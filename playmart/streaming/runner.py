@@ -1,5 +1,6 @@
 """Running a stream on a landing folder, and replaying a stored delivery through one."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -55,16 +56,17 @@ def replay(stream: Stream, warehouse: Warehouse, rows: DataFrame, waves: int = 2
 
     A stored table's own files are in no order. So the columns that the stream reads are copied to
     a landing folder in `waves`. After each, the stream resumes from its checkpoint, catches up and
-    stops. A replay that was stopped carries on when it is called again.
+    stops. Called again, a replay carries on with the same delivery or adds another.
     """
     landing = Folder(warehouse.spark, warehouse.stream_path(stream.name)) / "landing"
     bounds = _wave_bounds(rows, waves)
+    delivery = uuid.uuid5(uuid.NAMESPACE_URL, repr([sorted(rows.inputFiles()), bounds])).hex
     for number, (first, end) in enumerate(zip(["", *bounds], [*bounds, None])):
-        if not landing.names(f"wave-{number}/_SUCCESS"):
+        folder = landing / f"{delivery}-wave-{number}"
+        if not folder.names("_SUCCESS"):
             wave = rows.where(F.col("file_path") >= first)
             wave = wave if end is None else wave.where(F.col("file_path") < end)
-            wave = wave.select(stream.schema.names)
-            wave.write.mode("append").parquet((landing / f"wave-{number}").path)
+            wave.select(stream.schema.names).write.mode("append").parquet(folder.path)
         start(stream, warehouse, landing.path).awaitTermination()
 
 

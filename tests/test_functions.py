@@ -36,6 +36,7 @@ def test_times_outside_the_years_1_to_9999_are_null(spark):
     edges = (-62_135_596_800_001, -62_135_596_800_000, 253_402_300_799_999, 253_402_300_800_000)
     years = [F.year(clock.wall_clock(F.lit(ts))) for ts in edges]
     assert evaluate(spark, *years) == (None, 1, 9999, None)
+    assert evaluate(spark, clock.wall_clock(F.lit(edges[1]), "America/New_York")) == (None,)
 
 
 @pytest.mark.parametrize(

@@ -54,6 +54,7 @@ def test_broken_lines_and_mistyped_values_are_told_from_missing_ones(spark):
         '{"ts":"NaN","length":"NaN","userId":"\\u0037"}': (None, None, "7", None),
         '{"ts":1,"ts":2,"status":"ok"}': (2, None, None, None),
         '{"ts":"5","length":0.1}': (None, 0.1, None, "mistyped_ts"),
+        '{"ts":{"length":[9]},"length":1,"userId":"7"}': (None, 1.0, "7", "mistyped_ts"),
         '{"ts":5.0}': (*nothing, "mistyped_ts"),
         '{"ts":9223372036854775808}': (*nothing, "mistyped_ts"),
         '{"length":""}': (*nothing, "mistyped_length"),

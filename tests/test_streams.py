@@ -16,8 +16,10 @@ from tests.helpers import (
     contents,
     frame,
     in_one_file,
+    json_line,
     play,
     rows_of,
+    write_dataset,
     write_tree,
 )
 
@@ -65,6 +67,16 @@ def test_three_batches_with_a_crash_in_the_second_end_like_one_batch(
     assert contents(broken, tables) == contents(unbroken, tables)
 
 
+def test_each_delivery_is_replayed_once_into_a_kept_warehouse(spark, warehouse, tmp_path):
+    first, second = (
+        write_dataset(tmp_path / name, log_lines=in_one_file([{"line": json_line(play())}], name))
+        for name in ("a.json", "b.json")
+    )
+    for data_dir in (first, first, second):
+        runner.replay(loads.INGEST_LINES, warehouse, read_table(spark, data_dir, "log_lines"))
+    assert rows_of(warehouse.read(loads.EVENTS), "file_path") == [("a.json",), ("b.json",)]
+
+
 def test_raw_files_are_ingested_once_with_their_line_numbers(warehouse, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "2k")
     # The second file's first line is made up to be broken.

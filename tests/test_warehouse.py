@@ -67,9 +67,9 @@ def test_the_slower_of_two_writers_fails_and_loses_nobody_rows(spark, warehouse)
     assert ids(warehouse.read(NUMBERS)) == [0]
 
 
-def test_notes_and_rows_not_kept_are_only_the_writers_to_see(spark, warehouse):
+def test_notes_and_hidden_rows_are_only_the_writers_to_see(spark, warehouse):
     rows = spark.range(3).withColumn("even", F.col("id") % 2 == 0)
-    [draft] = warehouse.apply(Change(NUMBERS, rows, notes=("even",), keep=F.col("even")))
+    [draft] = warehouse.apply(Change(NUMBERS, rows, notes=("even",), hidden=~F.col("even")))
     warehouse.append(NUMBERS, spark.range(7, 8))
     assert rows_of(draft.read()) == [(0, True), (1, False), (2, True)]
     assert rows_of(warehouse.read(NUMBERS)) == [(0,), (2,), (7,)]
