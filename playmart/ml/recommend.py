@@ -12,8 +12,9 @@ k songs of a shelf finds its ten best unheard ones among the first k + 10.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, shuffle_partitions, splittable_join
+from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.keyed import top_per_key, union_all
+from playmart.operators.partitions import shuffle_partitions
 from playmart.operators.sequences import with_position
 from playmart.storage.scratch import materialize
 

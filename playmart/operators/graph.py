@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import partitions_for, splittable_join
+from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import union_all
+from playmart.operators.partitions import partitions_for
 from playmart.storage.scratch import cached, materialize
 
 _ROUTES_PER_SHARD = 30_000

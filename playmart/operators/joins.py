@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.partitions import shuffle_partitions
+
 _MAX_HOT_KEYS = 500
 _MAX_SALTS = 1024
 _HOT_SAMPLE_FRACTION = 0.01
@@ -82,16 +84,6 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
-    """Like `shuffle_partitions`, but fewer for a small table, which is counted to tell."""
-    return min(rows.count() // rows_per_task + 1, shuffle_partitions(rows))
-
-
 def _hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the busiest keys. The sample only picks them; every row gets joined."""
     sample = rows.select(F.xxhash64(*keys).alias("digest")).sample(_HOT_SAMPLE_FRACTION, seed=0)

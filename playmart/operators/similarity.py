@@ -6,8 +6,9 @@ Inside this module a *member* is a struct of a set's size and its owner, which s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, shuffle_partitions, splittable_join
+from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.keyed import top_per_key, union_all
+from playmart.operators.partitions import shuffle_partitions
 from playmart.operators.sequences import with_position
 from playmart.storage.scratch import materialize
 

@@ -5,19 +5,33 @@ load has two halves. `stage` commits the delivery to the staging tables, and `fi
 nothing but those, so after a stop it can be called alone and carries on where the load was.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.partitions import spread
 from playmart.plans import staging, star
 from playmart.plans.catalog import delivery_lookup
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
+from playmart.schemas import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+    Table,
+)
+from playmart.session import side_by_side
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.sources.lines import read_json_trees, record_lines, until_empty_object
 from playmart.storage.tables import Change
-from playmart.storage.warehouse import Warehouse
+from playmart.storage.warehouse import Draft, Warehouse
 
 
 @dataclass(frozen=True)
@@ -55,8 +69,9 @@ def load_lines(
     options: BulkOptions = DEFAULTS,
 ) -> None:
     """Load raw JSON lines."""
-    songs, events = parse_songs(bulk_lines(song_lines)), parse_events(bulk_lines(log_lines))
-    load_records(warehouse, songs, events, options)
+    songs, logs = side_by_side(warehouse.spark, bulk_lines, [song_lines, spread(log_lines)])
+    stage(warehouse, parse_songs(songs), parse_events(logs), options)
+    fill_star(warehouse, options)
 
 
 def load_records(
@@ -67,7 +82,7 @@ def load_records(
     stop_after: Table = SONGPLAYS,
 ) -> None:
     """Load records that are already parsed."""
-    stage(warehouse, song_records, log_records, options)
+    stage(warehouse, song_records, spread(log_records), options)
     fill_star(warehouse, options, stop_after)
 
 
@@ -103,22 +118,36 @@ def fill_star(
 ) -> None:
     """Bring the staged delivery into each star table that doesn't have it yet.
 
-    The tables are committed in turn, parents first: artists, songs, time, users and songplays.
+    The tables are computed side by side and committed in turn, parents first: artists, songs, time,
+    users and songplays. Plays that are matched in the dimensions wait for the first two.
     """
     delivery = staging.staged_delivery(warehouse)
     wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
+    steps = _star_steps(warehouse, options)
 
-    def apply(*changes: Change) -> None:
-        warehouse.apply(*(change for change in changes if change.table in wanted), once=delivery)
+    def draft(table: Table) -> Draft:
+        return warehouse.draft(steps[table]())
+
+    phases = [STAR_TABLES] if options.match_in == "delivery" else [(ARTISTS, SONGS), STAR_TABLES]
+    for tables in phases:
+        due = [t for t in tables if t in wanted and not warehouse.has_mark(t, delivery)]
+        warehouse.commit(*side_by_side(warehouse.spark, draft, due), once=delivery)
 
-    songs, events = warehouse.read(STAGING_SONGS), warehouse.read(STAGING_EVENTS)
-    apply(star.new_artists(warehouse, songs), star.new_songs(warehouse, songs))
 
+def _star_steps(warehouse: Warehouse, options: BulkOptions) -> dict[Table, Callable[[], Change]]:
+    """For each star table, a function that works out what the staged delivery adds to it."""
+    songs, events = warehouse.read(STAGING_SONGS), warehouse.read(STAGING_EVENTS)
     dates = star.dates_to_compare(warehouse, events)
-    changes = [star.new_instants(warehouse, events, dates), star.new_users(warehouse, events)]
-    if SONGPLAYS in wanted:
+
+    def new_facts() -> Change:
         in_delivery = options.match_in == "delivery"
         lookup = delivery_lookup(songs) if in_delivery else star.stored_lookup(warehouse)
-        of_users = events.where(F.col("user_id") != 0)
-        changes.append(star.new_songplays(warehouse, of_users, lookup, dates))
-    apply(*changes)
+        return star.new_songplays(warehouse, events.where(F.col("user_id") != 0), lookup, dates)
+
+    return {
+        ARTISTS: partial(star.new_artists, warehouse, songs),
+        SONGS: partial(star.new_songs, warehouse, songs),
+        TIME: partial(star.new_instants, warehouse, events, dates),
+        USERS: partial(star.new_users, warehouse, events),
+        SONGPLAYS: new_facts,
+    }

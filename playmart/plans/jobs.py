@@ -12,6 +12,7 @@ from playmart.analytics.reports import standard_reports
 from playmart.functions.clock import wall_clock
 from playmart.functions.values import is_play, nan_to_null
 from playmart.operators.keyed import union_all
+from playmart.operators.partitions import spread
 from playmart.plans import bulk, catalog, daily_activity, maintenance, plays, staging, star
 from playmart.schemas import (
     ARTISTS,
@@ -124,7 +125,7 @@ def refresh_staging_events(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Replace the event staging table with the usable records among raw log lines."""
-    records = parse_events(bulk.bulk_lines(read_table(spark, data_dir, "log_lines")))
+    records = parse_events(bulk.bulk_lines(spread(read_table(spark, data_dir, "log_lines"))))
     warehouse = working_warehouse(spark, data_dir, location)
     staging.stage(warehouse, logs=bulk.screened_events(records))
     return warehouse.read(STAGING_EVENTS)
@@ -213,7 +214,7 @@ def lookup_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_delimited(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export cleaned events as pipe-separated files to a new `folder`, and read them back."""
-    records = staging.drop_logged_out(read_table(spark, data_dir, "log_records"))
+    records = staging.drop_logged_out(spread(read_table(spark, data_dir, "log_records")))
     timed = records.withColumn("start_time", wall_clock(F.col("ts")))
     events = nan_to_null(timed.select(STAGING_EVENTS.value_columns))
     folder = folder or scratch_path(spark, "export")

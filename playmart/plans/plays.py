@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import is_play
 from playmart.operators.joins import lookup_join
+from playmart.operators.partitions import spread
 from playmart.operators.sequences import with_position
 from playmart.plans import staging, star
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TEXT, Table, struct
@@ -81,9 +82,10 @@ def load_lines(
         return _plays(warehouse, parse_events(record_lines(lines)).where(wanted), options)
 
     star.create_tables(warehouse)
+    songs, logs = (lines.where(in_json_file()) for lines in (song_lines, log_lines))
     return {
-        "songs": _load_files(warehouse, "songs", song_lines.where(in_json_file()), songs_in),
-        "logs": _load_files(warehouse, "logs", log_lines.where(in_json_file()), plays_in, options),
+        "songs": _load_files(warehouse, "songs", songs, songs_in),
+        "logs": _load_files(warehouse, "logs", spread(logs), plays_in, options),
     }
 
 
@@ -104,7 +106,7 @@ def load_records(
     star.create_tables(warehouse)
     return {
         "songs": _load_files(warehouse, "songs", song_records, songs_in),
-        "logs": _load_files(warehouse, "logs", log_records, plays_in, options),
+        "logs": _load_files(warehouse, "logs", spread(log_records), plays_in, options),
     }
 
 

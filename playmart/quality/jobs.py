@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.keyed import union_all
+from playmart.operators.partitions import spread
 from playmart.plans import bulk, catalog, star
 from playmart.quality import constraints, delivery, dimensions, matching
 from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAYS, SONGS, STAR_TABLES, Table
@@ -27,7 +28,7 @@ def input_file_manifest(
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of the raw JSON files, their types and how often each is filled."""
     songs, logs = read_tables(spark, data_dir, "song_lines", "log_lines")
-    return infer_fields(by_source(songs=songs, logs=logs).where(in_json_file()))
+    return infer_fields(spread(by_source(songs=songs, logs=logs).where(in_json_file())))
 
 
 def unreadable_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -62,18 +62,20 @@ def in_json_file() -> Column:
 
 def is_blank() -> Column:
     """Whether a line holds nothing but spaces and tabs."""
-    return F.col("line").rlike(r"^[ \t]*\z")
+    return _is_bare(r"[ \t]*")
 
 
 def is_empty_object() -> Column:
     """Whether a line is a JSON object without fields."""
-    return F.col("line").rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z")
+    return _is_bare(r"[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*")
 
 
 def with_stop_line(lines: DataFrame) -> DataFrame:
     """Add `stop_line`: the number of the file's first empty object, or null if it has none."""
-    stops = lines.where(is_empty_object()).groupBy("file_path")
-    return lookup_join(lines, stops.agg(F.min("line_no").alias("stop_line")), ["file_path"])
+    per_file = lines.where(is_empty_object()).groupBy("file_path")
+    # Finding the few stops takes a pass over all the text, which measuring them must not repeat.
+    stops = materialize(per_file.agg(F.min("line_no").alias("stop_line")), "stops")
+    return lookup_join(lines, stops, ["file_path"])
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -118,3 +120,9 @@ def folder_manifest(spark: SparkSession, **folders: str) -> DataFrame:
     """The manifest of folder trees, each given under the name of its source."""
     trees = dict(zip(folders, read_json_trees(spark, *folders.values())))
     return file_manifest(by_source(**trees))
+
+
+def _is_bare(pattern: str) -> Column:
+    """Whether a line has no quote and matches `pattern`. A record fails at its second byte."""
+    line = F.col("line")
+    return ~line.contains('"') & line.rlike(rf"^{pattern}\z")

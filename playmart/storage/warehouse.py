@@ -122,11 +122,11 @@ class Warehouse:
 
     def write(self, *changes: Change) -> list[Draft]:
         """Write the files of changes to different tables, all at the same time."""
+        return side_by_side(self.spark, self.draft, changes)
 
-        def draft(change: Change) -> Draft:
-            return Draft(change, *self._folder(change.table.name).write(change))
-
-        return side_by_side(self.spark, draft, changes)
+    def draft(self, change: Change) -> Draft:
+        """Write the files of one change without committing it."""
+        return Draft(change, *self._folder(change.table.name).write(change))
 
     def commit(self, *drafts: Draft, once: Mark | None = None) -> None:
         """Show drafts to readers, one table after the other in the order given."""

@@ -166,7 +166,7 @@ def _raise_alerts(warehouse: Warehouse, levels: DataFrame, batch: Mark) -> None:
         F.min_by("level", F.struct(-F.col("ts"), *ARRIVAL)).alias("level"),
         (F.min("level") != F.max("level")).alias("both_levels"),
     )
-    [last] = warehouse.write(Change(_LAST_LEVELS, per_user, "all", notes=("both_levels",)))
+    last = warehouse.draft(Change(_LAST_LEVELS, per_user, "all", notes=("both_levels",)))
     changers = last.read().where("both_levels").select("user_id")
     alerts = _level_changes(lookup_join(events, changers, ["user_id"], "left_semi"))
     warehouse.append(LEVEL_ALERTS, alerts, once=batch)

@@ -61,7 +61,7 @@ def _ingest_lines(warehouse: Warehouse, parsed: DataFrame, batch: Mark) -> None:
     if warehouse.has_mark(EVENTS, batch):
         return
     events = Change(EVENTS, parsed, notes=("reason", "record"), hidden=F.isnotnull("reason"))
-    [draft] = warehouse.write(events)
+    draft = warehouse.draft(events)
     broken = staging.rejected(draft.read(), "logs").hint("rebalance")
     warehouse.append(QUARANTINE, broken, once=batch)
     warehouse.commit(draft, once=batch)
