@@ -41,7 +41,7 @@ def rolling_users(activity: DataFrame) -> DataFrame:
 
 def cohort_retention(activity: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many are active in each week since."""
-    weeks = activity.select("user_id", week_start(F.col("start_time")).alias("week")).distinct()
+    weeks = _active_weeks(activity)
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
@@ -52,6 +52,31 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
     )
 
 
+def user_growth(activity: DataFrame) -> DataFrame:
+    """Each active week's users by where they come from, and the users that it lost.
+
+    A user is `new` in their first week, `retained` if also active the week before, and otherwise
+    `returned`. The `lapsed` were active the week before and not in this one. So a week's users are
+    those of the week before, plus the new and returned, minus the lapsed.
+    """
+    in_order, week = Window.partitionBy("user_id").orderBy("week"), F.col("week")
+    before, after = F.lag(week).over(in_order), F.lead(week).over(in_order)
+    origin = F.when(before.isNull(), "new").when(before == week - 7, "retained")
+    lapse = F.when(~after.eqNullSafe(week + 7), "lapsed")
+    states = ("new", "retained", "returned", "lapsed")
+    return (
+        _active_weeks(activity)
+        .select(week, origin.otherwise("returned").alias("origin"), lapse.alias("lapse"))
+        .selectExpr("stack(2, week, origin, week + 7, lapse) AS (week_start, state)")
+        .groupBy("week_start")
+        .agg(
+            F.count_if(F.col("state") != "lapsed").alias("active_users"),
+            *(F.count_if(F.col("state") == state).alias(f"{state}_users") for state in states),
+        )
+        .where(F.col("active_users") > 0)
+    )
+
+
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
     """One theta sketch of the active users per date.
 
@@ -100,6 +125,10 @@ def listening_profiles(log_records: DataFrame) -> DataFrame:
     )
 
 
+def _active_weeks(activity: DataFrame) -> DataFrame:
+    return activity.select("user_id", week_start(F.col("start_time")).alias("week")).distinct()
+
+
 def _longest_run(days: Column) -> Column:
     """The most consecutive numbers in a sorted array."""
 

@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.analytics import audience, charts, relations, reports, sessions, subscriptions, visits
+from playmart.analytics import (
+    audience,
+    charts,
+    licensing,
+    relations,
+    reports,
+    sessions,
+    subscriptions,
+    visits,
+)
 from playmart.functions.clock import wall_clock
 from playmart.functions.values import is_play
 from playmart.schemas import ARRIVAL, STAR_TABLES
@@ -127,6 +136,12 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cohort_retention(activity)
 
 
+def weekly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each week has more or fewer users: the new, retained, returned and lapsed."""
+    activity = all_activity(*read_tables(spark, data_dir, "fact_songplays", "log_records"))
+    return audience.user_growth(activity)
+
+
 def approx_active_users(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -170,6 +185,16 @@ def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.local_favourites(*read_tables(spark, data_dir, "fact_songplays", "dim_artists"))
 
 
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of a month's paid listening, pro rata and user-centric."""
+    return licensing.royalty_shares(read_table(spark, data_dir, "fact_songplays"))
+
+
+def catalog_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalogue is ever played, by decade of release."""
+    return licensing.usage_by_decade(*read_tables(spark, data_dir, "dim_songs", "fact_songplays"))
+
+
 def approx_frequent_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that make up at least a thousandth of all plays, with estimated counts."""
     return charts.frequent_songs(_log(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import sum_where
 from playmart.operators.joins import lookup_join
 from playmart.operators.keyed import union_all
+from playmart.storage.scratch import materialize
 
 
 def top_songs(songplays: DataFrame, count: int = 15) -> DataFrame:
@@ -25,18 +26,8 @@ def top_locations(songplays: DataFrame, count: int = 20) -> DataFrame:
 
 
 def activity_by(songplays: DataFrame, time: DataFrame, field: str) -> DataFrame:
-    """Facts per value of a field of the time dimension, such as `hour` or `day`.
-
-    Facts are counted per instant before the join, so that one busy instant cannot skew it.
-    """
-    per_instant = songplays.groupBy("start_time").count()
-    return (
-        per_instant.join(time, "start_time")
-        .groupBy(field)
-        .agg(sum_where(F.isnotnull(field)).alias("users"))
-        .select("users", field)
-        .orderBy(F.asc_nulls_last(field))
-    )
+    """Facts per value of a field of the time dimension, such as `hour` or `day`."""
+    return _summed_by(_counted_instants(songplays, time), field)
 
 
 def users_by_level(songplays: DataFrame) -> DataFrame:
@@ -52,12 +43,17 @@ def users_by_level(songplays: DataFrame) -> DataFrame:
 
 
 def standard_reports(songplays: DataFrame, time: DataFrame) -> DataFrame:
-    """All five reports as one table of (report, position, label, detail, users)."""
+    """All five reports as one table of (report, position, label, detail, users).
+
+    The join to the time dimension is by far the largest step, so both its reports share one.
+    """
+    per_hour = _counted_instants(songplays, time).groupBy("day", "hour")
+    hours = materialize(per_hour.agg(F.sum("count").alias("count")), "hours")
     songs = top_songs(songplays).withColumn("detail", F.col("artist"))
     sections = [
         ("top_songs", songs, "song", _busiest_first("song", "artist")),
-        ("activity_by_hour", activity_by(songplays, time, "hour"), "hour", None),
-        ("activity_by_day", activity_by(songplays, time, "day"), "day", None),
+        ("activity_by_hour", _summed_by(hours, "hour"), "hour", None),
+        ("activity_by_day", _summed_by(hours, "day"), "day", None),
         ("top_locations", top_locations(songplays), "location", _busiest_first("location")),
         ("users_by_level", users_by_level(songplays), "level", None),
     ]
@@ -87,6 +83,16 @@ def activity_cube(songplays: DataFrame, users: DataFrame, time: DataFrame) -> Da
     return cube.select("rolled_up", *axes, "facts", "plays", "users")
 
 
+def _counted_instants(songplays: DataFrame, time: DataFrame) -> DataFrame:
+    """Time rows with their `count` of facts. Counting first keeps a busy instant from skewing."""
+    return songplays.groupBy("start_time").count().join(time, "start_time")
+
+
+def _summed_by(counted: DataFrame, field: str) -> DataFrame:
+    sums = counted.groupBy(field).agg(sum_where(F.isnotnull(field)).alias("users"))
+    return sums.select("users", field).orderBy(F.asc_nulls_last(field))
+
+
 def _busiest_first(*labels: str) -> list[Column]:
     return [F.desc("users"), *map(F.asc_nulls_last, labels)]
 

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics.reports import standard_reports
-from playmart.plans import bulk, maintenance, plays, staging, star
-from playmart.quality import constraints
+from playmart.plans import bulk, maintenance, plays, recovery, staging, star
+from playmart.quality import comparison, constraints
 from playmart.registry import JOBS
 from playmart.schemas import SONGPLAYS, TIME, Table
 from playmart.session import build_session
@@ -69,6 +69,19 @@ def _quarantine(args: argparse.Namespace) -> DataFrame:
     return staging.quarantine_summary(_warehouse(args)).orderBy("source", "reason")
 
 
+def _reload(args: argparse.Namespace) -> DataFrame:
+    """Bulk-load the records quarantined for over-long text without it, and count those left."""
+    recovery.reload_without_long_text(_warehouse(args), args.zone)
+    return _quarantine(args)
+
+
+def _compare(args: argparse.Namespace) -> DataFrame:
+    """Count the keys and values in which the star tables differ from a second warehouse's."""
+    second = Warehouse(_session(), args.second)
+    found = comparison.warehouse_differences(_warehouse(args), second)
+    return found.orderBy("table_name", "column_name")
+
+
 def _check(args: argparse.Namespace) -> DataFrame:
     """Audit the star schema's primary and foreign keys, and fail if one is broken."""
     warehouse = _warehouse(args)
@@ -172,16 +185,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    target, folders, strict, matching = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    target, folders, strict, matching, clock = shared_options
     target.add_argument("--warehouse", required=True, help="the warehouse's folder")
     folders.add_argument("--songs", required=True, help="the folder tree of song files")
     folders.add_argument("--logs", required=True, help="the folder tree of log files")
     strict.add_argument("--on-violation", choices=["quarantine", "raise"], default="quarantine")
     matching.add_argument("--match-in", choices=["delivery", "dimensions"], default="delivery")
+    clock.add_argument("--zone", default="UTC", help="the clock on which times are stored")
 
     command(_reset, target)
-    bulk_load = command(_bulk_load, target, folders, strict, matching)
-    bulk_load.add_argument("--zone", default="UTC", help="the clock on which times are stored")
+    command(_bulk_load, target, folders, strict, matching, clock)
     command(_finish_load, target, matching)
     command(_plays_load, target, folders, strict).add_argument("--files-per-commit", type=int)
     delimited = command(_stage_delimited, target)
@@ -189,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     delimited.add_argument("--columns", nargs="+", help="the fields' columns, if not all in order")
     command(_manifest, target, folders)
     command(_quarantine, target)
+    command(_reload, target, clock)
+    command(_compare, target).add_argument("second", help="the other warehouse's folder")
     command(_check, target)
     command(_compact, target)
     command(_merge_files, target).add_argument("table")

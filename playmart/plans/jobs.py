@@ -13,7 +13,16 @@ from playmart.functions.clock import wall_clock
 from playmart.functions.values import is_play, nan_to_null
 from playmart.operators.keyed import union_all
 from playmart.operators.partitions import spread
-from playmart.plans import bulk, catalog, daily_activity, maintenance, plays, staging, star
+from playmart.plans import (
+    bulk,
+    catalog,
+    daily_activity,
+    maintenance,
+    plays,
+    recovery,
+    staging,
+    star,
+)
 from playmart.schemas import (
     ARTISTS,
     DIMENSIONS,
@@ -150,6 +159,17 @@ def quarantine_by_reason(
     return staging.quarantine_summary(warehouse)
 
 
+def reload_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Bulk-load a delivery, reload the records that only had over-long text, and count them."""
+    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
+    bulk.load_records(warehouse, *_delivery(spark, data_dir))
+    before = staging.quarantine_summary(warehouse).select("source", "reason", "records")
+    recovery.reload_without_long_text(warehouse)
+    after = staging.quarantine_summary(warehouse).selectExpr("source", "reason", "records AS kept")
+    released = (F.col("records") - F.zeroifnull("kept")).alias("released")
+    return before.join(after, ["source", "reason"], "left").select(*before.columns, released)
+
+
 def load_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add a delivery's unseen artists to the dimension, and return it with the new rows flagged."""
     return _load_catalog_table(spark, data_dir, location, ARTISTS, star.new_artists)

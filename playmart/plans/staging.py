@@ -34,6 +34,7 @@ from playmart.schemas import (
     STAGING_SONGS,
 )
 from playmart.sources.delimited import parse_delimited
+from playmart.sources.json_lines import as_line
 from playmart.storage.tables import Change, Mark
 from playmart.storage.warehouse import Warehouse
 
@@ -185,13 +186,13 @@ def _missing(*names: str) -> dict[str, Column]:
 def _judged(records: DataFrame, misfits: dict[str, Column], gaps: dict[str, Column]) -> DataFrame:
     """Add the verdict: `misfits` keep a record out of staging, and `gaps` only report it.
 
-    Records parsed from JSON bring their own line and damage; others are shown as JSON.
+    Records parsed from JSON bring their own line and damage; others are written back as one.
     """
     misfit = first_label(misfits)
     if "damage" in records.columns:
         misfit, text = F.coalesce("damage", misfit), F.col("line")
     else:
-        text = F.to_json(F.struct(*(name for name in records.columns if name not in ARRIVAL)))
+        text = as_line(records.columns)
     return (
         records.withColumn("misfit", misfit)
         .withColumn("reason", F.coalesce("misfit", *(F.when(gap, n) for n, gap in gaps.items())))

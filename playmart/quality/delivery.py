@@ -137,6 +137,32 @@ def late_arrivals(log_records: DataFrame) -> DataFrame:
     return per_delay.withColumn("complete_share", share)
 
 
+def missing_events(log_records: DataFrame) -> DataFrame:
+    """Per date on which sessions begin, how many of their events never arrived.
+
+    The app numbers a session's events from 0, logged in or not, so a number below the highest that
+    is absent stands for an event that is lost or still late. A loss at the very end leaves no gap.
+    """
+    item = F.col("item_in_session")
+    sessions = (
+        log_records.where(F.isnotnull("session_id") & (item >= 0))
+        .groupBy("session_id")
+        .agg(
+            F.to_date(wall_clock(F.min(valid_millis(F.col("ts"))))).alias("session_date"),
+            F.count_distinct(item).alias("received"),
+            (F.max(item).cast("bigint") + 1).alias("sent"),
+        )
+    )
+    missing = F.col("sent") - F.col("received")
+    return sessions.groupBy("session_date").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(missing > 0).alias("incomplete_sessions"),
+        F.sum("received").alias("received_events"),
+        F.sum(missing).alias("missing_events"),
+        (F.sum(missing) / F.sum("sent")).alias("missing_share"),
+    )
+
+
 def _findings(records: DataFrame, reasons: dict[str, Column]) -> DataFrame:
     """A row for each record and column whose reason isn't null, from one pass over the records."""
     checks = [

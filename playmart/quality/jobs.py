@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from playmart.operators.keyed import union_all
 from playmart.operators.partitions import spread
-from playmart.plans import bulk, catalog, star
-from playmart.quality import constraints, delivery, dimensions, matching
+from playmart.plans import bulk, catalog, plays, star
+from playmart.quality import comparison, constraints, delivery, dimensions, matching
 from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAYS, SONGS, STAR_TABLES, Table
 from playmart.session import side_by_side
 from playmart.sources.dataset import STORED_NAMES, read_table, read_tables, working_warehouse
 from playmart.sources.json_lines import infer_fields
 from playmart.sources.lines import by_source, file_manifest, in_json_file
+from playmart.storage.warehouse import Warehouse
 
 
 def input_file_manifest(
@@ -108,6 +109,30 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_arrivals(read_table(spark, data_dir, "log_records"))
 
 
+def missing_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per date the events that never arrived, from the gaps in each session's numbering."""
+    return delivery.missing_events(read_table(spark, data_dir, "log_records"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far a delivery's levels, places, agents, artists and hours are from the usual."""
+    return comparison.delivery_drift(*read_tables(spark, data_dir, "fact_songplays", "log_records"))
+
+
+def compare_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both loads on one delivery, and count the keys and values in which they differ."""
+    records = read_tables(spark, data_dir, "song_records", "log_records")
+
+    def loaded_by(load: Callable) -> Warehouse:
+        warehouse = working_warehouse(spark, data_dir, None)
+        load(warehouse, *records)
+        return warehouse
+
+    warehouses = side_by_side(spark, loaded_by, [bulk.load_records, plays.load_records])
+    names = {"only_first": "only_bulk", "only_second": "only_plays"}
+    return comparison.warehouse_differences(*warehouses).withColumnsRenamed(names)
+
+
 def song_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how many plays the delivered and the stored songs resolve."""
     names = ("log_records", "song_records", "dim_songs", "dim_artists")

@@ -1,6 +1,6 @@
 """JSON lines as typed records, telling broken lines and mistyped values from missing ones."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,12 @@ def parse_records(
     return records.select(*ARRIVAL, *values, line, first_label(damage).alias("damage"))
 
 
+def as_line(columns: Sequence[str]) -> Column:
+    """A parsed record's columns as the JSON line that a producer would have written."""
+    fields = (F.col(n).alias(_EVENT_KEYS.get(n, n)) for n in columns if n not in ARRIVAL)
+    return F.to_json(F.struct(*fields))
+
+
 def with_object(
     rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType
 ) -> DataFrame:

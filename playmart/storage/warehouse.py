@@ -83,8 +83,10 @@ class Warehouse:
     def appended_since(self, table: Table, version: int) -> DataFrame:
         """The rows that were appended to a table after it had the given version."""
         folder = self._folder(table.name)
-        added = sorted(set(folder.pointer().folders) - set(folder.pointer(version).folders))
-        return folder.scan(table, Pointer(folders=added)).select(table.columns)
+        current = folder.pointer()
+        added = sorted(set(current.folders) - set(folder.pointer(version).folders))
+        appended = Pointer(folders=added, hides_rows=current.hides_rows)
+        return folder.scan(table, appended).select(table.columns)
 
     def sql(self, text: str, values: dict[str, Any] | list | None = None) -> DataFrame:
         """Run SQL with the tables as views under their names, binding `:name` or `?` values.

@@ -42,6 +42,13 @@ def test_reset_load_report_and_ask(run_command, folders):
     assert ["/songplays/batch=" in folder for folder in run_command("unused")] == [True]
 
 
+def test_a_reload_shows_in_a_comparison(run_command, tmp_path):
+    logs = write_tree(tmp_path / "logs", {"a.json": [play(), play(user_id="2", gender="FM")]})
+    run_command("bulk-load", "--songs", write_tree(tmp_path / "songs", {}), "--logs", logs)
+    assert run_command("reload")[1:] == []
+    assert "users|level|2|0|0|0" in run_command("compare", str(tmp_path / "nothing"))
+
+
 def test_a_strict_load_exits_with_the_reasons(run_command, folders):
     with pytest.raises(SystemExit, match="1 malformed in logs"):
         run_command("plays-load", *folders, "--on-violation", "raise")
