@@ -13,6 +13,7 @@ from playmart.operators.sequences import with_position
 from playmart.storage.scratch import materialize
 
 _TILE_SIZE = 1024
+_GIANTS = 10
 _ELEMENTS_PER_TASK = 50_000
 _BANDS_PER_GROUP = 8
 _PAIR = ["size", "owner", "partner_size", "partner"]
@@ -98,37 +99,75 @@ def _with_crowds(overlaps: DataFrame, crowded: DataFrame, count: int) -> DataFra
     """Add what owners share in crowds to `overlaps`, and the pairs that crowds alone could rank.
 
     Owners who are in exactly the same crowds form a circle, and shared crowds are counted between
-    circles: one crowd of a million owners is a single circle. Among partners who share equally
-    many crowds with an owner, those with the smallest sets are the most similar, so `count` + 1 of
-    them (the owner may be one) include all who can rank without a direct overlap.
+    circles: one crowd of a million owners is a single circle. Many lesser crowds would cut that
+    circle into single owners again. So the few largest crowds, the giants, are bits of a mask and
+    never pair circles. They only pair masks, whose number doesn't grow with the data.
     """
+    giants, lesser, circles = _circles(crowded)
+    masks = circles.select("member", F.col("circle.mask").alias("circle"))
+    in_lesser = _circle_overlaps(lesser, circles)
+    in_giants = F.bit_count(F.col("circle.mask").bitwiseAND(F.col("partner_circle.mask")))
+    in_crowds = F.zeroifnull("crowds") + F.zeroifnull(in_giants)
+
+    own, partners = _both_sides(circles)
+    direct = splittable_join(overlaps, own, ["size", "owner"], "left")
+    direct = splittable_join(direct, partners, ["partner_size", "partner"], "left")
+    # Most owners can be in one circle, so joins on circles have their hot keys salted.
+    direct = lookup_join(direct, in_lesser, ["circle", "partner_circle"])
+
+    found = [
+        direct.select(*_PAIR, (F.col("shared") + in_crowds).alias("shared")),
+        _best_in_crowds(circles, in_lesser.withColumn("crowds", in_crowds), count),
+        _best_in_crowds(masks, _circle_overlaps(giants, masks), count),
+    ]
+    return union_all(found).groupBy(_PAIR).agg(F.max("shared").alias("shared"))
+
+
+def _circles(crowded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of the giants, those of the lesser crowds, and each member's `circle`."""
+    crowds = crowded.select("owners", "element").distinct()
+    largest = crowds.orderBy(F.desc("owners"), "element").limit(_GIANTS)
+    listed = largest.agg(F.collect_list("element").alias("giants"))
+    bits = materialize(listed.select(F.posexplode("giants").alias("bit", "element")), "giants")
+    marked = crowded.join(F.broadcast(bits), "element", "left")
+
+    mask = F.zeroifnull(F.expr("bit_or(shiftleft(1, bit))")).alias("mask")
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "element")).alias(seed) for seed in "ab"]
-    circles = crowded.groupBy("member").agg(F.struct(*fingerprint).alias("circle"))
-    circles = materialize(circles, "circles")
+    circles = marked.groupBy("member").agg(F.struct(mask, *fingerprint).alias("circle"))
+    is_giant = F.isnotnull("bit")
+    return marked.where(is_giant), marked.where(~is_giant), materialize(circles, "circles")
+
+
+def _circle_overlaps(crowded: DataFrame, circles: DataFrame) -> DataFrame:
+    """(circle, partner_circle, crowds) for the circles that meet in any of these crowds."""
     in_crowds = splittable_join(crowded, circles, ["member"]).select("element", "circle").distinct()
-    between = materialize(
+    return materialize(
         _bucket_mates(in_crowds.toDF("bucket", "member"))
         .groupBy(F.col("left").alias("circle"), F.col("right").alias("partner_circle"))
         .agg(F.count("*").alias("crowds")),
         "circle-overlaps",
     )
 
-    own = circles.select("member.*", "circle")
-    partners = own.toDF("partner_size", "partner", "partner_circle")
-    direct = splittable_join(overlaps, own, ["size", "owner"], "left")
-    direct = splittable_join(direct, partners, ["partner_size", "partner"], "left")
-    # Most owners can be in one circle, so joins on circles have their hot keys salted.
-    direct = lookup_join(direct, between, ["circle", "partner_circle"])
 
+def _best_in_crowds(circles: DataFrame, between: DataFrame, count: int) -> DataFrame:
+    """The pairs that could rank by what their circles share alone, with that as `shared`.
+
+    Among partners who share equally many crowds with an owner, those with the smallest sets are
+    the most similar, so `count` + 1 of them (the owner may be one) include all who can.
+    """
+    own, partners = _both_sides(circles)
     smallest = ["partner_size", "partner"]
     best = top_per_key(partners, ["partner_circle"], smallest, count + 1)
     best = splittable_join(between, best, ["partner_circle"])
     best = top_per_key(best, ["circle", "crowds"], smallest, count + 1)
-    crowd_only = lookup_join(own, materialize(best, "best-in-crowds"), ["circle"], "inner")
-    crowd_only = crowd_only.where("owner != partner")
+    pairs = lookup_join(own, materialize(best, "best-in-crowds"), ["circle"], "inner")
+    return pairs.where("owner != partner").select(*_PAIR, F.col("crowds").alias("shared"))
 
-    shared = F.max(F.zeroifnull("shared") + F.zeroifnull("crowds"))
-    return union_all([direct, crowd_only]).groupBy(_PAIR).agg(shared.alias("shared"))
+
+def _both_sides(circles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each member with its circle, under the column names of an owner and of a partner."""
+    own = circles.select("member.*", "circle")
+    return own, own.toDF("partner_size", "partner", "partner_circle")
 
 
 def _members(sets: DataFrame, min_size: int) -> DataFrame:

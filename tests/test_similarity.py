@@ -30,9 +30,12 @@ def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
 
-@pytest.mark.parametrize("crowd_size", [1000, 18])
-def test_closest_partners_are_exact_with_and_without_crowds(spark, sets, monkeypatch, crowd_size):
+@pytest.mark.parametrize(("crowd_size", "giants"), [(1000, 10), (18, 10), (10, 3)])
+def test_closest_partners_are_exact_with_and_without_crowds(
+    spark, sets, monkeypatch, crowd_size, giants
+):
     monkeypatch.setattr(similarity, "_TILE_SIZE", 8)
+    monkeypatch.setattr(similarity, "_GIANTS", giants)
     expected = []
     for owner, own in sorted(sets.items()):
         others = [n for n in sets if n != owner and len(own & sets[n]) >= 2]
@@ -43,6 +46,22 @@ def test_closest_partners_are_exact_with_and_without_crowds(spark, sets, monkeyp
     assert rows_of(found) == expected
 
 
+def test_the_owners_of_a_giant_crowd_are_not_paired_amid_many_lesser_ones(spark, monkeypatch):
+    paired, bucket_mates = [], similarity._bucket_mates
+
+    def counted(members):
+        paired.append(bucket_mates(members))
+        return paired[-1]
+
+    monkeypatch.setattr(similarity, "_bucket_mates", counted)
+    # All 900 owners share element 0, and no two share both their row and their column of a grid.
+    grid = {n: {0, 100 + n // 30, 200 + n % 30} for n in range(900)}
+    found = rows_of(similarity.closest_partners(as_rows(spark, grid), 1, 2, crowd_size=20))
+    lowest = {n: min(m for m in grid if len(grid[n] & grid[m]) == 2) for n in grid}
+    assert found == [(n, 1, partner, 2, 0.5) for n, partner in lowest.items()]
+    assert sum(pairs.count() for pairs in paired) < 900 * 900 / 10
+
+
 @pytest.mark.parametrize("crowd_size", [1000, 3])
 def test_similar_pairs_are_true_and_nearly_all_found(spark, sets, monkeypatch, crowd_size):
     monkeypatch.setattr(similarity, "_TILE_SIZE", 8)
