@@ -13,15 +13,18 @@ from playmart.operators.keyed import union_all
 from playmart.storage.scratch import materialize
 
 
-def top_songs(songplays: DataFrame, count: int = 15) -> DataFrame:
-    """The most played songs by their played title and artist, catalogued or not."""
-    plays = songplays.groupBy("artist", "song").agg(F.count("song").alias("users"))
+def top_songs(songplays: DataFrame, count: int = 15, weight: str | None = None) -> DataFrame:
+    """The most played songs by their played title and artist, catalogued or not.
+
+    Where a row stands for several facts, `weight` names the column that says how many.
+    """
+    plays = songplays.groupBy("artist", "song").agg(_facts_with("song", weight))
     return plays.orderBy(_busiest_first("song", "artist")).limit(count)
 
 
-def top_locations(songplays: DataFrame, count: int = 20) -> DataFrame:
-    """The locations with the most facts."""
-    facts = songplays.groupBy("location").agg(F.count("location").alias("users"))
+def top_locations(songplays: DataFrame, count: int = 20, weight: str | None = None) -> DataFrame:
+    """The locations with the most facts. For `weight`, see `top_songs`."""
+    facts = songplays.groupBy("location").agg(_facts_with("location", weight))
     return facts.select("users", "location").orderBy(_busiest_first("location")).limit(count)
 
 
@@ -47,17 +50,39 @@ def standard_reports(songplays: DataFrame, time: DataFrame) -> DataFrame:
 
     The join to the time dimension is by far the largest step, so both its reports share one.
     """
-    per_hour = _counted_instants(songplays, time).groupBy("day", "hour")
-    hours = materialize(per_hour.agg(F.sum("count").alias("count")), "hours")
-    songs = top_songs(songplays).withColumn("detail", F.col("artist"))
-    sections = [
-        ("top_songs", songs, "song", _busiest_first("song", "artist")),
-        ("activity_by_hour", _summed_by(hours, "hour"), "hour", None),
-        ("activity_by_day", _summed_by(hours, "day"), "day", None),
-        ("top_locations", top_locations(songplays), "location", _busiest_first("location")),
-        ("users_by_level", users_by_level(songplays), "level", None),
-    ]
-    return union_all(_section(*section) for section in sections)
+    hours = materialize(_per_hour(songplays, time), "hours")
+    return _in_one_table(
+        top_songs(songplays), hours, top_locations(songplays), users_by_level(songplays)
+    )
+
+
+def daily_tallies(songplays: DataFrame, time: DataFrame) -> DataFrame:
+    """All that the five reports need to know of each date, as a `count` per value of a `facet`.
+
+    Every song and user is kept, since neither a top list nor a distinct count can be added up.
+    """
+    event_date = F.to_date("start_time").alias("event_date")
+    facets = {
+        "song": songplays.groupBy(event_date, "song", "artist").count(),
+        "hour": _per_hour(songplays, time, event_date),
+        "location": songplays.groupBy(event_date, "location").count(),
+        "user": songplays.groupBy(event_date, "user_id", "level").count(),
+    }
+    return union_all(rows.withColumn("facet", F.lit(name)) for name, rows in facets.items())
+
+
+def reports_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The `standard_reports` of the facts behind some `daily_tallies`."""
+
+    def facet(name: str) -> DataFrame:
+        return tallies.where(F.col("facet") == name)
+
+    return _in_one_table(
+        top_songs(facet("song"), weight="count"),
+        facet("hour"),
+        top_locations(facet("location"), weight="count"),
+        users_by_level(facet("user")),
+    )
 
 
 def activity_cube(songplays: DataFrame, users: DataFrame, time: DataFrame) -> DataFrame:
@@ -88,15 +113,39 @@ def _counted_instants(songplays: DataFrame, time: DataFrame) -> DataFrame:
     return songplays.groupBy("start_time").count().join(time, "start_time")
 
 
+def _per_hour(songplays: DataFrame, time: DataFrame, *keys: Column) -> DataFrame:
+    per_hour = _counted_instants(songplays, time).groupBy(*keys, "day", "hour")
+    return per_hour.agg(F.sum("count").alias("count"))
+
+
 def _summed_by(counted: DataFrame, field: str) -> DataFrame:
-    sums = counted.groupBy(field).agg(sum_where(F.isnotnull(field)).alias("users"))
+    sums = counted.groupBy(field).agg(_facts_with(field, "count"))
     return sums.select("users", field).orderBy(F.asc_nulls_last(field))
 
 
+def _facts_with(label: str, weight: str | None) -> Column:
+    facts = sum_where(F.isnotnull(label), weight) if weight else F.count(label)
+    return facts.alias("users")
+
+
 def _busiest_first(*labels: str) -> list[Column]:
     return [F.desc("users"), *map(F.asc_nulls_last, labels)]
 
 
+def _in_one_table(
+    songs: DataFrame, hours: DataFrame, locations: DataFrame, levels: DataFrame
+) -> DataFrame:
+    songs = songs.withColumn("detail", F.col("artist"))
+    sections = [
+        ("top_songs", songs, "song", _busiest_first("song", "artist")),
+        ("activity_by_hour", _summed_by(hours, "hour"), "hour", None),
+        ("activity_by_day", _summed_by(hours, "day"), "day", None),
+        ("top_locations", locations, "location", _busiest_first("location")),
+        ("users_by_level", levels, "level", None),
+    ]
+    return union_all(_section(*section) for section in sections)
+
+
 def _section(name: str, rows: DataFrame, label: str, order: list[Column] | None) -> DataFrame:
     in_report = Window.partitionBy("report").orderBy(order or [F.asc_nulls_last(label)])
     detail = F.col("detail") if "detail" in rows.columns else F.lit(None).cast("string")

@@ -4,19 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics.reports import standard_reports
-from playmart.plans import bulk, maintenance, plays, recovery, staging, star
+from playmart.plans import bulk, maintenance, plays, recovery, report_tallies, staging, star
 from playmart.quality import comparison, constraints
 from playmart.registry import JOBS
-from playmart.schemas import SONGPLAYS, TIME, Table
+from playmart.schemas import Table
 from playmart.session import build_session
 from playmart.sources.delimited import write_delimited
 from playmart.sources.lines import folder_manifest, read_lines
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming import live, loads, runner
+from playmart.streaming import live, loads, raw_files, runner
 
 _STREAMS = {stream.name: stream for stream in (*loads.STREAMS, *live.STREAMS)}
 
@@ -49,7 +49,7 @@ def _bulk_load(args: argparse.Namespace) -> None:
 
 def _finish_load(args: argparse.Namespace) -> None:
     """Finish a stopped bulk load from the staging tables."""
-    bulk.fill_star(_warehouse(args), bulk.BulkOptions(args.match_in))
+    bulk.fill_star(_warehouse(args))
 
 
 def _plays_load(args: argparse.Namespace) -> None:
@@ -61,7 +61,14 @@ def _plays_load(args: argparse.Namespace) -> None:
 def _stage_delimited(args: argparse.Namespace) -> DataFrame:
     """Replace the staged events with those of pipe-separated files."""
     lines = read_lines(_session(), args.folder)
-    return staging.stage_delimited(_warehouse(args), lines, args.columns).groupBy("reason").count()
+    staged = staging.stage_delimited(_warehouse(args), lines, args.columns, args.escaped)
+    return staged.groupBy("reason").count()
+
+
+def _delimited_load(args: argparse.Namespace) -> None:
+    """Load the events of pipe-separated files through staging into the star schema."""
+    lines = read_lines(_session(), args.folder)
+    bulk.load_delimited(_warehouse(args), lines, args.columns, args.escaped, args.on_violation)
 
 
 def _quarantine(args: argparse.Namespace) -> DataFrame:
@@ -85,7 +92,8 @@ def _compare(args: argparse.Namespace) -> DataFrame:
 def _check(args: argparse.Namespace) -> DataFrame:
     """Audit the star schema's primary and foreign keys, and fail if one is broken."""
     warehouse = _warehouse(args)
-    results = warehouse.publish("audit", constraints.audit(warehouse)).orderBy("table_name", "rule")
+    audit = constraints.audit(warehouse, args.dates)
+    results = warehouse.publish("audit", audit).orderBy("table_name", "rule")
     if broken := results.where("violations > 0").collect():
         found = (f"{table} breaks '{rule}' in {count} rows" for table, rule, count in broken)
         raise SystemExit("\n".join(found))
@@ -94,17 +102,17 @@ def _check(args: argparse.Namespace) -> DataFrame:
 
 def _compact(args: argparse.Namespace) -> DataFrame:
     """Rewrite the fact by date, with one row per key."""
-    return maintenance.compact(_warehouse(args)).orderBy("event_date")
+    return maintenance.compact(_warehouse(args), args.dates).orderBy("event_date")
 
 
 def _merge_files(args: argparse.Namespace) -> None:
-    """Rewrite a table that many small appends have scattered."""
+    """Rewrite the parts of a table that many small appends have scattered."""
     maintenance.merge_files(_warehouse(args), _table(args))
 
 
 def _export(args: argparse.Namespace) -> None:
     """Write a table to a new folder as pipe-separated text for a database's bulk loader."""
-    write_delimited(_warehouse(args).read(_table(args)), args.folder)
+    write_delimited(_warehouse(args).read(_table(args), args.dates), args.folder)
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -114,10 +122,12 @@ def _unused(args: argparse.Namespace) -> None:
 
 
 def _report(args: argparse.Namespace) -> DataFrame:
-    """Publish and show the five standard reports."""
+    """Show the five standard reports, and publish them unless they cover only some dates."""
     warehouse = _warehouse(args)
-    reports = standard_reports(warehouse.read(SONGPLAYS), warehouse.read(TIME))
-    return warehouse.publish("reports", reports).orderBy("report", "position")
+    reports = report_tallies.current_reports(warehouse, args.dates)
+    if args.dates is None:
+        reports = warehouse.publish("reports", reports)
+    return reports.orderBy("report", "position")
 
 
 def _sql(args: argparse.Namespace) -> DataFrame:
@@ -127,7 +137,9 @@ def _sql(args: argparse.Namespace) -> DataFrame:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a stream on the files that arrive in a landing folder."""
-    runner.start(_STREAMS[args.name], _warehouse(args), args.landing, args.every).awaitTermination()
+    stream = raw_files.on_json_files(_STREAMS[args.name]) if args.json else _STREAMS[args.name]
+    query = runner.start(stream, _warehouse(args), args.landing, args.every, args.files_per_batch)
+    query.awaitTermination()
 
 
 def _manifest(args: argparse.Namespace) -> DataFrame:
@@ -172,6 +184,14 @@ def _binding(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _date_range(text: str) -> list[date]:
+    start, _, end = text.partition("..")
+    first, last = date.fromisoformat(start), date.fromisoformat(end or start)
+    if last < first:
+        raise argparse.ArgumentTypeError("the last date lies before the first")
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to show")
@@ -185,34 +205,37 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    target, folders, strict, matching, clock = shared_options
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    target, folders, delimited, strict, matching, clock, period = shared_options
     target.add_argument("--warehouse", required=True, help="the warehouse's folder")
     folders.add_argument("--songs", required=True, help="the folder tree of song files")
     folders.add_argument("--logs", required=True, help="the folder tree of log files")
+    delimited.add_argument("folder", help="the folder tree of pipe-separated files")
+    delimited.add_argument("--columns", nargs="+", help="the fields' columns, if not all in order")
+    delimited.add_argument("--escaped", action="store_true", help="undo the escapes of `export`")
     strict.add_argument("--on-violation", choices=["quarantine", "raise"], default="quarantine")
     matching.add_argument("--match-in", choices=["delivery", "dimensions"], default="delivery")
     clock.add_argument("--zone", default="UTC", help="the clock on which times are stored")
+    period.add_argument("--dates", type=_date_range, metavar="FIRST..LAST", help="only these dates")
 
     command(_reset, target)
     command(_bulk_load, target, folders, strict, matching, clock)
-    command(_finish_load, target, matching)
+    command(_finish_load, target)
     command(_plays_load, target, folders, strict).add_argument("--files-per-commit", type=int)
-    delimited = command(_stage_delimited, target)
-    delimited.add_argument("folder")
-    delimited.add_argument("--columns", nargs="+", help="the fields' columns, if not all in order")
+    command(_stage_delimited, target, delimited)
+    command(_delimited_load, target, delimited, strict)
     command(_manifest, target, folders)
     command(_quarantine, target)
     command(_reload, target, clock)
     command(_compare, target).add_argument("second", help="the other warehouse's folder")
-    command(_check, target)
-    command(_compact, target)
+    command(_check, target, period)
+    command(_compact, target, period)
     command(_merge_files, target).add_argument("table")
-    export = command(_export, target)
+    export = command(_export, target, period)
     export.add_argument("table")
     export.add_argument("folder")
     command(_unused, target)
-    command(_report, target)
+    command(_report, target, period)
     sql = command(_sql, target)
     sql.add_argument("text", help="SQL, with :NAME for each bound value")
     sql.add_argument("--bind", help="the value for one :NAME", **pairs)
@@ -220,6 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")
     stream.add_argument("--every", help="keep running and poll this often, such as '1 minute'")
+    stream.add_argument("--json", action="store_true", help="read raw JSON, not Parquet records")
+    stream.add_argument("--files-per-batch", type=int, help="work a backlog off in steps")
     command(_jobs)
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="job")

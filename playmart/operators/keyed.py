@@ -3,14 +3,20 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.schemas import ARRIVAL
 
 Order = Sequence[str | Column]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, by column name. A column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -46,12 +52,17 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def upsert(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], update: Sequence[str]
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    update: Sequence[str],
+    newest_by: str | None = None,
 ) -> DataFrame:
     """`stored` with new keys inserted and only the `update` columns of known keys overwritten.
 
-    Both sides have one row per key. A null overwrites like any value. The extra column `action`
-    says whether a row was inserted, updated or is unchanged.
+    Both sides have one row per key. A null overwrites like any value, but a change that is behind
+    the stored row in the column `newest_by` is ignored. The extra column `action` says whether a
+    row was inserted, updated or is unchanged.
     """
     values = [name for name in stored.columns if name not in keys]
     both = stored.select(*keys, F.struct(*values).alias("old")).join(
@@ -59,6 +70,8 @@ def upsert(
     )
     old, new = F.col("old"), F.col("new")
     kept, current = F.coalesce(old, new), F.coalesce(new, old)
+    if newest_by:
+        current = F.when(new[newest_by] < old[newest_by], old).otherwise(current)
     before, after = (F.struct(*(row[n].alias(n) for n in update)) for row in (old, current))
     action = F.when(old.isNull(), "inserted").when(before != after, "updated")
     return both.select(

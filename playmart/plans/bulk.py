@@ -5,7 +5,7 @@ load has two halves. `stage` commits the delivery to the staging tables, and `fi
 nothing but those, so after a stop it can be called alone and carries on where the load was.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -13,11 +13,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.keyed import no_rows
 from playmart.operators.partitions import spread
 from playmart.plans import staging, star
 from playmart.plans.catalog import delivery_lookup
 from playmart.schemas import (
     ARTISTS,
+    SONG_RECORDS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
@@ -28,6 +30,7 @@ from playmart.schemas import (
     Table,
 )
 from playmart.session import side_by_side
+from playmart.sources.delimited import parse_delimited
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.sources.lines import read_json_trees, record_lines, until_empty_object
 from playmart.storage.tables import Change
@@ -71,7 +74,7 @@ def load_lines(
     """Load raw JSON lines."""
     songs, logs = side_by_side(warehouse.spark, bulk_lines, [song_lines, spread(log_lines)])
     stage(warehouse, parse_songs(songs), parse_events(logs), options)
-    fill_star(warehouse, options)
+    fill_star(warehouse)
 
 
 def load_records(
@@ -83,7 +86,22 @@ def load_records(
 ) -> None:
     """Load records that are already parsed."""
     stage(warehouse, song_records, spread(log_records), options)
-    fill_star(warehouse, options, stop_after)
+    fill_star(warehouse, stop_after)
+
+
+def load_delimited(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    columns: Sequence[str] | None = None,
+    escaped: bool = False,
+    on_violation: staging.OnViolation = "quarantine",
+) -> None:
+    """Load pipe-separated events. No songs come with them, so plays match in the dimensions."""
+    options = BulkOptions(match_in="dimensions", on_violation=on_violation)
+    events = parse_delimited(spread(lines), STAGING_EVENTS.schema, columns, escaped)
+    no_songs = screened_songs(no_rows(warehouse.spark, SONG_RECORDS))
+    _stage(warehouse, options, songs=no_songs, delimited=staging.screen_delimited(events))
+    fill_star(warehouse)
 
 
 def bulk_lines(lines: DataFrame) -> DataFrame:
@@ -108,40 +126,43 @@ def stage(
     options: BulkOptions = DEFAULTS,
 ) -> None:
     """Set a delivery's bad records aside and replace both staging tables with the rest."""
-    star.create_tables(warehouse)
     songs, events = screened_songs(song_records), screened_events(log_records, options.zone)
-    staging.stage(warehouse, options.on_violation, songs=songs, logs=events)
+    _stage(warehouse, options, songs=songs, logs=events)
 
 
-def fill_star(
-    warehouse: Warehouse, options: BulkOptions = DEFAULTS, stop_after: Table = SONGPLAYS
-) -> None:
+def fill_star(warehouse: Warehouse, stop_after: Table = SONGPLAYS) -> None:
     """Bring the staged delivery into each star table that doesn't have it yet.
 
     The tables are computed side by side and committed in turn, parents first: artists, songs, time,
     users and songplays. Plays that are matched in the dimensions wait for the first two.
     """
-    delivery = staging.staged_delivery(warehouse)
+    delivery, match_in = staging.staged_delivery(warehouse)
+    in_dimensions = match_in == "dimensions"
     wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
-    steps = _star_steps(warehouse, options)
+    steps = _star_steps(warehouse, in_dimensions)
 
     def draft(table: Table) -> Draft:
         return warehouse.draft(steps[table]())
 
-    phases = [STAR_TABLES] if options.match_in == "delivery" else [(ARTISTS, SONGS), STAR_TABLES]
+    phases = [(ARTISTS, SONGS), STAR_TABLES] if in_dimensions else [STAR_TABLES]
     for tables in phases:
         due = [t for t in tables if t in wanted and not warehouse.has_mark(t, delivery)]
         warehouse.commit(*side_by_side(warehouse.spark, draft, due), once=delivery)
 
 
-def _star_steps(warehouse: Warehouse, options: BulkOptions) -> dict[Table, Callable[[], Change]]:
+def _stage(warehouse: Warehouse, options: BulkOptions, **screened: DataFrame) -> None:
+    """Stage a delivery together with how to match it, so that a restart cannot choose otherwise."""
+    star.create_tables(warehouse)
+    staging.stage(warehouse, options.on_violation, label=options.match_in, **screened)
+
+
+def _star_steps(warehouse: Warehouse, in_dimensions: bool) -> dict[Table, Callable[[], Change]]:
     """For each star table, a function that works out what the staged delivery adds to it."""
     songs, events = warehouse.read(STAGING_SONGS), warehouse.read(STAGING_EVENTS)
     dates = star.dates_to_compare(warehouse, events)
 
     def new_facts() -> Change:
-        in_delivery = options.match_in == "delivery"
-        lookup = delivery_lookup(songs) if in_delivery else star.stored_lookup(warehouse)
+        lookup = star.stored_lookup(warehouse) if in_dimensions else delivery_lookup(songs)
         return star.new_songplays(warehouse, events.where(F.col("user_id") != 0), lookup, dates)
 
     return {

@@ -20,6 +20,7 @@ from playmart.plans import (
     maintenance,
     plays,
     recovery,
+    report_tallies,
     staging,
     star,
 )
@@ -90,6 +91,16 @@ def bulk_load_dimension_lookup(
     return _facts_added(spark, data_dir, location, bulk.BulkOptions(match_in="dimensions"))
 
 
+def bulk_load_delimited(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Add pipe-separated events to the stored warehouse, and return the new facts."""
+    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
+    version = warehouse.version(SONGPLAYS)
+    bulk.load_delimited(warehouse, read_table(spark, data_dir, "delimited_lines"))
+    return warehouse.appended_since(SONGPLAYS, version)
+
+
 def bulk_load_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stop a bulk load after the time table, restart it, and count the rows at each moment."""
     warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
@@ -130,6 +141,14 @@ def load_and_report(spark: SparkSession, data_dir: str, location: str | None = N
     return warehouse.publish("reports", reports)
 
 
+def refresh_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add a delivery to the stored warehouse, and update the five reports from its dates alone."""
+    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
+    report_tallies.refresh(warehouse)
+    bulk.load_records(warehouse, *_delivery(spark, data_dir))
+    return warehouse.publish("reports", report_tallies.current_reports(warehouse))
+
+
 def refresh_staging_events(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

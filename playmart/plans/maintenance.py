@@ -1,5 +1,8 @@
 """Upkeep of a loaded star schema: repairs, late song ids and a wide copy for analysts."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +22,26 @@ _PLAYED_TEXT = ["song", "artist"]
 _IDS = ["song_id", "artist_id"]
 
 
-def compact(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the fact by date with one row per key, and account for every row by date.
+def compact(warehouse: Warehouse, dates: Collection[date] | None = None) -> DataFrame:
+    """Rewrite the fact, or some dates of it, with one row per key, and account for every row.
 
     Rows with a null key move to their own table. Among copies, one with a song id is preferred.
     The other columns settle the rest, so that a retried task picks the same row.
     """
-    before = warehouse.read(SONGPLAYS)
+    before = warehouse.read(SONGPLAYS, dates)
     keyless = F.isnull("start_time") | F.isnull("user_id")
     others = [name for name in SONGPLAYS.columns if name not in SONGPLAYS.key]
     fullest = [F.isnull("song_id"), *map(F.asc_nulls_last, others)]
+    scope = "all" if dates is None else " ".join(map(str, sorted(dates)))
+    kept = first_per_key(before.where(~keyless), SONGPLAYS.key, fullest)
     warehouse.apply(
         Change(QUARANTINED_SONGPLAYS, before.where(keyless).hint("rebalance")),
-        Change(SONGPLAYS, first_per_key(before.where(~keyless), SONGPLAYS.key, fullest), "all"),
-        once=("compaction", warehouse.version(SONGPLAYS)),
+        Change(SONGPLAYS, kept, "all" if dates is None else dates),
+        once=("compaction", f"{warehouse.version(SONGPLAYS)} {scope}"),
     )
 
     both = before.withColumn("after", F.lit(False)).unionByName(
-        warehouse.read(SONGPLAYS).withColumn("after", F.lit(True))
+        warehouse.read(SONGPLAYS, dates).withColumn("after", F.lit(True))
     )
     rows_before, rows_after = F.count_if(~F.col("after")), F.count_if("after")
     return both.groupBy(F.to_date("start_time").alias("event_date")).agg(
@@ -48,8 +53,14 @@ def compact(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_files(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many small appends have scattered. No row changes."""
-    warehouse.replace(table, warehouse.read(table).hint("rebalance"))
+    """Rewrite what many small appends have scattered. No row changes.
+
+    Of a table that is stored by date, only the dates with more than one write are touched.
+    """
+    if not warehouse.is_stored_by_date(table):
+        warehouse.replace(table, warehouse.read(table).hint("rebalance"))
+    elif dates := warehouse.scattered_dates(table):
+        warehouse.apply(Change(table, warehouse.read(table, dates), replaces=dates))
 
 
 def backfill(warehouse: Warehouse, songs: DataFrame) -> DataFrame:

@@ -33,10 +33,11 @@ def reload(
     """
     songs, logs = staging.stage(
         warehouse,
+        label="dimensions",
         songs=_passing(bulk.screened_songs(song_records)),
         logs=_passing(bulk.screened_events(log_records, zone)),
     )
-    bulk.fill_star(warehouse, bulk.BulkOptions(match_in="dimensions"))
+    bulk.fill_star(warehouse)
     released = by_source(songs=songs.select(*ARRIVAL), logs=logs.select(*ARRIVAL))
     warehouse.replace(QUARANTINE, unseen(warehouse.read(QUARANTINE), released, released.columns))
 

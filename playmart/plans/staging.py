@@ -89,13 +89,30 @@ def screen_events(records: DataFrame, zone: str = "UTC", zero_is_user: bool = Fa
     return event_rows(judged, zone).select(*STAGING_EVENTS.columns, *_VERDICT)
 
 
+def screen_delimited(parsed: DataFrame) -> DataFrame:
+    """Parsed pipe-separated events as staging rows, judged like the records of a log."""
+    gaps = {
+        "missing_ts": F.isnull("start_time"),
+        "missing_user_id": F.isnull("user_id"),
+        "zero_user_id": F.col("user_id") == 0,
+    }
+    records = parsed.withColumnRenamed("reason", "damage")
+    judged = _judged(records, _over_long(EVENT_TEXT_LIMITS), gaps)
+    cleaned = nan_to_null(judged, *STAGING_EVENTS.value_columns)
+    return cleaned.select(*STAGING_EVENTS.columns, *_VERDICT)
+
+
 def stage(
-    warehouse: Warehouse, on_violation: OnViolation = "quarantine", **screened: DataFrame
+    warehouse: Warehouse,
+    on_violation: OnViolation = "quarantine",
+    label: str = "",
+    **screened: DataFrame,
 ) -> list[DataFrame]:
     """Replace the staging table of each source, `songs` or `logs`, and quarantine its bad records.
 
     The records are parsed and written in a single pass, and the quarantine takes its rows from
-    those files before they are committed. Returns each source's screened records as written.
+    those files before they are committed. `label` is stored with them for whoever carries on.
+    Returns each source's screened records as written.
     """
     drafts = warehouse.write(
         *(
@@ -109,27 +126,30 @@ def stage(
         _refuse_any(bad)
     else:
         warehouse.apply(new_in_quarantine(warehouse, bad))
-    warehouse.commit(*drafts, once=(_WRITER, uuid.uuid4().hex))
+    warehouse.commit(*drafts, once=(_WRITER, f"{uuid.uuid4().hex} {label}"))
     return written
 
 
-def staged_delivery(warehouse: Warehouse) -> Mark:
-    """What identifies the songs and events that were staged together last."""
+def staged_delivery(warehouse: Warehouse) -> tuple[Mark, str]:
+    """What identifies the songs and events that were staged together last, and their label."""
     songs, events = (warehouse.last_mark(t, _WRITER) for t in (STAGING_SONGS, STAGING_EVENTS))
     if songs is None or songs != events:
         raise RuntimeError("Staging doesn't hold one whole delivery; run the load from the start.")
-    return _WRITER, songs
+    return (_WRITER, songs), songs.partition(" ")[2]
 
 
 def stage_delimited(
-    warehouse: Warehouse, lines: DataFrame, columns: Sequence[str] | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    columns: Sequence[str] | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
-    """Replace the staged events with pipe-separated lines whose fields follow `columns`.
+    """Replace the staged events with pipe-separated lines, read as `parse_delimited` says.
 
     The result has a row for every line: its staged values, or the `reason` it was quarantined.
     """
     fits = F.isnull("reason")
-    parsed = parse_delimited(lines, STAGING_EVENTS.schema, columns)
+    parsed = parse_delimited(lines, STAGING_EVENTS.schema, columns, escaped)
     screened = parsed.withColumns({"fits": fits, "record": F.when(~fits, F.col("line"))})
     [written] = stage(warehouse, delimited=screened)
     return written.select(*STAGING_EVENTS.columns, "reason")

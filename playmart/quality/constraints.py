@@ -1,6 +1,7 @@
 """Audits of the keys and links that a database would enforce and Parquet files don't."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +85,14 @@ def dangling_values(child: DataFrame, parent: DataFrame, column: str) -> DataFra
     )
 
 
-def audit(warehouse: Warehouse) -> DataFrame:
-    """(table_name, rule, violations) for every primary and foreign key of a star schema."""
+def audit(warehouse: Warehouse, dates: Collection[date] | None = None) -> DataFrame:
+    """(table_name, rule, violations) for every primary and foreign key of a star schema.
+
+    The keys of facts and instants hold their time, so their `dates` can be audited alone.
+    """
+
+    def rows(table: Table) -> DataFrame:
+        return warehouse.read(table, dates if table.dated_by else None)
 
     def result(table: Table, rule: str, counted: DataFrame) -> DataFrame:
         named = F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule")
@@ -93,11 +100,11 @@ def audit(warehouse: Warehouse) -> DataFrame:
 
     results = []
     for table in STAR_TABLES:
-        per_key = warehouse.read(table).groupBy(*table.key).agg(F.count("*").alias("row_count"))
+        per_key = rows(table).groupBy(*table.key).agg(F.count("*").alias("row_count"))
         repeated = per_key.dropna().where(F.col("row_count") > 1)
         results.append(result(table, "key is filled", per_key.where(has_null(table.key))))
         results.append(result(table, "key is unique", repeated))
     for child, parent in FOREIGN_KEYS:
-        dangling = dangling_values(warehouse.read(child), warehouse.read(parent), *parent.key)
+        dangling = dangling_values(rows(child), rows(parent), *parent.key)
         results.append(result(child, f"{parent.key[0]} is in {parent.name}", dangling))
     return union_all(results)

@@ -33,29 +33,31 @@ def write_delimited(rows: DataFrame, folder: str) -> None:
 
 def read_delimited(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read back what `write_delimited` wrote."""
-    values = []
-    for position, field in enumerate(schema):
-        text = _field(position)
-        for plain, escaped in reversed(_ESCAPES.items()):
-            text = F.replace(text, F.lit(escaped), F.lit(plain))
-        values.append(text.cast(field.dataType).alias(field.name))
-    return _with_fields(spark.read.text(folder).toDF("line")).select(values)
+    values = (
+        _field(position, escaped=True).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    return _with_fields(spark.read.text(folder).toDF("line")).select(*values)
 
 
 def parse_delimited(
-    lines: DataFrame, schema: T.StructType, columns: Sequence[str] | None = None
+    lines: DataFrame,
+    schema: T.StructType,
+    columns: Sequence[str] | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
-    """Lines in which nothing is quoted or escaped as rows of `schema`, plus `line` and `reason`.
+    """Pipe-separated lines as rows of `schema`, plus `line` and `reason`.
 
-    Fields follow the schema's order, or `columns` if given; columns left out are null. `reason`
-    is `field_count` or `bad_value` for a line that doesn't load, and then all its values are null.
+    Fields follow the schema's order, or `columns` if given; columns left out are null. Backslashes
+    are literal unless the lines are `escaped` as by `write_delimited`. `reason` is `field_count`
+    or `bad_value` for a line that doesn't load, and then all its values are null.
     """
     kinds = {field.name: field.dataType for field in schema if field.name not in ARRIVAL}
     columns = list(columns or kinds)
     if len(set(columns) & set(kinds)) != len(columns):
         raise ValueError(f"Columns must be distinct and among {', '.join(kinds)}")
 
-    texts = {name: _field(position) for position, name in enumerate(columns)}
+    texts = {name: _field(position, escaped) for position, name in enumerate(columns)}
     values = {name: _typed(texts.get(name, F.lit(None).cast(TEXT)), kinds[name]) for name in kinds}
     misfit = F.lit(False)
     for name, text in texts.items():
@@ -72,8 +74,12 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode_outer(F.array(F.split("line", rf"\{SEPARATOR}"))))
 
 
-def _field(position: int) -> Column:
-    return F.nullif(F.get("fields", position), F.lit(NULL_MARK))
+def _field(position: int, escaped: bool) -> Column:
+    text = F.nullif(F.get("fields", position), F.lit(NULL_MARK))
+    if escaped:
+        for plain, escape in reversed(_ESCAPES.items()):
+            text = F.replace(text, F.lit(escape), F.lit(plain))
+    return text
 
 
 def _typed(text: Column, kind: T.DataType) -> Column:

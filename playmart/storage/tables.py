@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playmart.operators.dates import on_dates
-from playmart.operators.keyed import union_all
+from playmart.operators.keyed import no_rows, union_all
 from playmart.schemas import BOOLEAN, Table
 from playmart.storage.files import Folder
 
@@ -55,11 +56,16 @@ class Pointer:
     hides_rows: bool = False
     marks: dict[str, str | int] = field(default_factory=dict)
 
+    @property
+    def folders_per_date(self) -> Counter[date]:
+        """How many folders each date has. Rows without a time lie in a folder that names none."""
+        names = (folder.rpartition("=")[2] for folder in self.folders)
+        return Counter(date.fromisoformat(name) for name in names if name[0].isdigit())
+
     @property
     def dates(self) -> list[date]:
-        """The dates that have folders. Rows without a time lie in a folder that names none."""
-        names = {folder.rpartition("=")[2] for folder in self.folders}
-        return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
+        """The dates that have folders."""
+        return sorted(self.folders_per_date)
 
     def folders_of(self, dates: Collection[date]) -> list[str]:
         """The folders that hold the rows of some dates."""
@@ -142,7 +148,7 @@ def _adopted_rows(
     spark: SparkSession, table: Table, path: str | None, dates: Collection[date] | None
 ) -> DataFrame:
     """The rows of adopted files, which are not in date folders; without a path, no rows."""
-    rows = spark.read.schema(table.schema).parquet(path) if path else _no_rows(spark, table.schema)
+    rows = spark.read.schema(table.schema).parquet(path) if path else no_rows(spark, table.schema)
     if path and dates is not None:
         rows = on_dates(rows, table.dated_by, dates)
     return rows.withColumn(DATE_COLUMN, F.to_date(table.dated_by)) if table.dated_by else rows
@@ -175,8 +181,3 @@ def _write_rows(change: Change, path: str) -> None:
 
 def _pointer_name(number: int) -> str:
     return f"_pointer-{number:08d}.json"
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -77,6 +77,8 @@ class Warehouse:
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A table's current rows; of a dated table, optionally those of some dates only."""
+        if dates is not None and not table.dated_by:
+            raise ValueError(f"{table.name} has no dates")
         folder = self._folder(table.name)
         return folder.scan(table, folder.pointer(), dates).select(table.columns)
 
@@ -161,6 +163,19 @@ class Warehouse:
         """The dates for which a dated table has folders."""
         return self._folder(table.name).pointer().dates
 
+    def scattered_dates(self, table: Table) -> list[date]:
+        """The dates of a dated table whose rows come from more than one write."""
+        counts = self._folder(table.name).pointer().folders_per_date
+        return sorted(day for day, folders in counts.items() if folders > 1)
+
+    def dates_changed_since(self, table: Table, version: int) -> list[date] | None:
+        """The dates written since a table had the given version; None if other rows changed too."""
+        folder = self._folder(table.name)
+        earlier, current = folder.pointer(version), folder.pointer()
+        changed = Pointer(folders=list(set(earlier.folders) ^ set(current.folders)))
+        all_dated = changed.folders_per_date.total() == len(changed.folders)
+        return changed.dates if all_dated and earlier.adopted == current.adopted else None
+
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress, so that it is dropped together with its tables."""
         return (self._database / "_streams" / name).path

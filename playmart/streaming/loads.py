@@ -112,7 +112,8 @@ def _latest_levels(records: DataFrame) -> DataFrame:
 
 def _upsert_users(warehouse: Warehouse, changed: DataFrame, batch: Mark) -> None:
     """Merge the changed users in. A repeated batch is merged again, as its state must be saved."""
-    merged = upsert(warehouse.read(LIVE_USERS), changed, USERS.key, update=["level", "level_time"])
+    stored, update = warehouse.read(LIVE_USERS), ["level", "level_time"]
+    merged = upsert(stored, changed, USERS.key, update, newest_by="level_time")
     warehouse.replace(LIVE_USERS, merged)
 
 

@@ -33,13 +33,21 @@ class Stream:
 
 
 def start(
-    stream: Stream, warehouse: Warehouse, landing: str, every: str | None = None
+    stream: Stream,
+    warehouse: Warehouse,
+    landing: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream on the files that arrive, in order, at any depth of `landing`.
 
     It polls at the interval `every`, such as "1 minute", or else stops once it has caught up.
+    With `files_per_batch`, a backlog is worked off in steps, the oldest files first, so that a
+    failure costs one step only.
     """
     reader = warehouse.spark.readStream.format(stream.file_format).schema(stream.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     arrivals = stream.prepare(reader.load(landing, recursiveFileLookup=True))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -5,7 +5,7 @@ import pytest
 from playmart.cli import main
 from playmart.registry import JOBS
 from playmart.schemas import LOG_RECORDS
-from tests.helpers import HOUR, NOON, frame, play, song, write_tree
+from tests.helpers import DAY, HOUR, NOON, Crash, frame, play, song, write_tree
 
 
 @pytest.fixture
@@ -38,8 +38,20 @@ def test_reset_load_report_and_ask(run_command, folders):
     assert run_command("quarantine")[1].startswith("logs|malformed|1|1|")
     audit = run_command("check")
     assert len(audit) > 10 and all(row.endswith("|0") for row in audit[1:])
+    run_command("compact")
+    assert ["/songplays/batch=" in folder for folder in run_command("unused")] == [True]
+
+
+def test_reports_and_upkeep_keep_to_their_dates(run_command, tmp_path):
+    songs = write_tree(tmp_path / "songs", {})
+    for name, instants in {"first": [NOON, NOON + DAY], "second": [NOON + DAY + 1]}.items():
+        logs = write_tree(tmp_path / name, {"a.json": [play(ts=ts) for ts in instants]})
+        run_command("bulk-load", "--songs", songs, "--logs", logs)
+    assert "top_songs|1|Title|Band|2" in run_command("report", "--dates", "2020-11-02..2020-11-09")
     run_command("merge-files", "songplays")
     assert ["/songplays/batch=" in folder for folder in run_command("unused")] == [True]
+    assert run_command("compact", "--dates", "2020-11-01")[1:] == ["2020-11-01|1|0|0|1"]
+    assert "top_songs|1|Title|Band|3" in run_command("report")
 
 
 def test_a_reload_shows_in_a_comparison(run_command, tmp_path):
@@ -69,6 +81,31 @@ def test_delimited_files_are_staged_and_exported(run_command, tmp_path):
     assert "|7|paid|" in written.read_text()
 
 
+def test_escaped_delimited_events_reach_the_star(run_command, folders, tmp_path):
+    run_command("bulk-load", *folders)
+    lines = [r"2020-11-17 08:05:09|7|Title|Band|200.5|A\174B\134n", r"\N|8|Title|Band|200.5|NaN"]
+    load = ["delimited-load", write_tree(tmp_path / "export", {"a.psv": lines}), "--escaped"]
+    load += ["--columns", "start_time", "user_id", "song", "artist", "length", "location"]
+    with pytest.raises(SystemExit, match="1 missing_ts in delimited"):
+        run_command(*load, "--on-violation", "raise")
+    run_command(*load)
+    question = "SELECT song_id, location FROM songplays JOIN users USING (user_id) WHERE user_id > 1"
+    assert run_command("sql", question)[1:] == [r"S1|A|B\n"]
+
+
+def test_a_finished_load_matches_songs_as_the_stopped_one_did(
+    run_command, folders, warehouse, crash_at, tmp_path
+):
+    run_command("bulk-load", *folders)
+    logs = write_tree(tmp_path / "later", {"b.json": [play(user_id="2")]})
+    later = ["--songs", write_tree(tmp_path / "none", {}), "--logs", logs]
+    crash_at(warehouse, "songplays")
+    with pytest.raises(Crash):
+        run_command("bulk-load", *later, "--match-in", "dimensions")
+    run_command("finish-load")
+    assert run_command("sql", "SELECT song_id FROM songplays WHERE user_id = 2")[1:] == ["S1"]
+
+
 def test_a_stream_catches_up_on_its_landing_folder(spark, run_command, tmp_path):
     landing = str(tmp_path / "landing")
     frame(spark, LOG_RECORDS, [play(), play(user_id="2")]).write.parquet(landing)

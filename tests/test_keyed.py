@@ -39,3 +39,11 @@ def test_upsert_overwrites_only_the_named_columns_even_with_null(spark):
         (4, "same", None, "unchanged"),
         (5, "new", "free", "inserted"),
     ]
+
+
+def test_upsert_can_ignore_changes_that_are_behind_the_stored_row(spark):
+    shape = "id int, level string, seen int"
+    stored = spark.createDataFrame([(1, "old", 5), (2, "old", 5), (3, "old", None)], shape)
+    changes = spark.createDataFrame([(1, "new", 4), (2, "new", 5), (3, "new", 1)], shape)
+    merged = upsert(stored, changes, ["id"], ["level", "seen"], newest_by="seen")
+    assert rows_of(merged, "id", "level", "seen") == [(1, "old", 5), (2, "new", 5), (3, "new", 1)]

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.schemas import ARTISTS, LOG_RECORDS, QUARANTINE, SONGS, USERS
+from playmart.schemas import ARTISTS, LOG_RECORDS, QUARANTINE, SONGPLAYS, SONGS, USERS
 from playmart.session import side_by_side
 from playmart.sources.dataset import read_table, working_warehouse
-from playmart.streaming import live, loads, runner
+from playmart.streaming import live, loads, raw_files, runner
 from tests.helpers import (
     DAY,
     HOUR,
@@ -19,6 +19,7 @@ from tests.helpers import (
     json_line,
     play,
     rows_of,
+    song,
     write_dataset,
     write_tree,
 )
@@ -90,6 +91,35 @@ def test_raw_files_are_ingested_once_with_their_line_numbers(warehouse, configur
     assert quarantined == [(f"file:{landing}/12/b.json", 1, '{"ts"')]
 
 
+def test_the_star_is_loaded_from_raw_files_despite_a_crash(warehouse, crash_at, tmp_path):
+    songs = write_tree(tmp_path / "songs", {"A/a.json": [song()]})
+    runner.start(raw_files.on_json_files(loads.LOAD_CATALOG), warehouse, songs).awaitTermination()
+
+    # The first two lines are made up to be broken.
+    lines = ['{"ts"', play(length="long"), "{}", play(level="paid"), play(), play(user_id="2")]
+    logs = write_tree(tmp_path / "logs", {"a.json": lines, "notes.txt": [play(user_id="3")]})
+    stream = raw_files.on_json_files(loads.LOAD_SONGPLAYS)
+    crash_at(warehouse, SONGPLAYS.name)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        runner.start(stream, warehouse, logs).awaitTermination()
+    runner.start(stream, warehouse, logs).awaitTermination()
+
+    facts = rows_of(warehouse.read(SONGPLAYS), "user_id", "level", "song_id")
+    assert facts == [(1, "paid", "S1"), (2, "free", "S1")]
+    quarantine = warehouse.read(raw_files.quarantine_of(loads.LOAD_SONGPLAYS))
+    assert rows_of(quarantine, "line_no", "reason") == [(1, "malformed"), (2, "mistyped_length")]
+
+
+def test_a_backlog_of_raw_files_is_worked_off_in_steps(warehouse, tmp_path):
+    files = {"a.json": [play(level="paid")], "b.json": [play(ts=NOON - 1)]}
+    landing = write_tree(tmp_path / "logs", files)
+    stream = raw_files.on_json_files(loads.UPSERT_USERS)
+    query = runner.start(stream, warehouse, landing, files_per_batch=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert rows_of(warehouse.read(USERS), "user_id", "level") == [(1, "paid")]
+
+
 def test_a_late_event_joins_two_visits_across_midnight(warehouse, feed):
     midnight = NOON + 12 * HOUR
     first, last = midnight - 30 * MINUTE, midnight + 30 * MINUTE
