@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import first_arrived
 from playmart.functions.clock import calendar_fields, wall_clock
 from playmart.operators.dates import dates_in
+from playmart.operators.joins import narrowed
 from playmart.operators.keyed import first_per_key, unseen, upsert
 from playmart.plans.catalog import dimension_lookup, with_song_ids
 from playmart.schemas import (
@@ -74,10 +75,21 @@ def new_instants(
 
 
 def new_songplays(
-    warehouse: Warehouse, events: DataFrame, lookup: DataFrame, dates: list[date] | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    lookup: DataFrame,
+    dates: list[date] | None = None,
+    few_instants: bool = False,
 ) -> Change:
-    """A fact for each unseen user and instant, with the song ids that `lookup` gives it."""
-    firsts = _first_seen(SONGPLAYS, events, warehouse.read(SONGPLAYS, dates)).rows
+    """A fact for each unseen user and instant, with the song ids that `lookup` gives it.
+
+    If the events are likely to have `few_instants`, as a stream's batch does, those are measured
+    and used to spare the other stored facts of their dates a shuffle.
+    """
+    stored = warehouse.read(SONGPLAYS, dates)
+    if few_instants:
+        stored = narrowed(stored, events.select("start_time").distinct())
+    firsts = _first_seen(SONGPLAYS, events, stored).rows
     return Change(SONGPLAYS, with_song_ids(firsts, lookup, sampled=events))
 
 

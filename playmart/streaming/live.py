@@ -2,7 +2,8 @@
 
 A watermark would drop late events, and without one a state store would grow with every event. So
 what has been seen is kept in tables stored by date. A batch reads only the dates that it touches,
-and a small batch shuffles only those of their rows that concern its own users or songs.
+and looks for repeats only at its own instants. The clock bounds how many of those are on time, so
+even on a busy stream a short batch can pick the few rows that concern it without a shuffle.
 
 Each stream commits its summary first and what it has seen last. A batch that is repeated after a
 failure therefore still looks new, and the mark on the summary keeps it from counting twice.
@@ -19,7 +20,7 @@ from playmart.functions.clock import hour_start, wall_clock
 from playmart.functions.values import is_play
 from playmart.operators.dates import dates_in
 from playmart.operators.joins import lookup_join, narrowed
-from playmart.operators.keyed import first_per_key, top_per_key, union_all
+from playmart.operators.keyed import first_per_key, top_per_key, union_all, unseen
 from playmart.operators.sequences import with_preceding
 from playmart.schemas import (
     ARRIVAL,
@@ -63,10 +64,12 @@ LEVEL_ALERTS = Table(
     key=("user_id", "changed_at"),
 )
 
-# What each stream has seen. Resent events are stored again, so readers merge repeats.
-_INSTANTS = struct(user_id=BIGINT, start_time=TIMESTAMP, played=BOOLEAN)
-_HOURLY_SEEN = Table("hourly_activity_seen", _INSTANTS, dated_by="start_time")
-_VISITS_SEEN = Table("visits_seen", _INSTANTS, dated_by="start_time")
+# What each stream has seen. Resent instants are stored again, so readers merge repeats.
+_INSTANT = {"user_id": BIGINT, "start_time": TIMESTAMP, "played": BOOLEAN}
+_VISITS_SEEN = Table("visits_seen", struct(**_INSTANT), dated_by="start_time")
+_HOURLY_SEEN = Table(
+    "hourly_activity_seen", struct(**_INSTANT, hour_start=TIMESTAMP), dated_by="start_time"
+)
 _CHART_SEEN = Table(
     "daily_top_songs_seen",
     struct(play_date=DATE, song=TEXT, artist=TEXT, user_id=BIGINT, ts=BIGINT),
@@ -81,17 +84,18 @@ def _instants(records: DataFrame) -> DataFrame:
 
 def _count_hours(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> None:
     """Add to each hour the activities, plays and users that it didn't have yet."""
-    dates = dates_in(instants, "start_time")
+    dates, hour = dates_in(instants, "start_time"), hour_start(F.col("start_time"))
+    instants = instants.withColumn("hour_start", hour)
     gains = (
         _compared(warehouse, _HOURLY_SEEN, instants, dates)
-        .groupBy(hour_start(F.col("start_time")).alias("hour_start"), "user_id")
-        .agg(
-            F.count_if("new_instant").alias("activities"),
-            F.count_if("new_play").alias("plays"),
-            F.bool_and("new_instant").cast(BIGINT).alias("users"),
-        )
+        .groupBy(hour.alias("hour_start"))
+        .agg(F.count_if("new_instant").alias("activities"), F.count_if("new_play").alias("plays"))
     )
-    both = union_all([warehouse.read(HOURLY_ACTIVITY), gains])
+    user_hour = ["user_id", "hour_start"]
+    counted = _seen(warehouse, _HOURLY_SEEN, dates, instants, user_hour)
+    newcomers = unseen(instants.select(user_hour).distinct(), counted, user_hour)
+    newcomers = newcomers.withColumn("users", F.lit(1))
+    both = union_all([warehouse.read(HOURLY_ACTIVITY), gains, newcomers])
     totals = both.groupBy("hour_start").agg(*_sums("activities", "plays", "users"))
     warehouse.apply(
         Change(HOURLY_ACTIVITY, totals, replaces="all"), Change(_HOURLY_SEEN, instants), once=batch
@@ -104,19 +108,20 @@ def _song_plays(records: DataFrame) -> DataFrame:
 
 
 def _rank_songs(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
-    """Count the batch's songs again and merge them into the charts.
+    """Count the batch's dates again and merge them into the charts, in which counts only grow.
 
-    Counts only ever grow, so no other song can enter a chart.
+    Only unseen plays are kept, so the stored ones can be counted by the tasks that read them.
     """
-    entry = ["play_date", "song", "artist"]
-    seen = _seen(warehouse, _CHART_SEEN, dates_in(plays, "play_date"), plays, entry)
-    counted = plays.unionByName(seen).distinct().groupBy(entry).agg(F.count("*").alias("plays"))
+    entry, dates = ["play_date", "song", "artist"], dates_in(plays, "play_date")
+    resent = _seen(warehouse, _CHART_SEEN, dates, plays, ["ts"])
+    new = warehouse.draft(Change(_CHART_SEEN, unseen(plays.distinct(), resent, plays.columns)))
+    of_dates = warehouse.read(_CHART_SEEN, dates).union(new.read())
+    counted = of_dates.groupBy(entry).agg(F.count("*").alias("plays"))
     both = union_all([warehouse.read(DAILY_TOP_SONGS), counted])
     tallies = both.groupBy(entry).agg(F.max("plays").alias("plays"))
     charts = top_per_key(tallies, ["play_date"], [F.desc("plays"), "song", "artist"], CHART_SIZE)
-    warehouse.apply(
-        Change(DAILY_TOP_SONGS, charts, replaces="all"), Change(_CHART_SEEN, plays), once=batch
-    )
+    warehouse.replace(DAILY_TOP_SONGS, charts, once=batch)
+    warehouse.commit(new)
 
 
 def _extend_visits(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> None:
@@ -206,8 +211,8 @@ def _seen(
 def _compared(
     warehouse: Warehouse, table: Table, instants: DataFrame, dates: list[date]
 ) -> DataFrame:
-    """The instants of the batch's users on its dates, with whether each is new, or newly a play."""
-    seen = _seen(warehouse, table, dates, instants, ["user_id"])
+    """The batch's instants and some stored ones, with whether each is new, or newly a play."""
+    seen = _seen(warehouse, table, dates, instants, ["start_time"])
     both = union_all([instants, seen.withColumnRenamed("played", "was_played")])
     played, was_played = F.bool_or("played"), F.bool_or("was_played")
     return both.groupBy("user_id", "start_time").agg(

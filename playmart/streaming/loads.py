@@ -90,7 +90,8 @@ def _plays(records: DataFrame) -> DataFrame:
 def _load_songplays(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
     """Add unseen facts. The table itself tells which are known, so a repeat can be any age."""
     dates, lookup = star.dates_to_compare(warehouse, plays), star.stored_lookup(warehouse)
-    warehouse.apply(star.new_songplays(warehouse, plays, lookup, dates), once=batch)
+    facts = star.new_songplays(warehouse, plays, lookup, dates, few_instants=True)
+    warehouse.apply(facts, once=batch)
 
 
 def _latest_levels(records: DataFrame) -> DataFrame:
