@@ -11,7 +11,8 @@ WITH offered_events AS (
 ), staged_events AS (
     SELECT bulk, row_number() OVER (ORDER BY file_path, line_no) AS arrival,
            epoch_ms(if(ts BETWEEN -62135596800000 AND 253402300799999, ts, NULL)) AS start_time,
-           try_cast(user_id AS BIGINT) AS user_id, session_id, nullif(length, 'NaN') AS length,
+           try_cast(user_id AS BIGINT) AS user_id, session_id,
+           if(isnan(length), NULL, length) AS length,
            nullif(COLUMNS('^(level|location|user_agent|.*_name|gender|song|artist)$'), 'NaN')
                AS '\0'
     FROM offered_events
@@ -21,7 +22,10 @@ WITH offered_events AS (
       AND coalesce(length(rtrim(nullif(gender, 'NaN'), ' ')), 0) <= 1
 ), staged_songs AS (
     SELECT bulk, row_number() OVER (ORDER BY file_path, line_no) AS arrival, year,
-           nullif(COLUMNS('^(song_id|title|duration|artist_.*)$'), 'NaN') AS '\0'
+           if(isnan(duration), NULL, duration) AS duration,
+           if(isnan(artist_latitude), NULL, artist_latitude) AS artist_latitude,
+           if(isnan(artist_longitude), NULL, artist_longitude) AS artist_longitude,
+           nullif(COLUMNS('^(song_id|title|artist_(id|name|location))$'), 'NaN') AS '\0'
     FROM offered_songs
     WHERE coalesce(length(rtrim(COLUMNS(['song_id', 'artist_id']), ' ')), 0) <= 64
       AND coalesce(length(rtrim(COLUMNS('^(title|artist_name|artist_location)$'), ' ')), 0) <= 256

@@ -49,7 +49,9 @@ def test_reports_and_upkeep_keep_to_their_dates(run_command, tmp_path):
         run_command("bulk-load", "--songs", songs, "--logs", logs)
     assert "top_songs|1|Title|Band|2" in run_command("report", "--dates", "2020-11-02..2020-11-09")
     run_command("merge-files", "songplays")
-    assert ["/songplays/batch=" in folder for folder in run_command("unused")] == [True]
+    # The first load's facts of its first date stay where they are.
+    unused = [folder.split("/")[-2] for folder in run_command("unused")]
+    assert unused == ["songplays", "staging_events", "staging_songs"]
     assert run_command("compact", "--dates", "2020-11-01")[1:] == ["2020-11-01|1|0|0|1"]
     assert "top_songs|1|Title|Band|3" in run_command("report")
 
@@ -89,8 +91,8 @@ def test_escaped_delimited_events_reach_the_star(run_command, folders, tmp_path)
     with pytest.raises(SystemExit, match="1 missing_ts in delimited"):
         run_command(*load, "--on-violation", "raise")
     run_command(*load)
-    question = "SELECT song_id, location FROM songplays JOIN users USING (user_id) WHERE user_id > 1"
-    assert run_command("sql", question)[1:] == [r"S1|A|B\n"]
+    question = "SELECT song_id, location FROM songplays JOIN users USING (user_id)"
+    assert run_command("sql", f"{question} WHERE user_id > 1")[1:] == [r"S1|A|B\n"]
 
 
 def test_a_finished_load_matches_songs_as_the_stopped_one_did(
