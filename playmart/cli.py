@@ -137,7 +137,12 @@ def _sql(args: argparse.Namespace) -> DataFrame:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a stream on the files that arrive in a landing folder."""
-    stream = raw_files.on_json_files(_STREAMS[args.name]) if args.json else _STREAMS[args.name]
+    stream = _STREAMS[args.name]
+    if args.json:
+        try:
+            stream = raw_files.on_json_files(stream)
+        except ValueError as error:
+            raise SystemExit(f"--json doesn't apply: {error}") from error
     query = runner.start(stream, _warehouse(args), args.landing, args.every, args.files_per_batch)
     query.awaitTermination()
 

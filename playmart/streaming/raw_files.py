@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.plans.staging import rejected
-from playmart.schemas import LOG_RECORDS, QUARANTINE, SONG_RECORDS, TEXT, Table, struct
+from playmart.schemas import ARRIVAL, LOG_RECORDS, QUARANTINE, SONG_RECORDS, TEXT, Table, struct
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.sources.lines import located, numbered, record_lines, with_serial
 from playmart.storage.scratch import cached
@@ -34,7 +34,8 @@ def on_json_files(stream: Stream) -> Stream:
     def apply(warehouse: Warehouse, lines: DataFrame, batch: Mark) -> None:
         damage = F.col("damage")
         parsed = parse(record_lines(numbered(with_serial(lines)))).select(
-            *stream.schema.names,
+            *ARRIVAL,
+            *(name for name in stream.schema.names if name not in ARRIVAL),
             damage.alias("reason"),
             F.when(damage.isNotNull(), F.col("line")).alias("record"),
         )

@@ -115,6 +115,15 @@ def test_a_stream_catches_up_on_its_landing_folder(spark, run_command, tmp_path)
     assert run_command("sql", "SELECT users FROM hourly_activity")[1:] == ["2"]
 
 
+def test_a_stream_of_records_can_read_raw_files(run_command, tmp_path):
+    files = {"a.json": [play()], "b.json": [play(), play(user_id="2")]}
+    landing = ["--landing", write_tree(tmp_path / "logs", files), "--json"]
+    run_command("stream", "rank_songs", *landing, "--files-per-batch", "1")
+    assert run_command("sql", "SELECT song, plays FROM daily_top_songs")[1:] == ["Title|2"]
+    with pytest.raises(SystemExit, match="reads lines, not records"):
+        run_command("stream", "ingest_lines", *landing)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

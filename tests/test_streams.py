@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from playmart.schemas import ARTISTS, LOG_RECORDS, QUARANTINE, SONGPLAYS, SONGS, USERS
 from playmart.session import side_by_side
 from playmart.sources.dataset import read_table, working_warehouse
+from playmart.storage.warehouse import Warehouse
 from playmart.streaming import live, loads, raw_files, runner
 from tests.helpers import (
     DAY,
@@ -110,6 +111,27 @@ def test_the_star_is_loaded_from_raw_files_despite_a_crash(warehouse, crash_at,
     assert rows_of(quarantine, "line_no", "reason") == [(1, "malformed"), (2, "mistyped_length")]
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (live.COUNT_HOURS, live.HOURLY_ACTIVITY),
+        (live.RANK_SONGS, live.DAILY_TOP_SONGS),
+        (live.EXTEND_VISITS, live.VISITS),
+        (live.RAISE_ALERTS, live.LEVEL_ALERTS),
+    ],
+    ids=lambda value: value.name,
+)
+def test_raw_files_give_the_same_summary_as_records(
+    spark, warehouse, feed, tmp_path, stream, table
+):
+    records = [play(), play(), play(ts=NOON + HOUR, level="paid"), play(user_id=""), play(ts=None)]
+    feed(stream, records)
+    from_raw = Warehouse(spark, str(tmp_path / "from-raw"))
+    landing = write_tree(tmp_path / "logs", {"a.json": records})
+    runner.start(raw_files.on_json_files(stream), from_raw, landing).awaitTermination()
+    assert rows_of(from_raw.read(table)) == rows_of(warehouse.read(table)) != []
+
+
 def test_a_backlog_of_raw_files_is_worked_off_in_steps(warehouse, tmp_path):
     files = {"a.json": [play(level="paid")], "b.json": [play(ts=NOON - 1)]}
     landing = write_tree(tmp_path / "logs", files)
