@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, with its scheme."""
+        system, path = self._locate()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         system, glob = self._locate(pattern)
@@ -39,6 +47,16 @@ class Folder:
         system.deleteOnExit(path)
         return made
 
+    @contextmanager
+    def short_lived(self, prefix: str) -> Iterator["Folder"]:
+        """Make a subfolder with a fresh name, which goes away when the block ends."""
+        made = self.create_temporary(prefix)
+        try:
+            yield made
+        finally:
+            system, path = made._locate()
+            system.delete(path, True)
+
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
         system, path = self._locate(name)

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.storage.files import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a table once, and returns it as read from its files.
+Store = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -25,11 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's own scratch folder."""
-    parent = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, parent)
-    if run not in _run_folders:
-        _run_folders[run] = Folder(spark, parent).create_temporary("playmart").path
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -37,10 +38,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and later joins are planned from the table's real size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize`, for large tables that nothing reads after the block.
+
+    They are removed when it ends. Inside it, each query frees its shuffle files once it is done.
+    """
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with Folder(spark, _run_folder(spark)).short_lived("work") as folder:
+            yield lambda rows: _written(rows, (folder / uuid.uuid4().hex).path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
 
 
 @contextmanager
@@ -51,3 +64,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    if run not in _run_folders:
+        _run_folders[run] = Folder(spark, parent).create_temporary("playmart").path
+    return _run_folders[run]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
