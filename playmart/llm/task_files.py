@@ -24,6 +24,7 @@ def attempt_name() -> str:
 def create(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a new file for writing."""
     system, folder = fs.FileSystem.from_uri(folder_uri)
+    system.create_dir(folder)
     return system.open_output_stream(f"{folder}/{name}", None, _BUFFER_BYTES)
 
 
