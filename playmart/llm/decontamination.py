@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.broadcasts import broadcast_object
 from playmart.llm.documents import packed
 from playmart.llm.ordering import with_sum_before
 from playmart.llm.words import (
@@ -123,7 +124,7 @@ def _portions(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 def _overlap(text: Column, items: DataFrame, rule: ContaminationRule) -> Column:
     ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    index = items.sparkSession.sparkContext.broadcast(_Index(ids, texts, rule.window_words))
+    index = broadcast_object(items.sparkSession, _Index(ids, texts, rule.window_words))
     # Otherwise Spark would scan once for a filter on the result and again for its columns.
     return text_function(lambda chunk: index.value.scan(chunk), _OVERLAP).asNondeterministic()(text)
 

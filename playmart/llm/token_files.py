@@ -21,6 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.broadcasts import broadcast_object
 from playmart.llm.encoding import Encoder
 from playmart.llm.ordering import in_order
 from playmart.llm.task_files import attempt_name, commit_manifest, create, manifest_tasks, open_file
@@ -44,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     encoder = Encoder(tokenizer_file)
     id_type = "<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4"
     # A worker loads a broadcast once, so the encoder keeps its words from task to task.
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = broadcast_object(spark, encoder)
     write = partial(_write_part, Folder(spark, path).uri, shared, end_id, id_type)
     ordered = in_order(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], ["text"])
     base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
