@@ -1,6 +1,6 @@
 """Declared shapes of delivered records and of the warehouse tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -23,6 +23,10 @@ def subset(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType([schema[name] for name in names])
 
 
+# The column by which the folders of a dated table are named.
+DATE_COLUMN = "event_date"
+
+
 @dataclass(frozen=True)
 class Table:
     """A warehouse table. With `dated_by`, it is stored in one folder per date of that column."""
@@ -41,6 +45,10 @@ class Table:
         """The columns without the bookkeeping of where a row came from."""
         return [name for name in self.columns if name not in ARRIVAL]
 
+    def with_columns(self, **columns: T.DataType) -> "Table":
+        """The same table with more columns, which are null in rows written without them."""
+        return replace(self, schema=T.StructType([*self.schema, *struct(**columns)]))
+
 
 # Every delivered row carries its file and line. Their ascending order is the order of arrival,
 # which decides what "first" and "last" mean everywhere in the library.
@@ -85,6 +93,10 @@ LOG_RECORDS = struct(
     user_id=TEXT,
 )
 
+RECORD_CORRECTIONS = struct(
+    correction_id=BIGINT, source=TEXT, **ARRIVAL_TYPES, column_name=TEXT, new_value=TEXT
+)
+
 # The most code points that a delivered text may have, trailing spaces aside.
 SONG_TEXT_LIMITS = {
     "song_id": 64,

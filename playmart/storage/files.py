@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -20,32 +21,47 @@ class Folder:
     @property
     def uri(self) -> str:
         """The folder's absolute address, with its scheme."""
-        system, path = self._locate()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return self._system.makeQualified(self._at()).toUri().toASCIIString()
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists, which takes no listing."""
+        return self._system.exists(self._at(name))
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
-        system, glob = self._locate(pattern)
-        return sorted(entry.getPath().getName() for entry in system.globStatus(glob) or ())
+        entries = self._system.globStatus(self._at(pattern))
+        return sorted(entry.getPath().getName() for entry in entries or ())
 
     def last_name(self, pattern: str) -> str | None:
         """The last of the `names`, without fetching the others from the JVM, which sorts them."""
-        system, glob = self._locate(pattern)
-        entries = system.globStatus(glob)
+        entries = self._system.globStatus(self._at(pattern))
         return entries[-1].getPath().getName() if entries else None
 
+    def trees(self) -> dict[str, list[str]]:
+        """For each folder that the path matches, the files at any depth, as `/sub/name`."""
+        gateway, jvm, trees = self.spark.sparkContext._gateway, self.spark._jvm, {}
+        lister = getattr(jvm, "org.apache.spark.deploy.SparkHadoopUtil").get()
+        for root in self._system.globStatus(self._at()) or ():
+            found = lister.listLeafStatuses(self._system, root)
+            files = gateway.new_array(self._hadoop("FileStatus"), found.size())
+            found.copyToArray(files)
+            paths = self._hadoop("FileUtil").stat2Paths(files)
+            # One call for all paths, since a call for each would take minutes on a large tree.
+            joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("//\n")
+            prefix = root.getPath().toString()
+            trees[prefix] = [path.removeprefix(prefix) for path in joined.split("//\n") if path]
+        return trees
+
     def create(self) -> None:
         """Make the folder and its parents where they are missing."""
-        system, path = self._locate()
-        system.mkdirs(path)
+        self._system.mkdirs(self._at())
 
     def create_temporary(self, prefix: str) -> "Folder":
         """Make a subfolder with a fresh name, which goes away when the application ends."""
-        made = self / f"{prefix}-{uuid.uuid4().hex}"
-        system, path = made._locate()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return made
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        self._system.deleteOnExit(self._at(name))
+        return self / name
 
     @contextmanager
     def short_lived(self, prefix: str) -> Iterator["Folder"]:
@@ -54,13 +70,11 @@ class Folder:
         try:
             yield made
         finally:
-            system, path = made._locate()
-            system.delete(path, True)
+            self._system.delete(made._at(), True)
 
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
-        system, path = self._locate(name)
-        stream = system.open(path)
+        stream = self._system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -68,16 +82,25 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
-        system, path = self._locate(name)
-        _, draft = self._locate(f"_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that nothing has yet."""
+        if self.has(new) or not self._system.rename(self._at(old), self._at(new)):
+            raise FileExistsError(f"{self.path}/{new}")
+
+    @cached_property
+    def _system(self):
+        return self._at().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str = ""):
+        return self._hadoop("Path")(f"{self.path}/{name}")
 
-    def _locate(self, name: str = ""):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")

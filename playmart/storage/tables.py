@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playmart.operators.dates import on_dates
-from playmart.operators.keyed import no_rows, union_all
-from playmart.schemas import BOOLEAN, Table
+from playmart.operators.keyed import last_per_key, no_rows, union_all
+from playmart.schemas import BIGINT, BOOLEAN, DATE_COLUMN, Table
 from playmart.storage.files import Folder
 
-DATE_COLUMN = "event_date"
 _HIDDEN = StructField("is_hidden", BOOLEAN)
+_REVISION = StructField("row_revision", BIGINT)
+
+# This many small folders are merged into one, whose name ends in one more tier mark than theirs.
+_FOLDERS_PER_MERGE = 8
+_TIER_MARK = "m"
 
 # A writer's name and the unit of work that it is writing, such as a stream and its batch number.
 Mark = tuple[str, str | int]
@@ -26,17 +30,19 @@ Mark = tuple[str, str | int]
 
 @dataclass(frozen=True, eq=False)
 class Change:
-    """Rows to add to a table, in place of nothing, of all its rows or of those of some dates.
+    """Rows to add to a table, in place of no rows, all, those of some dates or with equal keys.
 
     One pass over the rows can serve the writer too. The columns named in `notes` and the rows that
-    are `hidden` go into the same files, but only the writer's draft shows them.
+    are `hidden` go into the same files, but only the writer's draft shows them. So a hidden row
+    that replaces a key withdraws it. Rows are `arranged` if each task already holds few dates.
     """
 
     table: Table
     rows: DataFrame
-    replaces: Literal["nothing", "all"] | Collection[date] = "nothing"
+    replaces: Literal["nothing", "all", "keys"] | Collection[date] = "nothing"
     notes: tuple[str, ...] = ()
     hidden: Column | None = None
+    arranged: bool = False
 
     @property
     def written_schema(self) -> StructType:
@@ -46,7 +52,10 @@ class Change:
 
 @dataclass(frozen=True)
 class Pointer:
-    """What one version of a table consists of. A missing or dropped table has no schema."""
+    """What one version of a table consists of. A missing or dropped table has no schema.
+
+    With a `revised_key`, the folders hold replaced rows too, and readers take each key's last.
+    """
 
     number: int = 0
     schema: dict | None = None
@@ -54,6 +63,7 @@ class Pointer:
     adopted: str | None = None
     folders: list[str] = field(default_factory=list)
     hides_rows: bool = False
+    revised_key: list[str] = field(default_factory=list)
     marks: dict[str, str | int] = field(default_factory=dict)
 
     @property
@@ -67,6 +77,16 @@ class Pointer:
         """The dates that have folders."""
         return sorted(self.folders_per_date)
 
+    @property
+    def due_for_merging(self) -> list[str]:
+        """The folders of the lowest tier of which the table, or some dates of it, have too many."""
+        alike = defaultdict(list)
+        for folder in self.folders:
+            alike[_tier(folder), folder.partition("/")[2]].append(folder)
+        due = [name for names in alike.values() if len(names) >= _FOLDERS_PER_MERGE for name in names]
+        lowest = min(map(_tier, due), default=0)
+        return [folder for folder in due if _tier(folder) == lowest]
+
     def folders_of(self, dates: Collection[date]) -> list[str]:
         """The folders that hold the rows of some dates."""
         wanted = {f"{DATE_COLUMN}={day.isoformat()}" for day in dates}
@@ -91,57 +111,125 @@ class TableFolder:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._last_seen = Pointer()
 
     def pointer(self, number: int | None = None) -> Pointer:
         """The current pointer, or that of an earlier version."""
-        pattern = "_pointer-*.json" if number is None else _pointer_name(number)
-        name = self._folder.last_name(pattern)
-        return Pointer(**json.loads(self._folder.read_text(name))) if name else Pointer()
+        if number is None:
+            self._last_seen = current = self.pointer(self._last_number())
+            return current
+        if number == (known := self._last_seen).number:
+            return known
+        if not number:
+            return Pointer()
+        return Pointer(**json.loads(self._folder.read_text(_pointer_name(number))))
 
     def save(self, pointer: Pointer) -> None:
         """Make a pointer the current one. This fails if another writer took its number first."""
         self._folder.create_text(_pointer_name(pointer.number), json.dumps(asdict(pointer)))
+        self._last_seen = pointer
 
     def scan(
         self, table: Table, pointer: Pointer, dates: Collection[date] | None = None
     ) -> DataFrame:
         """The rows that a pointer lists, with `event_date` if the table is dated."""
         folders = pointer.folders if dates is None else pointer.folders_of(dates)
-        parts = [self._own_rows(table, folders, pointer.hides_rows)] if folders else []
-        if pointer.adopted or not folders:
-            parts.append(_adopted_rows(self._folder.spark, table, pointer.adopted, dates))
-        return union_all(parts)
+        if not folders:
+            return _adopted_rows(self._folder.spark, table, pointer.adopted, dates)
+        rows = self._own_rows(table, pointer, folders)
+        if pointer.adopted:
+            rows = union_all([rows, _adopted_rows(rows.sparkSession, table, pointer.adopted, dates)])
+        rows = _last_revisions(rows, pointer)
+        if pointer.hides_rows:
+            rows = rows.where(f"{_HIDDEN.name} IS NOT TRUE")
+        return rows.select(_with_date(table.columns, table.dated_by))
 
     def write(self, change: Change) -> tuple[Folder, Pointer]:
         """Write a change to a new folder. Return it, and the pointer that would commit it."""
-        kept = _left_standing(self.pointer(), change)
-        batch = f"batch=b{uuid.uuid4().hex[:16]}"
-        target = self._folder / batch
-        _write_rows(change, target.path)
-        written = [batch]
-        if change.table.dated_by:
-            written = [f"{batch}/{day}" for day in target.names(f"{DATE_COLUMN}=*")]
+        table, kept = change.table, _left_standing(self.pointer(), change)
+        revises = change.replaces == "keys" and bool(kept.folders or kept.adopted)
+        schema = change.written_schema.toNullable()
+        if change.arranged:
+            schema = StructType([*schema, change.rows.schema[DATE_COLUMN]])
+        rows = change.rows.select(schema.names).to(schema)
+        if change.hidden is not None:
+            rows = rows.withColumn(_HIDDEN.name, change.hidden)
+        if revises:
+            rows = rows.withColumn(_REVISION.name, F.lit(kept.number).cast(_REVISION.dataType))
+        batch = _batch_name(tier=0)
         following = kept.successor(
-            change.table,
-            folders=kept.folders + written,
+            table,
+            folders=kept.folders + self._write_rows(rows, batch, table.dated_by, change.arranged),
             hides_rows=kept.hides_rows or change.hidden is not None,
+            revised_key=list(table.key) if revises else kept.revised_key,
         )
-        return target, following
+        return self._folder / batch, following
 
-    def unused(self) -> list[str]:
-        """The paths of the batches of which the current pointer lists nothing."""
-        live = {folder.partition("/")[0] for folder in self.pointer().folders}
-        return [(self._folder / n).path for n in self._folder.names("batch=*") if n not in live]
+    def merge_small_writes(self, table: Table) -> None:
+        """Merge folders in tiers. A date keeps few of them, and a row is rewritten few times."""
+        while due := (pointer := self.pointer()).due_for_merging:
+            rows = _last_revisions(self._own_rows(table, pointer, due), pointer)
+            rows = rows if table.dated_by else rows.hint("rebalance")
+            merged = self._write_rows(rows, _batch_name(_tier(due[0]) + 1), table.dated_by)
+            self.save(pointer.successor(table, folders=sorted({*pointer.folders} - {*due}) + merged))
 
-    def _own_rows(self, table: Table, folders: list[str], hides_rows: bool) -> DataFrame:
-        schema = StructType([*table.schema, _HIDDEN]) if hides_rows else table.schema
-        reader, columns = self._folder.spark.read.schema(schema), table.columns
+    def unused(self) -> list[str]:
+        """The paths of the batches, and of the dates in others, that the table no longer uses."""
+        live, dead = set(self.pointer().folders), []
+        in_use = {folder.partition("/")[0] for folder in live}
+        for batch in self._folder.names("batch=*"):
+            dead += self._date_folders(batch) if batch in in_use else [batch]
+        return [(self._folder / folder).path for folder in dead if folder not in live]
+
+    def _last_number(self) -> int:
+        """Pointers are numbered without gaps, so steps that double and halve find the last."""
+        number, step = self._last_seen.number, 1
+        while self._folder.has(_pointer_name(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._folder.has(_pointer_name(number + step)):
+                number += step
+        return number
+
+    def _own_rows(self, table: Table, pointer: Pointer, folders: list[str]) -> DataFrame:
+        """All rows of some folders, including the hidden and the replaced."""
+        fields = [*table.schema]
+        fields += [_HIDDEN] if pointer.hides_rows else []
+        fields += [_REVISION] if pointer.revised_key else []
+        reader = self._folder.spark.read.schema(StructType(fields))
         if table.dated_by:
             reader = reader.option("basePath", self._folder.path)
-            columns = list(dict.fromkeys([*columns, DATE_COLUMN]))
         rows = reader.parquet(*((self._folder / name).path for name in folders))
-        shown = rows.where(f"{_HIDDEN.name} IS NOT TRUE") if hides_rows else rows
-        return shown.select(columns)
+        return rows.select(_with_date([field.name for field in fields], table.dated_by))
+
+    def _write_rows(
+        self, rows: DataFrame, batch: str, dated_by: str | None, arranged: bool = False
+    ) -> list[str]:
+        """Write a batch, and return its folders."""
+        path = (self._folder / batch).path
+        if not dated_by:
+            rows.write.parquet(path)
+            return [batch]
+        if not arranged:
+            # Rebalancing gives each date few files, yet splits a busy date over many tasks.
+            dated = rows.withColumn(DATE_COLUMN, F.to_date(dated_by)).hint("rebalance", DATE_COLUMN)
+            rows = dated.sortWithinPartitions(DATE_COLUMN, dated_by)
+        rows.write.partitionBy(DATE_COLUMN).parquet(path)
+        return self._date_folders(batch)
+
+    def _date_folders(self, batch: str) -> list[str]:
+        return [f"{batch}/{day}" for day in (self._folder / batch).names(f"{DATE_COLUMN}=*")]
+
+
+def _with_date(columns: list[str], dated_by: str | None) -> list[str]:
+    return list(dict.fromkeys([*columns, DATE_COLUMN])) if dated_by else columns
+
+
+def _last_revisions(rows: DataFrame, pointer: Pointer) -> DataFrame:
+    """Each key's current row. Filters on the key or the date still reach the scan."""
+    if not pointer.revised_key:
+        return rows
+    return last_per_key(rows, _with_date(pointer.revised_key, pointer.dated_by), [_REVISION.name])
 
 
 def _adopted_rows(
@@ -155,8 +243,8 @@ def _adopted_rows(
 
 
 def _left_standing(pointer: Pointer, change: Change) -> Pointer:
-    """A pointer without what a change replaces."""
-    if change.replaces == "nothing":
+    """A pointer without the folders that a change replaces."""
+    if change.replaces in ("nothing", "keys"):
         return pointer
     if change.replaces == "all":
         return Pointer(pointer.number, marks=pointer.marks)
@@ -166,17 +254,13 @@ def _left_standing(pointer: Pointer, change: Change) -> Pointer:
     return replace(pointer, folders=[name for name in pointer.folders if name not in replaced])
 
 
-def _write_rows(change: Change, path: str) -> None:
-    schema = change.written_schema
-    rows = change.rows.select(schema.names).to(schema)
-    if change.hidden is not None:
-        rows = rows.withColumn(_HIDDEN.name, change.hidden)
-    if change.table.dated_by:
-        # Rebalancing gives each date few files, yet splits a busy date over many tasks.
-        dated = rows.withColumn(DATE_COLUMN, F.to_date(change.table.dated_by))
-        dated.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(path)
-    else:
-        rows.write.parquet(path)
+def _batch_name(tier: int) -> str:
+    return f"batch=b{uuid.uuid4().hex[:16]}{_TIER_MARK * tier}"
+
+
+def _tier(folder: str) -> int:
+    """How many merges a folder's rows have been through."""
+    return folder.partition("/")[0].count(_TIER_MARK)
 
 
 def _pointer_name(number: int) -> str:

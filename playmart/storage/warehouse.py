@@ -46,12 +46,14 @@ class Warehouse:
         self.location = str(location)
         self._root = Folder(spark, location)
         self._database = self._root / (self._root.last_name("database-*") or "database-0001")
+        self._folders: dict[str, TableFolder] = {}
 
     def recreate_database(self) -> None:
         """Drop the database, with all its tables and stream progress, and start an empty one."""
         last = self._root.last_name("database-*") or "database-0000"
         self._database = self._root / f"database-{int(last.removeprefix('database-')) + 1:04d}"
         self._database.create()
+        self._folders.clear()
 
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
@@ -85,23 +87,30 @@ class Warehouse:
     def appended_since(self, table: Table, version: int) -> DataFrame:
         """The rows that were appended to a table after it had the given version."""
         folder = self._folder(table.name)
-        current = folder.pointer()
-        added = sorted(set(current.folders) - set(folder.pointer(version).folders))
+        earlier, current = folder.pointer(version), folder.pointer()
+        if not set(earlier.folders) <= set(current.folders):
+            raise ValueError(f"{table.name} has been rewritten since version {version}")
+        added = sorted(set(current.folders) - set(earlier.folders))
         appended = Pointer(folders=added, hides_rows=current.hides_rows)
         return folder.scan(table, appended).select(table.columns)
 
     def sql(self, text: str, values: dict[str, Any] | list | None = None) -> DataFrame:
         """Run SQL with the tables as views under their names, binding `:name` or `?` values.
 
-        Dated tables also show `event_date`; a filter on it skips the other dates' folders.
+        Dated tables also show `event_date`; a filter on it skips the other dates' folders. The
+        views live in a session of their own, so they neither meet nor replace any other view.
         """
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
         # Listing a table's files takes time, so one that cannot be meant gets no view.
         words = set(re.findall(r"\w+", f"{text} {values}".lower()))
         for name, table in self.tables().items():
             if name.lower() in words:
-                folder = self._folder(name)
-                folder.scan(table, folder.pointer()).createOrReplaceTempView(name)
-        return self.spark.sql(text, args=values)
+                folder = TableFolder(Folder(session, self._database.path) / name)
+                folder.scan(table, self._folder(name).pointer()).createTempView(name)
+        return session.sql(text, args=values)
 
     def append(self, table: Table, rows: DataFrame, once: Mark | None = None) -> None:
         """Add rows to a table."""
@@ -133,9 +142,15 @@ class Warehouse:
         return Draft(change, *self._folder(change.table.name).write(change))
 
     def commit(self, *drafts: Draft, once: Mark | None = None) -> None:
-        """Show drafts to readers, one table after the other in the order given."""
+        """Show drafts to readers in the order given, but none whose table has the work `once`."""
         for draft in drafts:
-            self._folder(draft.change.table.name).save(draft.pointer.marked(once))
+            if not (once and self.has_mark(draft.change.table, once)):
+                self._folder(draft.change.table.name).save(draft.pointer.marked(once))
+
+    def merge_small_writes(self, table: Table) -> None:
+        """Merge a table's folders where many have piled up. No row changes."""
+        folder = self._folder(table.name)
+        folder.merge_small_writes(folder.pointer().table(table.name))
 
     def version(self, table: Table) -> int:
         """A number that rises with every change to a table."""
@@ -157,7 +172,7 @@ class Warehouse:
 
     def is_stored_by_date(self, table: Table) -> bool:
         """Whether all of a table's rows lie in date folders, so that dates can be replaced."""
-        return bool(table.dated_by) and not self._folder(table.name).pointer().adopted
+        return bool(table.dated_by) and not self.adopted_path(table)
 
     def dates(self, table: Table) -> list[date]:
         """The dates for which a dated table has folders."""
@@ -176,6 +191,10 @@ class Warehouse:
         all_dated = changed.folders_per_date.total() == len(changed.folders)
         return changed.dates if all_dated and earlier.adopted == current.adopted else None
 
+    def adopted_path(self, table: Table) -> str | None:
+        """The files outside the warehouse that a table still reads, if any."""
+        return self._folder(table.name).pointer().adopted
+
     def stream_path(self, name: str) -> str:
         """Where a stream keeps its progress, so that it is dropped together with its tables."""
         return (self._database / "_streams" / name).path
@@ -190,4 +209,4 @@ class Warehouse:
         return self._database.names("[a-zA-Z]*")
 
     def _folder(self, name: str) -> TableFolder:
-        return TableFolder(self._database / name)
+        return self._folders.setdefault(name, TableFolder(self._database / name))

@@ -16,6 +16,8 @@ QUICK_START_JVM = [
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-Xms3g",
+    # Without its native library, Hadoop starts a `chmod` process for each local file it writes.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
 ]
 
 
@@ -41,6 +43,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,14 +3,17 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from playmart.schemas import BIGINT, TIMESTAMP, Table, struct
 from playmart.session import side_by_side
-from playmart.storage.scratch import materialize, shared_folder
+from playmart.storage import tables
+from playmart.storage.files import Folder
+from playmart.storage.scratch import materialize, shared_folder, work_tables
 from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 from tests.helpers import Crash, rows_of
@@ -114,11 +117,68 @@ def test_a_bound_value_is_only_ever_data(spark, warehouse):
     assert ids(warehouse.sql("SELECT id FROM numbers WHERE id > ?", [1])) == [2]
 
 
+def test_sql_sees_only_its_own_warehouse_and_leaves_other_views_alone(spark, warehouse, tmp_path):
+    warehouse.append(NUMBERS, spark.range(3))
+    spark.range(7, 8).createTempView(NUMBERS.name)
+    assert ids(warehouse.sql("SELECT * FROM numbers")) == [0, 1, 2]
+    assert warehouse.sql("SELECT current_timezone()").first()[0] == "America/Los_Angeles"
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        Warehouse(spark, str(tmp_path / "empty")).sql("SELECT * FROM numbers")
+    assert ids(spark.table(NUMBERS.name)) == [7] and spark.catalog.dropTempView(NUMBERS.name)
+
+
+def test_keys_are_replaced_and_withdrawn_across_merges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 3)
+    levels, expected = Table("levels", struct(id=BIGINT, level=BIGINT), key=("id",)), {}
+    for step in range(14):
+        row = spark.range(1).selectExpr(f"{step % 5}L AS id", f"{step}L AS level")
+        warehouse.apply(Change(levels, row, "keys", hidden=F.col("level") % 4 == 0))
+        warehouse.merge_small_writes(levels)
+        expected[step % 5] = step
+    current = warehouse.read(levels)
+    assert rows_of(current) == [row for row in sorted(expected.items()) if row[1] % 4]
+    # Fourteen writes are one merge of nine, one of three and two single ones.
+    assert len({Path(path).parent for path in current.inputFiles()}) == 4
+
+
+def test_only_the_dates_with_many_folders_are_merged(spark, warehouse):
+    warehouse.append(DATED, on_days(spark, {-1: 2, 0: 1}))
+    version = warehouse.version(DATED)
+    for number in range(1, 8):
+        warehouse.append(DATED, on_days(spark, {number: 1}))
+    warehouse.merge_small_writes(DATED)
+    assert ids(warehouse.read(DATED)) == list(range(-1, 8)) and not warehouse.scattered_dates(DATED)
+    assert warehouse.dates_changed_since(DATED, version) == [date(2020, 11, 1)]
+    assert len(warehouse.unused_folders()) == 8
+    with pytest.raises(ValueError, match="rewritten"):
+        warehouse.appended_since(DATED, version)
+
+
+def test_the_last_of_many_versions_is_found_in_few_steps(spark, warehouse, monkeypatch):
+    for _ in range(150):
+        warehouse.create(NUMBERS)
+        warehouse.drop(NUMBERS)
+    reopened, probes, has = Warehouse(spark, warehouse.location), [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda *args: probes.append(args) or has(*args))
+    for listing in ("names", "last_name"):
+        monkeypatch.delattr(Folder, listing)
+    assert reopened.version(NUMBERS) == 300 and len(probes) < 20
+    probes.clear()
+    assert reopened.version(NUMBERS) == 300 and len(probes) == 1
+
+
 def test_work_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_short_lived_work_tables_go_when_their_block_ends(spark):
+    with work_tables(spark) as store:
+        files = [Path(urlparse(uri).path) for uri in store(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
