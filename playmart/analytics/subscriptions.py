@@ -123,6 +123,7 @@ def _possible_changes(events: DataFrame) -> DataFrame:
         F.when(F.bool_and("paid") == F.bool_or("paid"), F.bool_or("paid")).alias("paid"),
     )
     days = materialize(days, "level-days")
-    mixed = lookup_join(events, days.where("paid IS NULL").select(user_day), user_day, "left_semi")
+    mixed_days = materialize(days.where("paid IS NULL").select(user_day), "mixed-days")
+    mixed = lookup_join(events, mixed_days, user_day, "left_semi")
     both = union_all([days.dropna(), last_per_key(mixed, ["user_id", "ts"])])
     return both.select("user_id", "ts", "paid")

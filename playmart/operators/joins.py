@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.partitions import shuffle_partitions
 
+_ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _MAX_HOT_KEYS = 500
 _MAX_SALTS = 1024
 _HOT_SAMPLE_FRACTION = 0.01
@@ -25,13 +26,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join event-sized `rows` to a `lookup` that has few rows per key.
 
-    `how` is left, inner, left_semi or left_anti. The lookup is measured first. If it fits the
-    session's broadcast threshold, `rows` are not shuffled at all. Otherwise the busiest keys are
-    salted over many tasks, and only their lookup rows are copied. They are found in a sample of
-    `rows`, or of `sampled`: a table with much the same keys that is cheaper to read.
+    `how` is left, inner, left_semi or left_anti. Pass a stored table, which Spark sizes from its
+    files: if they fit the session's broadcast threshold, `rows` are not shuffled at all. Otherwise
+    adaptive execution splits the busiest keys over many tasks. Only where that is off are they
+    salted, after a look at a sample of `rows`, or of `sampled`, a cheaper table with the same keys.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    spark = rows.sparkSession
+    is_adaptive = all(spark.conf.get(name).lower() == "true" for name in _ADAPTIVE_SETTINGS)
+    if is_adaptive or _planned_bytes(lookup) <= broadcast_threshold(spark):
+        return splittable_join(rows, lookup, keys, how)
     hot = _hot_digests(rows if sampled is None else sampled, keys)
     return _salted_join(rows, lookup, keys, how, hot)
 
@@ -84,6 +87,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the busiest keys. The sample only picks them; every row gets joined."""
     sample = rows.select(F.xxhash64(*keys).alias("digest")).sample(_HOT_SAMPLE_FRACTION, seed=0)

@@ -112,7 +112,7 @@ def _with_crowds(overlaps: DataFrame, crowded: DataFrame, count: int) -> DataFra
     own, partners = _both_sides(circles)
     direct = splittable_join(overlaps, own, ["size", "owner"], "left")
     direct = splittable_join(direct, partners, ["partner_size", "partner"], "left")
-    # Most owners can be in one circle, so joins on circles have their hot keys salted.
+    # Most owners can be in one circle, so joins on circles have their hot keys split.
     direct = lookup_join(direct, in_lesser, ["circle", "partner_circle"])
 
     found = [
