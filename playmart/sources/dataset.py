@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
     "log_lines": schemas.LINES,
     "song_lines": schemas.LINES,
     "delimited_lines": schemas.LINES,
+    "record_corrections": schemas.RECORD_CORRECTIONS,
     **{STORED_NAMES[table.name]: table.schema for table in schemas.STAR_TABLES},
 }
 

@@ -12,6 +12,9 @@ from playmart.schemas import ARRIVAL, BIGINT, DOUBLE, INT, TEXT, TIMESTAMP
 SEPARATOR = "|"
 NULL_MARK = r"\N"
 
+# The reasons for which a line cannot be parsed.
+UNREADABLE = ("field_count", "bad_value")
+
 # Backslash escapes of the SQL COPY text format, in the order in which they are applied. With the
 # octal forms no value holds a separator or a line end, so files can be split at any line.
 _ESCAPES = {"\\": r"\134", SEPARATOR: r"\174", "\n": r"\n", "\r": r"\r"}
@@ -21,14 +24,19 @@ _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
-    r"""Write one escaped line per row to a new folder. Text that is exactly `\N` becomes null."""
+    """Write one escaped line per row to a new folder."""
+    rows.select(as_delimited(rows.columns)).write.text(folder)
+
+
+def as_delimited(columns: Sequence[str]) -> Column:
+    r"""Some columns as one escaped line. Text that is exactly `\N` becomes null."""
     fields = []
-    for name in rows.columns:
+    for name in columns:
         text = F.nullif(F.col(name).cast(TEXT), F.lit(NULL_MARK))
         for plain, escaped in _ESCAPES.items():
             text = F.replace(text, F.lit(plain), F.lit(escaped))
         fields.append(F.coalesce(text, F.lit(NULL_MARK)))
-    rows.select(F.concat_ws(SEPARATOR, *fields)).write.text(folder)
+    return F.concat_ws(SEPARATOR, *fields)
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -63,7 +71,7 @@ def parse_delimited(
     for name, text in texts.items():
         if kinds[name] != TEXT:
             misfit |= text.isNotNull() & values[name].isNull()
-    reason = first_label({"field_count": F.size("fields") != len(columns), "bad_value": misfit})
+    reason = first_label(dict(zip(UNREADABLE, [F.size("fields") != len(columns), misfit])))
     loaded = [F.when(F.isnull("reason"), value).alias(name) for name, value in values.items()]
     judged = _with_fields(lines).withColumn("reason", reason)
     return judged.select(*ARRIVAL, *loaded, "line", "reason")

@@ -95,21 +95,19 @@ def with_object(
     """Add as `name` the `text` parsed into `shape`, or null unless it is exactly one such object.
 
     Spark's parser stops after the first value and would accept `{...} junk`. So the text is put
-    in a list in front of a seal, its own hash, and must leave exactly itself and the seal there.
+    in a list between two seals, its own hash, and must leave exactly itself and the seals there.
     """
     shape = _with_seal(shape) if isinstance(shape, T.StructType) else shape
     seal = F.xxhash64(text).cast(TEXT)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
     parsed = F.from_json(sealed, struct(items=T.ArrayType(shape), damage=TEXT), _STRICT_JSON)
     items = F.col("_parsed.items")
-    intact = (
-        F.col("_parsed.damage").isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)[_SEAL].try_cast(TEXT) == seal)
-    )
+    first, last = (F.get(items, place)[_SEAL].try_cast(TEXT) for place in (0, 2))
+    intact = F.isnull("_parsed.damage") & (F.size(items) == 3) & (first == seal) & (last == first)
     # Behind a generator the text is parsed once, however many filters later look at the result.
     once = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
-    return once.withColumn(name, F.when(intact, F.get(items, 0))).drop("_parsed")
+    return once.withColumn(name, F.when(intact, F.get(items, 1))).drop("_parsed")
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:

@@ -7,18 +7,20 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.keyed import first_per_key, union_all
 from playmart.operators.sequences import RANGE, in_ranges, with_position
 from playmart.session import side_by_side
+from playmart.sources.hidden_files import hidden_files, read_hidden_lines
 from playmart.storage.scratch import materialize
 
+_JSON_FILES = "*.json"
+
 
 def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of the files that match `glob` at any depth, numbered from 1 in each file.
 
     The scan is written down once, which fixes how files are split and spares later steps from
-    opening many tiny files again. Like every Spark reader, this skips names that start with a dot
-    or an underscore.
+    opening many tiny files again. Names may begin with a dot or an underscore.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=glob)
-    return numbered(materialize(with_serial(located(text)), "lines"))
+    lines = materialize(_scanned(spark, folder, glob), "lines")
+    return _shifted(lines, materialize(_block_shifts(lines), "blocks"))
 
 
 def located(text: DataFrame) -> DataFrame:
@@ -39,20 +41,12 @@ def with_serial(lines: DataFrame) -> DataFrame:
 
 def numbered(lines: DataFrame) -> DataFrame:
     """(file_path, line_no, line), from each line's serial and the sizes of the earlier blocks."""
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    lines_before = lines_so_far - F.col("lines")
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-        .select("file_path", "block", (lines_before - F.col("first") + 1).alias("shift"))
-    )
-    shifted = lookup_join(lines, blocks, ["file_path", "block"])
-    return shifted.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    return _shifted(lines, _block_shifts(lines))
 
 
 def read_json_trees(spark: SparkSession, *folders: str) -> list[DataFrame]:
     """The lines of the JSON files in each of several folder trees."""
-    return side_by_side(spark, lambda folder: read_lines(spark, folder, "*.json"), folders)
+    return side_by_side(spark, lambda folder: read_lines(spark, folder, _JSON_FILES), folders)
 
 
 def in_json_file() -> Column:
@@ -73,7 +67,7 @@ def is_empty_object() -> Column:
 def with_stop_line(lines: DataFrame) -> DataFrame:
     """Add `stop_line`: the number of the file's first empty object, or null if it has none."""
     per_file = lines.where(is_empty_object()).groupBy("file_path")
-    # Finding the few stops takes a pass over all the text, which measuring them must not repeat.
+    # Once written down, the few stops are known to be few, and the lines need no shuffle.
     stops = materialize(per_file.agg(F.min("line_no").alias("stop_line")), "stops")
     return lookup_join(lines, stops, ["file_path"])
 
@@ -118,10 +112,36 @@ def file_manifest(lines: DataFrame) -> DataFrame:
 
 def folder_manifest(spark: SparkSession, **folders: str) -> DataFrame:
     """The manifest of folder trees, each given under the name of its source."""
-    trees = dict(zip(folders, read_json_trees(spark, *folders.values())))
+    trees = {source: _scanned(spark, folder, _JSON_FILES) for source, folder in folders.items()}
     return file_manifest(by_source(**trees))
 
 
+def _scanned(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """(file_path, block, line, serial) straight from the files."""
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=glob)
+    lines = with_serial(located(text))
+    if paths := hidden_files(spark, folder, glob):
+        hidden = read_hidden_lines(spark, paths)
+        lines = lines.union(hidden.selectExpr("file_path", "0L", "line", "line_no"))
+    return lines
+
+
+def _block_shifts(lines: DataFrame) -> DataFrame:
+    """For each block of a file, what turns the serials of its lines into line numbers."""
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    lines_before = lines_so_far - F.col("lines")
+    return (
+        lines.groupBy("file_path", "block")
+        .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+        .select("file_path", "block", (lines_before - F.col("first") + 1).alias("shift"))
+    )
+
+
+def _shifted(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    shifted = lookup_join(lines, shifts, ["file_path", "block"])
+    return shifted.select("file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
 def _is_bare(pattern: str) -> Column:
     """Whether a line has no quote and matches `pattern`. A record fails at its second byte."""
     line = F.col("line")

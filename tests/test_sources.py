@@ -29,14 +29,28 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, configure
     ]
 
 
-def test_the_manifest_of_folder_trees_lists_their_json_files(spark, tmp_path):
-    files = {"B/b.json": ["é"], "A/A/a.json": ["1", ""], "c.txt": ["left out"]}
+def test_hidden_names_are_read_once_and_split_like_any_other(spark, tmp_path):
+    names = ["a", "_b +%20é", "_late/c", "x/.d", ".e/f", "_g=1/h", "_metadata_i", "_metadata/j"]
+    markers = ["_SUCCESS", "_temporary/0/k", "x/.d.txt.crc"]
+    root = write_tree(tmp_path / "_root", dict.fromkeys(names + markers, ["\ufeff1\r\n\r2\x0b3"]))
+    assert rows_of(lines.read_lines(spark, root)) == [
+        (f"file:{root}/{name}", *line)
+        for name in sorted(names)
+        for line in enumerate(["1", "", "2\x0b3"], start=1)
+    ]
+
+
+def test_the_manifest_of_folder_trees_lists_their_json_files(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(lines, "materialize", lambda rows, label: copies.append(label) or rows)
+    files = {"_B/b.json": ["é"], "A/A/a.json": ["1", ""], "c.txt": ["left out"], "_d.txt": ["too"]}
     songs = write_tree(tmp_path / "songs", files)
     manifest = lines.folder_manifest(spark, songs=songs, logs=write_tree(tmp_path / "logs", {}))
     assert rows_of(manifest) == [
         ("songs", f"file:{songs}/A/A/a.json", 1, 2, 2, 3),
-        ("songs", f"file:{songs}/B/b.json", 2, 2, 1, 3),
+        ("songs", f"file:{songs}/_B/b.json", 2, 2, 1, 3),
     ]
+    assert not copies
 
 
 def test_json_can_be_read_with_an_inferred_schema(spark, tmp_path):
@@ -62,6 +76,7 @@ def test_broken_lines_and_mistyped_values_are_told_from_missing_ones(spark):
     }
     broken = ['{"ts":5', '{"ts":5} x', '{"ts":5},{"ts":6}', '[{"ts":5}]', "null", "7", "{'ts':5}"]
     broken += ['{"ts":5},{"line_seal":"0"}]}', '{"length":NaN}', '""']
+    broken += ['{"userId":"1"}],"items":[{"userId":"2","ts":5}', '{}],"items":[{},{"ts":5}']
     cases |= dict.fromkeys(broken, (*nothing, "malformed"))
     parsed = json_lines.parse_events(as_lines(spark, cases))
     found = rows_of(parsed, "line", "ts", "length", "user_id", "damage")
