@@ -53,11 +53,12 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 
 
 def user_growth(activity: DataFrame) -> DataFrame:
-    """Each active week's users by where they come from, and the users that it lost.
+    """Each week's users by where they come from, and the users that it lost.
 
     A user is `new` in their first week, `retained` if also active the week before, and otherwise
     `returned`. The `lapsed` were active the week before and not in this one. So a week's users are
-    those of the week before, plus the new and returned, minus the lapsed.
+    those of the week before, plus the new and returned, minus the lapsed. A week that lost all its
+    users has a row too, unless it lies after the last activity.
     """
     in_order, week = Window.partitionBy("user_id").orderBy("week"), F.col("week")
     before, after = F.lag(week).over(in_order), F.lead(week).over(in_order)
@@ -73,7 +74,10 @@ def user_growth(activity: DataFrame) -> DataFrame:
             F.count_if(F.col("state") != "lapsed").alias("active_users"),
             *(F.count_if(F.col("state") == state).alias(f"{state}_users") for state in states),
         )
-        .where(F.col("active_users") > 0)
+        # This window sees one row per week of the calendar.
+        .withColumn("unobserved", F.max("week_start").over(Window.partitionBy()))
+        .where("week_start < unobserved")
+        .drop("unobserved")
     )
 
 

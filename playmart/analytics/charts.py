@@ -30,10 +30,13 @@ def weekly_chart(songplays: DataFrame, size: int = 15) -> DataFrame:
 
     standing = F.struct((-F.col("plays")).alias("fewer_plays"), "song", "artist")
     week_before = chart.select(F.date_sub("week_start", 7).alias("week_start"), "song", "artist")
-    entries = tallies.join(week_before, week_song, "left_semi")
-    entries = materialize(entries.select("week_start", standing.alias("entry")), "chart-entries")
+    entries = tallies.join(week_before, week_song, "left_semi").groupBy("week_start").agg(
+        F.collect_list(standing).alias("entries"), F.max(standing).alias("lowest")
+    )
     earlier = (
-        lookup_join(tallies, entries, ["week_start"], "inner")
+        lookup_join(tallies, materialize(entries, "chart-entries"), ["week_start"], "inner")
+        .where(standing <= F.col("lowest"))
+        .withColumn("entry", F.explode("entries"))
         .where(standing <= F.col("entry"))
         .groupBy(F.date_add("week_start", 7).alias("week_start"), "entry.song", "entry.artist")
         .agg(F.count("*").alias("previous_position"))

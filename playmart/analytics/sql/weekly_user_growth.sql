@@ -15,8 +15,11 @@ WITH weeks AS (
     FROM weeks
     GROUP BY week
 )
-SELECT this.week AS week_start, this.active AS active_users, this.new AS new_users,
-       this.retained AS retained_users, this.active - this.new - this.retained AS returned_users,
-       coalesce(earlier.active, 0) - this.retained AS lapsed_users
+SELECT coalesce(this.week, earlier.week + 7) AS week_start,
+       coalesce(this.active, 0) AS active_users, coalesce(this.new, 0) AS new_users,
+       coalesce(this.retained, 0) AS retained_users,
+       active_users - new_users - retained_users AS returned_users,
+       coalesce(earlier.active, 0) - retained_users AS lapsed_users
 FROM counted this
-LEFT JOIN counted earlier ON earlier.week = this.week - 7
+FULL JOIN counted earlier ON earlier.week = this.week - 7
+WHERE week_start <= (SELECT max(week) FROM weeks)

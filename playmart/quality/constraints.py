@@ -35,15 +35,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where(F.col("count") > 1).drop("count")
 
 
-def rows_with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose filled key also occurs in another row."""
+def with_repeat_flag(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `repeated`: true if a row's filled key also occurs in another row, and else null."""
     repeated = materialize(repeated_keys(rows, key), "repeated-keys")
-    return lookup_join(rows, repeated, key, "inner").select(rows.columns)
+    return lookup_join(rows, repeated.withColumn("repeated", F.lit(True)), key)
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that break a primary key, as JSON, with the reason `null_key` or `repeated_key`."""
-    offending = rows.where(has_null(key)).union(rows_with_repeated_keys(rows, key))
+    offending = with_repeat_flag(rows, key).where(has_null(key) | F.col("repeated"))
     as_json = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     return offending.select(
         F.when(has_null(key), "null_key").otherwise("repeated_key").alias("reason"),
@@ -66,7 +66,7 @@ def key_summary(row_counts: DataFrame, violations: DataFrame) -> DataFrame:
 
 def unique_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each repeated combination of `columns`, with its rows and how many of them differ."""
-    versions = rows_with_repeated_keys(rows, columns).groupBy(*rows.columns).count()
+    versions = with_repeat_flag(rows, columns).where("repeated").groupBy(*rows.columns).count()
     return versions.groupBy(*columns).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("versions")
     )

@@ -91,9 +91,11 @@ def reconcile_files(log_records: DataFrame, songplays: DataFrame) -> DataFrame:
     stored = on_dates(songplays, "start_time", dates).select(*SONGPLAYS.key)
     copies = union_all([records, stored]).groupBy(records.columns).count()
 
-    in_order = Window.partitionBy(*SONGPLAYS.key).orderBy(F.asc_nulls_first("file_path"))
-    owned = copies.withColumn("owner", F.first("file_path").over(in_order))
     keyed, is_stored = F.isnotnull("user_id"), F.isnull("owner")
+    # Records without a key stay with their file, or those of all files would meet in one task.
+    per_key = Window.partitionBy(*SONGPLAYS.key, F.when(~keyed, F.col("file_path")))
+    in_order = per_key.orderBy(F.asc_nulls_first("file_path"))
+    owned = copies.withColumn("owner", F.first("file_path").over(in_order))
     added = F.count_if(keyed & (F.col("owner") == F.col("file_path")))
     return (
         owned.dropna(subset="file_path")

@@ -21,4 +21,5 @@ def test_each_weeks_users_follow_from_those_of_the_week_before(spark):
     facts = [fact(user, n * 7 * DAY) for user, weeks in weeks_of_users.items() for n in weeks]
     growth = rows_of(audience.user_growth(frame(spark, SONGPLAYS.schema, facts)))
     counts = [row[1:] for row in growth]
-    assert counts == [(3, 3, 0, 0, 0), (2, 1, 1, 0, 2), (2, 0, 1, 1, 1), (1, 0, 0, 1, 0)]
+    assert counts[:3] == [(3, 3, 0, 0, 0), (2, 1, 1, 0, 2), (2, 0, 1, 1, 1)]
+    assert counts[3:] == [(0, 0, 0, 0, 2), (1, 0, 0, 1, 0)]
