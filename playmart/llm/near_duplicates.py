@@ -3,27 +3,22 @@
 Documents with the same shingle set are one node. In each bucket a centre is compared with the
 other nodes, which takes as many comparisons as the bucket has members, and settles most buckets.
 
-One star misses a link between two nodes that are both unlike its centre. So the centre leaves the
-bucket, and further stars are drawn for as long as its members could still join different groups.
-Two exact tests end that early. Nodes that are already connected need no comparison. And a node
-whose shingles are mostly found in no other group can gain no link, which empties the large buckets
-that boilerplate makes.
+A star misses the link between two members that are both unlike its centre. So where a bucket still
+holds several groups, an exact check follows. It pairs only nodes of different groups that agree in
+one of their rarest shingles, which leaves out the large buckets that boilerplate makes (Xiao et
+al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import document_key, packed
 from playmart.llm.minhash import MinHash, shingles, signature
 from playmart.operators.graph import connected_components
 from playmart.operators.joins import splittable_join
-from playmart.operators.keyed import first_per_key, top_per_key
+from playmart.operators.keyed import first_per_key
 from playmart.storage.scratch import Store, materialize, work_tables
 
-_CENTRE_GROWTH = 16
-# Up to this many, Spark picks a bucket's first rows in every task before it shuffles them.
-_MAX_CENTRES_AT_ONCE = 1000
-
 
 def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of `docs` (doc_id, text).
@@ -61,110 +56,128 @@ def _leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
         sets = store(_shingle_sets(texts, nodes, members, settings))
         groups = _groups(members, sets, settings.min_percent, store)
 
-        grouped = nodes.select("node", "digest", "key").join(groups, "node")
-        lowest = grouped.groupBy("group").agg(F.min("key").alias("leader"))
-        moved = splittable_join(grouped, lowest, ["group"]).select("digest", "leader")
-        leaders = nodes.join(moved, "digest", "left").select(
-            "digest", F.coalesce("leader", "key").alias("leader")
-        )
+        lowest = groups.groupBy("group").agg(F.min("key").alias("leader"))
+        moved = splittable_join(groups, lowest, ["group"]).select("digest", "leader")
+        leaders = first_per_key(moved.union(nodes.select("digest", "key")), ["digest"], ["leader"])
         led = splittable_join(signed.drop("buckets"), leaders, ["digest"], "left")
         leader = F.coalesce("leader", "key").alias("leader")
         return materialize(led.select("key", "size", leader), "leaders")
 
 
 def _crowded_buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, size) for the buckets that hold more than one node."""
+    """(bucket, node, size, company) for the buckets that hold more than one node.
+
+    `company` counts whom a node meets in all its buckets. An original has more than its variants.
+    """
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
     crowded = members.groupBy("bucket").count().where("count > 1").hint("shuffle_hash")
-    return splittable_join(members, crowded, ["bucket"], "left_semi")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    return splittable_join(members, crowded, ["bucket"]).select(*members.columns, company)
 
 
 def _shingle_sets(
     texts: DataFrame, nodes: DataFrame, members: DataFrame, settings: MinHash
 ) -> DataFrame:
-    """(node, shingles) for the members. Sets are larger than texts, so no others are stored."""
-    wanted = nodes.select("node", "key").join(members.select("node").distinct(), "node")
+    """The members with their `shingles`. Sets are larger than texts, so no others are stored."""
+    wanted = nodes.drop("buckets").join(members.select("node").distinct(), "node")
     found = first_per_key(texts.join(wanted.hint("shuffle_hash"), "key"), ["key"], ["node"])
-    return found.select("node", shingles(F.col("text"), settings).alias("shingles"))
+    return found.withColumn("shingles", shingles(F.col("text"), settings)).drop("text")
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """(node, group) for the nodes of `sets`, once no bucket can link two groups any more.
+    """The nodes of `sets`, each with the `group` that all confirmed links put it in."""
 
-    A member's `shared` is at least the number of shingles that it has in common with any member of
-    another group. `minor` says that its group is not the largest in the bucket.
-    """
-    groups = sets.select("node", F.col("node").alias("group"))
-    members = members.selectExpr("*", "node AS group", "size AS shared", "true AS minor")
-    centres_at_once = 1
-    while not members.isEmpty():
-        # Every open pair has a minor member, and one with few shingles of its own links most.
-        order = [F.col("size") - F.col("shared"), "node"]
-        centres = top_per_key(members.where("minor"), ["bucket"], order, centres_at_once)
-        links = _confirmed(_star_edges(centres, members, percent), sets, percent)
-        merged = connected_components(links).toDF("group", "merged")
-        groups = splittable_join(groups, merged, ["group"], "left")
-        groups = store(groups.select("node", F.coalesce("merged", "group").alias("group")))
-
-        rest = members.join(centres, ["bucket", "node"], "left_anti").drop("group")
-        members = _open_buckets(store(rest.join(groups, "node")), percent)
-        members = store(_with_shared_counts(store(members), sets, percent))
-        members = store(_open_buckets(members, percent))
-        centres_at_once = min(centres_at_once * _CENTRE_GROWTH, _MAX_CENTRES_AT_ONCE)
-    return groups
-
-
-def _star_edges(centres: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) of a centre and another group's member that could be linked."""
-    end = F.struct("node", "group", "size", "shared")
-    a, b = F.col("a"), F.col("b")
+    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        moves = connected_components(_confirmed(pairs, sets, percent)).toDF("group", "merged")
+        moved = splittable_join(groups, moves, ["group"], "left")
+        return store(moved.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
+
+    starred = merged(sets.drop("shingles").withColumn("group", F.col("node")), _stars(members))
+    unsettled = sets.join(store(_unsettled(members, starred)), "node")
+    rarest = store(_with_partners(store(_rarest_passages(unsettled, percent))))
+    return starred if rarest.isEmpty() else merged(starred, _sharing_a_passage(rarest))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of a bucket's member and its centre: the one with the most company."""
+    centres = first_per_key(members, ["bucket"], [F.desc("company"), "node"])
+    end = F.struct("node", F.col("node").alias("group"), "size")
     pairs = splittable_join(
         members.select("bucket", end.alias("a")),
         centres.select("bucket", end.alias("b")),
         ["bucket"],
     )
-    possible = _is_similar(F.least("a.shared", "b.shared"), percent) & (a["group"] != b["group"])
-    return pairs.where(possible).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct()
+    return pairs.where("a != b").select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The groups (a, b) of the pairs whose full sets are similar enough."""
+    """The groups (a, b) of the pairs of nodes whose full sets are similar enough."""
+    sizes = F.col("a.size"), F.col("b.size")
+    pairs = pairs.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)).distinct()
     for end in "ab":
-        named = sets.toDF(f"node_{end}", f"shingles_{end}").hint("shuffle_merge")
-        pairs = pairs.join(named, F.col(f"{end}.node") == F.col(f"node_{end}"))
+        named = sets.select("node", "shingles").toDF(f"node_{end}", f"shingles_{end}")
+        pairs = pairs.join(named.hint("shuffle_merge"), F.expr(f"{end}.node = node_{end}"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    return pairs.where(_is_similar(common, percent)).selectExpr("a.group AS a", "b.group AS b")
+    similar = pairs.where((100 + percent) * common >= percent * sum(sizes))
+    return similar.selectExpr("a.group AS a", "b.group AS b")
+
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, group) for the members of the buckets that hold several groups."""
+    grouped = members.join(groups.select("node", "group"), "node")
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    mixed = grouped.groupBy("bucket").agg(is_mixed).where("is_mixed")
+    unsettled = splittable_join(grouped, mixed, ["bucket"], "left_semi")
+    return unsettled.select("node", "group").distinct()
 
-def _is_similar(common: Column, percent: int) -> Column:
-    return 100 * common >= percent * (F.col("a.size") + F.col("b.size") - common)
 
+def _rarest_passages(sets: DataFrame, percent: int) -> DataFrame:
+    """(passage, node, group, size, reach) for what could be the rarest that a linked pair shares.
 
-def _with_shared_counts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Count as `shared` the shingles that another group has too, and drop members with too few."""
-    owned = sets.join(members.select("node", "group").distinct(), "node").select(
-        "node", "group", F.explode("shingles").alias("shingle")
+    A passage stands for all shingles that are in the same nodes, of more than one group. If a pair
+    shares nothing rarer, a node can be linked only with one whose size is within its `reach`.
+    """
+    owner = ["node", "group", "size"]
+    owned = sets.select(*owner, F.explode("shingles").alias("shingle"))
+    spread = owned.groupBy("shingle").agg(
+        F.bit_xor(F.xxhash64("node")).alias("passage"),
+        F.count("*").alias("holders"),
+        (F.min("group") < F.max("group")).alias("is_shared"),
+    )
+    shared = splittable_join(owned, spread.where("is_shared").hint("shuffle_hash"), ["shingle"])
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "passage")
+    return (
+        shared.groupBy(*owner, "passage", "holders")
+        .count()
+        .withColumn("most", F.sum("count").over(commonest_first))
+        .selectExpr("passage", *owner, f"{100 + percent} * most div {percent} - size AS reach")
+        .where(f"100 * reach >= {percent} * size")
     )
-    spread = owned.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
-    shared = splittable_join(owned, spread.where("is_shared"), ["shingle"], "left_semi")
-    counts = shared.groupBy("node").agg(F.count("*").alias("shared"))
-    return members.drop("shared").join(counts, "node").where(f"100 * shared >= {percent} * size")
 
 
-def _open_buckets(members: DataFrame, percent: int) -> DataFrame:
-    """The members that could still be linked with another group in their bucket."""
-    per_group = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("nodes"), F.min(F.col("size") - F.col("shared")).alias("own")
-    )
-    buckets = per_group.groupBy("bucket").agg(
+def _with_partners(rarest: DataFrame) -> DataFrame:
+    """The rows for which their passage may have a partner; `minor` if not of its largest group."""
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+    per_group = rarest.groupBy("passage", "group").agg(F.count("*").alias("nodes"), *extremes)
+    passages = per_group.groupBy("passage").agg(
         F.count("*").alias("groups"),
-        F.max(F.struct("nodes", "group"))["group"].alias("largest"),
-        F.min("own").alias("fewest_own"),
+        F.max(F.struct("nodes", "group")).alias("largest"),
+        F.struct(*extremes).alias("best"),
     )
-    # A union holds all of one set and at least the other's own shingles.
     return (
-        splittable_join(members, buckets.where("groups > 1"), ["bucket"])
-        .where(f"100 * shared >= {percent} * (size + fewest_own)")
-        .withColumn("minor", F.col("group") != F.col("largest"))
-        .select(members.columns)
+        splittable_join(rarest, passages.where("groups > 1"), ["passage"])
+        .where("best.size <= reach AND size <= best.reach")
+        .select(*rarest.columns, F.expr("group != largest.group AS minor"))
+    )
+
+
+def _sharing_a_passage(rarest: DataFrame) -> DataFrame:
+    """The pairs (a, b) of different groups within each other's reach, of which one is minor."""
+    end = F.struct("node", "group", "size")
+    pairs = splittable_join(
+        rarest.select("passage", end.alias("b"), "reach", "minor"),
+        rarest.where("minor").select("passage", end.alias("a"), F.col("reach").alias("reach_a")),
+        ["passage"],
     )
+    once = "NOT minor OR a.group < b.group"
+    return pairs.where(once).where("a.size <= reach AND b.size <= reach_a").select("a", "b")
