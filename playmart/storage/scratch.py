@@ -47,13 +47,8 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
 
     They are removed when it ends. Inside it, each query frees its shuffle files once it is done.
     """
-    earlier = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with Folder(spark, _run_folder(spark)).short_lived("work") as folder:
-            yield lambda rows: _written(rows, (folder / uuid.uuid4().hex).path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
+    with _freeing_shuffles(spark), Folder(spark, _run_folder(spark)).short_lived("work") as folder:
+        yield lambda rows: _written(rows, (folder / uuid.uuid4().hex).path)
 
 
 @contextmanager
@@ -66,6 +61,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of blocks that overlap, only the one that turned the setting on turns it off."""
+    was_on = spark.conf.get(_FREE_SHUFFLES).lower() == "true"
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_FREE_SHUFFLES, False)
+
+
 def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     run = (spark.sparkContext.applicationId, parent)

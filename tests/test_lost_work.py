@@ -1,42 +1,18 @@
 """Jobs give the same rows when what their executors held vanishes while they run."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 from playmart.registry import JOBS
-from playmart.session import side_by_side
-from tests.helpers import assert_same_rows
-
-# Between them: salted joins, writes by date, sampled ranges, sliced windows and iterations.
-NAMES = ["compact_songplays", "lookup_songs", "input_file_manifest", "song_transition_rank"]
-
-# Spark gives a stage four attempts.
-LOSSES = 3
-
+from tests.lost_work import assert_unaffected_by_losses
 
-def lose_executor_data(spark) -> int:
-    """Forget all shuffle output and cached blocks, and return how many shuffles there were."""
-    context = spark.sparkContext._jsc
-    env = context.sc().env()
-    shuffles = env.mapOutputTracker().shuffleStatuses().size()
-    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-    for cached_id in list(context.getPersistentRDDs()):
-        env.blockManager().master().removeRdd(cached_id, False)
-    return shuffles
+# Between them: split joins, writes by date, sampled ranges, sliced windows and iterations.
+NAMES = [
+    "bulk_load_incremental",
+    "compact_songplays",
+    "lookup_songs",
+    "input_file_manifest",
+    "song_transition_rank",
+]
 
 
 def test_jobs_survive_the_loss_of_shuffle_output_and_cached_blocks(spark, usual, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-
-    def result(name: str):
-        return JOBS[name](spark, usual).toArrow()
-
-    losses = 0
-    with ThreadPoolExecutor(len(NAMES)) as pool:
-        running = [pool.submit(result, name) for name in NAMES]
-        while losses < LOSSES and wait(running, timeout=1.5).not_done:
-            if lose_executor_data(spark):
-                losses += 1
-
-    assert losses
-    for disturbed, undisturbed in zip(running, side_by_side(spark, result, NAMES)):
-        assert_same_rows(disturbed.result(), undisturbed)
+    assert_unaffected_by_losses(spark, usual, [JOBS[name] for name in NAMES])
