@@ -61,8 +61,8 @@ def upsert(
     """`stored` with new keys inserted and only the `update` columns of known keys overwritten.
 
     Both sides have one row per key. A null overwrites like any value, but a change that is behind
-    the stored row in the column `newest_by` is ignored. The extra column `action` says whether a
-    row was inserted, updated or is unchanged.
+    the stored row in the column `newest_by` is ignored, and any other sets that column too. The
+    extra column `action` says whether a row was inserted, updated or is unchanged.
     """
     values = [name for name in stored.columns if name not in keys]
     both = stored.select(*keys, F.struct(*values).alias("old")).join(
@@ -76,6 +76,6 @@ def upsert(
     action = F.when(old.isNull(), "inserted").when(before != after, "updated")
     return both.select(
         *keys,
-        *((current if name in update else kept)[name].alias(name) for name in values),
+        *((current if n in (*update, newest_by) else kept)[n].alias(n) for n in values),
         action.otherwise("unchanged").alias("action"),
     )

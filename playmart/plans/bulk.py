@@ -2,7 +2,8 @@
 
 Events of every page become facts, users stay as first seen, and weekdays count from Sunday. The
 load has two halves. `stage` commits the delivery to the staging tables, and `fill_star` needs
-nothing but those, so after a stop it can be called alone and carries on where the load was.
+nothing but those, so after a stop it can be called alone and carries on where the load was. Any
+load that needs the staging tables finishes a stopped one first.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,6 +34,7 @@ from playmart.session import side_by_side
 from playmart.sources.delimited import parse_delimited
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.sources.lines import read_json_trees, record_lines, until_empty_object
+from playmart.storage.scratch import materialize
 from playmart.storage.tables import Change
 from playmart.storage.warehouse import Draft, Warehouse
 
@@ -150,9 +152,16 @@ def fill_star(warehouse: Warehouse, stop_after: Table = SONGPLAYS) -> None:
         warehouse.commit(*side_by_side(warehouse.spark, draft, due), once=delivery)
 
 
+def finish_stopped_load(warehouse: Warehouse) -> None:
+    """Bring the rest of a staged delivery into the star schema, if its load has stopped."""
+    if staging.awaits_loading(warehouse):
+        fill_star(warehouse)
+
+
 def _stage(warehouse: Warehouse, options: BulkOptions, **screened: DataFrame) -> None:
     """Stage a delivery together with how to match it, so that a restart cannot choose otherwise."""
     star.create_tables(warehouse)
+    finish_stopped_load(warehouse)
     staging.stage(warehouse, options.on_violation, label=options.match_in, **screened)
 
 
@@ -162,7 +171,10 @@ def _star_steps(warehouse: Warehouse, in_dimensions: bool) -> dict[Table, Callab
     dates = star.dates_to_compare(warehouse, events)
 
     def new_facts() -> Change:
-        lookup = star.stored_lookup(warehouse) if in_dimensions else delivery_lookup(songs)
+        if in_dimensions:
+            lookup = star.stored_lookup(warehouse)
+        else:
+            lookup = materialize(delivery_lookup(songs), "lookup")
         return star.new_songplays(warehouse, events.where(F.col("user_id") != 0), lookup, dates)
 
     return {

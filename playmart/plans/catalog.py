@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from playmart.functions.values import nan_to_null
 from playmart.operators.joins import lookup_join, splittable_join
 from playmart.operators.keyed import first_per_key
-from playmart.schemas import ARRIVAL
+from playmart.schemas import ARRIVAL, DOUBLE, TEXT, Table, struct
+from playmart.storage.scratch import materialize
 
 # A lookup has one row per match key, under the names that plays use.
 MATCH_KEY = ("song", "artist", "length")
 
+SONG_LOOKUP = Table(
+    "song_lookup",
+    struct(song=TEXT, artist=TEXT, length=DOUBLE, song_id=TEXT, artist_id=TEXT),
+    key=MATCH_KEY,
+)
+
 
 def songs_with_artists(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The songs whose artist is listed, with that artist's `name`."""
@@ -40,13 +47,14 @@ def dimension_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
 def with_song_ids(
     plays: DataFrame, lookup: DataFrame, sampled: DataFrame | None = None
 ) -> DataFrame:
-    """Every play once, with the lookup's columns added; they are null where nothing matches."""
+    """Every play once, with a stored lookup's columns, which are null where nothing matches."""
     return lookup_join(plays, lookup, MATCH_KEY, sampled=sampled)
 
 
 def resolve_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """For each delivered play, its ids in the stored catalogue and how many songs matched."""
-    resolved = with_song_ids(plays.select(*ARRIVAL, *MATCH_KEY), dimension_lookup(songs, artists))
+    lookup = materialize(dimension_lookup(songs, artists), "lookup")
+    resolved = with_song_ids(plays.select(*ARRIVAL, *MATCH_KEY), lookup)
     candidates = F.zeroifnull("candidates").alias("candidates")
     return resolved.select(*ARRIVAL, "song_id", "artist_id", candidates)
 

@@ -2,12 +2,15 @@
 
 Only the first record of a song file counts, plays find their songs in the dimensions, each user's
 level follows their last play, and weekdays count from Monday. The warehouse lists the files that
-are done, so running the load again, or after a stop, takes up only the others.
+are done with a hash of their content. Running the load again, or after a stop, takes up only those
+that are new, have grown or were rewritten. Stored facts never change.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -17,16 +20,22 @@ from playmart.functions.values import is_play
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitions import spread
 from playmart.operators.sequences import with_position
-from playmart.plans import staging, star
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TEXT, Table, struct
+from playmart.plans import bulk, staging, star
+from playmart.schemas import BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, Table, struct
+from playmart.session import side_by_side
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.sources.lines import first_of_each_file, in_json_file, read_json_trees, record_lines
+from playmart.storage.scratch import materialize
 from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-LOADED_FILES = Table("loaded_files", struct(source=TEXT, file_path=TEXT), ("source", "file_path"))
+LOADED_FILES = Table(
+    "loaded_files",
+    struct(source=TEXT, file_path=TEXT, last_line=BIGINT, content_hash=BIGINT),
+    key=("source", "file_path"),
+)
 
 
 @dataclass(frozen=True)
@@ -73,20 +82,16 @@ def load_lines(
 ) -> dict[str, Progress]:
     """Load raw JSON lines. Only the files that are still to do get parsed."""
 
-    def songs_in(lines: DataFrame) -> list[Change]:
-        return _catalog(warehouse, parse_songs(first_of_each_file(record_lines(lines))), options)
+    def first_songs(lines: DataFrame) -> DataFrame:
+        return parse_songs(first_of_each_file(record_lines(lines)))
 
-    def plays_in(lines: DataFrame) -> list[Change]:
+    def plays_in(lines: DataFrame) -> DataFrame:
         # A broken line may have been a play, so it goes on to the quarantine.
-        wanted = is_play() | (F.col("damage") == "malformed")
-        return _plays(warehouse, parse_events(record_lines(lines)).where(wanted), options)
+        return parse_events(record_lines(lines)).where(is_play() | (F.col("damage") == "malformed"))
 
-    star.create_tables(warehouse)
     songs, logs = (lines.where(in_json_file()) for lines in (song_lines, log_lines))
-    return {
-        "songs": _load_files(warehouse, "songs", songs, songs_in),
-        "logs": _load_files(warehouse, "logs", spread(logs), plays_in, options),
-    }
+    sources = _Source("songs", songs, first_songs), _Source("logs", logs, plays_in, options)
+    return _load(warehouse, *sources, options.on_violation)
 
 
 def load_records(
@@ -96,18 +101,9 @@ def load_records(
     options: PlaysOptions = DEFAULTS,
 ) -> dict[str, Progress]:
     """Load records that are already parsed."""
-
-    def songs_in(records: DataFrame) -> list[Change]:
-        return _catalog(warehouse, first_of_each_file(records), options)
-
-    def plays_in(records: DataFrame) -> list[Change]:
-        return _plays(warehouse, records.where(is_play()), options)
-
-    star.create_tables(warehouse)
-    return {
-        "songs": _load_files(warehouse, "songs", song_records, songs_in),
-        "logs": _load_files(warehouse, "logs", spread(log_records), plays_in, options),
-    }
+    songs = _Source("songs", song_records, first_of_each_file)
+    logs = _Source("logs", log_records, lambda records: records.where(is_play()), options)
+    return _load(warehouse, songs, logs, options.on_violation)
 
 
 def screened_plays(records: DataFrame) -> DataFrame:
@@ -115,72 +111,95 @@ def screened_plays(records: DataFrame) -> DataFrame:
     return staging.screen_events(records, zero_is_user=True)
 
 
-def _catalog(warehouse: Warehouse, records: DataFrame, options: PlaysOptions) -> list[Change]:
-    """Stage song records, and return what they add to the star tables."""
-    staging.stage(warehouse, options.on_violation, songs=staging.screen_songs(records))
-    songs = warehouse.read(STAGING_SONGS)
-    return [star.new_artists(warehouse, songs), star.new_songs(warehouse, songs)]
+class _Source(NamedTuple):
+    """The delivered rows of some files, how to get `records` from them and how to commit them."""
 
+    name: str
+    rows: DataFrame
+    records: Callable[[DataFrame], DataFrame]
+    options: PlaysOptions = DEFAULTS
 
-def _plays(warehouse: Warehouse, records: DataFrame, options: PlaysOptions) -> list[Change]:
-    """Stage plays, and return what they change in the star tables."""
-    staging.stage(warehouse, options.on_violation, logs=screened_plays(records))
-    plays = warehouse.read(STAGING_EVENTS).dropna(subset="start_time")
-    dates = star.dates_to_compare(warehouse, plays)
-    return [
-        star.new_instants(warehouse, plays, dates, monday_first=True),
-        star.updated_users(warehouse, plays),
-        star.new_songplays(warehouse, plays, star.stored_lookup(warehouse), dates),
-    ]
 
+class _Files:
+    """A source's files, compared with those that the warehouse has loaded."""
 
-def _load_files(
-    warehouse: Warehouse,
-    source: str,
-    rows: DataFrame,
-    changes_of: Callable[[DataFrame], list[Change]],
-    options: PlaysOptions = DEFAULTS,
-) -> Progress:
-    """Apply the changes of each group of files not yet done, and then list its files as done.
+    def __init__(self, warehouse: Warehouse, source: _Source):
+        self._warehouse, self._name = warehouse, source.name
+        self._files = materialize(_file_states(source, warehouse.read(LOADED_FILES)), "files")
+        self._groups = _file_groups(self._files, source.options.files_per_commit)
+        self.last_path = max((group.last for group in self._groups), default=None)
 
-    A stop between the two repeats one group, which is harmless because every write is keyed.
-    """
-    loaded = warehouse.read(LOADED_FILES).where(F.col("source") == source).select("file_path")
-    groups = _file_groups(rows, loaded, options)
-    found = sum(group.files for group in groups)
-    earlier = [group for group in groups if group.state == "loaded"]
-    processed = sum(group.files for group in earlier)
-    logger.info("%s: %d files found, %d of them loaded earlier", source, found, processed)
-
-    for group in (group for group in groups if group.state == "due"):
-        part = rows.where(F.col("file_path").between(group.first, group.last))
-        if any(done.last > group.first for done in earlier):
-            part = lookup_join(part, loaded, ["file_path"], "left_anti")
-        files = part.select(F.lit(source).alias("source"), "file_path").distinct()
-        warehouse.apply(*changes_of(part), Change(LOADED_FILES, files))
-        processed += group.files
-        logger.info("%s: %d of %d files processed", source, processed, found)
-    return Progress(processed, found)
-
-
-def _file_groups(rows: DataFrame, loaded: DataFrame, options: PlaysOptions) -> list[Row]:
-    """(first, last, state, files) in path order, for each commit and for the files in none.
-
-    The state is `due` for a commit, `loaded` for earlier runs' files and `later` for those left.
-    """
-    state = F.when(F.col("loaded"), "loaded")
-    if options.stop_before is not None:
-        state = state.when(F.col("file_path") >= options.stop_before, "later")
-    files = (
-        rows.select("file_path")
-        .distinct()
-        .join(loaded.withColumn("loaded", F.lit(True)), "file_path", "left")
-        .select("file_path", state.otherwise("due").alias("state"))
+    def load(self, rows: DataFrame, changes_of: Callable[[DataFrame], list[Change]]) -> Progress:
+        """Apply the changes of each due group's `rows`, and then list its files as done.
+
+        A stop between the two repeats one group, which is harmless because every write is keyed.
+        """
+        name, found = self._name, sum(group.files for group in self._groups)
+        earlier = [group for group in self._groups if group.state == "loaded"]
+        processed = sum(group.files for group in earlier)
+        logger.info("%s: %d files found, %d of them loaded and unchanged", name, found, processed)
+
+        for group in (group for group in self._groups if group.state == "due"):
+            in_group = F.col("file_path").between(group.first, group.last)
+            part, files = rows.where(in_group), self._files.where(in_group)
+            if any(done.last > group.first for done in earlier):
+                files = materialize(files.where("state = 'due'"), "files")
+                part = lookup_join(part, files, ["file_path"], "left_semi")
+            self._warehouse.apply(*changes_of(part), Change(LOADED_FILES, files, replaces="keys"))
+            processed += group.files
+            logger.info("%s: %d of %d files processed", name, processed, found)
+        return Progress(processed, found)
+
+
+def _load(
+    warehouse: Warehouse, songs: _Source, logs: _Source, on_violation: staging.OnViolation
+) -> dict[str, Progress]:
+    star.create_tables(warehouse)
+    bulk.finish_stopped_load(warehouse)
+    song_files, log_files = side_by_side(warehouse.spark, partial(_Files, warehouse), [songs, logs])
+
+    def catalog_changes(rows: DataFrame) -> list[Change]:
+        staging.stage(warehouse, on_violation, songs=staging.screen_songs(songs.records(rows)))
+        staged = warehouse.read(STAGING_SONGS)
+        return [star.new_artists(warehouse, staged), star.new_songs(warehouse, staged)]
+
+    def play_changes(rows: DataFrame) -> list[Change]:
+        def stage() -> None:
+            staging.stage(warehouse, on_violation, logs=screened_plays(logs.records(rows)))
+
+        steps = [stage, partial(star.stored_lookup, warehouse)]
+        _, lookup = side_by_side(warehouse.spark, call, steps)
+        staged = warehouse.read(STAGING_EVENTS).dropna(subset="start_time")
+        dates = star.dates_to_compare(warehouse, staged)
+        return [
+            star.new_instants(warehouse, staged, dates, monday_first=True),
+            star.updated_users(warehouse, staged, log_files.last_path),
+            star.new_songplays(warehouse, staged, lookup, dates),
+        ]
+
+    return {
+        "songs": song_files.load(songs.rows, catalog_changes),
+        "logs": log_files.load(spread(logs.rows), play_changes),
+    }
+
+
+def _file_states(source: _Source, loaded: DataFrame) -> DataFrame:
+    """Each file as `LOADED_FILES` would list it, and whether it is `loaded`, `due` or `later`."""
+    files = source.rows.groupBy(F.lit(source.name).alias("source"), "file_path").agg(
+        F.max("line_no").alias("last_line"),
+        F.bit_xor(F.xxhash64(*source.rows.columns)).alias("content_hash"),
     )
+    later = F.when(F.col("file_path") >= F.lit(source.options.stop_before), "later")
+    compared = files.join(loaded.withColumn("state", F.lit("loaded")), loaded.columns, "left")
+    return compared.withColumn("state", F.coalesce("state", later, F.lit("due")))
+
+
+def _file_groups(files: DataFrame, files_per_commit: int | None) -> list[Row]:
+    """(first, last, state, files) in path order, for each commit and for the files in none."""
     keys = [F.col("state")]
-    if options.files_per_commit:
+    if files_per_commit:
         files = with_position(files, ["state"], ["file_path"], "file_no")
-        commit = F.ceil(F.col("file_no") / options.files_per_commit)
+        commit = F.ceil(F.col("file_no") / files_per_commit)
         keys.append(F.when(F.col("state") == "due", commit))
     groups = files.groupBy(keys).agg(
         F.min("file_path").alias("first"),

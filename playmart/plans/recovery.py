@@ -1,16 +1,29 @@
 """The way out of the quarantine: correct its records, load those that pass, and release them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import is_over_long
-from playmart.operators.keyed import unseen
+from playmart.functions.values import id_number, is_over_long
+from playmart.operators.keyed import last_per_key, union_all, unseen
 from playmart.plans import bulk, staging
-from playmart.schemas import ARRIVAL, EVENT_TEXT_LIMITS, QUARANTINE, SONG_TEXT_LIMITS
+from playmart.schemas import (
+    ARRIVAL,
+    EVENT_TEXT_LIMITS,
+    LOG_RECORDS,
+    QUARANTINE,
+    SONG_RECORDS,
+    SONG_TEXT_LIMITS,
+    STAGING_EVENTS,
+    TEXT,
+)
+from playmart.session import side_by_side
+from playmart.sources.delimited import UNREADABLE, parse_delimited
 from playmart.sources.json_lines import parse_events, parse_songs
-from playmart.sources.lines import by_source
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
+_RECORDS_OF_SOURCE = {"songs": SONG_RECORDS, "logs": LOG_RECORDS}
+
 
 def quarantined_songs(warehouse: Warehouse) -> DataFrame:
     """The quarantined song records as they were delivered, each with its `line` and `damage`."""
@@ -22,24 +35,73 @@ def quarantined_events(warehouse: Warehouse) -> DataFrame:
     return parse_events(_lines(warehouse, "logs"))
 
 
+def quarantined_delimited(warehouse: Warehouse) -> DataFrame:
+    """The quarantined pipe-separated events whose fields could be read."""
+    lines = _lines(warehouse, "delimited").where(~F.col("reason").isin(*UNREADABLE))
+    return parse_delimited(lines, STAGING_EVENTS.schema, escaped=True)
+
+
 def reload(
-    warehouse: Warehouse, song_records: DataFrame, log_records: DataFrame, zone: str = "UTC"
+    warehouse: Warehouse,
+    song_records: DataFrame,
+    log_records: DataFrame,
+    zone: str = "UTC",
+    delimited: DataFrame | None = None,
 ) -> None:
     """Bulk-load the corrected records that now pass every check, and release them.
 
     A record is known by its file and line, and one that still has `damage` doesn't pass. Its
-    delivery is long gone from staging, so plays find their songs in the dimensions. The release
-    comes last: after a stop the records are still quarantined, and reloading them is harmless.
+    delivery is long gone from staging, so plays find their songs in the dimensions. A stopped load
+    is finished first. The release comes last: after a stop the records are still quarantined, and
+    reloading them is harmless.
     """
-    songs, logs = staging.stage(
-        warehouse,
-        label="dimensions",
-        songs=_passing(bulk.screened_songs(song_records)),
-        logs=_passing(bulk.screened_events(log_records, zone)),
-    )
+    screened = {
+        "songs": bulk.screened_songs(song_records),
+        "logs": bulk.screened_events(log_records, zone),
+    }
+    if delimited is not None:
+        screened["delimited"] = staging.screen_delimited(delimited)
+
+    def stored(source: str) -> DataFrame:
+        return materialize(screened[source].withColumn("source", F.lit(source)), "screened")
+
+    songs, *events = side_by_side(warehouse.spark, stored, list(screened))
+    bulk.finish_stopped_load(warehouse)
+    passing = {"songs": _passing(songs), "logs": _passing(union_all(events))}
+    staging.stage(warehouse, label="dimensions", **passing)
     bulk.fill_star(warehouse)
-    released = by_source(songs=songs.select(*ARRIVAL), logs=logs.select(*ARRIVAL))
-    warehouse.replace(QUARANTINE, unseen(warehouse.read(QUARANTINE), released, released.columns))
+
+    # A rewritten file can have left two records under one line, of which only one passes.
+    place = ["source", *ARRIVAL]
+    verdicts = union_all([songs, *events]).groupBy(place).agg(F.max("reason").alias("reason"))
+    warehouse.replace(QUARANTINE, unseen(warehouse.read(QUARANTINE), _passing(verdicts), place))
+
+
+def reload_corrected(warehouse: Warehouse, corrections: DataFrame, zone: str = "UTC") -> None:
+    """Reload the quarantined records with the values that their producers sent afterwards."""
+    songs = corrected(quarantined_songs(warehouse), corrections, "songs")
+    reload(warehouse, songs, corrected(quarantined_events(warehouse), corrections, "logs"), zone)
+
+
+def corrected(records: DataFrame, corrections: DataFrame, source: str) -> DataFrame:
+    """Records of `songs` or `logs` with the newest correction of each field applied.
+
+    A correction (correction_id, source, file_path, line_no, column_name, new_value) can set or
+    clear a text field or `ts`, which takes 1 to 18 digits. Any other correction is ignored.
+    """
+    fields = [field for field in _RECORDS_OF_SOURCE[source] if field.name not in ARRIVAL]
+    names = [field.name for field in fields if field.name == "ts" or field.dataType == TEXT]
+    usable = corrections.where((F.col("source") == source) & F.col("column_name").isin(names))
+    newest = last_per_key(usable, [*ARRIVAL, "column_name"], ["correction_id"])
+    entries = F.collect_list(F.struct("column_name", "new_value"))
+    per_record = newest.groupBy(*ARRIVAL).agg(F.map_from_entries(entries).alias("new"))
+
+    def value(name: str) -> Column:
+        new = id_number(F.col("new")[name]) if name == "ts" else F.col("new")[name]
+        return F.when(F.map_contains_key("new", name), new).otherwise(F.col(name))
+
+    joined = records.join(per_record, list(ARRIVAL), "left")
+    return joined.withColumns({name: value(name) for name in names}).drop("new")
 
 
 def reload_without_long_text(warehouse: Warehouse, zone: str = "UTC") -> None:
@@ -50,12 +112,13 @@ def reload_without_long_text(warehouse: Warehouse, zone: str = "UTC") -> None:
     """
     songs = _without_long_text(quarantined_songs(warehouse), SONG_TEXT_LIMITS)
     events = _without_long_text(quarantined_events(warehouse), EVENT_TEXT_LIMITS)
-    reload(warehouse, songs, events, zone)
+    delimited = _without_long_text(quarantined_delimited(warehouse), EVENT_TEXT_LIMITS)
+    reload(warehouse, songs, events, zone, delimited)
 
 
 def _lines(warehouse: Warehouse, source: str) -> DataFrame:
     of_source = warehouse.read(QUARANTINE).where(F.col("source") == source)
-    return of_source.select(*ARRIVAL, F.col("record").alias("line"))
+    return of_source.select(*ARRIVAL, F.col("record").alias("line"), "reason")
 
 
 def _passing(screened: DataFrame) -> DataFrame:

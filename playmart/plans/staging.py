@@ -30,10 +30,11 @@ from playmart.schemas import (
     EVENT_TEXT_LIMITS,
     QUARANTINE,
     SONG_TEXT_LIMITS,
+    SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
 )
-from playmart.sources.delimited import parse_delimited
+from playmart.sources.delimited import as_delimited, parse_delimited
 from playmart.sources.json_lines import as_line
 from playmart.storage.tables import Change, Mark
 from playmart.storage.warehouse import Warehouse
@@ -90,13 +91,18 @@ def screen_events(records: DataFrame, zone: str = "UTC", zero_is_user: bool = Fa
 
 
 def screen_delimited(parsed: DataFrame) -> DataFrame:
-    """Parsed pipe-separated events as staging rows, judged like the records of a log."""
+    """Parsed pipe-separated events as staging rows, judged like the records of a log.
+
+    A line that could be parsed is quarantined with all its fields in order and escaped, so that it
+    can be read again whatever the layout of its delivery was.
+    """
     gaps = {
         "missing_ts": F.isnull("start_time"),
         "missing_user_id": F.isnull("user_id"),
         "zero_user_id": F.col("user_id") == 0,
     }
-    records = parsed.withColumnRenamed("reason", "damage")
+    line = F.when(F.isnull("reason"), as_delimited(STAGING_EVENTS.value_columns))
+    records = parsed.withColumn("line", F.coalesce(line, "line")).withColumnRenamed("reason", "damage")
     judged = _judged(records, _over_long(EVENT_TEXT_LIMITS), gaps)
     cleaned = nan_to_null(judged, *STAGING_EVENTS.value_columns)
     return cleaned.select(*STAGING_EVENTS.columns, *_VERDICT)
@@ -111,9 +117,11 @@ def stage(
     """Replace the staging table of each source, `songs` or `logs`, and quarantine its bad records.
 
     The records are parsed and written in a single pass, and the quarantine takes its rows from
-    those files before they are committed. `label` is stored with them for whoever carries on.
-    Returns each source's screened records as written.
+    those files before they are committed. A delivery with a `label` is meant for the star schema,
+    and cannot be replaced until it is there. Returns each source's screened records as written.
     """
+    if awaits_loading(warehouse):
+        raise RuntimeError("A stopped bulk load still needs the staging tables; finish it first.")
     drafts = warehouse.write(
         *(
             Change(_TABLE_OF_SOURCE[source], rows, "all", notes=_VERDICT, hidden=~F.col("fits"))
@@ -138,6 +146,14 @@ def staged_delivery(warehouse: Warehouse) -> tuple[Mark, str]:
     return (_WRITER, songs), songs.partition(" ")[2]
 
 
+def awaits_loading(warehouse: Warehouse) -> bool:
+    """Whether staging holds a whole labelled delivery that hasn't reached the fact yet."""
+    songs, events, facts = (
+        warehouse.last_mark(table, _WRITER) for table in (STAGING_SONGS, STAGING_EVENTS, SONGPLAYS)
+    )
+    return songs == events != facts and bool(songs and songs.partition(" ")[2])
+
+
 def stage_delimited(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -168,7 +184,7 @@ def songs_without(records: DataFrame, column: str) -> DataFrame:
 
 def new_in_quarantine(warehouse: Warehouse, rows: DataFrame) -> Change:
     """The rejected rows that the quarantine doesn't hold yet, gathered into few files."""
-    new = unseen(rows, warehouse.read(QUARANTINE), QUARANTINE.key)
+    new = unseen(rows, warehouse.read(QUARANTINE), QUARANTINE.columns)
     return Change(QUARANTINE, new.hint("rebalance"))
 
 

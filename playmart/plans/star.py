@@ -5,21 +5,24 @@ repeating a load changes nothing. Where rows share a key, the first to arrive wi
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import first_arrived
 from playmart.functions.clock import calendar_fields, wall_clock
+from playmart.operators.arranged import unseen_by_date
 from playmart.operators.dates import dates_in
 from playmart.operators.joins import narrowed
 from playmart.operators.keyed import first_per_key, unseen, upsert
-from playmart.plans.catalog import dimension_lookup, with_song_ids
+from playmart.plans.catalog import SONG_LOOKUP, dimension_lookup, with_song_ids
 from playmart.schemas import (
     ARRIVAL,
     ARTISTS,
     SONGPLAYS,
     SONGS,
+    TEXT,
     TIME,
     USERS,
     WAREHOUSE_TABLES,
@@ -28,6 +31,8 @@ from playmart.schemas import (
 from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
+_USERS_WITH_FILES = USERS.with_columns(level_file=TEXT)
+
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create the two staging and five star tables where they are absent, parents first."""
@@ -68,10 +73,15 @@ def new_instants(
     events: DataFrame,
     dates: list[date] | None = None,
     monday_first: bool = False,
+    few_instants: bool = False,
 ) -> Change:
-    """The unseen instants with their calendar fields. For `dates`, see `dates_to_compare`."""
-    rows = unseen(time_rows(events, monday_first), warehouse.read(TIME, dates), TIME.key)
-    return Change(TIME, rows)
+    """The unseen instants with their calendar fields. For `dates`, see `dates_to_compare`.
+
+    If the events are likely to have `few_instants`, as a stream's batch does, those are measured
+    and used to spare the other stored rows of their dates a shuffle.
+    """
+    stored = _stored(warehouse, TIME, events, dates, few_instants)
+    return Change(TIME, unseen(time_rows(events, monday_first), stored, TIME.key))
 
 
 def new_songplays(
@@ -81,34 +91,38 @@ def new_songplays(
     dates: list[date] | None = None,
     few_instants: bool = False,
 ) -> Change:
-    """A fact for each unseen user and instant, with the song ids that `lookup` gives it.
-
-    If the events are likely to have `few_instants`, as a stream's batch does, those are measured
-    and used to spare the other stored facts of their dates a shuffle.
-    """
-    stored = warehouse.read(SONGPLAYS, dates)
-    if few_instants:
-        stored = narrowed(stored, events.select("start_time").distinct())
-    firsts = _first_seen(SONGPLAYS, events, stored).rows
-    return Change(SONGPLAYS, with_song_ids(firsts, lookup, sampled=events))
+    """A fact for each unseen user and instant, with the song ids of a stored `lookup`."""
+    stored = _stored(warehouse, SONGPLAYS, events, dates, few_instants)
+    look_up = partial(with_song_ids, lookup=lookup, sampled=events)
+    return Change(SONGPLAYS, unseen_by_date(events, stored, SONGPLAYS.key, look_up), arranged=True)
 
 
-def updated_users(warehouse: Warehouse, plays: DataFrame) -> Change:
+def updated_users(warehouse: Warehouse, plays: DataFrame, last_file: str | None = None) -> Change:
     """The user table with each level from the user's last play, and a note of each `action`.
 
     An unseen user's other values come from their first play; a stored user's stay as they are.
+    If the plays are only part of a delivery that ends with `last_file`, a level that came from one
+    of its later files stays too.
     """
-    changes = (
+    source = F.col("level_file")
+    stored = warehouse.read(_USERS_WITH_FILES)
+    stored = stored.withColumn("level_file", F.when(source <= F.lit(last_file), source))
+    merged = upsert(stored, users_of_plays(plays), USERS.key, ["level"], newest_by="level_file")
+    return Change(USERS, merged, replaces="all", notes=("action", "level_file"))
+
+
+def users_of_plays(plays: DataFrame) -> DataFrame:
+    """Each user as their first play describes them, with the level and file of their last."""
+    return (
         plays.dropna(subset="user_id")
         .groupBy("user_id")
         .agg(
             first_arrived("first_name", "last_name", "gender").alias("first"),
             F.max_by("level", F.struct(*ARRIVAL)).alias("level"),
+            F.max("file_path").alias("level_file"),
         )
-        .select("user_id", "first.*", "level")
+        .select("user_id", "first.*", "level", "level_file")
     )
-    merged = upsert(warehouse.read(USERS), changes, USERS.key, update=["level"])
-    return Change(USERS, merged, replaces="all", notes=("action",))
 
 
 def time_rows(events: DataFrame, monday_first: bool = False) -> DataFrame:
@@ -138,8 +152,19 @@ def dates_to_compare(warehouse: Warehouse, events: DataFrame) -> list[date]:
 
 
 def stored_lookup(warehouse: Warehouse) -> DataFrame:
-    """A song lookup over everything that the warehouse has loaded so far."""
-    return dimension_lookup(warehouse.read(SONGS), warehouse.read(ARTISTS))
+    """A song lookup over all that the warehouse has loaded, built once per state of the catalogue."""
+    state = ("catalog", f"{warehouse.version(SONGS)} {warehouse.version(ARTISTS)}")
+    if not warehouse.has_mark(SONG_LOOKUP, state):
+        lookup = dimension_lookup(warehouse.read(SONGS), warehouse.read(ARTISTS))
+        warehouse.replace(SONG_LOOKUP, lookup, once=state)
+    return warehouse.read(SONG_LOOKUP)
+
+
+def _stored(
+    warehouse: Warehouse, table: Table, events: DataFrame, dates: list[date] | None, narrow: bool
+) -> DataFrame:
+    stored = warehouse.read(table, dates)
+    return narrowed(stored, events.select("start_time").distinct()) if narrow and dates else stored
 
 
 def _first_seen(table: Table, rows: DataFrame, stored: DataFrame) -> Change:

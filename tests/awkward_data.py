@@ -47,7 +47,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     ignored = ["notes.txt", "upper.JSON", "part.json.tmp"]
     facts = [_fact(draw) for _ in range(150)]
     instants = sorted({fact["start_time"] for fact in facts[10:]} - {None})
-    return {
+    tables = {
         "log_records": log_records,
         "song_records": _in_files(draw, [_song(draw) for _ in range(160)], song_files),
         "log_lines": _lines(draw, [_event(draw) for _ in range(700)], LOG_FILES * 5 + ignored),
@@ -59,6 +59,20 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "dim_songs": [_song(draw) | {"song_id": f"S{n}"} for n in range(20, 60)],
         "dim_artists": [{"artist_id": f"A{n}", "name": draw.choice(ARTISTS)} for n in range(7, 20)],
     }
+    return tables | {"record_corrections": [_correction(draw, n, tables) for n in range(4000)]}
+
+
+def _correction(draw: random.Random, number: int, tables: dict[str, list[dict]]) -> dict:
+    source, table, make = draw.choice(
+        [("songs", "song_records", _song), *[("logs", "log_records", _event)] * 5]
+    )
+    record, (name, value) = draw.choice(tables[table]), draw.choice(list(make(draw).items()))
+    return record | {
+        "correction_id": number,
+        "source": draw.choice([source] * 9 + [None]),
+        "column_name": draw.choice([name] * 9 + ["file_path", None]),
+        "new_value": None if value is None else str(value),
+    }
 
 
 def _instant(draw: random.Random) -> int:

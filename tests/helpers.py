@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
+import io
 import json
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -137,6 +140,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of_column(rows: DataFrame, name: str) -> int:
+    """How many of a plan's shuffles carry a column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{name}#", plan.getvalue()))
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

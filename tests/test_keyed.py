@@ -2,6 +2,7 @@
 
 import pytest
 
+from playmart.operators.arranged import unseen_by_date
 from playmart.operators.keyed import first_per_key, last_per_key, unseen, upsert
 from tests.helpers import final_plan, rows_of
 
@@ -47,3 +48,20 @@ def test_upsert_can_ignore_changes_that_are_behind_the_stored_row(spark):
     changes = spark.createDataFrame([(1, "new", 4), (2, "new", 5), (3, "new", 1)], shape)
     merged = upsert(stored, changes, ["id"], ["level", "seen"], newest_by="seen")
     assert rows_of(merged, "id", "level", "seen") == [(1, "old", 5), (2, "new", 5), (3, "new", 1)]
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_copies_of_a_hot_key_are_dropped_before_the_shuffle_by_date(spark, is_stored):
+    rows = spark.range(200_000).selectExpr(
+        "timestampadd(DAY, if(id % 2 = 0, 0, id % 3), TIMESTAMP_NTZ'2020-11-01') AS at",
+        "if(id % 2 = 0, 0, id) AS user_id",
+        "'a.json' AS file_path",
+        "200000 - id AS line_no",
+    )
+    stored = rows.where(f"user_id = 1 OR user_id = 0 AND {is_stored}")
+    shuffled = []
+    new = unseen_by_date(rows, stored, ["at", "user_id"], lambda cut: shuffled.append(cut) or cut)
+    lowest = rows_of(new.where("user_id < 4"), "user_id", "line_no")
+    assert lowest == [(0, 2), (3, 199_997)][is_stored:]
+    assert new.count() == 100_000 - is_stored
+    assert shuffled[0].count() < 110_000

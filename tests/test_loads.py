@@ -18,7 +18,7 @@ from playmart.schemas import (
     USERS,
     WAREHOUSE_TABLES,
 )
-from playmart.sources.dataset import read_tables
+from playmart.sources.dataset import read_tables, working_warehouse
 from playmart.storage.warehouse import Warehouse
 from tests.helpers import (
     DAY,
@@ -31,6 +31,7 @@ from tests.helpers import (
     in_one_file,
     play,
     rows_of,
+    shuffles_of_column,
     song,
     view,
     write_tree,
@@ -222,9 +223,51 @@ def test_files_that_arrive_around_a_loaded_one_do_not_load_it_again(spark, wareh
     for records in (loaded, loaded + late):
         progress = plays.load_records(warehouse, songs, frame(spark, LOG_RECORDS, records))
     assert progress["logs"] == (3, 3)
+    assert rows_of(warehouse.read(STAGING_EVENTS), "file_path") == [("a.json",)]
+    assert rows_of(warehouse.read(USERS), "level") == [("free",)]
+
+    elsewhere = in_one_file([play(level="paid")], "another delivery/a.json")
+    plays.load_records(warehouse, songs, frame(spark, LOG_RECORDS, elsewhere))
     assert rows_of(warehouse.read(USERS), "level") == [("paid",)]
 
 
+def test_grown_rewritten_and_hidden_files_give_all_their_plays(warehouse, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def by(users: str, **values) -> list[dict]:
+        return [play(user_id=user_id, **values) for user_id in users]
+
+    songs = write_tree(tmp_path / "songs", {})
+    first = {"grown.json": [*by("1"), "{"], "rewritten.json": [*by("23"), "["], "same.json": ["?"]}
+    second = {"grown.json": [*by("1"), "{", *by("4")], "_x.json": by("5"), "_late/y.json": by("6")}
+    second["rewritten.json"] = [*by("73", session_id=2), "]"]
+    for files in (first, second, {}):
+        progress = plays.load_folders(warehouse, songs, write_tree(tmp_path / "logs", files))
+    assert progress["logs"] == (5, 5)
+    facts = rows_of(warehouse.read(SONGPLAYS), "user_id", "session_id")
+    assert facts == [*((user_id, 1) for user_id in range(1, 7)), (7, 2)]
+    assert rows_of(warehouse.read(QUARANTINE), "record") == list(zip("?[]{"))
+
+
+@pytest.mark.parametrize(("threshold", "shuffles"), [("10MB", 1), ("-1", 2)])
+def test_facts_are_shuffled_once_and_again_only_for_a_large_lookup(
+    spark, usual, configure, threshold, shuffles
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    warehouse = working_warehouse(spark, usual, None, *STAR_TABLES)
+    events = staging.event_rows(*read_tables(spark, usual, "log_records"))
+    facts = star.new_songplays(warehouse, events, star.stored_lookup(warehouse))
+    assert facts.arranged and shuffles_of_column(facts.rows, "user_agent") == shuffles
+
+
+def test_a_lookup_is_built_once_per_state_of_the_catalogue(spark, usual):
+    warehouse = working_warehouse(spark, usual, None, SONGS, ARTISTS)
+    first = star.stored_lookup(warehouse).inputFiles()
+    assert star.stored_lookup(warehouse).inputFiles() == first
+    warehouse.append(SONGS, frame(spark, SONGS.schema, [song()]))
+    assert star.stored_lookup(warehouse).inputFiles() != first
+
+
 @pytest.mark.parametrize(
     ("options", "wrong"),
     [

@@ -3,14 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import bulk, recovery
-from playmart.schemas import LOG_RECORDS, QUARANTINE, SONG_RECORDS, SONGPLAYS, STAR_TABLES, USERS
+from playmart.plans import bulk, plays, recovery, staging
+from playmart.schemas import (
+    LINES,
+    LOG_RECORDS,
+    QUARANTINE,
+    RECORD_CORRECTIONS,
+    SONG_RECORDS,
+    SONGPLAYS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+)
 from tests.helpers import Crash, contents, frame, in_one_file, play, rows_of, song, write_tree
 
 # The over-long texts and the bad ids are made up for these tests.
 SONGS = [song(artist_location="x" * 257), song(song_id="S" * 65)]
 EVENTS = [play(), play(user_id="2", first_name="Bo", last_name="z" * 65), play(user_id="guest")]
 TABLES = (*STAR_TABLES, QUARANTINE)
+OTHER_LOADS = (bulk.load_records, plays.load_records)
 
 
 @pytest.fixture
@@ -47,3 +58,36 @@ def test_a_caller_can_correct_records_but_broken_lines_stay(warehouse, tmp_path)
     assert rows_of(warehouse.read(SONGPLAYS), "user_id", "song_id") == [(1, "S1"), (9, "S1")]
     left = rows_of(warehouse.read(QUARANTINE), "line_no", "reason")
     assert left == [(2, "too_long_last_name"), (4, "malformed")]
+
+
+def test_the_newest_usable_correction_of_each_field_counts(spark, loaded):
+    sent = [(3, "user_id", "5"), (3, "user_id", "6"), (3, "level", None), (3, "session_id", "9")]
+    sent += [(2, "last_name", "Short"), (2, "ts", "-1"), (1, "level", "paid")]
+    rows = [(number, "logs", "logs/a.json", *values) for number, values in enumerate(sent)]
+    recovery.reload_corrected(loaded, spark.createDataFrame(rows, RECORD_CORRECTIONS))
+    facts = rows_of(loaded.read(SONGPLAYS), "user_id", "level", "session_id")
+    assert facts == [(1, "free", 1), (6, None, 1)]
+    assert rows_of(loaded.read(QUARANTINE).where("source = 'logs'"), "line_no") == [(2,)]
+
+
+def test_delimited_records_are_reloaded_whatever_their_layout_was(spark, warehouse):
+    texts = [r"FM|7|2020-11-17 08:05:09.25|a\nb", "F|8|soon|x"]
+    lines = frame(spark, LINES, in_one_file({"line": text} for text in texts))
+    bulk.load_delimited(warehouse, lines, ["gender", "user_id", "start_time", "location"])
+    recovery.reload_without_long_text(warehouse)
+    assert rows_of(warehouse.read(SONGPLAYS), "user_id", "location") == [(7, r"a\nb")]
+    assert rows_of(warehouse.read(QUARANTINE), "record") == [(texts[1],)]
+
+
+@pytest.mark.parametrize(
+    "intruder",
+    [lambda warehouse, *_: recovery.reload_without_long_text(warehouse), *OTHER_LOADS],
+    ids=["reload", "bulk load", "plays load"],
+)
+def test_whatever_needs_the_staging_tables_finishes_a_stopped_load(spark, warehouse, intruder):
+    no_songs, events = frame(spark, SONG_RECORDS, []), frame(spark, LOG_RECORDS, in_one_file(EVENTS))
+    bulk.load_records(warehouse, no_songs, events, stop_after=TIME)
+    with pytest.raises(RuntimeError, match="finish it first"):
+        staging.stage(warehouse, songs=bulk.screened_songs(no_songs))
+    intruder(warehouse, no_songs, frame(spark, LOG_RECORDS, in_one_file([play(user_id="2")])))
+    assert rows_of(warehouse.read(SONGPLAYS), "user_id") == [(1,), (2,)]
