@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import is_play
 from playmart.operators.joins import lookup_join
-from playmart.schemas import ARTISTS, QUARANTINE, SONGPLAYS, SONGS, USERS, Table
+from playmart.schemas import ARTISTS, QUARANTINE, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.sources.dataset import read_table, working_warehouse
 from playmart.sources.lines import in_json_file
 from playmart.streaming import live, loads
@@ -48,6 +48,24 @@ def stream_load_songplays(
     return warehouse.appended_since(SONGPLAYS, version)
 
 
+def stream_load_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep time, users and facts current together, and count plays by weekday, hour and level."""
+    warehouse = working_warehouse(spark, data_dir, location, SONGS, ARTISTS)
+    replay(loads.LOAD_STAR, warehouse, read_table(spark, data_dir, "log_records"))
+    return (
+        lookup_join(warehouse.read(SONGPLAYS), warehouse.read(TIME), TIME.key, "inner")
+        .groupBy("weekday", "hour", "user_id")
+        .agg(F.count("*").alias("plays"), F.count("song_id").alias("matched"))
+        .join(warehouse.read(USERS), "user_id")
+        .groupBy("weekday", "hour", "level")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("listeners"),
+            F.sum("matched").alias("matched"),
+        )
+    )
+
+
 def stream_load_catalog(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

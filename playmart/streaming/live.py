@@ -1,24 +1,23 @@
 """Streams that keep live summaries exact, however late or often an event arrives.
 
 A watermark would drop late events, and without one a state store would grow with every event. So
-what has been seen is kept in tables stored by date. A batch reads only the dates that it touches,
-and looks for repeats only at its own instants. The clock bounds how many of those are on time, so
-even on a busy stream a short batch can pick the few rows that concern it without a shuffle.
+what has been seen is kept in tables stored by date and sorted by time. A batch looks up only its
+own hours, instants and users there, and writes only the rows that it changes.
 
 Each stream commits its summary first and what it has seen last. A batch that is repeated after a
 failure therefore still looks new, and the mark on the summary keeps it from counting twice.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.visits import cell, with_visit_no
-from playmart.functions.clock import hour_start, wall_clock
+from playmart.analytics.visits import PAUSE_MINUTES, cell, with_visit_no
+from playmart.functions.clock import HOUR_MS, hour_number, wall_clock
 from playmart.functions.values import is_play
-from playmart.operators.dates import dates_in
+from playmart.operators.dates import on_dates
 from playmart.operators.joins import lookup_join, narrowed
 from playmart.operators.keyed import first_per_key, top_per_key, union_all, unseen
 from playmart.operators.sequences import with_preceding
@@ -55,7 +54,7 @@ DAILY_TOP_SONGS = Table(
 VISITS = Table(
     "visits",
     struct(user_id=BIGINT, started=TIMESTAMP, ended=TIMESTAMP, instants=BIGINT, plays=BIGINT),
-    key=("user_id", "started"),
+    key=("user_id", "ended"),
     dated_by="ended",
 )
 LEVEL_ALERTS = Table(
@@ -63,96 +62,127 @@ LEVEL_ALERTS = Table(
     struct(user_id=BIGINT, changed_at=TIMESTAMP, old_level=TEXT, new_level=TEXT),
     key=("user_id", "changed_at"),
 )
+DAILY_SONG_PLAYS = Table(
+    "daily_song_plays",
+    struct(play_date=DATE, song=TEXT, artist=TEXT, plays=BIGINT),
+    key=("play_date", "song", "artist"),
+    dated_by="play_date",
+)
 
-# What each stream has seen. Resent instants are stored again, so readers merge repeats.
-_INSTANT = {"user_id": BIGINT, "start_time": TIMESTAMP, "played": BOOLEAN}
-_VISITS_SEEN = Table("visits_seen", struct(**_INSTANT), dated_by="start_time")
-_HOURLY_SEEN = Table(
-    "hourly_activity_seen", struct(**_INSTANT, hour_start=TIMESTAMP), dated_by="start_time"
+# What each stream has seen. A view that later proves a play has a second row.
+_INSTANTS = struct(hour=BIGINT, user_id=BIGINT, start_time=TIMESTAMP, played=BOOLEAN)
+_VISITS_SEEN = Table("visits_seen", _INSTANTS, dated_by="start_time")
+_HOURLY_SEEN = Table("hourly_activity_seen", _INSTANTS, dated_by="start_time")
+_HOURLY_USERS = Table(
+    "hourly_users_seen",
+    struct(hour=BIGINT, hour_start=TIMESTAMP, user_id=BIGINT),
+    dated_by="hour_start",
 )
 _CHART_SEEN = Table(
     "daily_top_songs_seen",
-    struct(play_date=DATE, song=TEXT, artist=TEXT, user_id=BIGINT, ts=BIGINT),
-    dated_by="play_date",
+    struct(hour=BIGINT, user_id=BIGINT, start_time=TIMESTAMP, song=TEXT, artist=TEXT),
+    dated_by="start_time",
+)
+_LAST_LEVELS = Table(
+    "level_alerts_seen", struct(user_id=BIGINT, ts=BIGINT, level=TEXT), key=("user_id",)
 )
-_LAST_LEVELS = Table("level_alerts_seen", struct(user_id=BIGINT, ts=BIGINT, level=TEXT))
 
 
 def _instants(records: DataFrame) -> DataFrame:
-    return user_events(records).select("user_id", "start_time", is_play().alias("played"))
+    events = user_events(records).withColumns({"hour": clock_hour(), "played": is_play()})
+    return events.select(_INSTANTS.names)
 
 
 def _count_hours(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> None:
-    """Add to each hour the activities, plays and users that it didn't have yet."""
-    dates, hour = dates_in(instants, "start_time"), hour_start(F.col("start_time"))
-    instants = instants.withColumn("hour_start", hour)
-    gains = (
-        _compared(warehouse, _HOURLY_SEEN, instants, dates)
-        .groupBy(hour.alias("hour_start"))
-        .agg(F.count_if("new_instant").alias("activities"), F.count_if("new_play").alias("plays"))
-    )
-    user_hour = ["user_id", "hour_start"]
-    counted = _seen(warehouse, _HOURLY_SEEN, dates, instants, user_hour)
-    newcomers = unseen(instants.select(user_hour).distinct(), counted, user_hour)
-    newcomers = newcomers.withColumn("users", F.lit(1))
-    both = union_all([warehouse.read(HOURLY_ACTIVITY), gains, newcomers])
-    totals = both.groupBy("hour_start").agg(*_sums("activities", "plays", "users"))
-    warehouse.apply(
-        Change(HOURLY_ACTIVITY, totals, replaces="all"), Change(_HOURLY_SEEN, instants), once=batch
+    """Add to each of the batch's hours the activities, plays and users that it didn't have yet."""
+    if not (hours := _hours_in(instants)):
+        return
+    hour_start, user_hour = wall_clock(F.col("hour") * HOUR_MS), ["user_id", "hour"]
+    counted = _seen(warehouse, _HOURLY_USERS, hours, instants, "user_id")
+    users = unseen(instants.select(user_hour).distinct(), counted, user_hour)
+    newcomers, news = warehouse.write(
+        Change(_HOURLY_USERS, users.withColumn("hour_start", hour_start)),
+        _news(warehouse, _HOURLY_SEEN, hours, instants),
     )
+    stored = warehouse.read(HOURLY_ACTIVITY).withColumn("hour", hour_number(F.col("hour_start")))
+    gains = [
+        stored.where(_is_among(hours)),
+        news.read().selectExpr("hour", "bigint(is_new) AS activities", "bigint(played) AS plays"),
+        newcomers.read().selectExpr("hour", "1L AS users"),
+    ]
+    totals = union_all(gains).groupBy("hour").agg(*_sums("activities", "plays", "users"))
+    totals = totals.withColumn("hour_start", hour_start)
+    warehouse.apply(Change(HOURLY_ACTIVITY, totals, replaces="keys"), once=batch)
+    warehouse.commit(newcomers, news, once=batch)
 
 
 def _song_plays(records: DataFrame) -> DataFrame:
-    plays = named_plays(user_events(records)).withColumn("play_date", F.to_date("start_time"))
+    plays = named_plays(user_events(records)).withColumn("hour", clock_hour())
     return plays.select(_CHART_SEEN.columns)
 
 
 def _rank_songs(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
-    """Count the batch's dates again and merge them into the charts, in which counts only grow.
+    """Add the unseen plays to their songs' counts, and merge those into the charts.
 
-    Only unseen plays are kept, so the stored ones can be counted by the tasks that read them.
+    Counts only grow, so a song that is in neither the old chart nor the batch cannot enter.
     """
-    entry, dates = ["play_date", "song", "artist"], dates_in(plays, "play_date")
-    resent = _seen(warehouse, _CHART_SEEN, dates, plays, ["ts"])
-    new = warehouse.draft(Change(_CHART_SEEN, unseen(plays.distinct(), resent, plays.columns)))
-    of_dates = warehouse.read(_CHART_SEEN, dates).union(new.read())
-    counted = of_dates.groupBy(entry).agg(F.count("*").alias("plays"))
-    both = union_all([warehouse.read(DAILY_TOP_SONGS), counted])
-    tallies = both.groupBy(entry).agg(F.max("plays").alias("plays"))
-    charts = top_per_key(tallies, ["play_date"], [F.desc("plays"), "song", "artist"], CHART_SIZE)
-    warehouse.replace(DAILY_TOP_SONGS, charts, once=batch)
-    warehouse.commit(new)
+    if not (hours := _hours_in(plays)):
+        return
+    entry, dates = list(DAILY_SONG_PLAYS.key), _dates_of(hours)
+    resent = _seen(warehouse, _CHART_SEEN, hours, plays, "start_time")
+    news = warehouse.draft(Change(_CHART_SEEN, unseen(plays.distinct(), resent, plays.columns)))
+    gains = news.read().selectExpr("to_date(start_time) AS play_date", "song", "artist", "1L AS gain")
+
+    stored = narrowed(warehouse.read(DAILY_SONG_PLAYS, dates), gains.select(entry).distinct())
+    counts = union_all([stored, gains]).groupBy(entry).agg(*_sums("plays", "gain")).where("gain > 0")
+    counts = counts.withColumn("plays", F.zeroifnull("plays") + F.col("gain"))
+    tallies = warehouse.draft(Change(DAILY_SONG_PLAYS, counts, replaces="keys"))
+
+    charted = on_dates(warehouse.read(DAILY_TOP_SONGS), "play_date", dates)
+    rivals = union_all([charted, tallies.read()]).groupBy(entry).agg(F.max("plays").alias("plays"))
+    charts = top_per_key(rivals, ["play_date"], [F.desc("plays"), "song", "artist"], CHART_SIZE)
+    warehouse.apply(Change(DAILY_TOP_SONGS, charts, replaces="keys"), once=batch)
+    warehouse.commit(tallies, news, once=batch)
 
 
 def _extend_visits(warehouse: Warehouse, instants: DataFrame, batch: Mark) -> None:
-    """Merge what is new in the batch into the visits that end late enough to be affected."""
-    dates = dates_in(instants, "start_time")
-    if not dates:
+    """Merge what is new into its users' visits, and withdraw those that now end later."""
+    if not (hours := _hours_in(instants)):
         return
-    spans = (
-        _compared(warehouse, _VISITS_SEEN, instants, dates)
-        .where("new_instant OR new_play")
-        .groupBy("user_id", cell(F.col("start_time")))
-        .agg(
-            F.min("start_time").alias("started"),
-            F.max("start_time").alias("ended"),
-            F.count_if("new_instant").alias("instants"),
-            F.count_if("new_play").alias("plays"),
-        )
+    news = warehouse.draft(_news(warehouse, _VISITS_SEEN, hours, instants))
+    spans = news.read().groupBy("user_id", cell(F.col("start_time")).alias("cell")).agg(
+        F.min("start_time").alias("started"),
+        F.max("start_time").alias("ended"),
+        F.count_if("is_new").alias("instants"),
+        F.count_if("played").alias("plays"),
     )
-    reachable = [day for day in warehouse.dates(VISITS) if (dates[0] - day).days <= 1]
-    merged = (
-        with_visit_no(spans.select(VISITS.columns).union(warehouse.read(VISITS, reachable)))
+    changed = (
+        with_visit_no(union_all([spans, _nearby_visits(warehouse, hours, news.read())]))
         .groupBy("user_id", "visit_no")
         .agg(
             F.min("started").alias("started"),
-            F.max("ended").alias("ended"),
+            F.max("ended").alias("new_end"),
+            F.collect_list(F.when(F.isnull("cell"), F.col("ended"))).alias("old_ends"),
+            F.count("cell").alias("new_spans"),
             *_sums("instants", "plays"),
         )
+        .where("new_spans > 0")
+        .withColumn("ended", F.explode(F.array_union("old_ends", F.array("new_end"))))
     )
-    warehouse.apply(
-        Change(VISITS, merged, replaces=reachable), Change(_VISITS_SEEN, instants), once=batch
-    )
+    withdrawn = F.col("ended") < F.col("new_end")
+    warehouse.apply(Change(VISITS, changed, "keys", ("new_end",), withdrawn), once=batch)
+    warehouse.commit(news, once=batch)
+
+
+def _nearby_visits(warehouse: Warehouse, hours: list[int], instants: DataFrame) -> DataFrame:
+    """The stored visits of the instants' users that come within a pause of one of the hours."""
+    [oldest] = _dates_of(hours[:1])
+    later = warehouse.read(VISITS, [d for d in warehouse.dates(VISITS) if (oldest - d).days <= 1])
+    pause = F.expr(f"INTERVAL {PAUSE_MINUTES} MINUTES")
+    reach = hour_number(F.col("started") - pause), hour_number(F.col("ended") + pause)
+    listed = F.expr(f"array({', '.join(map(str, hours))})")
+    own = narrowed(later, instants.select("user_id").distinct())
+    return own.where(F.exists(listed, lambda hour: hour.between(*reach)))
 
 
 def _levels(records: DataFrame) -> DataFrame:
@@ -160,22 +190,25 @@ def _levels(records: DataFrame) -> DataFrame:
 
 
 def _raise_alerts(warehouse: Warehouse, levels: DataFrame, batch: Mark) -> None:
-    """Append the batch's alerts, and keep each user's last accepted event for the next batch.
+    """Append the batch's alerts, and keep its users' last accepted events for later batches.
 
-    That event takes part with a null arrival, which sorts first. Only the few users who then show
-    both levels have their events put in order.
+    Such an event takes part with a null arrival, which sorts first. Only the few users who then
+    show both levels have their events put in order.
     """
-    events = union_all([levels, warehouse.read(_LAST_LEVELS)])
+    stored = narrowed(warehouse.read(_LAST_LEVELS), levels.select("user_id").distinct())
+    events = union_all([levels, stored])
     per_user = events.groupBy("user_id").agg(
         F.max("ts").alias("ts"),
         F.min_by("level", F.struct(-F.col("ts"), *ARRIVAL)).alias("level"),
         (F.min("level") != F.max("level")).alias("both_levels"),
+        F.count("line_no").alias("arrived"),
     )
-    last = warehouse.draft(Change(_LAST_LEVELS, per_user, "all", notes=("both_levels",)))
+    arrived = per_user.where("arrived > 0")
+    last = warehouse.draft(Change(_LAST_LEVELS, arrived, "keys", notes=("both_levels",)))
     changers = last.read().where("both_levels").select("user_id")
     alerts = _level_changes(lookup_join(events, changers, ["user_id"], "left_semi"))
     warehouse.append(LEVEL_ALERTS, alerts, once=batch)
-    warehouse.commit(last)
+    warehouse.commit(last, once=batch)
 
 
 def _level_changes(events: DataFrame) -> DataFrame:
@@ -198,27 +231,41 @@ def _level_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def _hours_in(batch: DataFrame) -> list[int]:
+    """The numbers of the hours that a batch touches: a list no longer than the calendar."""
+    return sorted(row.hour for row in batch.select("hour").distinct().collect())
+
+
+def _dates_of(hours: Sequence[int]) -> list[date]:
+    return sorted({date(1970, 1, 1) + timedelta(hour // 24) for hour in hours})
+
+
+def _is_among(hours: Sequence[int]) -> Column:
+    """A filter on `hour` by which Parquet skips the pages of other hours."""
+    return F.expr(f"hour IN ({', '.join(map(str, hours))})")
+
+
 def _seen(
-    warehouse: Warehouse, table: Table, dates: list[date], batch: DataFrame, keys: Sequence[str]
+    warehouse: Warehouse, table: Table, hours: list[int], batch: DataFrame, key: str
 ) -> DataFrame:
-    """What earlier batches brought on these dates; at least that with the `keys` of this one."""
-    earlier = warehouse.read(table, dates)
+    """What earlier batches brought in these hours; at least that with a `key` of this one."""
+    dates = _dates_of(hours)
+    earlier = warehouse.read(table, dates).where(_is_among(hours))
     if set(dates).isdisjoint(warehouse.dates(table)):
         return earlier
-    return narrowed(earlier, batch.select(*keys).distinct())
+    return narrowed(earlier, batch.select(key).distinct())
 
 
-def _compared(
-    warehouse: Warehouse, table: Table, instants: DataFrame, dates: list[date]
-) -> DataFrame:
-    """The batch's instants and some stored ones, with whether each is new, or newly a play."""
-    seen = _seen(warehouse, table, dates, instants, ["start_time"])
+def _news(warehouse: Warehouse, table: Table, hours: list[int], instants: DataFrame) -> Change:
+    """The instants that are newly `played`, or new altogether, which the note `is_new` tells."""
+    seen = _seen(warehouse, table, hours, instants, "start_time")
     both = union_all([instants, seen.withColumnRenamed("played", "was_played")])
     played, was_played = F.bool_or("played"), F.bool_or("was_played")
-    return both.groupBy("user_id", "start_time").agg(
-        was_played.isNull().alias("new_instant"),
-        (played.eqNullSafe(True) & ~was_played.eqNullSafe(True)).alias("new_play"),
+    compared = both.groupBy("hour", "user_id", "start_time").agg(
+        was_played.isNull().alias("is_new"),
+        (played.eqNullSafe(True) & ~was_played.eqNullSafe(True)).alias("played"),
     )
+    return Change(table, compared.where("is_new OR played"), notes=("is_new",))
 
 
 def _sums(*names: str) -> list[Column]:

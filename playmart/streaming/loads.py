@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from playmart.functions.aggregates import first_arrived, latest
 from playmart.functions.clock import wall_clock
 from playmart.functions.values import is_bad_id, is_play, nan_to_null
+from playmart.operators.joins import narrowed
 from playmart.operators.keyed import upsert
 from playmart.plans import staging, star
 from playmart.schemas import (
@@ -26,6 +26,7 @@ from playmart.schemas import (
 from playmart.sources.events import level_events
 from playmart.sources.json_lines import parse_events
 from playmart.sources.lines import is_empty_object, located, numbered, record_lines, with_serial
+from playmart.storage.scratch import cached
 from playmart.storage.tables import Change, Mark
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import Stream
@@ -33,14 +34,13 @@ from playmart.streaming.runner import Stream
 EVENTS = Table("events", LOG_RECORDS, key=ARRIVAL)
 
 # The user dimension with one more column: when the level was last seen in the stream.
-LIVE_USERS = Table(
-    USERS.name, StructType([*USERS.schema, StructField("level_time", TIMESTAMP)]), USERS.key
-)
+LIVE_USERS = USERS.with_columns(level_time=TIMESTAMP)
 
 _PERSONAL = ("first_name", "last_name", "gender")
 _PLAYED = ("page", "session_id", "location", "user_agent", "song", "artist", "length")
 _USER_RECORDS = subset(LOG_RECORDS, *ARRIVAL, "user_id", "ts", "level", *_PERSONAL)
 _PLAY_RECORDS = subset(LOG_RECORDS, *ARRIVAL, "user_id", "ts", "level", *_PLAYED)
+_STAR_RECORDS = subset(LOG_RECORDS, *_PLAY_RECORDS.names, *_PERSONAL)
 
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
@@ -94,6 +94,17 @@ def _load_songplays(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None
     warehouse.apply(facts, once=batch)
 
 
+def _load_star(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
+    """Add unseen instants, upsert users by their last play, and only then show the new facts."""
+    dates, lookup = star.dates_to_compare(warehouse, plays), star.stored_lookup(warehouse)
+    warehouse.apply(
+        star.new_instants(warehouse, plays, dates, monday_first=True, few_instants=True),
+        _changed_users(warehouse, USERS, star.users_of_plays(plays), ["level"]),
+        star.new_songplays(warehouse, plays, lookup, dates, few_instants=True),
+        once=batch,
+    )
+
+
 def _latest_levels(records: DataFrame) -> DataFrame:
     """Per user, the first names that arrived and the newest level by event time.
 
@@ -113,9 +124,22 @@ def _latest_levels(records: DataFrame) -> DataFrame:
 
 def _upsert_users(warehouse: Warehouse, changed: DataFrame, batch: Mark) -> None:
     """Merge the changed users in. A repeated batch is merged again, as its state must be saved."""
-    stored, update = warehouse.read(LIVE_USERS), ["level", "level_time"]
-    merged = upsert(stored, changed, USERS.key, update, newest_by="level_time")
-    warehouse.replace(LIVE_USERS, merged)
+    with cached(changed):
+        users = _changed_users(warehouse, LIVE_USERS, changed, ["level", "level_time"], "level_time")
+        warehouse.commit(warehouse.draft(users), once=batch)
+
+
+def _changed_users(
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    update: list[str],
+    newest_by: str | None = None,
+) -> Change:
+    """The users whom an upsert inserts or updates. No others are written."""
+    stored = narrowed(warehouse.read(table), changes.select(*table.key))
+    merged = upsert(stored, changes, table.key, update, newest_by)
+    return Change(table, merged.where("action != 'unchanged'"), replaces="keys")
 
 
 INGEST_FILES = Stream(
@@ -124,5 +148,6 @@ INGEST_FILES = Stream(
 INGEST_LINES = Stream("ingest_lines", LINES, _ingest_lines, prepare=_parsed_lines)
 LOAD_CATALOG = Stream("load_catalog", SONG_RECORDS, _load_catalog, prepare=_songs)
 LOAD_SONGPLAYS = Stream("load_songplays", _PLAY_RECORDS, _load_songplays, prepare=_plays)
+LOAD_STAR = Stream("load_star", _STAR_RECORDS, _load_star, prepare=_plays)
 UPSERT_USERS = Stream("upsert_users", _USER_RECORDS, _upsert_users, prepare=_latest_levels)
-STREAMS = (INGEST_FILES, INGEST_LINES, LOAD_CATALOG, LOAD_SONGPLAYS, UPSERT_USERS)
+STREAMS = (INGEST_FILES, INGEST_LINES, LOAD_CATALOG, LOAD_SONGPLAYS, LOAD_STAR, UPSERT_USERS)

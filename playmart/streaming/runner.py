@@ -1,5 +1,6 @@
 """Running a stream on a landing folder, and replaying a stored delivery through one."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from playmart.sources.hidden_files import hidden_files
 from playmart.storage.files import Folder
 from playmart.storage.tables import Mark
 from playmart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _SAMPLED_PATHS = 1000
 
 
@@ -38,13 +42,25 @@ def start(
     landing: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    merge: bool = True,
 ) -> StreamingQuery:
     """Start or resume a stream on the files that arrive, in order, at any depth of `landing`.
 
     It polls at the interval `every`, such as "1 minute", or else stops once it has caught up.
     With `files_per_batch`, a backlog is worked off in steps, the oldest files first, so that a
-    failure costs one step only.
+    failure costs one step only. With `merge`, it merges the small folders of its tables as they
+    pile up. Spark's streams skip names that begin with `_` or a dot; those that are there at the
+    start are logged.
     """
+
+    def apply(rows: DataFrame, number: int) -> None:
+        stream.apply(warehouse, rows, (stream.name, number))
+        for table in warehouse.tables().values() if merge else ():
+            if warehouse.has_mark(table, (stream.name, number)):
+                warehouse.merge_small_writes(table)
+
+    for path in hidden_files(warehouse.spark, landing):
+        logger.warning("%s skips %s for its hidden name; rename or batch-load it", stream.name, path)
     reader = warehouse.spark.readStream.format(stream.file_format).schema(stream.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -52,7 +68,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         arrivals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: stream.apply(warehouse, batch, (stream.name, number)))
+        .foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.stream_path(stream.name)}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -66,16 +82,20 @@ def replay(stream: Stream, warehouse: Warehouse, rows: DataFrame, waves: int = 2
     a landing folder in `waves`. After each, the stream resumes from its checkpoint, catches up and
     stops. Called again, a replay carries on with the same delivery or adds another.
     """
-    landing = Folder(warehouse.spark, warehouse.stream_path(stream.name)) / "landing"
+    folder = Folder(warehouse.spark, warehouse.stream_path(stream.name))
+    landing = folder / "landing"
+    landing.create()
     bounds = _wave_bounds(rows, waves)
     delivery = uuid.uuid5(uuid.NAMESPACE_URL, repr([sorted(rows.inputFiles()), bounds])).hex
     for number, (first, end) in enumerate(zip(["", *bounds], [*bounds, None])):
-        folder = landing / f"{delivery}-wave-{number}"
-        if not folder.names("_SUCCESS"):
+        if not landing.has(name := f"{delivery}-wave-{number}"):
             wave = rows.where(F.col("file_path") >= first)
             wave = wave if end is None else wave.where(F.col("file_path") < end)
-            wave.select(stream.schema.names).write.mode("append").parquet(folder.path)
-        start(stream, warehouse, landing.path).awaitTermination()
+            # The stream sees a wave only once it is whole.
+            draft = f"draft-{uuid.uuid4().hex}"
+            wave.select(stream.schema.names).write.parquet((folder / draft).path)
+            folder.rename(draft, f"landing/{name}")
+        start(stream, warehouse, landing.path, merge=False).awaitTermination()
 
 
 def _wave_bounds(rows: DataFrame, waves: int) -> list[str]:

@@ -1,11 +1,18 @@
 """Batch boundaries, late events and crashes don't change what a stream leaves behind."""
 
+from itertools import count
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.schemas import ARTISTS, LOG_RECORDS, QUARANTINE, SONGPLAYS, SONGS, USERS
+from playmart.analytics import reports
+from playmart.schemas import ARTISTS, LOG_RECORDS, QUARANTINE, SONGPLAYS, SONGS, TIME, USERS
 from playmart.session import side_by_side
 from playmart.sources.dataset import read_table, working_warehouse
+from playmart.storage import tables
+from playmart.storage.files import Folder
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import live, loads, raw_files, runner
 from tests.helpers import (
@@ -29,10 +36,11 @@ from tests.helpers import (
 @pytest.fixture
 def feed(spark, warehouse, tmp_path):
     """A function that lands each list of records as a file, and lets a stream catch up on it."""
+    numbers = count()
 
     def run(stream: runner.Stream, *files: list[dict]) -> None:
         landing = str(tmp_path / "landing")
-        for number, records in enumerate(files):
+        for records, number in zip(files, numbers):
             rows = frame(spark, LOG_RECORDS, in_one_file(records, f"{number}.json"))
             rows.write.parquet(f"{landing}/{number}")
             runner.start(stream, warehouse, landing).awaitTermination()
@@ -46,6 +54,7 @@ def feed(spark, warehouse, tmp_path):
         (loads.INGEST_LINES, "log_lines", "events"),
         (loads.LOAD_CATALOG, "song_records", "songs"),
         (loads.LOAD_SONGPLAYS, "log_records", "songplays"),
+        (loads.LOAD_STAR, "log_records", "songplays"),
         (loads.UPSERT_USERS, "log_records", "users"),
         (live.COUNT_HOURS, "log_records", "hourly_activity_seen"),
         (live.RANK_SONGS, "log_records", "daily_top_songs_seen"),
@@ -65,8 +74,8 @@ def test_three_batches_with_a_crash_in_the_second_end_like_one_batch(
         side_by_side(spark, lambda run: runner.replay(stream, *run), runs)
     runner.replay(stream, broken, rows, waves=3)
 
-    tables = [table for name, table in unbroken.tables().items() if not name.endswith("_seen")]
-    assert contents(broken, tables) == contents(unbroken, tables)
+    results = [table for name, table in unbroken.tables().items() if not name.endswith("_seen")]
+    assert contents(broken, results) == contents(unbroken, results)
 
 
 def test_each_delivery_is_replayed_once_into_a_kept_warehouse(spark, warehouse, tmp_path):
@@ -170,3 +179,46 @@ def test_a_late_event_undoes_neither_a_level_nor_a_name(warehouse, feed):
     newer, older = play(level="PAID", last_name="First"), play(ts=NOON - 1, last_name="Second")
     feed(loads.UPSERT_USERS, [newer], [older])
     assert rows_of(warehouse.read(USERS), "user_id", "last_name", "level") == [(1, "First", "paid")]
+
+
+@pytest.mark.parametrize(
+    "stream", [loads.LOAD_STAR, loads.UPSERT_USERS, *live.STREAMS], ids=lambda stream: stream.name
+)
+def test_a_late_event_writes_few_rows_however_long_the_history_is(warehouse, feed, stream):
+    def rows_on_disk() -> int:
+        files = Path(warehouse.location).glob("*/[a-z]*/**/*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    days, users = range(25), map(str, range(1, 61))
+    feed(stream, [play(user_id=user, song=user, ts=NOON + n * DAY) for user in users for n in days])
+    before = rows_on_disk()
+    feed(stream, [play(ts=NOON + MINUTE, level="paid")])
+    assert rows_on_disk() - before <= 3 + (live.CHART_SIZE if stream is live.RANK_SONGS else 0)
+
+
+def test_streamed_plays_reach_the_hourly_report_and_their_folders_are_merged(
+    warehouse, feed, monkeypatch
+):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 2)
+    feed(loads.LOAD_STAR, [play(), play(user_id="2")], [play(ts=NOON + HOUR, level="paid")])
+    hours = reports.activity_by(warehouse.read(SONGPLAYS), warehouse.read(TIME), "hour")
+    assert rows_of(hours, "hour", "users") == [(12, 2), (13, 1)]
+    assert rows_of(warehouse.read(USERS), "level") == [("free",), ("paid",)]
+    assert warehouse.scattered_dates(SONGPLAYS) == warehouse.scattered_dates(TIME) == []
+
+
+def test_a_wave_that_was_not_landed_whole_is_never_read(spark, warehouse, tmp_path, monkeypatch):
+    data_dir = write_dataset(tmp_path / "data", log_lines=in_one_file([{"line": json_line(play())}]))
+    lines = read_table(spark, data_dir, "log_lines")
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(Folder, "rename")
+        runner.replay(loads.INGEST_LINES, warehouse, lines)
+    runner.replay(loads.INGEST_LINES, warehouse, lines)
+    assert warehouse.read(loads.EVENTS).count() == 1
+
+
+def test_a_stream_reports_the_files_that_it_cannot_see(warehouse, tmp_path, caplog):
+    landing = write_tree(tmp_path / "logs", {"_late/a.json": [play()], "_SUCCESS": []})
+    runner.start(loads.INGEST_FILES, warehouse, landing).awaitTermination()
+    [warning] = [record for record in caplog.records if record.name == runner.__name__]
+    assert "_late/a.json for its hidden name" in warning.getMessage()
