@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.analytics import (
     audience,
     charts,
+    clients,
     licensing,
     relations,
     reports,
@@ -95,6 +96,11 @@ def preview_plays(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
     )
 
 
+def client_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app, version and platform with its use, and how often its requests fail."""
+    return clients.error_rates(_log(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app session's span, events, plays, music time and last page."""
     return sessions.summaries(_log(spark, data_dir))

@@ -8,7 +8,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import bulk, maintenance, plays, recovery, report_tallies, staging, star
+from playmart.plans import (
+    bulk,
+    erasure,
+    export,
+    maintenance,
+    plays,
+    recovery,
+    report_tallies,
+    song_merging,
+    staging,
+    star,
+)
 from playmart.quality import comparison, constraints
 from playmart.registry import JOBS
 from playmart.schemas import Table
@@ -53,7 +64,7 @@ def _finish_load(args: argparse.Namespace) -> None:
 
 
 def _plays_load(args: argparse.Namespace) -> None:
-    """Load the song and log files that are not loaded yet, keeping only the plays."""
+    """Load the song and log files that are new or have changed, keeping only the plays."""
     options = plays.PlaysOptions(args.files_per_commit, on_violation=args.on_violation)
     plays.load_folders(_warehouse(args), args.songs, args.logs, options)
 
@@ -77,8 +88,12 @@ def _quarantine(args: argparse.Namespace) -> DataFrame:
 
 
 def _reload(args: argparse.Namespace) -> DataFrame:
-    """Bulk-load the records quarantined for over-long text without it, and count those left."""
-    recovery.reload_without_long_text(_warehouse(args), args.zone)
+    """Bulk-load quarantined records, corrected or without over-long text; count those left."""
+    if args.corrections:
+        corrections = _session().read.parquet(args.corrections)
+        recovery.reload_corrected(_warehouse(args), corrections, args.zone)
+    else:
+        recovery.reload_without_long_text(_warehouse(args), args.zone)
     return _quarantine(args)
 
 
@@ -115,6 +130,24 @@ def _export(args: argparse.Namespace) -> None:
     write_delimited(_warehouse(args).read(_table(args), args.dates), args.folder)
 
 
+def _export_star(args: argparse.Namespace) -> None:
+    """Write the five star tables as plain Parquet folders, and list earlier ones set aside."""
+    for folder in export.export_star(_warehouse(args), args.folder):
+        print(folder)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase users from every table, and list the superseded folders that may still hold them."""
+    user_ids = _session().read.csv(args.users, "user_id bigint", mode="FAILFAST")
+    for folder in erasure.erase(_warehouse(args), user_ids):
+        print(folder)
+
+
+def _merge_songs(args: argparse.Namespace) -> DataFrame:
+    """Merge the songs that are one recording, and move their plays to the id that stays."""
+    return song_merging.merge_songs(_warehouse(args)).orderBy("song_id")
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the warehouse's folders that no table uses any more."""
     for folder in _warehouse(args).unused_folders():
@@ -231,14 +264,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_delimited_load, target, delimited, strict)
     command(_manifest, target, folders)
     command(_quarantine, target)
-    command(_reload, target, clock)
+    command(_reload, target, clock).add_argument("--corrections", help="a Parquet table of them")
     command(_compare, target).add_argument("second", help="the other warehouse's folder")
     command(_check, target, period)
     command(_compact, target, period)
     command(_merge_files, target).add_argument("table")
-    export = command(_export, target, period)
-    export.add_argument("table")
-    export.add_argument("folder")
+    command(_merge_songs, target)
+    command(_erase, target).add_argument("users", help="a text file with one user id per line")
+    as_text = command(_export, target, period)
+    as_text.add_argument("table")
+    as_text.add_argument("folder")
+    command(_export_star, target).add_argument("folder")
     command(_unused, target)
     command(_report, target, period)
     sql = command(_sql, target)

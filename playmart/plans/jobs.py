@@ -3,7 +3,10 @@
 Each writes to the warehouse at `location`, or to a scratch one, and never to the dataset.
 """
 
+import logging
 from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +20,13 @@ from playmart.plans import (
     bulk,
     catalog,
     daily_activity,
+    erasure,
+    export,
     maintenance,
     plays,
     recovery,
     report_tallies,
+    song_merging,
     staging,
     star,
 )
@@ -43,6 +49,8 @@ from playmart.storage.scratch import scratch_path
 from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def reset_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Drop and recreate a warehouse, and show each table's columns and rows before and after."""
@@ -174,19 +182,21 @@ def quarantine_by_reason(
 ) -> DataFrame:
     """Stage a delivery, and count its quarantined records by reason, with the first of each."""
     warehouse = working_warehouse(spark, data_dir, location)
-    bulk.stage(warehouse, *_delivery(spark, data_dir))
+    songs, logs = _delivery(spark, data_dir)
+    staging.stage(warehouse, songs=bulk.screened_songs(songs), logs=bulk.screened_events(logs))
     return staging.quarantine_summary(warehouse)
 
 
 def reload_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bulk-load a delivery, reload the records that only had over-long text, and count them."""
-    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
-    bulk.load_records(warehouse, *_delivery(spark, data_dir))
-    before = staging.quarantine_summary(warehouse).select("source", "reason", "records")
-    recovery.reload_without_long_text(warehouse)
-    after = staging.quarantine_summary(warehouse).selectExpr("source", "reason", "records AS kept")
-    released = (F.col("records") - F.zeroifnull("kept")).alias("released")
-    return before.join(after, ["source", "reason"], "left").select(*before.columns, released)
+    return _released(spark, data_dir, location, recovery.reload_without_long_text)
+
+
+def reload_corrected(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Bulk-load a delivery, reload the records that later corrections mend, and count them."""
+    corrections = read_table(spark, data_dir, "record_corrections")
+    reload = partial(recovery.reload_corrected, corrections=corrections)
+    return _released(spark, data_dir, location, reload)
 
 
 def load_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -242,7 +252,7 @@ def upsert_users_level(
     warehouse = working_warehouse(spark, data_dir, location, USERS)
     played = staging.event_rows(read_table(spark, data_dir, "log_records").where(is_play()))
     [merged] = warehouse.apply(star.updated_users(warehouse, played))
-    return merged.read()
+    return merged.read().drop("level_file")
 
 
 def lookup_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +330,60 @@ def publish_wide_songplays(
     return warehouse.publish("wide_songplays", maintenance.wide_songplays(warehouse), "start_time")
 
 
+def export_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Export the star as plain Parquet, again without exact copies of facts, and read it back."""
+    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
+    folder = folder or scratch_path(spark, "export")
+    export.export_star(warehouse, folder)
+    warehouse.replace(SONGPLAYS, warehouse.read(SONGPLAYS).distinct())
+    export.export_star(warehouse, folder)
+    return union_all(
+        export.read_export(spark, folder, name).select(F.lit(name).alias("table_name"), "*")
+        for name in ("songplays", "time", "users", "songs", "artists")
+    )
+
+
+def erase_users(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cutoff: datetime = datetime(2020, 12, 1),
+) -> DataFrame:
+    """Erase the users who are inactive since the cutoff, and count rows per table and date."""
+    tables = SONGPLAYS, TIME, USERS
+    warehouse = working_warehouse(spark, data_dir, location, *tables)
+
+    def rows_now(is_after: bool) -> DataFrame:
+        named = (warehouse.read(t).withColumn("table_name", F.lit(t.name)) for t in tables)
+        return union_all(named).withColumn("is_after", F.lit(is_after))
+
+    before, log = rows_now(False), read_table(spark, data_dir, "log_records")
+    for folder in erasure.erase(warehouse, erasure.inactive_users(warehouse, log, cutoff)):
+        logger.info("Superseded, and may still hold erased rows: %s", folder)
+    return (
+        before.union(rows_now(True))
+        .groupBy("table_name", F.to_date("start_time").alias("event_date"))
+        .agg(
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
+        )
+    )
+
+
+def merge_duplicate_songs(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Merge the songs that are one recording, and count the facts that each removed id passed on."""
+    warehouse = working_warehouse(spark, data_dir, location, SONGPLAYS, SONGS)
+    before = warehouse.read(SONGPLAYS).groupBy("song_id").count().toDF("song_id", "facts_moved")
+    moves = song_merging.merge_songs(warehouse)
+    after = warehouse.read(SONGPLAYS).groupBy("song_id").count().toDF("kept_song_id", "facts_after")
+    counted = moves.join(before, "song_id", "left").join(after, "kept_song_id", "left")
+    return counted.select(*moves.columns, "facts_moved", "facts_after").fillna(0)
+
+
 def _delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "song_records", "log_records")
 
@@ -333,6 +397,19 @@ def _facts_added(
     return warehouse.appended_since(SONGPLAYS, version)
 
 
+def _released(
+    spark: SparkSession, data_dir: str, location: str | None, reload: Callable[[Warehouse], None]
+) -> DataFrame:
+    """Per source and reason, the records that a load quarantines and those that `reload` frees."""
+    warehouse = working_warehouse(spark, data_dir, location, *STAR_TABLES)
+    bulk.load_records(warehouse, *_delivery(spark, data_dir))
+    before = staging.quarantine_summary(warehouse).select("source", "reason", "records")
+    reload(warehouse)
+    after = staging.quarantine_summary(warehouse).selectExpr("source", "reason", "records AS kept")
+    released = (F.col("records") - F.zeroifnull("kept")).alias("released")
+    return before.join(after, ["source", "reason"], "left").select(*before.columns, released)
+
+
 def _load_catalog_table(
     spark: SparkSession,
     data_dir: str,

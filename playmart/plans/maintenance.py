@@ -1,6 +1,6 @@
 """Upkeep of a loaded star schema: repairs, late song ids and a wide copy for analysts."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -63,6 +63,21 @@ def merge_files(warehouse: Warehouse, table: Table) -> None:
         warehouse.apply(Change(table, warehouse.read(table, dates), replaces=dates))
 
 
+def rewrite(
+    warehouse: Warehouse,
+    table: Table,
+    affected: DataFrame,
+    revised: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace a table's rows by `revised` ones; if it can, only on the dates of those `affected`."""
+    dates = None
+    if warehouse.is_stored_by_date(table):
+        days = [day for (day,) in affected.select(F.to_date(table.dated_by)).distinct().collect()]
+        dates = None if None in days else days
+    if dates != [] and not warehouse.is_unwritten(table):
+        warehouse.apply(Change(table, revised(warehouse.read(table, dates)), dates or "all"))
+
+
 def backfill(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
     """Give ids to stored plays whose song is among the staging rows `songs`; return those facts.
 

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to the reports."""
 
+import re
+
 import pytest
 
 from playmart.cli import main
@@ -50,8 +52,9 @@ def test_reports_and_upkeep_keep_to_their_dates(run_command, tmp_path):
     assert "top_songs|1|Title|Band|2" in run_command("report", "--dates", "2020-11-02..2020-11-09")
     run_command("merge-files", "songplays")
     # The first load's facts of its first date stay where they are.
-    unused = [folder.split("/")[-2] for folder in run_command("unused")]
-    assert unused == ["songplays", "staging_events", "staging_songs"]
+    unused = [re.sub(r".*/database-0001/|/batch=\w+", "", path) for path in run_command("unused")]
+    replaced = ["songplays", "songplays/event_date=2020-11-02", "staging_events", "staging_songs"]
+    assert sorted(unused) == replaced
     assert run_command("compact", "--dates", "2020-11-01")[1:] == ["2020-11-01|1|0|0|1"]
     assert "top_songs|1|Title|Band|3" in run_command("report")
 
@@ -63,6 +66,16 @@ def test_a_reload_shows_in_a_comparison(run_command, tmp_path):
     assert "users|level|2|0|0|0" in run_command("compare", str(tmp_path / "nothing"))
 
 
+def test_songs_are_merged_users_erased_and_the_star_exported(spark, run_command, folders, tmp_path):
+    write_tree(tmp_path / "songs", {"_late/b.json": [song(song_id="S0")]})
+    run_command("bulk-load", *folders)
+    assert run_command("merge-songs")[1:] == ["S1|S0"]
+    assert run_command("erase", write_tree(tmp_path / "requests", {"users.txt": ["1"]}))
+    run_command("export-star", str(tmp_path / "star"))
+    counts = [spark.read.parquet(f"{tmp_path}/star/{name}").count() for name in ("songs", "time")]
+    assert counts == [1, 0]
+
+
 def test_a_strict_load_exits_with_the_reasons(run_command, folders):
     with pytest.raises(SystemExit, match="1 malformed in logs"):
         run_command("plays-load", *folders, "--on-violation", "raise")
