@@ -17,13 +17,17 @@ from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key
 from playmart.storage.scratch import materialize
 
+# A gain in modularity that the order of summing alone could make.
+_ROUNDING_ERROR = 1e-12
+
 
 class Communities(NamedTuple):
-    """The `label` of each listener and of each artist, and how well the labels fit the graph."""
+    """The `label` of each listener and of each artist, how well they fit, and the sweeps taken."""
 
     listeners: DataFrame
     artists: DataFrame
     modularity: float
+    sweeps: int
 
 
 def listening_graph(log_records: DataFrame) -> DataFrame:
@@ -42,15 +46,23 @@ def listening_graph(log_records: DataFrame) -> DataFrame:
     return materialize(graph, "listening-graph")
 
 
-def spread_labels(graph: DataFrame, max_sweeps: int = 10, min_gain: float = 0.02) -> Communities:
-    """Spread labels until a sweep gains too little modularity. Artists start with their names."""
+def spread_labels(graph: DataFrame) -> Communities:
+    """Spread labels for as long as modularity rises. Artists start with their names."""
     artists = graph.select("artist", F.col("artist").alias("label"), "artist_weight").distinct()
-    found = _sweep(graph, artists)
-    for _ in range(max_sweeps - 1):
-        earlier, found = found, _sweep(graph, found.artists)
-        if found.modularity - earlier.modularity < min_gain:
-            break
-    return found
+    best = sweep(graph, artists)
+    while True:
+        found = sweep(graph, best.artists, best.sweeps)
+        if found.modularity <= best.modularity + _ROUNDING_ERROR:
+            return best
+        best = found
+
+
+def sweep(graph: DataFrame, artists: DataFrame, earlier_sweeps: int = 0) -> Communities:
+    """Relabel the listeners from the labels of the `artists`, and then those from the listeners."""
+    listeners = _relabel(graph, "user_id", "artist", artists)
+    artists = _relabel(graph, "artist", "user_id", listeners)
+    modularity = artists.agg(F.sum("excess")).first()[0] or 0.0
+    return Communities(listeners, artists, modularity, earlier_sweeps + 1)
 
 
 def members(found: Communities) -> DataFrame:
@@ -70,12 +82,6 @@ def members(found: Communities) -> DataFrame:
     )
 
 
-def _sweep(graph: DataFrame, artists: DataFrame) -> Communities:
-    listeners = _relabel(graph, "user_id", "artist", artists)
-    artists = _relabel(graph, "artist", "user_id", listeners)
-    return Communities(listeners, artists, artists.agg(F.sum("excess")).first()[0] or 0.0)
-
-
 def _relabel(graph: DataFrame, side: str, other: str, others: DataFrame) -> DataFrame:
     """Give each member of one side the best of its neighbours' labels."""
     weight = F.col(f"{side}_weight")

@@ -23,18 +23,24 @@ def hourly_forecast(
 
     The forecast is the mean of that hour of the week, with older weeks counting less. A few weeks
     are noisy evidence, so it is drawn toward the mean of that hour of the day, which weighs as much
-    as `prior_weeks`. The baseline is the plain mean of all earlier hours.
+    as `prior_weeks`. It learns from the hours since the last silence of more than a week, so a
+    stray old event changes nothing. The baseline is the mean of all hours since the first event.
     """
     start, past_the_hour = divmod(epoch_millis(cutoff), HOUR_MS)
     if past_the_hour:
         raise ValueError("The cutoff must be the beginning of a clock hour")
     activities = user_events(log_records).select("user_id", "ts").distinct()
     counts = materialize(activities.groupBy(clock_hour().alias("hour")).count(), "hourly-counts")
-    first = counts.agg(F.least(F.min("hour"), F.lit(start))).first()[0]
+    hour, count, earlier = F.col("hour"), F.col("count"), counts.where(F.col("hour") < start)
+    # This window sees one row per active hour of the calendar.
+    continues = hour - F.lag(hour).over(Window.orderBy(hour)) <= WEEK_HOURS
+    first, baseline = earlier.withColumn("continues", continues).agg(
+        F.coalesce(F.max(F.when(~F.col("continues").eqNullSafe(True), hour)), F.lit(start)),
+        F.zeroifnull(F.sum(count) / (start - F.min(hour))),
+    ).first()
     every_hour = log_records.sparkSession.range(first, start + hours).toDF("hour")
     series = every_hour.join(counts, "hour", "left").fillna(0)
 
-    hour, count = F.col("hour"), F.col("count")
     weight = F.when(hour < start, F.pow(0.5, (start - hour) / (half_life_weeks * WEEK_HOURS)))
 
     def total(value: Column, period: int) -> Column:
@@ -44,7 +50,6 @@ def hourly_forecast(
     forecast = (total(weight * count, WEEK_HOURS) + prior_weeks * daily_mean) / (
         total(weight, WEEK_HOURS) + prior_weeks
     )
-    baseline = series.where(hour < start).agg(F.zeroifnull(F.avg("count"))).scalar()
     return (
         series.withColumn("forecast", forecast)
         .where(hour >= start)
@@ -52,7 +57,7 @@ def hourly_forecast(
             wall_clock(hour * HOUR_MS).alias("hour_start"),
             "forecast",
             count.alias("actual"),
-            baseline.alias("baseline"),
+            F.lit(baseline).alias("baseline"),
         )
     )
 

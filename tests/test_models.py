@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_millis
-from playmart.ml import embeddings, forecast, jobs, propensity, recommend
+from playmart.ml import communities, embeddings, forecast, jobs, propensity, recommend
+from playmart.operators.neighbours import RECALL, nearest_neighbours
 from playmart.schemas import LOG_RECORDS
 from playmart.sources.dataset import read_table
+from playmart.storage.scratch import materialize
 from tests.helpers import (
     DAY,
     HOUR,
@@ -179,10 +181,13 @@ def test_the_forecast_beats_a_constant_on_the_later_week(spark, large, warehouse
     assert errors["forecast_error"] <= 0.85 * errors["baseline_error"]
 
 
-def test_the_forecast_repeats_a_daily_rhythm_and_ignores_what_follows(spark):
+@pytest.mark.parametrize("strays", [[], [play(ts=0)]], ids=["clean", "with an event of 1970"])
+def test_the_forecast_repeats_a_daily_rhythm_and_ignores_what_follows(spark, strays):
     earlier = [play(ts=NOON + day * DAY, user_id=user) for day in range(14) for user in "1223"]
-    log = frame(spark, LOG_RECORDS, [*earlier, play(ts=NOON + 14 * DAY + HOUR), play(ts=None)])
-    hours = rows_of(forecast.hourly_forecast(log, at(NOON + 14 * DAY)))
+    cutoff = NOON + 14 * DAY
+    log = frame(spark, LOG_RECORDS, [*strays, *earlier, play(ts=cutoff + HOUR), play(ts=None)])
+    hours = rows_of(forecast.hourly_forecast(log, at(cutoff)))
+    assert hours[0][3] == pytest.approx(43 / (cutoff / HOUR) if strays else 3 / 24)
     assert [row[1] for row in hours] == pytest.approx([3, *[0] * 23] * 7)
     assert [row[2] for row in hours] == [0, 1, *[0] * 166]
 
@@ -209,7 +214,23 @@ def test_the_nearest_songs_are_of_the_same_genre(spark, three_genres):
     assert np.mean([artist[0] == other[0] for artist, other in near]) > 0.95
 
 
-def test_the_nearest_songs_predict_later_sessions_better_than_the_hits(spark, usual):
+@pytest.fixture(scope="module")
+def early_vectors(spark, usual):
+    earlier = read_table(spark, usual, "log_records").where(F.col("ts") < epoch_millis(CUTOFF))
+    return materialize(embeddings.song_vectors(earlier), "vectors")
+
+
+@pytest.mark.parametrize("cells", [4, 300])
+def test_the_search_keeps_its_recall_on_learned_vectors(early_vectors, cells):
+    ids, vectors = map(np.array, zip(*rows_of(early_vectors, "id", "vector")))
+    tenth_best = dict(zip(ids, np.sort(vectors @ vectors.T - 9 * np.eye(len(ids)))[:, -10]))
+    found = nearest_neighbours(early_vectors, 10, cells=cells)
+    hits = sum(cosine > tenth_best[n] - 1e-6 for n, cosine in rows_of(found.rows, "id", "similarity"))
+    assert RECALL <= hits / (10 * len(ids)) == pytest.approx(found.recall, abs=0.01)
+    assert cells < 100 or found.probes < cells / 2
+
+
+def test_the_nearest_songs_predict_later_sessions_better_than_the_hits(usual, early_vectors):
     steps = f"""
         SELECT ts < {epoch_millis(CUTOFF)}, song, artist, lead(song) OVER w, lead(artist) OVER w
         FROM {USER_RECORDS} WHERE page = 'NextSong' AND song <> '' AND session_id IS NOT NULL
@@ -218,8 +239,7 @@ def test_the_nearest_songs_predict_later_sessions_better_than_the_hits(spark, us
     rows = rows_of(run_sql(usual, steps))
     hits = dict(Counter(row[1:3] for row in rows if row[0]).most_common(10))
     later = [row[1:] for row in rows if row[0] is False and row[1:3] != row[3:]]
-    earlier = read_table(spark, usual, "log_records").where(F.col("ts") < epoch_millis(CUTOFF))
-    nearest = embeddings.nearest_songs(embeddings.song_vectors(earlier))
+    nearest = embeddings.nearest_songs(early_vectors).rows
     near = set(rows_of(nearest, "song", "artist", "near_song", "near_artist"))
     assert sum(step in near for step in later) > 1.5 * sum(step[2:] in hits for step in later)
 
@@ -234,6 +254,13 @@ def test_communities_do_not_mix_genres(spark, three_genres, warehouse):
     assert metrics(warehouse, "listener_communities")["modularity"] > 0.5
 
 
+def test_labels_spread_until_one_more_sweep_gains_nothing(spark, usual):
+    graph = communities.listening_graph(read_table(spark, usual, "log_records"))
+    found = communities.spread_labels(graph)
+    assert found.sweeps > 2
+    assert communities.sweep(graph, found.artists).modularity == pytest.approx(found.modularity)
+
+
 def test_only_the_bot_is_an_unusual_account(spark, three_genres):
     accounts = jobs.detect_unusual_accounts(spark, three_genres)
     found = rows_of(accounts, "score", "user_id", "unusual")

@@ -93,12 +93,12 @@ def vectors() -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize(("cell_size", "least_recall"), [(200, 1.0), (20, 0.95)])
-def test_nearest_neighbours_are_found(spark, vectors, cell_size, least_recall):
+@pytest.mark.parametrize(("cells", "least_recall"), [(3, 1.0), (30, 0.95)])
+def test_nearest_neighbours_are_found(spark, vectors, cells, least_recall):
     cosines = vectors @ vectors.T - 9 * np.eye(len(vectors))
     nearest = np.argsort(-cosines, axis=1)[:, :5]
     frame = spark.createDataFrame(enumerate(vectors.tolist()), "id long, vector array<double>")
-    found = rows_of(nearest_neighbours(frame, 5, cell_size=cell_size, tile_size=100))
+    found = rows_of(nearest_neighbours(frame, 5, least_recall, cells, tile_size=100).rows)
     assert [row[:2] for row in found] == [(n, k) for n in range(600) for k in range(1, 6)]
     assert [row[3] for row in found] == pytest.approx([cosines[r[0], r[2]] for r in found], 1e-5)
     assert np.mean([other in nearest[n] for n, _, other, _ in found]) >= least_recall
