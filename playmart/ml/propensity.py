@@ -41,20 +41,12 @@ def churn_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
 def upgrade_scores(log_records: DataFrame, cutoff: datetime) -> DataFrame:
     """(user_id, score, upgraded) for the users who were seen as free and never as paid.
 
-    Upgrades are rare, so the model is kept small. It asks how keen a user is: how often they open
-    the upgrade page, and how many sessions they have already spent without paying. And it asks how
-    many more chances they will have: their pace, and how many sessions they have lately missed.
+    Upgrades are rare, so the model is kept small: how often a user opens the upgrade page, and how
+    long they have been away. On earlier dates, further features only added noise.
     """
     users = _snapshots(log_records, cutoff).where(F.col("was_free") & ~F.col("was_paid"))
-    # The constants damp each rate, so that a user with little history starts near the usual one.
-    sessions_per_day = (F.col("sessions") + 1) / (F.col("known_days") + 6)
-    features = [
-        F.log((F.col("upgrade_views") + 1) / (F.col("events") + 30)),
-        F.log(F.col("sessions") + 10),
-        F.col("upgrade_submits") > 0,
-        F.log(sessions_per_day),
-        F.log1p(F.col("idle_days") * sessions_per_day),
-    ]
+    # The constants damp the rate, so that a user with little history starts near the usual one.
+    features = [F.log((F.col("upgrade_views") + 1) / (F.col("events") + 40)), F.col("idle_days")]
     return _scored(users, features, F.col("pays"), "upgraded")
 
 
@@ -71,9 +63,7 @@ def _daily_counts(log_records: DataFrame, cutoff: datetime) -> DataFrame:
     kinds = {
         "free": F.col("level") == "free",
         "paid": F.col("level") == "paid",
-        "sessions": F.col("item_in_session") == 0,
         "upgrade_views": F.col("page") == "Upgrade",
-        "upgrade_submits": F.col("page") == "Submit Upgrade",
     }
     return (
         user_events(log_records)
@@ -88,8 +78,9 @@ def _snapshots(log_records: DataFrame, cutoff: datetime) -> DataFrame:
     """Each user as of the cutoff (day 0) and of each training date: their past and what follows."""
     age = F.col("as_of") - F.col("day")
     past, lately, future = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
-    totals = ("events", "sessions", "upgrade_views", "upgrade_submits")
-    described = {name: sum_where(past, name) for name in totals} | {
+    described = {
+        "events": sum_where(past, "events"),
+        "upgrade_views": sum_where(past, "upgrade_views"),
         "idle_days": F.min(F.when(past, age)),
         "known_days": F.max(F.when(past, age)),
         "active_days": F.count_if(past),

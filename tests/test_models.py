@@ -121,7 +121,7 @@ def test_recommendations_beat_the_most_listened_songs_on_later_plays(spark, larg
     ("job", "outcome", "truth", "least_area"),
     [
         (jobs.predict_churn, "churned", CHURNED, 0.65),
-        (jobs.predict_upgrade, "upgraded", UPGRADED, 0.55),
+        (jobs.predict_upgrade, "upgraded", UPGRADED, 0.65),
     ],
     ids=["churn", "upgrade"],
 )
