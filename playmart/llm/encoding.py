@@ -5,20 +5,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from playmart.llm.words import byte_strings, joined_bytes
+from playmart.llm.words import byte_strings, chunks, joined_bytes, offsets_of
 
 # The first bytes of the UTF-8 forms of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _SPACE, _LINE_FEED, _DELETE = 0x20, 0x0A, 0x7F
 
-_MAX_KNOWN_BYTES = 32 << 20
-_PIECES_PER_CALL = 4096
+_ID_LISTS = pa.large_list(pa.uint32())
+_MAX_KNOWN_BYTES = 8 << 20
+_BYTES_PER_CALL = 64 << 10
+_PIECES_PER_SEQUENCE = 64
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the words it has seen, since most words recur.
+    """A tokenizer that remembers the ids of the first words it sees, since most words recur.
 
     A byte-level tokenizer merges only within the matches of its split pattern. So a text can be cut
     where that pattern always cuts it, and each distinct piece be encoded once, with the same ids
@@ -31,60 +35,73 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _is_plain_byte_level(json.loads(definition))
-        self.highest_id = max(self._tokenizer.get_vocab().values())
-        self._forget()
+        vocabulary = self._tokenizer.get_vocab()
+        self.highest_id = max(vocabulary.values())
+        # A byte-level token is spelt with one character per byte.
+        self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets between the texts. Null has none."""
+        """The ids of UTF-8 texts in one array, and the offsets between them. Null has none."""
         data, offsets = joined_bytes(texts)
-        is_cut = _word_cuts(data) if self._cuts_at_words else np.zeros(len(data) + 1, bool)
+        is_cut = self._cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(byte_strings(data, cuts))
+        pieces = byte_strings(data, cuts).dictionary_encode()
+        ids = self._look_up(pieces.dictionary).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        if self._known.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
-        # Codes are given in order of appearance, so the known pieces keep theirs.
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known = coded.dictionary
-        new = range(known, len(self._known), _PIECES_PER_CALL)
-        added = (self._tokenize(self._known.slice(start, _PIECES_PER_CALL)) for start in new)
-        self._ids = pa.concat_arrays([self._ids, *added])
-        return self._ids.take(coded.indices[known:])
+        """The ids of each of some distinct pieces."""
+        places = pc.index_in(self._known, pieces)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), known)
+        unknown = pieces.take(new)
+        added = [self._tokenize(chunk) for chunk in chunks(unknown, _BYTES_PER_CALL)]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *added])
+        if self._known.nbytes < _MAX_KNOWN_BYTES:
+            self._known = pa.concat_arrays([self._known, unknown])
+            self._ids = pa.concat_arrays([self._ids, *added])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        """The library is twice as fast on many words in a row, so it gets them where it can."""
+        data, offsets = joined_bytes(pieces)
+        follows = self._cuts(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        follows[::_PIECES_PER_SEQUENCE] = False
+        sequences = byte_strings(data, offsets[~follows]).cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(sequences, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        if not follows.any():
+            return ids
+        token_starts = offsets_of(self._token_bytes[ids.values.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_starts, offsets), ids.values)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """The places before a space that opens a word, and before a line feed that ends one."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._cuts_at_words:
+            never_space = np.arange(256) > _SPACE
+            never_space[_WIDE_SPACE_LEADS] = False
+            left, right = data[:-1], data[1:]
+            is_cut[:-2] = (left == _SPACE) & never_space.take(right)
+            is_cut[1:-1] |= (left > _SPACE) & (left < _DELETE) & (right == _LINE_FEED)
+        return is_cut
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether the standard byte-level split pattern alone decides where words begin."""
-    splitter = definition["pre_tokenizer"] or {}
-    reaching_out = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-        for token in definition["added_tokens"]
-    )
+    """Whether the standard split pattern alone cuts a text, and its tokens spell all its bytes."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = [splitter.get("add_prefix_space"), definition["normalizer"]]
+    extras += map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout"))
+    for token in definition["added_tokens"]:
+        is_one_word = token["content"].isascii() and token["content"].split() == [token["content"]]
+        extras += [token["lstrip"], token["rstrip"], not is_one_word]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or reaching_out)
+        and "merges" in model
+        and not any(extras)
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """The places before a space that opens a word, and before a line feed that ends one."""
-    never_space = np.arange(256) > _SPACE
-    never_space[_WIDE_SPACE_LEADS] = False
-    left, right = data[:-1], data[1:]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (left == _SPACE) & never_space.take(right)
-    is_cut[1:-1] |= (left > _SPACE) & (left < _DELETE) & (right == _LINE_FEED)
-    return is_cut
