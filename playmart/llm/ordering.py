@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from playmart.llm.expressions import let
 from playmart.operators.partitions import shuffle_partitions
 
 _MIN_ROWS_PER_RANGE = 1000
-_SAMPLES_PER_RANGE = 64
+_SAMPLES_PER_RANGE = 256
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def bounds_below(key: Column, bounds: DataFrame) -> Column:
@@ -24,16 +29,20 @@ def bounds_below(key: Column, bounds: DataFrame) -> Column:
     `bounds` has one column of the key's type. It becomes a literal, so it must be small.
     """
     (field,) = bounds.schema
-    listed, count = bounds.agg(F.to_json(F.collect_list(field.name)), F.count("*")).first()
+    as_text = F.to_json(F.collect_list(field.name), _EXACT_TIMES)
+    listed, count = bounds.agg(as_text, F.count("*")).first()
     if not count:
         return F.lit(0)
-    ordered = F.sort_array(F.from_json(F.lit(listed), ArrayType(field.dataType)))
+    literal = F.sort_array(F.from_json(F.lit(listed), ArrayType(field.dataType), _EXACT_TIMES))
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, found + step - 1) < key, found + step).otherwise(found)
+    def search(sought: Column, ordered: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(ordered, found + step - 1) < sought, found + step).otherwise(found)
 
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(search, sought=key, ordered=literal)
 
 
 def in_order(rows: DataFrame, order: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
