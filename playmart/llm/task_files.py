@@ -5,12 +5,18 @@ become a Parquet manifest, which Spark commits for successful attempts only. Rea
 manifest, so they never see what a lost or a speculative task has left behind.
 """
 
+import io
+import re
 import uuid
+from posixpath import dirname
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.storage.files import Folder
 
 _MANIFEST = "manifest"
 _BUFFER_BYTES = 1 << 20
@@ -21,18 +27,24 @@ def attempt_name() -> str:
     return f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
 
 
-def create(folder_uri: str, name: str) -> pa.NativeFile:
+def create(uri: str) -> pa.NativeFile:
     """Open a new file for writing."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
-    system.create_dir(folder)
-    return system.open_output_stream(f"{folder}/{name}", None, _BUFFER_BYTES)
+    system, path = _locate(uri)
+    system.create_dir(dirname(path))
+    return system.open_output_stream(path, None, _BUFFER_BYTES)
 
 
-def open_file(folder_uri: str, name: str) -> pa.NativeFile:
+def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access: memory-mapped if it is mounted, else by ranged reads."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, path = _locate(uri)
     is_mounted = isinstance(system, fs.LocalFileSystem)
-    return (pa.memory_map if is_mounted else system.open_input_file)(f"{folder}/{name}")
+    return (pa.memory_map if is_mounted else system.open_input_file)(path)
+
+
+def open_stream(uri: str) -> io.BufferedReader:
+    """Open a file for reading from start to end, decompressed if its name calls for it."""
+    system, path = _locate(uri)
+    return io.BufferedReader(system.open_input_stream(path), _BUFFER_BYTES)
 
 
 def commit_manifest(entries: DataFrame, path: str) -> DataFrame:
@@ -41,7 +53,21 @@ def commit_manifest(entries: DataFrame, path: str) -> DataFrame:
     return entries.sparkSession.read.schema(entries.schema).parquet(f"{path}/{_MANIFEST}")
 
 
-def manifest_tasks(spark: SparkSession, path: str) -> DataFrame:
-    """A folder's manifest, with a task for each entry."""
-    entries = spark.read.parquet(f"{path}/{_MANIFEST}")
-    return entries.repartition(max(entries.count(), 1))
+def has_manifest(spark: SparkSession, path: str) -> bool:
+    """Whether tasks wrote a folder in this way."""
+    return Folder(spark, path).has(_MANIFEST)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A folder's manifest, with each `name` also as a `uri` that tasks can open."""
+    uri = F.concat(F.lit(f"{Folder(spark, path).uri}/"), "name")
+    return spark.read.parquet(f"{path}/{_MANIFEST}").withColumn("uri", uri)
+
+
+def task_per_file(files: DataFrame) -> DataFrame:
+    """A list of files in as many tasks as it has rows."""
+    return files.repartition(max(files.count(), 1))
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

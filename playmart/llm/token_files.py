@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from playmart.llm.broadcasts import broadcast_object
 from playmart.llm.encoding import Encoder
 from playmart.llm.ordering import in_order
-from playmart.llm.task_files import attempt_name, commit_manifest, create, manifest_tasks, open_file
+from playmart.llm.task_files import (
+    attempt_name,
+    commit_manifest,
+    create,
+    open_file,
+    read_manifest,
+    task_per_file,
+)
 from playmart.llm.words import byte_strings, chunks, lists, runs
 from playmart.storage.files import Folder
 
@@ -47,7 +54,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     # A worker loads a broadcast once, so the encoder keeps its words from task to task.
     shared = broadcast_object(spark, encoder)
     write = partial(_write_part, Folder(spark, path).uri, shared, end_id, id_type)
-    ordered = in_order(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], ["text"])
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    ordered = in_order(texts, ["doc_id"], ["text"])
     base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     return commit_manifest(ordered.mapInArrow(write, _PART).withColumn("base", base), path)
 
@@ -57,10 +65,10 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
 
     `ids` is an array, or with `as_bytes` a string of little-endian unsigned 32-bit integers.
     """
-    read = partial(_read_parts, Folder(spark, path).uri, as_bytes)
+    parts = task_per_file(read_manifest(spark, path))
     ids = "binary" if as_bytes else "array<long>"
     schema = f"doc_id long, start long, n_tokens long, ids {ids}"
-    return manifest_tasks(spark, path).mapInArrow(read, schema)
+    return parts.mapInArrow(partial(_read_parts, as_bytes), schema)
 
 
 def _write_part(
@@ -72,9 +80,9 @@ def _write_part(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     name, counts = attempt_name(), {"n_docs": 0, "n_unnamed": 0, "n_tokens": 0}
     with (
-        create(folder, f"{name}.tokens") as tokens,
-        create(folder, f"{name}.offsets") as offsets,
-        create(folder, f"{name}.docs") as doc_ids,
+        create(f"{folder}/{name}.tokens") as tokens,
+        create(f"{folder}/{name}.offsets") as offsets,
+        create(f"{folder}/{name}.docs") as doc_ids,
     ):
         offsets.write(np.zeros(1, _OFFSET_TYPE))
         for batch in chain([first], batches):
@@ -91,14 +99,12 @@ def _write_part(
     yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "id_type": id_type} | counts])
 
 
-def _read_parts(
-    folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_parts(as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         with (
-            open_file(folder, f"{part['name']}.tokens") as tokens,
-            open_file(folder, f"{part['name']}.offsets") as offset_file,
-            open_file(folder, f"{part['name']}.docs") as doc_ids,
+            open_file(f"{part['uri']}.tokens") as tokens,
+            open_file(f"{part['uri']}.offsets") as offset_file,
+            open_file(f"{part['uri']}.docs") as doc_ids,
         ):
             offsets = _integers(offset_file, _OFFSET_TYPE, 0, part["n_docs"] + 1).astype(np.int64)
             for start, stop in runs(offsets, _READ_IDS_AT_ONCE):

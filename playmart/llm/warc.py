@@ -4,30 +4,43 @@ Only headers are shuffled by payload digest. Pages move by record id, so even a
 pages share is spread evenly. Each record is a gzip member of its own, which other tools expect.
 """
 
+import re
+import string
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.task_files import attempt_name, commit_manifest, create, manifest_tasks, open_file
+from playmart.llm.task_files import (
+    attempt_name,
+    commit_manifest,
+    create,
+    has_manifest,
+    open_stream,
+    read_manifest,
+    task_per_file,
+)
 from playmart.operators.joins import splittable_join
-from playmart.operators.keyed import first_per_key
+from playmart.operators.keyed import first_per_key, union_all
 from playmart.storage.files import Folder
-from playmart.storage.scratch import work_tables
+from playmart.storage.scratch import materialize, work_tables
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
+_BLOCK_LENGTH = re.compile(rb"(?is)WARC/.*?\nContent-Length:[ \t]*([0-9]+)")
+
+# The digits of base 32, as other tools write a digest and as Spark reads a number.
+_BASE32_DIGITS = string.ascii_uppercase + "234567", string.digits + string.ascii_uppercase[:22]
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_LEVEL = 3
-_READ_BYTES = 16 << 10
 _BATCH_BYTES = 4 << 20
 
 
@@ -40,10 +53,10 @@ def write_archives(
     `page_id` is a response and the others revisit it. Smaller payloads are always responses.
     All headers are made anew, dated `written_at` or now, with the id in the field `Page-ID`.
 
-    The payload is the whole html in UTF-8, and empty for null. A null id is the lowest, and equal
-    ids have a fixed order. A null or empty url is written as `about:blank`, and spaces and line
-    breaks in one are percent-encoded. A repeated row is one record. Other columns are ignored, and
-    an empty table gives no files.
+    The payload is the whole html, in UTF-8 if it is text, and empty for null. A null id is the
+    lowest, and equal ids have a fixed order. A null or empty url is written as `about:blank`, and
+    spaces and line breaks in one are percent-encoded. A repeated row is one record. Other columns
+    are ignored, and an empty table gives no files.
     """
     spark = pages.sparkSession
     date = (written_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -59,51 +72,80 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records that `write_archives` wrote to `path`, each with its `file` and `offset` there.
+    """The records of the files in a folder's manifest, or else of all its `.warc` and `.warc.gz`.
 
-    The other columns are record_id, record_type, page_id, url, payload_digest (hex SHA-1),
-    refers_to_record and payload. A revisit's payload is null until it is resolved.
+    The columns are file, record_id, record_type, page_id, url, payload_digest (hex SHA-1) and
+    payload. Only a response has a payload. A damaged or cut-off file is an error.
     """
-    read = partial(_read_archives, Folder(spark, path).uri)
-    raw = manifest_tasks(spark, path).mapInArrow(
-        read, "file string, offset long, head binary, payload binary"
-    )
-    fields = F.str_to_map(F.col("head").cast("string"), F.lit(_LINE_END), F.lit(": "))
-    head = F.col("head")
-    return raw.withColumn("head", fields).select(
+    if has_manifest(spark, path):
+        files = read_manifest(spark, path)
+    else:
+        listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
+        found = spark.read.load(path, "binaryFile", **listing)
+        files = found.select(F.col("_metadata.file_path").alias("uri"))
+    raw = task_per_file(files).mapInArrow(_read_files, "file string, head binary, payload binary")
+    payload = F.when(_field("WARC-Type") == "response", F.col("payload"))
+    return raw.select(
         "file",
-        "offset",
-        head["WARC-Record-ID"].alias("record_id"),
-        head["WARC-Type"].alias("record_type"),
-        head["Page-ID"].cast("long").alias("page_id"),
-        head["WARC-Target-URI"].alias("url"),
-        F.substring_index(head["WARC-Payload-Digest"], ":", -1).alias("payload_digest"),
-        head["WARC-Refers-To"].alias("refers_to_record"),
-        F.when(head["WARC-Type"] == "response", F.col("payload")).alias("payload"),
+        _field("WARC-Record-ID").alias("record_id"),
+        _field("WARC-Type").alias("record_type"),
+        _field("Page-ID").try_cast("long").alias("page_id"),
+        _field("WARC-Target-URI").alias("url"),
+        F.coalesce(_in_hex(_field("WARC-Payload-Digest")), F.sha1(payload)).alias("payload_digest"),
+        payload.alias("payload"),
     )
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
-    """Give each revisit the `columns` of its response, and that one's page id as `refers_to`.
+    """The responses, and the revisits with the `columns` of the response that has their digest.
 
-    Both are null for a revisit whose response is not among the `records`.
+    `refers_to` is that one's page id; of several, the highest. A revisit whose response is not
+    among the `records` has nulls instead. Records of other types are left out.
     """
-    is_revisit = F.col("record_type") == "revisit"
-    responses = records.where(~is_revisit)
-    originals = responses.withColumnRenamed("page_id", "refers_to").select(
-        "payload_digest", F.col("record_id").alias("refers_to_record"), "refers_to", *columns
-    )
-    revisits = records.where(is_revisit).drop(*columns)
-    resolved = revisits.join(originals, ["payload_digest", "refers_to_record"], "left")
+    responses = records.where("record_type = 'response'")
+    last = first_per_key(responses, ["payload_digest"], [F.desc("page_id"), "record_id"])
+    originals = last.select("payload_digest", F.col("page_id").alias("refers_to"), *columns)
+    revisits = records.where("record_type = 'revisit'").drop(*columns)
+    resolved = splittable_join(revisits, originals, ["payload_digest"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def merge_archives(
+    spark: SparkSession, sources: Sequence[str], path: str, min_revisit_bytes: int = 1000
+) -> DataFrame:
+    """Write the pages of several folders of archives to `path`, deduplicated across all of them.
+
+    A revisit may find its response in any of the folders. Those that find none are returned.
+    """
+    with work_tables(spark) as store:
+        records = store(union_all(read_archives(spark, source) for source in sources))
+        pages = resolve_revisits(records).withColumnRenamed("payload", "html")
+        write_archives(pages.dropna(subset="html"), path, min_revisit_bytes)
+        orphans = pages.where("html IS NULL").select("file", "record_id", "url")
+        return materialize(orphans, "orphans")
+
+
+def _field(name: str) -> Column:
+    """A field of the header block `head`, whose name may be in any case; null if it is absent."""
+    value = F.regexp_extract(F.col("head").cast("string"), rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
+    return F.nullif(value, F.lit(""))
+
+
+def _in_hex(digest: Column) -> Column:
+    """A digest like `sha1:VALUE` as bare lower-case hex, also if its value is in base 32."""
+    value = F.substring_index(digest, ":", -1)
+    digits = F.translate(F.upper(value), *_BASE32_DIGITS)
+    quarters = (F.conv(F.substring(digits, start, 8), 32, 16) for start in (1, 9, 17, 25))
+    converted = F.concat(*(F.lpad(quarter, 10, "0") for quarter in quarters))
+    return F.lower(F.when(F.length(value) == 32, converted).otherwise(value))
+
+
 def _records(pages: DataFrame) -> DataFrame:
     """Each page's payload and header values. The record id is a UUID made from their hash."""
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit(_NO_URL))
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    payload = F.coalesce("html", F.lit("")).cast("binary")
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"size": F.length("payload"), "digest": F.sha1("payload")})
     hashed = F.md5(F.concat_ws(" ", "digest", "url", "page_id"))
@@ -117,7 +159,8 @@ def _revisits(headers: DataFrame) -> DataFrame:
     last = F.max(F.struct("page_id", "record_id", "url")).alias("original")
     shared = headers.groupBy("digest").agg(last, F.count("*").alias("count")).where("count > 1")
     copies = splittable_join(headers, shared, ["digest"])
-    return copies.where("record_id != original.record_id").select("record_id", "original").distinct()
+    revisits = copies.where("record_id != original.record_id")
+    return revisits.select("record_id", "original").distinct()
 
 
 def _record_bytes(date: str) -> Column:
@@ -156,7 +199,7 @@ def _write_archive(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     if (first := next(batches, None)) is None:
         return
     name, count = f"{attempt_name()}.warc.gz", 0
-    with create(folder, name) as archive:
+    with create(f"{folder}/{name}") as archive:
         for batch in chain([first], batches):
             count += len(batch)
             for record in batch["record"]:
@@ -164,30 +207,25 @@ def _write_archive(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.record_batch({"name": [name], "records": [count]})
 
 
-def _read_archives(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
-        with open_file(folder, name) as archive:
-            for offset, record in _gzip_members(archive):
-                head, _, payload = record.removesuffix(_BLANK_LINE).split(_BLANK_LINE, 2)
-                rows.append({"file": name, "offset": offset, "head": head, "payload": payload})
-                held += len(record)
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, held = [], 0
+    for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
+        for head, block in _heads_and_blocks(uri):
+            rows.append({"file": uri, "head": head, "payload": block.partition(_BLANK_LINE)[2]})
+            held += len(head) + len(block)
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _gzip_members(archive: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
-    """Each member's offset in the file and its content. A damaged or cut-off one is an error."""
-    unread = b""
-    while unread := unread or archive.read(_READ_BYTES):
-        offset, member = archive.tell() - len(unread), zlib.decompressobj(_GZIP)
-        pieces = [member.decompress(unread)]
-        while not member.eof:
-            if not (unread := archive.read(_READ_BYTES)):
-                raise EOFError(f"The archive ends inside the record at byte {offset}.")
-            pieces.append(member.decompress(unread))
-        yield offset, b"".join(pieces)
-        unread = member.unused_data
+def _heads_and_blocks(uri: str) -> Iterator[tuple[bytes, bytes]]:
+    with open_stream(uri) as archive:
+        # Blank lines lie between records, and end a header block.
+        for first_line in filter(bytes.strip, archive):
+            head = b"".join([first_line, *takewhile(bytes.strip, archive)])
+            stated = _BLOCK_LENGTH.match(head)
+            if not stated or len(block := archive.read(int(stated[1]))) < int(stated[1]):
+                raise ValueError(f"{uri} has a damaged or truncated record.")
+            yield head, block
