@@ -14,7 +14,7 @@ from playmart.storage.scratch import Store, materialize, work_tables
 
 _QUOTE_MARKS = r"^[ \t>]*"
 _ATTRIBUTION = r"\b(wrote|writes):\s*$"
-_PARAGRAPH_BREAK = r"\n{2,}"
+_ODD_WHITE_SPACE = r"\s{2,}|[\t-\r]"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -102,14 +102,19 @@ def _passages(parsed: DataFrame) -> DataFrame:
 
         return F.array_join(F.transform("lines", shown), "\n")
 
-    def normalised(passage: Column) -> Column:
-        return F.lower(F.trim(F.regexp_replace(passage, r"\s+", " ")))
+    def normalised(line: Column) -> Column:
+        spaced = F.regexp_replace(line["content"], _ODD_WHITE_SPACE, " ")
+        return line.withField("content", F.lower(F.trim(spaced)))
 
+    def unwrapped(passage: Column) -> Column:
+        return F.array_join(F.array_remove(F.split(passage, "\n"), ""), " ")
+
+    plain = parsed.select("message", F.transform("lines", normalised).alias("lines"))
     depths = F.array_distinct(F.filter("lines", lambda line: line["content"] != "")["depth"])
-    levels = parsed.select("message", "lines", F.explode(depths).alias("depth"))
+    levels = plain.select("message", "lines", F.explode(depths).alias("depth"))
     levels = levels.select("message", "depth", text_of(1).alias("own"), text_of(2).alias("nested"))
-    cut = F.concat(F.array("own", "nested"), F.split("own", _PARAGRAPH_BREAK), F.split("own", "\n"))
-    texts = F.array_remove(F.array_distinct(F.transform(F.array_distinct(cut), normalised)), "")
+    blocks = F.array_union(F.array("own", "nested"), F.split("own", "\n\n"))
+    texts = F.array_remove(F.array_union(F.transform(blocks, unwrapped), F.split("own", "\n")), "")
     return levels.select("message", "depth", F.explode(texts).alias("text")).select(
         "message", "depth", F.unhex(F.md5("text")).alias("passage"), F.length("text").alias("size")
     )
