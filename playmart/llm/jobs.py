@@ -1,7 +1,8 @@
 """Each operator, with its usual settings, on a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text) and
-`pages` (page_id, url, html). Jobs that write files put them in `output`, or else in scratch space.
+The tables are `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text),
+`pages` (page_id, url, html), `url_labels` (url, verdict) and `messages` (message_id, sent, role,
+text). Jobs that write files put them in `output`, or else in scratch space.
 """
 
 import os
@@ -14,6 +15,7 @@ from playmart.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    quotations,
     repetition,
     sharding,
     token_files,
@@ -88,6 +90,12 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def thread_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain messages by what they quote, and format the conversations without the quotes."""
+    linked = quotations.link_replies(read_table(spark, data_dir, "messages"))
+    return quotations.format_conversations(linked)
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many tokens as the corpus has, with the shares of its sources evened out."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
@@ -133,8 +141,13 @@ def repetition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select(*measured.drop(*coverage).columns, *coverage)
 
 
-def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. The addresses that the rules decide teach the model the others."""
+def judge_page_urls(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block each page: by the rules, or else by a model of some labelled addresses.
+
+    Those default to the table `url_labels`.
+    """
+    labelled = read_table(spark, data_dir, "url_labels") if labelled is None else labelled
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.train_url_model(url_filter.apply_rules(pages, URL_RULES))
-    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+    return url_filter.judge_urls(pages, url_filter.train_url_model(labelled), URL_RULES).drop("url")

@@ -10,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.expressions import let
 from playmart.storage.scratch import cached
 
 ALLOW, BLOCK = "allow", "block"
@@ -34,24 +35,31 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A logistic regression on the hashed character n-grams of a host and a path."""
+    """A logistic regression on the hashed character n-grams of a host and a path.
+
+    Each slot has a weight and an owner: the hash of its commonest n-gram in training. No other
+    n-gram counts there, so a harmless name isn't blocked for sharing a slot with a telling one.
+    """
 
     intercept: float
     weights: tuple[float, ...] = (0.0,)
+    owners: tuple[int | None, ...] = (None,)
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        """The chance that an address is to be blocked. The weights are a literal in the plan."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        """The chance that an address is to be blocked. The model is a literal in the plan."""
 
-        def add(total: Column, ngram: Column) -> Column:
-            # This is the slot that `HashingTF` gives an integer.
-            return total + F.get(weights, F.pmod(F.hash(ngram), len(self.weights)))
+        def margin(weights: Column) -> Column:
+            def add(total: Column, ngram: Column) -> Column:
+                return total + F.get(weights, _slot(ngram, len(self.weights)))
 
-        return 1 / (1 + F.exp(-F.aggregate(_ngrams(host, path), F.lit(self.intercept), add)))
+            ngrams = _owning(_ngrams(host, path), self.owners)
+            return F.aggregate(ngrams, F.lit(self.intercept), add)
+
+        return 1 / (1 + F.exp(-let(margin, weights=_literal(self.weights, "double"))))
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, slots: int = 1 << 15, penalty: float = 0.01
+    labelled: DataFrame, max_examples: int = 20_000, slots: int = 1 << 15, penalty: float = 0.001
 ) -> UrlModel:
     """Fit a model with `slots` weights and an L2 `penalty` to `labelled` (url, verdict).
 
@@ -62,14 +70,16 @@ def train_url_model(
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
     sample = known.orderBy(F.xxhash64("url", "verdict")).limit(max_examples)
     label = (F.col("verdict") == BLOCK).cast("double").alias("label")
-    examples = sample.select(_ngrams(*_host_and_path()).alias("ngrams"), label)
-    hashing = HashingTF(numFeatures=slots, inputCol="ngrams", outputCol="features")
-    with cached(hashing.transform(examples).drop("ngrams")) as features:
-        blocked = features.agg(F.avg("label")).first()[0] or 0
+    with cached(sample.select(_ngrams(*_host_and_path()).alias("ngrams"), label)) as examples:
+        blocked = examples.agg(F.avg("label")).first()[0] or 0
         if blocked in (0, 1):
             return UrlModel(float("inf" if blocked else "-inf"))
-        fitted = LogisticRegression(regParam=penalty, standardization=False).fit(features)
-    return UrlModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        owners = _commonest_per_slot(examples, slots)
+        owning = examples.withColumn("ngrams", _owning(F.col("ngrams"), owners))
+        hashing = HashingTF(numFeatures=slots, inputCol="ngrams", outputCol="features")
+        regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
+        fitted = regression.fit(hashing.transform(owning))
+    return UrlModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), owners)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -124,3 +134,30 @@ def _ngrams(host: Column, path: Column) -> Column:
         return F.transform(ngrams, lambda ngram: F.hash(F.lit(part), ngram))
 
     return F.array_union(hashed("host", host), hashed("path", path))
+
+
+def _slot(ngram: Column, slots: int) -> Column:
+    """The slot that `HashingTF` gives an integer."""
+    return F.pmod(F.hash(ngram), slots)
+
+
+def _commonest_per_slot(examples: DataFrame, slots: int) -> tuple[int | None, ...]:
+    """Each slot's owner. An n-gram of a single example teaches nothing, and owns none."""
+    counted = examples.select(F.explode("ngrams").alias("ngram")).groupBy("ngram").count()
+    per_slot = counted.where("count > 1").groupBy(_slot(F.col("ngram"), slots))
+    owners = dict(per_slot.agg(F.max_by("ngram", F.struct("count", "ngram"))).collect())
+    return tuple(map(owners.get, range(slots)))
+
+
+def _owning(ngrams: Column, owners: Sequence[int | None]) -> Column:
+    """The n-grams that own their slots."""
+
+    def kept(listed: Column) -> Column:
+        return F.filter(ngrams, lambda ngram: F.get(listed, _slot(ngram, len(owners))) == ngram)
+
+    return let(kept, listed=_literal(owners, "int"))
+
+
+def _literal(values: Sequence, kind: str) -> Column:
+    """A long array as a constant, sent to the JVM in one call and not in one per value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
