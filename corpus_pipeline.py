@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever those are cal
 table passes through every stage, and no stage shortens a text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,33 +16,52 @@ from playmart.llm.jobs import export_tokens, read_table
 from playmart.llm.mixing import mix_sources
 from playmart.llm.near_duplicates import drop_near_duplicates
 from playmart.llm.repetition import drop_repetitive
+from playmart.session import build_session
 from playmart.storage.scratch import work_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves. Null and empty texts go too."""
+    """Drop documents that are too short or repeat themselves.
+
+    Null and empty texts go too. Each row is judged alone, whatever its id.
+    """
     return drop_repetitive(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates, and a repeated row once."""
+    """Keep the lowest id of each group of near duplicates, and a repeated row once.
+
+    A null id counts as the highest. Null and empty texts are nobody's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Those without words stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Each row is judged alone, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat documents of the small ones, null being one."""
+    """Thin out the large sources and repeat documents of the small ones.
+
+    Null is a source of its own. Every row is a document, even a repeated one or one without text.
+    """
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
     return mix_sources(packed(docs, **needed)).select("doc.*")
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files, and return (doc_id, start, n_tokens, ids_crc32) for each."""
-    return export_tokens(docs)
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write every row to token files, and return (doc_id, start, n_tokens, ids_crc32) for each.
+
+    A repeated row is written each time, and a null or empty text is just the end id. Null ids come
+    first, and equal ids go by text.
+    """
+    return export_tokens(docs, output)
 
 
 STAGES = [
@@ -52,11 +73,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each reading what the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each reading what the one before it wrote.
+
+    The token files go to `output`, or else to scratch space.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, final) = STAGES
     with work_tables(spark) as store:
         for _, stage in preparing:
             docs = store(stage(spark, docs, sf_dir))
-        return final(spark, docs, sf_dir)
+        return final(spark, docs, sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)
