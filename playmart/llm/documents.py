@@ -17,3 +17,8 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """All columns of `docs` inside one struct, `doc`, where none can clash with the `columns`."""
     beside = (column.alias(name) for name, column in columns.items())
     return docs.select(F.struct("*").alias("doc"), *beside)
+
+
+def row_bytes(text: str) -> Column:
+    """Roughly the size of a row, of which all but a hundred bytes are its text."""
+    return F.zeroifnull(F.octet_length(text)).cast("long") + 100

@@ -3,7 +3,8 @@
 Rows are cut into ranges of their sort key. A row's running value is that inside its range, joined
 with a prefix over the ranges before it. The range bounds are fixed before the shuffle, so a task
 that runs again gets the same rows. Each function reads its input several times, mostly for the
-key alone: pass a scan or a stored table.
+key alone: pass a scan or a stored table. Ranges hold about equally many rows, or equal sums of a
+positive `weight`, such as their bytes. Rows with the same sort key share a range.
 """
 
 from collections.abc import Callable, Sequence
@@ -45,9 +46,11 @@ def bounds_below(key: Column, bounds: DataFrame) -> Column:
     return let(search, sought=key, ordered=literal)
 
 
-def in_order(rows: DataFrame, order: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+def in_order(
+    rows: DataFrame, order: Sequence[str], ties: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
     """The rows sorted by `order` across and within partitions, and by `ties` where that ties."""
-    numbered, ranges = _with_ranges(rows, order)
+    numbered, ranges = _with_ranges(rows, order, weight)
     placed = numbered.repartitionById(ranges, "_range")
     return placed.sortWithinPartitions(*order, *ties).drop("_range")
 
@@ -59,9 +62,10 @@ def with_sum_before(
     order: Sequence[str],
     within: Sequence[str] = (),
     ties: Sequence[str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of each row's group `within`; 0 if none."""
-    parts = _with_earlier(rows.withColumn(name, value), name, F.sum, order, within, ties)
+    parts = _with_earlier(rows.withColumn(name, value), name, F.sum, order, within, ties, weight)
     total = F.zeroifnull("_carried") + F.zeroifnull(name)
     return parts.withColumn(name, total).drop("_carried")
 
@@ -70,7 +74,7 @@ def with_max_before(
     rows: DataFrame, name: str, value: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the largest `value` of the earlier rows of each row's group `within`; null if none."""
-    parts = _with_earlier(rows.withColumn(name, value), name, F.max, order, within, ())
+    parts = _with_earlier(rows.withColumn(name, value), name, F.max, order, within)
     return parts.withColumn(name, F.greatest("_carried", name)).drop("_carried")
 
 
@@ -80,10 +84,11 @@ def _with_earlier(
     aggregate: Callable[[str], Column],
     order: Sequence[str],
     within: Sequence[str],
-    ties: Sequence[str],
+    ties: Sequence[str] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Aggregate `name` over a row's predecessors in its range; `_carried` has those in others."""
-    numbered, ranges = _with_ranges(rows, [*within, *order])
+    numbered, ranges = _with_ranges(rows, [*within, *order], weight)
 
     def before(groups: Sequence[str], sort: Sequence[str]) -> Column:
         window = Window.partitionBy(*groups).orderBy(*sort)
@@ -100,13 +105,16 @@ def _with_earlier(
     return inside.join(spanning, "_run", "left").drop("_run", "_range")
 
 
-def _with_ranges(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Number ranges of about equal row counts as `_range`. The sample only places their bounds."""
-    total = rows.count()
+def _with_ranges(
+    rows: DataFrame, order: Sequence[str], weight: Column | int
+) -> tuple[DataFrame, int]:
+    """Number the ranges as `_range`. A sample of a fixed size per range places their bounds."""
+    total, key = rows.count(), F.struct(*order)
     ranges = min(total // _MIN_ROWS_PER_RANGE + 1, shuffle_partitions(rows))
-    key = F.struct(*order)
     sample = rows.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(total, 1)), seed=0)
-    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    step = F.ceil(F.size("keys") / ranges)
-    bounds = keys.select(F.explode(F.filter("keys", lambda _, i: (i > 0) & (i % step == 0))))
-    return rows.withColumn("_range", bounds_below(key, bounds)), ranges
+    weights = F.sum("weight")
+    share_so_far = weights.over(Window.orderBy("key")) / weights.over(Window.partitionBy())
+    weighed = sample.select(key.alias("key"), F.lit(weight).alias("weight"))
+    placed = weighed.withColumn("range", F.ceil(share_so_far * ranges))
+    bounds = placed.where(F.col("range") < ranges).groupBy("range").agg(F.max("key")).drop("range")
+    return rows.withColumn("_range", bounds_below(key, bounds.toDF("key"))), ranges

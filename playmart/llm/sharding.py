@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.documents import packed
+from playmart.llm.documents import packed, row_bytes
 from playmart.llm.ordering import bounds_below, with_sum_before
 from playmart.session import side_by_side
 from playmart.storage.scratch import Store, work_tables
@@ -39,7 +39,9 @@ def write_hilbert_shards(
     keyed = packed(
         docs.drop(*_ADDED), doc_id=F.col("doc_id"), curve_index=hilbert_index(cells, bits)
     )
-    ranked = with_sum_before(keyed, "rank", F.lit(1), ["curve_index", "doc_id"], ties=["doc.text"])
+    # The curve brings long texts together, so tasks get equal bytes and not equal rows.
+    order, weight = ["curve_index", "doc_id"], row_bytes("doc.text")
+    ranked = with_sum_before(keyed, "rank", F.lit(1), order, ties=["doc.text"], weight=weight)
     cut = (
         ranked.withColumn("shard", F.expr(f"int(rank * {shards} div {total})"))
         .withColumn("slot", F.expr(f"rank - (shard * {total}L + {shards - 1}) div {shards}"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.broadcasts import broadcast_object
+from playmart.llm.documents import row_bytes
 from playmart.llm.encoding import Encoder
 from playmart.llm.ordering import in_order
 from playmart.llm.task_files import (
@@ -54,8 +55,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     # A worker loads a broadcast once, so the encoder keeps its words from task to task.
     shared = broadcast_object(spark, encoder)
     write = partial(_write_part, Folder(spark, path).uri, shared, end_id, id_type)
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    ordered = in_order(texts, ["doc_id"], ["text"])
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    ordered = in_order(texts, ["doc_id"], ["text"], row_bytes("text"))
+    ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     return commit_manifest(ordered.mapInArrow(write, _PART).withColumn("base", base), path)
 
