@@ -38,10 +38,14 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns, and each only once."""
+    """The rows that `near_duplicate_groups` keeps, with all their columns.
+
+    Of rows with the same id and text, one stays: the first by its other values as text.
+    """
     kept = _leaders(docs, settings).where("key = leader").select("key").hint("shuffle_hash")
     rows = packed(docs, key=document_key()).join(kept, "key", "left_semi")
-    return first_per_key(rows, ["key"], ["key"]).select("doc.*")
+    other_values = F.col("doc").dropFields("text").cast("string")
+    return first_per_key(rows, ["key"], [other_values]).select("doc.*")
 
 
 def _leaders(docs: DataFrame, settings: MinHash) -> DataFrame:

@@ -29,7 +29,7 @@ def write_hilbert_shards(
     The columns `curve_index`, `shard` and `slot` (gapless from 0 in each shard) are added, in place
     of any with these names. Null is the lowest value of a dimension. Rows of one cell go by
     `doc_id` and `text`, with nulls first. All rows stay, repeats too, and no text is changed.
-    With fewer rows than shards, some shards are absent.
+    With fewer rows than shards, some shards are absent, and an empty table gives none.
     """
     if shards < 1 or not 0 < bits <= _MAX_BITS or not 0 < bits * len(dimensions) < 64:
         raise ValueError(f"Give a shard and a dimension, with 1 to {_MAX_BITS} bits and 63 in all.")

@@ -76,11 +76,12 @@ def test_the_threshold_itself_links(spark):
 def test_odd_ids_and_repeated_rows_leave_one_document_of_each_group(spark):
     first, second, third = (prose(random.Random(seed), 50) for seed in range(3))
     rows = [(None, first), (5, first), (5, first), (5, second), (None, third), (7, None), (8, "")]
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_clashing_columns(documents(spark, [*rows, (5, first, "de"), (5, first, "en")]))
     kept = drop_near_duplicates(docs).toArrow()
     assert kept.column_names == docs.columns
     assert_clashing_columns_kept(kept)
     assert set(rows_of(kept, "doc_id", "text")) == set(rows[1:]) and kept.num_rows == 5
+    assert (5, first, "de") in rows_of(kept, "doc_id", "text", "lang")
 
 
 def test_an_empty_table_has_no_groups(spark):
