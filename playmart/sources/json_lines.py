@@ -140,7 +140,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 
 def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files of a folder tree with whatever schema Spark infers, for exploring them."""
+    """A tree's JSON files, but for hidden ones, with the schema that Spark infers, to explore."""
     return spark.read.json(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
 
 

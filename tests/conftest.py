@@ -11,8 +11,7 @@ from playmart.storage.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.helpers import Crash, write_dataset
 
-QUICK_START_JVM = [
-    "-XX:TieredStopAtLevel=1",
+JVM_OPTIONS = [
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-Xms3g",
@@ -27,8 +26,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # The tests run many tiny jobs, whose time goes into compiling code and not into running it.
-        "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        # The tests run many tiny jobs, whose time goes into planning them and not into their rows.
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -44,7 +44,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
