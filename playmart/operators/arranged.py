@@ -27,23 +27,27 @@ def unseen_by_date(
     rows before that shuffle. A sample only shapes the plan: it sizes the buckets, and names early
     copies of keys that were sent very often, so that later copies are dropped where they are read.
     """
-    day, key, arrival = F.to_date(keys[0]), F.struct(*keys), F.struct(*ARRIVAL)
+    key, arrival = F.struct(*keys), F.struct(*ARRIVAL)
+
+    def dated(side: DataFrame) -> DataFrame:
+        return side.dropna(subset=keys).withColumn(DATE_COLUMN, F.to_date(keys[0]))
+
     # A stored key arrives from no file, and so before all others.
-    stored = union_all([rows.select(*keys, *ARRIVAL).limit(0), stored.select(*keys)])
-    rows, stored = (side.dropna(subset=keys).withColumn(DATE_COLUMN, day) for side in (rows, stored))
-    # One short row per date of the calendar.
-    layout = F.broadcast(_layout(stored.union(rows.select(stored.columns)), keys))
-
-    def placed(side: DataFrame) -> DataFrame:
-        earlier = F.try_element_at("_early_copies", key)
-        return (
-            side.join(layout, DATE_COLUMN, "left")
-            .where(earlier.isNull() | earlier["file_path"].isNotNull() & (arrival <= earlier))
-            .withColumn("_bucket", F.pmod(F.xxhash64(key), F.coalesce("_buckets", F.lit(1))))
-            .drop("_buckets", "_early_copies")
-        )
-
-    both = union_all([enrich(placed(rows)), placed(stored)]).repartition(DATE_COLUMN, "_bucket")
+    rows, stored = dated(rows), dated(stored.select(*keys))
+    # This is one short row per date of the calendar.
+    layout = F.broadcast(_layout(union_all([rows.select(*stored.columns, *ARRIVAL), stored]), keys))
+
+    def thinned(side: DataFrame) -> DataFrame:
+        early = F.try_element_at("_early_copies", key)
+        may_be_new = early.isNull() | early["file_path"].isNotNull() & (arrival <= early)
+        return side.join(layout, DATE_COLUMN, "left").where(may_be_new)
+
+    both = (
+        thinned(union_all([enrich(thinned(rows).select(rows.columns)), stored]))
+        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.coalesce("_buckets", F.lit(1))))
+        .drop("_buckets", "_early_copies")
+        .repartition(DATE_COLUMN, "_bucket")
+    )
     firsts = first_per_key(both, [DATE_COLUMN, "_bucket", *keys])
     return firsts.dropna(subset="file_path").drop("_bucket")
 

@@ -75,7 +75,7 @@ def _remove(warehouse: Warehouse, table: Table, value: Column, unwanted: DataFra
     """Remove the rows whose `value` is in the only column of `unwanted`."""
 
     def joined(rows: DataFrame, how: str = "left_anti") -> DataFrame:
-        return lookup_join(rows.withColumn("_value", value), unwanted.toDF("_value"), ["_value"], how)
+        return lookup_join(rows.withColumn("_key", value), unwanted.toDF("_key"), ["_key"], how)
 
     rewrite(warehouse, table, joined(warehouse.read(table), "left_semi"), joined)
 

@@ -375,7 +375,7 @@ def erase_users(
 def merge_duplicate_songs(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Merge the songs that are one recording, and count the facts that each removed id passed on."""
+    """Merge the songs that are one recording, and count the facts that each lost id passed on."""
     warehouse = working_warehouse(spark, data_dir, location, SONGPLAYS, SONGS)
     before = warehouse.read(SONGPLAYS).groupBy("song_id").count().toDF("song_id", "facts_moved")
     moves = song_merging.merge_songs(warehouse)

@@ -69,7 +69,7 @@ def rewrite(
     affected: DataFrame,
     revised: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace a table's rows by `revised` ones; if it can, only on the dates of those `affected`."""
+    """Replace a table's rows by `revised` ones; if it can, only the dates of those `affected`."""
     dates = None
     if warehouse.is_stored_by_date(table):
         days = [day for (day,) in affected.select(F.to_date(table.dated_by)).distinct().collect()]

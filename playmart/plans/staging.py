@@ -101,8 +101,9 @@ def screen_delimited(parsed: DataFrame) -> DataFrame:
         "missing_user_id": F.isnull("user_id"),
         "zero_user_id": F.col("user_id") == 0,
     }
-    line = F.when(F.isnull("reason"), as_delimited(STAGING_EVENTS.value_columns))
-    records = parsed.withColumn("line", F.coalesce(line, "line")).withColumnRenamed("reason", "damage")
+    standard = as_delimited(STAGING_EVENTS.value_columns)
+    line = F.when(F.isnull("reason"), standard).otherwise(F.col("line"))
+    records = parsed.withColumn("line", line).withColumnRenamed("reason", "damage")
     judged = _judged(records, _over_long(EVENT_TEXT_LIMITS), gaps)
     cleaned = nan_to_null(judged, *STAGING_EVENTS.value_columns)
     return cleaned.select(*STAGING_EVENTS.columns, *_VERDICT)

@@ -152,7 +152,7 @@ def dates_to_compare(warehouse: Warehouse, events: DataFrame) -> list[date]:
 
 
 def stored_lookup(warehouse: Warehouse) -> DataFrame:
-    """A song lookup over all that the warehouse has loaded, built once per state of the catalogue."""
+    """A lookup of all the warehouse's songs, built once per state of the catalogue."""
     state = ("catalog", f"{warehouse.version(SONGS)} {warehouse.version(ARTISTS)}")
     if not warehouse.has_mark(SONG_LOOKUP, state):
         lookup = dimension_lookup(warehouse.read(SONGS), warehouse.read(ARTISTS))

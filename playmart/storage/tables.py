@@ -83,7 +83,8 @@ class Pointer:
         alike = defaultdict(list)
         for folder in self.folders:
             alike[_tier(folder), folder.partition("/")[2]].append(folder)
-        due = [name for names in alike.values() if len(names) >= _FOLDERS_PER_MERGE for name in names]
+        piles = [pile for pile in alike.values() if len(pile) >= _FOLDERS_PER_MERGE]
+        due = [folder for pile in piles for folder in pile]
         lowest = min(map(_tier, due), default=0)
         return [folder for folder in due if _tier(folder) == lowest]
 
@@ -134,11 +135,12 @@ class TableFolder:
     ) -> DataFrame:
         """The rows that a pointer lists, with `event_date` if the table is dated."""
         folders = pointer.folders if dates is None else pointer.folders_of(dates)
+        spark = self._folder.spark
         if not folders:
-            return _adopted_rows(self._folder.spark, table, pointer.adopted, dates)
+            return _adopted_rows(spark, table, pointer.adopted, dates)
         rows = self._own_rows(table, pointer, folders)
         if pointer.adopted:
-            rows = union_all([rows, _adopted_rows(rows.sparkSession, table, pointer.adopted, dates)])
+            rows = union_all([rows, _adopted_rows(spark, table, pointer.adopted, dates)])
         rows = _last_revisions(rows, pointer)
         if pointer.hides_rows:
             rows = rows.where(f"{_HIDDEN.name} IS NOT TRUE")
@@ -171,7 +173,8 @@ class TableFolder:
             rows = _last_revisions(self._own_rows(table, pointer, due), pointer)
             rows = rows if table.dated_by else rows.hint("rebalance")
             merged = self._write_rows(rows, _batch_name(_tier(due[0]) + 1), table.dated_by)
-            self.save(pointer.successor(table, folders=sorted({*pointer.folders} - {*due}) + merged))
+            others = sorted(set(pointer.folders) - set(due))
+            self.save(pointer.successor(table, folders=others + merged))
 
     def unused(self) -> list[str]:
         """The paths of the batches, and of the dates in others, that the table no longer uses."""

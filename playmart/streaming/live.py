@@ -131,11 +131,11 @@ def _rank_songs(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
     entry, dates = list(DAILY_SONG_PLAYS.key), _dates_of(hours)
     resent = _seen(warehouse, _CHART_SEEN, hours, plays, "start_time")
     news = warehouse.draft(Change(_CHART_SEEN, unseen(plays.distinct(), resent, plays.columns)))
-    gains = news.read().selectExpr("to_date(start_time) AS play_date", "song", "artist", "1L AS gain")
+    gains = news.read().withColumns({"play_date": F.to_date("start_time"), "gain": F.lit(1)})
 
     stored = narrowed(warehouse.read(DAILY_SONG_PLAYS, dates), gains.select(entry).distinct())
-    counts = union_all([stored, gains]).groupBy(entry).agg(*_sums("plays", "gain")).where("gain > 0")
-    counts = counts.withColumn("plays", F.zeroifnull("plays") + F.col("gain"))
+    counts = union_all([stored, gains]).groupBy(entry).agg(*_sums("plays", "gain"))
+    counts = counts.where("gain > 0").withColumn("plays", F.zeroifnull("plays") + F.col("gain"))
     tallies = warehouse.draft(Change(DAILY_SONG_PLAYS, counts, replaces="keys"))
 
     charted = on_dates(warehouse.read(DAILY_TOP_SONGS), "play_date", dates)

@@ -124,8 +124,9 @@ def _latest_levels(records: DataFrame) -> DataFrame:
 
 def _upsert_users(warehouse: Warehouse, changed: DataFrame, batch: Mark) -> None:
     """Merge the changed users in. A repeated batch is merged again, as its state must be saved."""
+    update = ["level", "level_time"]
     with cached(changed):
-        users = _changed_users(warehouse, LIVE_USERS, changed, ["level", "level_time"], "level_time")
+        users = _changed_users(warehouse, LIVE_USERS, changed, update, newest_by="level_time")
         warehouse.commit(warehouse.draft(users), once=batch)
 
 

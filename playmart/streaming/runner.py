@@ -60,7 +60,7 @@ def start(
                 warehouse.merge_small_writes(table)
 
     for path in hidden_files(warehouse.spark, landing):
-        logger.warning("%s skips %s for its hidden name; rename or batch-load it", stream.name, path)
+        logger.warning("Skipping %s for its hidden name; only a batch load can read it", path)
     reader = warehouse.spark.readStream.format(stream.file_format).schema(stream.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -97,7 +97,10 @@ SESSIONS = {
         "visits_by_inactivity",
         "visit_no ended instants app_sessions",
         [(1, at(NOON + 30 * MINUTE), 2, 2), (2, at(NOON + HOUR + 1), 1, 0)],
-        fact_songplays=[fact(), fact(30 * MINUTE, session_id=2), fact(HOUR + 1, session_id=None)] * 2,
+        fact_songplays=[
+            fact(after, session_id=session)
+            for after, session in ((0, 1), (0, 1), (30 * MINUTE, 2), (HOUR + 1, None))
+        ],
     ),
 }
 
@@ -324,7 +327,7 @@ AUDITS = {
         "check_required_values",
         "line_no column_name reason",
         [(1, "song_id", "missing"), (1, "ts", "missing"), (1, "user_id", "nan_text")],
-        log_records=[view(ts=None, user_id="NaN"), play(ts=0, user_id=" "), play(ts=None, user_id="")],
+        log_records=[view(ts=ts, user_id=u) for ts, u in ((None, "NaN"), (0, " "), (None, ""))],
         song_records=[song(song_id=None, artist_id=""), song(song_id="", artist_id=None)],
     ),
     "lengths count code points without trailing spaces": case(
@@ -379,7 +382,7 @@ LOADS = {
         "user_id song song_id",
         [(1, None, None), (2, "Title", "S2")],
         song_lines=lines(song(song_id="S2"), song()),
-        log_lines=lines(view(), play(), play(user_id="2"), play(user_id="0"), "{}", play(user_id="3")),
+        log_lines=lines(view(), *(play(user_id=user) for user in "120"), "{}", play(user_id="3")),
     ),
     "a plays load skips views, keeps user 0 and reads past an empty object": case(
         "plays_load_from_files",
@@ -420,7 +423,7 @@ LOADS = {
         "erase_users",
         "table_name rows_before rows_after",
         [("songplays", 5, 2), ("time", 3, 2), ("users", 3, 1)],
-        fact_songplays=[fact(), fact(1), fact(1, user_id=2), fact(3, user_id=0), fact(3, user_id=None)],
+        fact_songplays=[fact(n, user_id=u) for n, u in ((0, 1), (1, 1), (1, 2), (3, 0), (3, None))],
         dim_time=[instant(), instant(1), instant(2)],
         dim_users=[{"user_id": user_id} for user_id in (1, 2, 3)],
         log_records=[play(ts=DECEMBER - 1), view(ts=DECEMBER, user_id="02")],

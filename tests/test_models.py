@@ -225,7 +225,8 @@ def test_the_search_keeps_its_recall_on_learned_vectors(early_vectors, cells):
     ids, vectors = map(np.array, zip(*rows_of(early_vectors, "id", "vector")))
     tenth_best = dict(zip(ids, np.sort(vectors @ vectors.T - 9 * np.eye(len(ids)))[:, -10]))
     found = nearest_neighbours(early_vectors, 10, cells=cells)
-    hits = sum(cosine > tenth_best[n] - 1e-6 for n, cosine in rows_of(found.rows, "id", "similarity"))
+    listed = rows_of(found.rows, "id", "similarity")
+    hits = sum(cosine > tenth_best[number] - 1e-6 for number, cosine in listed)
     assert RECALL <= hits / (10 * len(ids)) == pytest.approx(found.recall, abs=0.01)
     assert cells < 100 or found.probes < cells / 2
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from playmart.plans.catalog import dimension_lookup
 from playmart.registry import JOBS
+from playmart.sources.dataset import read_tables
 from tests.helpers import final_plan
 
 
@@ -27,12 +29,18 @@ def columns_read(plan: str) -> set[str]:
         ("activity_by_hour", {"start_time", "hour"}),
         ("users_by_level", {"user_id", "level"}),
         ("rolling_active_users", {"user_id", "ts"}),
-        ("lookup_songs", {"file_path", "line_no", "page", "song", "artist", "length", "name"}),
+        ("lookup_songs", {"file_path", "line_no", "page", "song", "artist", "length"}),
     ],
 )
 def test_only_the_needed_columns_are_read(plan_of, name, columns):
-    of_songs = {"song_id", "title", "artist_id", "duration"} if name == "lookup_songs" else set()
-    assert columns_read(plan_of(name)) == columns | of_songs
+    of_stored_lookup = {"song_id", "artist_id", "candidates"} if name == "lookup_songs" else set()
+    assert columns_read(plan_of(name)) == columns | of_stored_lookup
+
+
+def test_a_song_lookup_is_built_from_only_the_needed_columns(spark, usual, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = final_plan(dimension_lookup(*read_tables(spark, usual, "dim_songs", "dim_artists")))
+    assert columns_read(plan) == {"song_id", "title", "artist_id", "duration", "name"}
 
 
 def test_bound_values_reach_the_scan(plan_of):

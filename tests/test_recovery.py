@@ -85,7 +85,8 @@ def test_delimited_records_are_reloaded_whatever_their_layout_was(spark, warehou
     ids=["reload", "bulk load", "plays load"],
 )
 def test_whatever_needs_the_staging_tables_finishes_a_stopped_load(spark, warehouse, intruder):
-    no_songs, events = frame(spark, SONG_RECORDS, []), frame(spark, LOG_RECORDS, in_one_file(EVENTS))
+    no_songs = frame(spark, SONG_RECORDS, [])
+    events = frame(spark, LOG_RECORDS, in_one_file(EVENTS))
     bulk.load_records(warehouse, no_songs, events, stop_after=TIME)
     with pytest.raises(RuntimeError, match="finish it first"):
         staging.stage(warehouse, songs=bulk.screened_songs(no_songs))

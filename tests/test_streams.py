@@ -208,8 +208,8 @@ def test_streamed_plays_reach_the_hourly_report_and_their_folders_are_merged(
 
 
 def test_a_wave_that_was_not_landed_whole_is_never_read(spark, warehouse, tmp_path, monkeypatch):
-    data_dir = write_dataset(tmp_path / "data", log_lines=in_one_file([{"line": json_line(play())}]))
-    lines = read_table(spark, data_dir, "log_lines")
+    delivered = in_one_file([{"line": json_line(play())}])
+    lines = read_table(spark, write_dataset(tmp_path / "data", log_lines=delivered), "log_lines")
     with monkeypatch.context() as stopped, pytest.raises(AttributeError):
         stopped.delattr(Folder, "rename")
         runner.replay(loads.INGEST_LINES, warehouse, lines)

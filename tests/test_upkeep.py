@@ -40,7 +40,7 @@ def as_lines(spark, *records):
 
 def test_a_stopped_erasure_is_finished_without_the_ids(spark, warehouse, crash_at):
     own = [play(), play(ts=NOON + 1), play(gender="FM"), play(ts=None), '{"userId": 1, "ts']
-    others = [play(user_id="12"), play(user_id="12", ts=NOON + DAY), play(user_id="12", gender="FM")]
+    others = [row | {"user_id": "12"} for row in (play(), play(ts=NOON + DAY), play(gender="FM"))]
     bulk.load_delimited(warehouse, as_lines(spark, "soon|01|free", "soon|12|free"))
     bulk.load_lines(warehouse, as_lines(spark), as_lines(spark, *own, *others))
     warehouse.publish("scores", spark.sql("SELECT * FROM VALUES ('1'), ('12') AS t(user_id)"))
@@ -55,7 +55,8 @@ def test_a_stopped_erasure_is_finished_without_the_ids(spark, warehouse, crash_a
     for table in (SONGPLAYS, USERS, STAGING_EVENTS, warehouse.tables()["scores"]):
         assert {int(user_id) for (user_id,) in rows_of(warehouse.read(table), "user_id")} == {12}
     assert rows_of(warehouse.read(TIME), "start_time") == [(at(NOON),), (at(NOON + DAY),)]
-    assert rows_of(warehouse.read(QUARANTINE), "source", "line_no") == [("delimited", 2), ("logs", 8)]
+    quarantined = rows_of(warehouse.read(QUARANTINE), "source", "line_no")
+    assert quarantined == [("delimited", 2), ("logs", 8)]
     for rows, is_listed in ((touched, True), (untouched, False)):
         assert any(folder in rows.inputFiles()[0] for folder in superseded) == is_listed
 
