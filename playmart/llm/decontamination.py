@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.llm.broadcasts import broadcast_object
 from playmart.llm.documents import packed
 from playmart.llm.ordering import with_sum_before
+from playmart.llm.task_memory import in_small_batches
 from playmart.llm.words import (
     NOT_ALPHANUMERIC,
     Words,
@@ -94,7 +95,7 @@ def _is_contaminated(rule: ContaminationRule) -> Column:
 def _scanned(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """Each document as the struct `doc`, beside its `overlap` with the whole benchmark."""
     first, *others = _portions(benchmark, rule.index_bytes)
-    scanned = packed(docs, overlap=_overlap(F.col("text"), first, rule))
+    scanned = packed(in_small_batches(docs), overlap=_overlap(F.col("text"), first, rule))
     for portion in others:
         # Ending a pass here keeps a task from holding two portions at once.
         scanned = materialize(scanned, "scanned")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.documents import document_key, packed
 from playmart.llm.minhash import MinHash, shingles, signature
+from playmart.llm.task_memory import in_small_batches
 from playmart.operators.graph import connected_components
 from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key
@@ -50,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 def _leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
     """(key, size, leader) for each document, where the leader is its group's lowest key."""
-    texts = docs.select(document_key().alias("key"), "text")
+    texts = in_small_batches(docs).select(document_key().alias("key"), "text")
     with work_tables(docs.sparkSession) as store:
         signed = texts.select("key", signature(F.col("text"), settings).alias("signature"))
         signed = store(signed.select("key", "signature.*"))

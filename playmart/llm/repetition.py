@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.task_memory import in_small_batches
 from playmart.llm.words import (
     WHITE_SPACE,
     Words,
@@ -57,7 +58,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
     judged alone, whatever its id, so repeated rows agree and an empty table gives no rows. Other
     columns are ignored.
     """
-    measured = docs.select("doc_id", _measures(rules).alias("measures"))
+    measured = in_small_batches(docs).select("doc_id", _measures(rules).alias("measures"))
     base_failed, kept = _verdicts(F.col("measures"), rules)
     return measured.select(
         "doc_id", "measures.*", base_failed.alias("base_failed"), kept.alias("kept")
@@ -67,7 +68,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """The rows that `measure_repetition` keeps, with all their columns. Nothing is shuffled."""
     _, kept = _verdicts(_measures(rules), rules)
-    return docs.where(kept)
+    return in_small_batches(docs).where(kept)
 
 
 def _measures(rules: RepetitionRules) -> Column:

@@ -33,6 +33,7 @@ from playmart.llm.task_files import (
     read_manifest,
     task_per_file,
 )
+from playmart.llm.task_memory import map_batches
 from playmart.llm.words import byte_strings, chunks, lists, runs
 from playmart.storage.files import Folder
 
@@ -59,7 +60,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered = in_order(texts, ["doc_id"], ["text"], row_bytes("text"))
     ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    return commit_manifest(ordered.mapInArrow(write, _PART).withColumn("base", base), path)
+    return commit_manifest(map_batches(ordered, write, _PART).withColumn("base", base), path)
 
 
 def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
@@ -70,7 +71,7 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
     parts = task_per_file(read_manifest(spark, path))
     ids = "binary" if as_bytes else "array<long>"
     schema = f"doc_id long, start long, n_tokens long, ids {ids}"
-    return parts.mapInArrow(partial(_read_parts, as_bytes), schema)
+    return map_batches(parts, partial(_read_parts, as_bytes), schema)
 
 
 def _write_part(

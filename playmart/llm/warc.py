@@ -25,6 +25,7 @@ from playmart.llm.task_files import (
     read_manifest,
     task_per_file,
 )
+from playmart.llm.task_memory import map_batches
 from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key, union_all
 from playmart.storage.files import Folder
@@ -67,7 +68,7 @@ def write_archives(
         once = first_per_key(records, ["record_id"], ["record_id"])
         linked = once.join(revisits, "record_id", "left")
         write = partial(_write_archive, Folder(spark, path).uri)
-        files = linked.select(_record_bytes(date)).mapInArrow(write, "name string, records long")
+        files = map_batches(linked.select(_record_bytes(date)), write, "name string, records long")
         return commit_manifest(files, path)
 
 
@@ -83,7 +84,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
         found = spark.read.load(path, "binaryFile", **listing)
         files = found.select(F.col("_metadata.file_path").alias("uri"))
-    raw = task_per_file(files).mapInArrow(_read_files, "file string, head binary, payload binary")
+    raw = map_batches(task_per_file(files), _read_files, "file string, head binary, payload binary")
     payload = F.when(_field("WARC-Type") == "response", F.col("payload"))
     return raw.select(
         "file",
