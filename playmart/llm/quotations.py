@@ -8,7 +8,8 @@ own text, and a message answers the one that most of its quoted text points to.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.ordering import with_max_before
+from playmart.llm.ordering import with_max_before, with_sum_before
+from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key, union_all
 from playmart.storage.scratch import Store, materialize, work_tables
 
@@ -21,10 +22,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """Chain `messages` (message_id, sent, role, text) into conversations without their quotes.
 
     Returns (message_id, parent_id, conversation_id, turn, role, text). `parent_id` is the message
-    that is answered; if it is missing, a deeper quote level leads to its ancestor. A message's
-    first answer continues its conversation as the next `turn`. Later answers, and messages that
-    answer nothing, open a conversation, which has their id and begins at turn 0. `text` has lost
-    its quoted lines and the lines like "Ada wrote:" that introduce them.
+    that is answered; if it is missing, a deeper quote level leads to its ancestor. A message that
+    answers nothing opens a conversation, which has its id and begins at turn 0. Every answer is in
+    its parent's conversation, one `turn` later, so answers to one message share a turn. `text` has
+    lost its quoted lines and the lines like "Ada wrote:" that introduce them.
 
     Quotes match despite case and white space, if they are a whole text, paragraph or line of any
     length. `sent` is any sortable type; its nulls come first and its ties go by id. Rows with the
@@ -36,7 +37,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     with work_tables(messages.sparkSession) as store:
         parsed = store(_with_lines(rows))
         parents = store(_parents(store(_passages(parsed))))
-        turns = _turns(first_per_key(parents, ["parent"], ["message"]), store)
+        turns = _turns(parents, store)
         own_lines = F.filter("lines", lambda line: line["depth"] == 0)["content"]
         linked = parsed.join(parents, "message", "left").join(turns, "message", "left")
         linked = linked.select(
@@ -51,19 +52,25 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """(conversation_id, part, message_ids, text) from the result of `link_replies`.
+    """(conversation_id, part, message_ids, parent_ids, text) from the result of `link_replies`.
 
-    Each turn is written as `<|role|>`, a line feed and its text; a null role is `unknown`. A long
-    conversation goes on in further parts, so that no row grows without limit.
+    Each turn is written as `<|role|>`, a line feed and its text; a null role is `unknown`.
+    Messages go by turn and then by id. A conversation can branch, so `parent_ids` says what each of
+    `message_ids` answers. After `turns_per_part` messages it goes on in a further part, so that no
+    row grows without limit, however long the conversation is or however many answer one message.
     """
     shown = F.format_string("<|%s|>\n%s", F.coalesce("role", F.lit("unknown")), "text")
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    listed = F.sort_array(F.collect_list(F.struct("turn", "message_id", shown.alias("text"))))
-    parts = turns.groupBy("conversation_id", part).agg(listed.alias("turns"))
+    order, ties = ["turn", "message_id"], ["parent_id", "text"]
+    rows = turns.select("conversation_id", *order, "parent_id", shown.alias("text"))
+    placed = with_sum_before(rows, "position", F.lit(1), order, ["conversation_id"], ties)
+    part = F.floor(F.col("position") / turns_per_part).alias("part")
+    listed = F.sort_array(F.collect_list(F.struct(*order, *ties)))
+    parts = placed.groupBy("conversation_id", part).agg(listed.alias("turns"))
     return parts.select(
         "conversation_id",
         "part",
         F.col("turns.message_id").alias("message_ids"),
+        F.col("turns.parent_id").alias("parent_ids"),
         F.array_join("turns.text", "\n").alias("text"),
     )
 
@@ -132,20 +139,20 @@ def _parents(passages: DataFrame) -> DataFrame:
     return best.select("message", "parent")
 
 
-def _turns(chained: DataFrame, store: Store) -> DataFrame:
-    """(message, ancestor, turn): the head of each chained message's chain and the steps to it.
+def _turns(parents: DataFrame, store: Store) -> DataFrame:
+    """(message, ancestor, turn): the root of each reply's conversation and the steps to it.
 
     Each pass adds an ancestor's own jump to that of a message, which doubles its reach.
     """
-    moving = store(chained.selectExpr("message", "parent AS ancestor", "1L AS turn"))
+    moving = store(parents.selectExpr("message", "parent AS ancestor", "1L AS turn"))
     arrived = [moving.limit(0)]
     while not moving.isEmpty():
         jumps = union_all([moving, *arrived]).toDF("ancestor", "further", "steps")
-        jumped = moving.join(jumps, "ancestor", "left").select(
+        jumped = splittable_join(moving, jumps, ["ancestor"], "left").select(
             "message",
             F.coalesce("further", "ancestor").alias("ancestor"),
             (F.col("turn") + F.zeroifnull("steps")).alias("turn"),
-            # A jump that is shorter than the others has ended at a head.
+            # A jump that is shorter than the others has ended at a root.
             F.col("steps").eqNullSafe(F.col("turn")).alias("is_moving"),
         )
         jumped = store(jumped)
