@@ -23,8 +23,9 @@ def hourly_forecast(
 
     The forecast is the mean of that hour of the week, with older weeks counting less. A few weeks
     are noisy evidence, so it is drawn toward the mean of that hour of the day, which weighs as much
-    as `prior_weeks`. It learns from the hours since the last silence of more than a week, so a
-    stray old event changes nothing. The baseline is the mean of all hours since the first event.
+    as `prior_weeks`. The empty hours between two events more than a week apart are left out, so
+    neither a gap in the log nor a stray old event pulls it down. The baseline is the mean of all
+    hours since the first event.
     """
     start, past_the_hour = divmod(epoch_millis(cutoff), HOUR_MS)
     if past_the_hour:
@@ -32,13 +33,15 @@ def hourly_forecast(
     activities = user_events(log_records).select("user_id", "ts").distinct()
     counts = materialize(activities.groupBy(clock_hour().alias("hour")).count(), "hourly-counts")
     hour, count, earlier = F.col("hour"), F.col("count"), counts.where(F.col("hour") < start)
-    # This window sees one row per active hour of the calendar.
-    continues = hour - F.lag(hour).over(Window.orderBy(hour)) <= WEEK_HOURS
-    first, baseline = earlier.withColumn("continues", continues).agg(
-        F.coalesce(F.max(F.when(~F.col("continues").eqNullSafe(True), hour)), F.lit(start)),
-        F.zeroifnull(F.sum(count) / (start - F.min(hour))),
+    last, baseline = earlier.agg(
+        F.coalesce(F.max(hour), F.lit(start)), F.zeroifnull(F.sum(count) / (start - F.min(hour)))
     ).first()
-    every_hour = log_records.sparkSession.range(first, start + hours).toDF("hour")
+    # This window sees one row per active hour of the calendar.
+    following = F.lead(hour).over(Window.orderBy(hour))
+    until = F.when(following - hour <= WEEK_HOURS, following - 1).otherwise(hour)
+    stretches = earlier.withColumn("until", until).where(hour < last)
+    every_hour = stretches.select(F.explode(F.sequence(hour, "until")).alias("hour"))
+    every_hour = every_hour.union(log_records.sparkSession.range(last, start + hours))
     series = every_hour.join(counts, "hour", "left").fillna(0)
 
     weight = F.when(hour < start, F.pow(0.5, (start - hour) / (half_life_weeks * WEEK_HOURS)))

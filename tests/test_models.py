@@ -192,6 +192,15 @@ def test_the_forecast_repeats_a_daily_rhythm_and_ignores_what_follows(spark, str
     assert [row[2] for row in hours] == [0, 1, *[0] * 166]
 
 
+def test_the_forecast_keeps_the_history_before_a_long_silence(spark):
+    earlier = [play(ts=NOON + day * DAY, user_id=user) for day in range(60) for user in "123"]
+    cutoff = NOON + 68 * DAY
+    log = frame(spark, LOG_RECORDS, [*earlier, play(ts=cutoff - 2 * HOUR)])
+    expected = [row[1] for row in rows_of(forecast.hourly_forecast(log, at(cutoff)))]
+    assert expected[::24] == pytest.approx([3] * 7)
+    assert all(0 < value < 0.5 for value in expected[22::24])
+
+
 @pytest.mark.parametrize("dataset", ["usual", "awkward"])
 def test_segments_are_tighter_than_one_group(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
