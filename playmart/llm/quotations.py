@@ -2,12 +2,14 @@
 
 A quoted line begins with one `>` per level. Each level of a message is cut into passages, which
 are normalised and hashed. A quoted passage points to the latest earlier message that has it as its
-own text, and a message answers the one that most of its quoted text points to.
+own text, and a message answers the one that most of its quoted text points to. A quoted paragraph
+that is nobody's passage is an excerpt, and is looked for inside the texts by its runs of words.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.expressions import let
 from playmart.llm.ordering import with_max_before, with_sum_before
 from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key, union_all
@@ -16,6 +18,8 @@ from playmart.storage.scratch import Store, materialize, work_tables
 _QUOTE_MARKS = r"^[ \t>]*"
 _ATTRIBUTION = r"\b(wrote|writes):\s*$"
 _ODD_WHITE_SPACE = r"\s{2,}|[\t-\r]"
+_SENTENCE_END = r"(?<=[.!?]) |(?<=[。！？]) ?"
+_WORDS_PER_RUN = 3
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -27,16 +31,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
     its parent's conversation, one `turn` later, so answers to one message share a turn. `text` has
     lost its quoted lines and the lines like "Ada wrote:" that introduce them.
 
-    Quotes match despite case and white space, if they are a whole text, paragraph or line of any
-    length. `sent` is any sortable type; its nulls come first and its ties go by id. Rows with the
-    same `sent` and id, null included, are one message, with the highest text. A null text counts as
-    empty and a null role stays. Other columns are ignored, and an empty table gives no rows.
+    Quotes match despite case, white space and wrapping, if they are a whole text, paragraph, line
+    or sentence of any length, or any other stretch of three words or more. `sent` is any sortable
+    type; its nulls come first and its ties go by id. Rows with the same `sent` and id, null
+    included, are one message, with the highest text. A null text counts as empty and a null role
+    stays. Other columns are ignored, and an empty table gives no rows.
     """
     rows = messages.select(F.struct("sent", "message_id").alias("message"), "role", "text")
     rows = first_per_key(rows, ["message"], [F.desc("text"), F.desc("role")])
     with work_tables(messages.sparkSession) as store:
         parsed = store(_with_lines(rows))
-        parents = store(_parents(store(_passages(parsed))))
+        parents = store(_parents(parsed, store))
         turns = _turns(parents, store)
         own_lines = F.filter("lines", lambda line: line["depth"] == 0)["content"]
         linked = parsed.join(parents, "message", "left").join(turns, "message", "left")
@@ -95,11 +100,11 @@ def _with_lines(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("lines", F.filter("lines", is_text))
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """(message, depth, passage, size): a level's whole text, its paragraphs and its lines, hashed.
+def _levels(parsed: DataFrame) -> DataFrame:
+    """(message, depth, whole, nested, paragraphs, lines): each quote level's normalised text.
 
-    One more passage is the level together with the next. It tells apart messages with the same
-    text, such as "Yes.", by what they quote themselves.
+    `nested` is the level together with the next. It tells apart messages with the same text, such
+    as "Yes.", by what they quote themselves.
     """
 
     def text_of(levels: int) -> Column:
@@ -120,21 +125,97 @@ def _passages(parsed: DataFrame) -> DataFrame:
     depths = F.array_distinct(F.filter("lines", lambda line: line["content"] != "")["depth"])
     levels = plain.select("message", "lines", F.explode(depths).alias("depth"))
     levels = levels.select("message", "depth", text_of(1).alias("own"), text_of(2).alias("nested"))
-    blocks = F.array_union(F.array("own", "nested"), F.split("own", "\n\n"))
-    texts = F.array_remove(F.array_union(F.transform(blocks, unwrapped), F.split("own", "\n")), "")
-    return levels.select("message", "depth", F.explode(texts).alias("text")).select(
-        "message", "depth", F.unhex(F.md5("text")).alias("passage"), F.length("text").alias("size")
+    paragraphs = F.array_remove(F.transform(F.split("own", "\n\n"), unwrapped), "")
+    return levels.select(
+        "message",
+        "depth",
+        unwrapped(F.col("own")).alias("whole"),
+        unwrapped(F.col("nested")).alias("nested"),
+        F.array_distinct(paragraphs).alias("paragraphs"),
+        F.split("own", "\n").alias("lines"),
     )
 
 
-def _parents(passages: DataFrame) -> DataFrame:
-    """(message, parent): the best original of the shallowest quote level that has one."""
+def _passages(levels: DataFrame) -> DataFrame:
+    """(message, depth, passage, size, is_paragraph): the levels' texts and own sentences, hashed.
+
+    Quotes are not cut into sentences, or a "Thanks." in a lost message would point to a stranger.
+    """
+    blocks = F.array_union("paragraphs", "lines")
+    sentences = F.flatten(F.transform(blocks, lambda block: F.split(block, _SENTENCE_END)))
+    sentences = F.when(F.col("depth") == 0, sentences).otherwise(F.array())
+    texts = F.array_union("paragraphs", F.concat(F.array("whole", "nested"), "lines", sentences))
+    listed = levels.select(
+        "message", "depth", F.size("paragraphs").alias("paragraphs"), texts.alias("texts")
+    )
+    each = listed.select("*", F.posexplode(F.array_remove("texts", "")).alias("number", "text"))
+    return each.select(
+        "message",
+        "depth",
+        _digest("text").alias("passage"),
+        F.length("text").alias("size"),
+        (F.col("number") < F.col("paragraphs")).alias("is_paragraph"),
+    )
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _traced(hashed: DataFrame, key: str) -> DataFrame:
+    """The quoted rows. `parent` is the latest earlier message with their `key` in its own text."""
     author = F.when(F.col("depth") == 0, F.col("message"))
     # A message's quotes sort before its own text, so it is never its own original.
-    marked = passages.withColumn("is_own", F.col("depth") == 0)
-    traced = with_max_before(marked, "parent", author, ["message", "is_own"], within=["passage"])
-    quotes = traced.where("NOT is_own AND parent IS NOT NULL")
-    votes = quotes.groupBy("message", "depth", "parent").agg(F.sum("size").alias("size"))
+    marked = hashed.withColumn("is_own", F.col("depth") == 0)
+    traced = with_max_before(marked, "parent", author, ["message", "is_own"], within=[key])
+    return traced.where("NOT is_own").drop("is_own")
+
+
+def _word_runs(text: str) -> Column:
+    """A row for the hash of each distinct run of words in a normalised text."""
+
+    def runs(words: Column) -> Column:
+        last = F.size(words) - _WORDS_PER_RUN + 1
+        starts = F.when(last > 0, F.sequence(F.lit(1), last))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _WORDS_PER_RUN)))
+
+    return F.explode(F.array_distinct(let(runs, words=F.split(text, " ")))).alias("run")
+
+
+def _traced_excerpts(parsed: DataFrame, unmatched: DataFrame, store: Store) -> DataFrame:
+    """(message, depth, parent, size) for the `unmatched` paragraphs that an earlier text contains.
+
+    Each distinct excerpt is compared with all texts that have its rarest run of words. It then
+    counts as a passage of those that contain it.
+    """
+    key = ["message", "depth", "passage"]
+    quoting = _levels(parsed.join(unmatched, "message", "left_semi")).where("depth > 0")
+    excerpts = quoting.select("message", "depth", F.explode_outer("paragraphs").alias("text"))
+    excerpts = excerpts.withColumn("passage", _digest("text"))
+    excerpts = store(excerpts.join(unmatched.select(*key, "size"), key))
+    originals = _levels(parsed).where("depth = 0")
+
+    distinct = first_per_key(excerpts.select("passage", "text"), ["passage"], ["text"])
+    sought = store(distinct.select("passage", _word_runs("text")))
+    offered = originals.select("message", _word_runs("whole"))
+    offered = store(splittable_join(offered, sought.select("run").distinct(), ["run"], "left_semi"))
+    counted = splittable_join(sought, offered.groupBy("run").count(), ["run"])
+    rarest = first_per_key(counted, ["passage"], ["count", "run"]).join(distinct, "passage")
+    candidates = splittable_join(offered, rarest, ["run"])
+    both = splittable_join(candidates, originals.select("message", "depth", "whole"), ["message"])
+    contained = both.where(F.contains("whole", "text")).select(key)
+    traced = _traced(store(union_all([excerpts.drop("text"), contained])), "passage")
+    return traced.where("parent IS NOT NULL").select("message", "depth", "parent", "size")
+
+
+def _parents(parsed: DataFrame, store: Store) -> DataFrame:
+    """(message, parent): the best original of the shallowest quote level that has one."""
+    quotes = store(_traced(store(_passages(_levels(parsed))), "passage"))
+    unmatched = quotes.where("is_paragraph AND parent IS NULL")
+    matched = quotes.where("parent IS NOT NULL")
+    if not unmatched.isEmpty():
+        matched = union_all([matched, _traced_excerpts(parsed, unmatched, store)])
+    votes = matched.groupBy("message", "depth", "parent").agg(F.sum("size").alias("size"))
     best = first_per_key(votes, ["message"], ["depth", F.desc("size"), F.desc("parent")])
     return best.select("message", "parent")
 
