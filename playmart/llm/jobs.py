@@ -102,8 +102,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, without the lines that are at most one character off an earlier line."""
-    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    """All documents, without the lines at most one character or one word off an earlier line."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"), shared_words=4)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few characters.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a small change.
 
 Two lines within k edits become equal once at most k characters are deleted from each. So lines emit
 the hashes of their deletion variants, equal hashes are joined, and the edit distance is verified
@@ -8,9 +8,13 @@ A line has as many one-deletion variants as characters, and nearly all of them m
 Two exact filters leave those out. Lines within k edits share one of k + 1 segments, so a line that
 shares none emits nothing. And lines one edit apart are equal outside a short stretch, so only the
 deletions in such a stretch are emitted.
+
+Lines one word apart are found in the same way, from segments and deletion variants of their words.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import document_key, packed
@@ -20,9 +24,12 @@ from playmart.storage.scratch import Store, materialize, work_tables
 
 _DIGEST = ["hash_a", "hash_b"]
 _ADDED = ["n_exact_lines", "n_near_lines"]
+_NO_GAP, _ANY_GAP = -1, -2
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, shared_words: int | None = None
+) -> DataFrame:
     """All rows and columns of `docs` (doc_id, text), without the lines that repeat earlier ones.
 
     A line goes if any earlier line, kept or not, is within `max_edits` insertions, deletions or
@@ -31,15 +38,24 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     in place of any columns with these names. More than one edit only suits short lines, since the
     variants of a line then grow as its length to that power.
 
+    With `shared_words`, a line also goes if it is at most one inserted, deleted or replaced word
+    off an earlier line, and at least that many words agree: "Yes" is no copy of "No". White space
+    parts words.
+
     Blank lines always stay, as do null and empty texts. A text that loses all lines becomes empty.
     Null ids come last, and texts that share an id have a fixed order. A repeated row is the same
     document, and has the same result each time. An empty table gives no rows.
     """
     texts = docs.select(document_key().alias("key"), "text")
     with work_tables(docs.sparkSession) as store:
-        lines = store(_hashed_lines(texts, max_edits))
-        suspects = store(_with_text(store(_sharing_a_segment(lines)), texts))
+        lines = store(_hashed_lines(texts, max_edits, shared_words))
+        places = store(_sharing_a_segment(lines, "segments"))
+        if shared_words is not None:
+            places = places.union(store(_sharing_a_segment(lines, "word_segments"))).distinct()
+        suspects = store(_with_text(places, texts))
         near = store(_near_repeats(suspects, max_edits, store))
+        if shared_words is not None:
+            near = near.union(store(_one_word_off(suspects, shared_words, store)))
         repeats = _exact_repeats(lines).selectExpr("place.*", "true AS is_exact")
         repeats = repeats.union(near.selectExpr("place.*", "false"))
         losses = repeats.groupBy("key").agg(
@@ -59,18 +75,27 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     ).select("doc.*", *_ADDED)
 
 
-def _hashed_lines(texts: DataFrame, edits: int) -> DataFrame:
-    """For each line that isn't blank: its `place`, a 128-bit digest and its `segments`."""
+def _hashed_lines(texts: DataFrame, edits: int, shared_words: int | None) -> DataFrame:
+    """For each line that isn't blank: its `place`, a 128-bit digest and its segments."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     sized = lines.where(F.col("line").rlike(r"\S")).withColumn("size", F.length("line"))
+    segments = [_segments(F.col("line"), F.col("size"), edits).alias("segments")]
+    if shared_words is not None:
+        sized, count = sized.withColumn("words", _words("line")), F.size("words")
+        halves = _segments(F.col("words"), count, 1, F.slice)
+        segments.append(F.when(count >= shared_words, halves).alias("word_segments"))
     return sized.select(
         F.struct("key", "number").alias("place"),
         *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
-        _segments(F.col("line"), F.col("size"), edits).alias("segments"),
+        *segments,
     )
 
 
-def _segments(line: Column, size: Column, edits: int) -> Column:
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, r"\s"), "")
+
+
+def _segments(line: Column, size: Column, edits: int, cut: Callable = F.substring) -> Column:
     """Hashes of which any two lines within `edits` share one.
 
     They are those of the line's own segments, and of every stretch where a segment of a line that
@@ -81,7 +106,7 @@ def _segments(line: Column, size: Column, edits: int) -> Column:
     def hashed(longer: int, i: int, shift: int) -> Column:
         other = size - longer
         start, end = (F.floor(other * (n / (edits + 1))).cast("int") for n in (i, i + 1))
-        return F.xxhash64(other, F.lit(i), F.substring(line, start + shift + 1, end - start))
+        return F.xxhash64(other, F.lit(i), cut(line, start + shift + 1, end - start))
 
     return F.array(
         *(
@@ -101,9 +126,9 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
     return splittable_join(lines, repeated, _DIGEST).where("first < place").select("place")
 
 
-def _sharing_a_segment(lines: DataFrame) -> DataFrame:
+def _sharing_a_segment(lines: DataFrame, column: str) -> DataFrame:
     """The first place of each distinct line that shares a segment with a different line."""
-    segments = lines.select("place", *_DIGEST, F.explode("segments").alias("segment"))
+    segments = lines.select("place", *_DIGEST, F.explode(column).alias("segment"))
     differs = (F.min("hash_a") < F.max("hash_a")).alias("is_shared")
     shared = segments.groupBy("segment").agg(differs).where("is_shared").hint("shuffle_hash")
     sharing = splittable_join(segments, shared, ["segment"], "left_semi")
@@ -190,3 +215,61 @@ def _is_within(edits: int) -> Column:
         ends.append(F.array(F.left(line, head), F.right(line, tail)))
         middles.append(F.substring(line, head + 1, F.length(line) - head - tail))
     return (ends[0] == ends[1]) & (F.levenshtein(*middles, edits) >= 0)
+
+
+def _one_word_off(lines: DataFrame, shared_words: int, store: Store) -> DataFrame:
+    """The places of the distinct `lines` that are at most one word off an earlier one.
+
+    Two such lines reach one variant, at the same gap or one of them without a deletion. Only the
+    earliest line of each kind is joined, however many there are.
+    """
+    worded = lines.select("place", _words("line").alias("words"))
+    variants = store(_word_variants(worded).where(F.col("size") >= shared_words))
+    shared = store(variants.groupBy("variant").count().where("count > 1"))
+    variants = store(splittable_join(variants, shared, ["variant"], "left_semi"))
+    gap, key = F.col("gap"), ["variant", "size", "kind"]
+    kinds = F.array(gap, F.lit(_ANY_GAP))
+    wanted = F.when(gap == _NO_GAP, F.lit([_ANY_GAP])).otherwise(F.array(gap, F.lit(_NO_GAP)))
+    firsts = variants.withColumn("kind", F.explode(kinds)).groupBy(key)
+    firsts = firsts.agg(F.min(F.struct("place", "gap")).alias("first"))
+    pairs = (
+        splittable_join(variants.withColumn("kind", F.explode(wanted)), firsts, key)
+        .where("first.place < place")
+        .select("place", "first.place", F.greatest(gap, "first.gap", F.lit(0)), "size")
+        .toDF("place", "other_place", "head", "size")
+    )
+    pairs = first_per_key(pairs, ["place", "other_place"], ["head", "size"])
+    both = splittable_join(pairs, worded.toDF("other_place", "other"), ["other_place"])
+    head, tail = F.col("head"), F.col("size") - F.col("head")
+    ends = [
+        F.concat(F.slice(words, 1, head), F.slice(words, F.size(words) - tail + 1, tail))
+        for words in ("words", "other")
+    ]
+    return both.join(worded, "place").where(ends[0] == ends[1]).select("place").distinct()
+
+
+def _word_variants(worded: DataFrame) -> DataFrame:
+    """(place, variant, size, gap) for each line as it is, and without each one of its words.
+
+    `variant` is the XOR of the hashes of the `size` words left, each with its position. A running
+    XOR gives all of a line's variants in one pass, however long it is.
+    """
+    # The null after the last word stands for deleting none.
+    padded = F.array_append("words", F.lit(None).cast("string"))
+    each = worded.repartition("place").select(
+        "place", F.size("words").alias("count"), padded.alias("words")
+    )
+    each = each.select("place", "count", F.posexplode_outer("words").alias("number", "word"))
+    number, deletes = F.col("number"), F.isnotnull("word")
+    stays, moves = (F.when(deletes, F.xxhash64(number - n, "word")).otherwise(0) for n in (0, 1))
+    line = Window.partitionBy("place").orderBy("number")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(stays).over(so_far).bitwiseXOR(stays)
+    after = F.bit_xor(moves).over(whole).bitwiseXOR(F.bit_xor(moves).over(so_far))
+    return each.select(
+        "place",
+        before.bitwiseXOR(after).alias("variant"),
+        (F.col("count") - deletes.cast("int")).alias("size"),
+        F.when(deletes, number).otherwise(_NO_GAP).alias("gap"),
+    )

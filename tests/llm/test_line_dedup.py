@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from playmart.llm.jobs import deduplicate_lines
 from playmart.llm.line_dedup import drop_repeated_lines
 from tests.helpers import rows_of
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -55,6 +56,36 @@ def test_removed_lines_equal_those_of_all_pairs(spark, configure, edits):
     assert cleaned(documents(spark, enumerate(texts)), edits) == by_all_pairs(texts, edits)
 
 
+def one_edit_off(a, b) -> bool:
+    """Whether two texts, or two lists of words, are at most one edit apart."""
+    same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
+    return a[1:] == b[1:] or a[1:] == b or a == b[1:]
+
+
+def test_the_job_also_removes_lines_that_are_one_word_off(spark, tmp_path):
+    def is_copy(line: str, other: str) -> bool:
+        a, b = line.split(), other.split()
+        shared = max(len(a), len(b)) - (a != b)
+        return one_edit_off(line, other) or (one_edit_off(a, b) and shared >= 4)
+
+    # The lines and their changes are made up.
+    draw = random.Random(3)
+    originals = [prose(draw, draw.randint(3, 12)) for _ in range(80)]
+    lines = [" ".join(draw.choices(["ab", "cd"], k=draw.randint(1, 10))) for _ in range(120)]
+    for original in [*draw.choices(originals, k=400), *[prose(draw, 5000)] * 4]:
+        words = original.split()
+        for _ in range(draw.randint(0, 2)):
+            place = draw.randint(0, len(words))
+            words[place : place + draw.randint(0, 1)] = prose(draw, draw.randint(0, 1)).split()
+        lines.append(draw.choice([" ", " ", " \t"]).join(words))
+    documents(spark, enumerate(lines)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(deduplicate_lines(spark, str(tmp_path)), "doc_id", "text") == [
+        (n, "" if any(is_copy(line, other) for other in lines[:n]) else line)
+        for n, line in enumerate(lines)
+    ]
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(random.Random(12), 20_000)
     texts = [line, f"{line[:70_000]}#{line[70_000:]}", f"{line[:-2]}##", f"#{line[1:]}", line]
