@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     sampled: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join event-sized `rows` to a `lookup` that has few rows per key.
 
@@ -30,26 +33,37 @@ def lookup_join(
     files: if they fit the session's broadcast threshold, `rows` are not shuffled at all. Otherwise
     adaptive execution splits the busiest keys over many tasks. Only where that is off are they
     salted, after a look at a sample of `rows`, or of `sampled`, a cheaper table with the same keys.
+    For `spread_by`, see `splittable_join`.
     """
     spark = rows.sparkSession
     is_adaptive = all(spark.conf.get(name).lower() == "true" for name in _ADAPTIVE_SETTINGS)
-    if is_adaptive or _planned_bytes(lookup) <= broadcast_threshold(spark):
-        return splittable_join(rows, lookup, keys, how)
+    if is_adaptive or is_broadcast(lookup):
+        return splittable_join(rows, lookup, keys, how, spread_by)
     hot = _hot_digests(rows if sampled is None else sampled, keys)
     return _salted_join(rows, lookup, keys, how, hot)
 
 
 def splittable_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to a per-key `summary` so that adaptive execution can split a hot key.
 
     Spark splits a skewed partition only where both sides come straight from a shuffle and no
     later step relies on the join's partitioning. A plain join to an aggregate fails the first
     test. The keys' hash as one more join column meets both, and changes no result.
+
+    Rows with a null key match nothing, yet would all go to one partition. Where they are common,
+    name some columns as `spread_by`, and they are dealt out by those.
     """
-    digest = F.xxhash64(*keys)
-    left, right = rows.withColumn("_digest", digest), summary.withColumn("_digest", digest)
+    own = digest = F.xxhash64(*keys)
+    if spread_by:
+        is_keyless = reduce(or_, map(F.isnull, keys))
+        own = F.when(is_keyless, F.xxhash64(*spread_by)).otherwise(digest)
+    left, right = rows.withColumn("_digest", own), summary.withColumn("_digest", digest)
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
@@ -63,6 +77,11 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(rows.columns)
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark plans to broadcast a stored table, which takes no job to tell."""
+    return _planned_bytes(lookup) <= broadcast_threshold(lookup.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table's measured size is within the session's broadcast threshold."""
     threshold = broadcast_threshold(rows.sparkSession)

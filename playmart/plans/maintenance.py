@@ -142,10 +142,10 @@ def wide_songplays(warehouse: Warehouse) -> DataFrame:
     time = warehouse.read(TIME).select("start_time", "year", "month", "day", "hour", "weekday")
 
     # Time grows with the fact and is the likeliest to need a shuffle, so it is joined while the
-    # rows are still narrow.
+    # rows are still narrow. Page views and unmatched plays, often most facts, have null ids.
     wide = facts = warehouse.read(SONGPLAYS).select(own)
     for dimension in (time, users, songs, artists):
-        wide = lookup_join(wide, dimension, dimension.columns[:1], sampled=facts)
+        wide = lookup_join(wide, dimension, dimension.columns[:1], sampled=facts, spread_by=own)
     added = [name for dimension in (users, songs, artists, time) for name in dimension.columns[1:]]
     return wide.select(*own, *added)
 
