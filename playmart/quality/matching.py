@@ -143,11 +143,21 @@ def fuzzy_matches(
 
     Case and padding are ignored, the title may be `max_edits` away and the length `max_seconds`.
     Songs and plays meet only where they share an artist, a band of lengths and a piece of the
-    title, so even an artist with a third of the catalogue is not compared title by title.
+    title, so even an artist with a third of the catalogue is not compared title by title. Few of a
+    play's many pieces meet a song, so they are tried as bare numbers before any text is sent along.
     """
     loose = {"title": folded(F.col("song")), "act": folded(F.col("artist"))}
     complete = F.isnotnull("song") & F.isnotnull("artist") & is_finite(F.col("length"))
-    played = materialize(_play_counts(log_records).where(complete), "played-songs")
+    played = _play_counts(log_records).where(complete)
+    played = materialize(played.withColumn("id", F.monotonically_increasing_id()), "played-songs")
+    listed = materialize(
+        _delivered_songs(song_records)
+        .where(complete)
+        .withColumns(loose)
+        .groupBy("act", F.col("title").alias("listed_title"), F.col("length").alias("duration"))
+        .agg(F.min("song_id").alias("song_id")),
+        "listed-songs",
+    )
 
     # A song is filed under each band that its tolerance reaches into, which is at most two.
     reach = max_seconds + 0.001
@@ -155,27 +165,34 @@ def fuzzy_matches(
     def band(seconds: Column) -> Column:
         return F.floor(seconds / (4 * reach))
 
-    duration = F.col("duration")
+    duration, slot = F.col("duration"), F.xxhash64("act", "band", "piece").alias("slot")
+    bands = F.sequence(band(duration - reach), band(duration + reach))
     filed = (
-        _delivered_songs(song_records)
-        .where(complete)
-        .withColumns(loose)
-        .groupBy("act", F.col("title").alias("listed_title"), F.col("length").alias("duration"))
-        .agg(F.min("song_id").alias("song_id"))
-        .withColumn("band", F.explode(F.sequence(band(duration - reach), band(duration + reach))))
+        listed.withColumn("band", F.explode(bands))
         .transform(edit_distance.with_segments, "listed_title", max_edits, "piece")
+        .select(slot, *listed.columns)
     )
-    gap = F.abs(duration - F.col("length"))
-    candidates = (
-        played.withColumns({**loose, "band": band(F.col("length"))})
+    sought = played.withColumns(loose).select("id", "act", "title", "length")
+    met = (
+        sought.withColumn("band", band(F.col("length")))
         .transform(edit_distance.with_probes, "title", max_edits, "piece")
-        .join(filed, ["act", "band", "piece"])
-        .where(gap <= max_seconds)
+        .select(slot, "id")
+        .join(filed.select("slot").hint("merge"), "slot", "left_semi")
+        .groupBy("id")
+        .agg(F.collect_set("slot").alias("slots"))
+    )
+    # Spark sizes `filed` like the songs, which are several times fewer, and would broadcast it.
+    candidates = (
+        sought.join(met, "id")
+        .withColumn("slot", F.explode("slots"))
+        .join(filed.hint("merge"), ["slot", "act"])
+        .withColumn("gap", F.abs(duration - F.col("length")))
+        .where(F.col("gap") <= max_seconds)
         .withColumn("edits", F.levenshtein("title", "listed_title", max_edits))
         .where(F.col("edits") >= 0)
     )
-    best = first_per_key(candidates, MATCH_KEY, ["edits", gap, "song_id"])
-    return played.join(best.select(*MATCH_KEY, "song_id", "edits"), list(MATCH_KEY), "left")
+    best = first_per_key(candidates, ["id"], ["edits", "gap", "song_id"])
+    return played.join(best.select("id", "song_id", "edits"), "id", "left").drop("id")
 
 
 def _plays(log_records: DataFrame) -> DataFrame:
