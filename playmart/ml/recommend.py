@@ -6,10 +6,11 @@ is the song's share of its artist's listeners.
 
 The best songs are found exactly without scoring every user against every song. Songs stand on
 *shelves* in order of listeners: one shelf per artist, and one for all songs. Someone who has heard
-k songs of a shelf finds its ten best unheard ones among the first k + 10.
+k songs of a shelf finds its ten best unheard ones among the first k + 10. Most of a user's
+shelves hold nothing that could beat what their other shelves are sure to offer, and stay unread.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, splittable_join
@@ -21,6 +22,8 @@ from playmart.storage.scratch import materialize
 _USER_SONG = ["user_id", "song", "artist"]
 _ALL_SONGS = ""
 _RANKS_PER_TASK = 10_000
+_TOP_RANKS = 16
+_ROUNDING_ERROR = 1e-9
 
 
 def candidates(plays: DataFrame, count: int = 10, prior: float = 30.0) -> DataFrame:
@@ -35,19 +38,26 @@ def candidates(plays: DataFrame, count: int = 10, prior: float = 30.0) -> DataFr
     totals = shelved.groupBy("shelf").agg(F.count("*").alias("shelf_listeners"))
     shelves = materialize(splittable_join(ranked, totals, ["shelf"]), "shelves")
 
+    tops = (
+        shelves.where(F.col("rank") <= _TOP_RANKS)
+        .groupBy("shelf", "shelf_listeners")
+        .agg(F.sort_array(F.collect_list("listeners"), asc=False).alias("top"))
+    )
+    known = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("known"))
+    own_taste = F.when(_is_artist(), F.col("known") / F.col("shelf_listeners")).otherwise(0.0)
+    taste = (own_taste + prior / max(heard.count(), 1)).alias("taste")
+    tastes = splittable_join(known, tops, ["shelf"]).select(*known.columns, "top", taste)
+
     # The ranks that a very busy account must look at are listed by many tasks.
-    depth, first = F.col("known") + count, F.col("first_rank")
+    depth, first = F.col("depth"), F.col("first_rank")
     last = F.least(first + _RANKS_PER_TASK - 1, depth)
     wanted = (
-        shelved.groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("known"))
+        _depths(materialize(tastes, "tastes"), shelves, count)
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
         .repartition(shuffle_partitions(plays), "user_id", "shelf", "first_rank")
         .withColumn("rank", F.explode(F.sequence(first, last)))
     )
-    is_artist = F.col("shelf") != _ALL_SONGS
-    own_taste = F.when(is_artist, F.col("known") / F.col("shelf_listeners")).otherwise(0.0)
-    weight = F.col("listeners") * (own_taste + prior / max(heard.count(), 1))
+    weight = F.col("listeners") * F.col("taste")
     unheard = (
         lookup_join(wanted, shelves, ["shelf", "rank"], "inner")
         .groupBy(_USER_SONG)
@@ -71,3 +81,37 @@ def hits(later_plays: DataFrame, **recommended: DataFrame) -> dict[str, int]:
     played = lists.join(later_plays.select(_USER_SONG).distinct(), _USER_SONG, "left_semi")
     counts = played.agg(*(F.count_if(F.col("list") == name).alias(name) for name in recommended))
     return counts.first().asDict()
+
+
+def _depths(tastes: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """(user_id, shelf, taste, depth): down to which rank a shelf can hold one of a user's best.
+
+    A song weighs its listeners times the user's `taste` for the shelf, whose `top` lists the
+    listeners at its first ranks. If k of an artist's songs are `known`, an unheard one weighs at
+    least as much as rank k + 1. A song that `count` artists are thus sure to beat is not needed,
+    unless it is among the most listened of all.
+    """
+    whole_depth = F.col("known") + count
+    sure_weight = (F.get("top", F.col("known").cast("int")) * F.col("taste")).alias("least_weight")
+    sure = tastes.where(_is_artist()).select("user_id", sure_weight).dropna()
+    by_weight = top_per_key(sure, ["user_id"], [F.desc("least_weight")], count)
+    deepest = tastes.where(~_is_artist()).select("user_id", whole_depth.alias("rank"))
+    popular = shelves.where(~_is_artist()).selectExpr("rank", "listeners AS least_listeners")
+    floors = (
+        by_weight.where(F.col("position") == count)
+        .join(lookup_join(deepest, popular, ["rank"], "inner"), "user_id")
+        .select("user_id", "least_weight", "least_listeners")
+    )
+
+    def is_needed(listeners: Column) -> Column:
+        may_win = listeners * F.col("taste") >= F.col("least_weight") * (1 - _ROUNDING_ERROR)
+        return F.isnull("least_weight") | may_win | (listeners >= F.col("least_listeners"))
+
+    needed = F.size(F.filter("top", is_needed))
+    depth = F.least(whole_depth, F.when(needed < _TOP_RANKS, needed)).alias("depth")
+    bounded = splittable_join(tastes, floors, ["user_id"], "left")
+    return bounded.select("user_id", "shelf", "taste", depth).where("depth > 0")
+
+
+def _is_artist() -> Column:
+    return F.col("shelf") != _ALL_SONGS
