@@ -1,11 +1,14 @@
 """Resolving plays, which carry no song id, by exact title, artist name and length."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import nan_to_null
-from playmart.operators.joins import lookup_join, splittable_join
+from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key
+from playmart.operators.sparse import sparse_lookup_join
 from playmart.schemas import ARRIVAL, DOUBLE, TEXT, Table, struct
 from playmart.storage.scratch import materialize
 
@@ -45,10 +48,13 @@ def dimension_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def with_song_ids(
-    plays: DataFrame, lookup: DataFrame, sampled: DataFrame | None = None
+    plays: DataFrame,
+    lookup: DataFrame,
+    sampled: DataFrame | None = None,
+    alike_by: Sequence[str] = (),
 ) -> DataFrame:
     """Every play once, with a stored lookup's columns, which are null where nothing matches."""
-    return lookup_join(plays, lookup, MATCH_KEY, sampled=sampled)
+    return sparse_lookup_join(plays, lookup, MATCH_KEY, sampled, alike_by)
 
 
 def resolve_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

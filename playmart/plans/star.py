@@ -93,7 +93,7 @@ def new_songplays(
 ) -> Change:
     """A fact for each unseen user and instant, with the song ids of a stored `lookup`."""
     stored = _stored(warehouse, SONGPLAYS, events, dates, few_instants)
-    look_up = partial(with_song_ids, lookup=lookup, sampled=events)
+    look_up = partial(with_song_ids, lookup=lookup, sampled=events, alike_by=["user_id"])
     return Change(SONGPLAYS, unseen_by_date(events, stored, SONGPLAYS.key, look_up), arranged=True)
 
 
