@@ -2,42 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import sum_where
 from playmart.operators.keyed import union_all
+from playmart.operators.sparse import with_possible_match
 from playmart.plans.staging import event_rows
 from playmart.schemas import STAR_TABLES, TEXT, Table
 from playmart.sources.events import user_facts
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 _IN_FIRST = "_in_first"
+_PRESENCES = ("only_first", "only_second", "shared")
+_TEXTS_OF_WIDE_TABLE = 5
 
 
 def table_differences(first: DataFrame, second: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per value column: the keys that one table lacks, the `shared` ones, and the `differing`.
 
     A shared key differs in a column unless all its rows agree there; null equals null. Values are
-    compared by their 64-bit hashes in one aggregate, so no long text is shuffled and the copies of
-    a key are never paired with each other.
+    compared by their 64-bit hashes in aggregates, so no long text is shuffled and the copies of
+    a key are never paired with each other. Rows with many texts are first compared as a whole, and
+    column by column only where that finds a difference.
     """
     names = [name for name in first.columns if name not in key]
-    per_key = _stacked(first, second).groupBy(*key).agg(
-        F.bool_and(_IN_FIRST).alias("only_first"),
-        (~F.bool_or(_IN_FIRST)).alias("only_second"),
-        *((F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).alias(name) for name in names),
-    )
-    shared = ~F.col("only_first") & ~F.col("only_second")
-    differing = F.array(*(F.count_if(shared & F.col(name)) for name in names))
-    counted = per_key.agg(
-        F.count_if("only_first").alias("only_first"),
-        F.count_if("only_second").alias("only_second"),
-        F.count_if(shared).alias("shared"),
-        F.map_from_arrays(F.lit(names), differing).alias("per_column"),
-    )
+    hashes = {name: F.xxhash64(name) for name in names}
+    differing = F.array(*(F.count_if(F.col("shared") & F.col(name)) for name in names))
+    by_column = F.map_from_arrays(F.lit(names), differing).alias("per_column")
+    both = _stacked(first, second)
+    if sum(first.schema[name].dataType == TEXT for name in names) < _TEXTS_OF_WIDE_TABLE:
+        presences = (F.count_if(name).alias(name) for name in _PRESENCES)
+        counted = _per_key(both, key, hashes).agg(*presences, by_column)
+    else:
+        whole = _per_key(both, key, {"_differs": F.xxhash64(*hashes.values())})
+        changed = F.when(F.col("shared") & F.col("_differs"), F.struct(*key)).alias("changed")
+        verdicts = materialize(whole.groupBy(*_PRESENCES, changed).count(), "verdicts")
+        changed_keys = verdicts.where(F.isnotnull("changed")).select("changed.*")
+        suspects = with_possible_match(both, changed_keys, key, "_suspect").where("_suspect")
+        totals = verdicts.agg(*(F.zeroifnull(sum_where(F.col(n))).alias(n) for n in _PRESENCES))
+        counted = totals.crossJoin(_per_key(suspects, key, hashes).agg(by_column))
     per_column = counted.select("*", F.explode("per_column").alias("column_name", "differing"))
-    return per_column.select("column_name", "only_first", "only_second", "shared", "differing")
+    return per_column.select("column_name", *_PRESENCES, "differing")
 
 
 def warehouse_differences(first: Warehouse, second: Warehouse) -> DataFrame:
@@ -95,6 +102,16 @@ def delivery_drift(songplays: DataFrame, log_records: DataFrame) -> DataFrame:
     return value_drift(stored.select(watched), delivered.select(watched))
 
 
+def _per_key(both: DataFrame, key: Sequence[str], hashes: dict[str, Column]) -> DataFrame:
+    """Which of the stacked tables hold each key, and whether its rows differ in each hash."""
+    return both.groupBy(*key).agg(
+        F.bool_and(_IN_FIRST).alias("only_first"),
+        (~F.bool_or(_IN_FIRST)).alias("only_second"),
+        (F.bool_or(_IN_FIRST) & ~F.bool_and(_IN_FIRST)).alias("shared"),
+        *((F.min(value) != F.max(value)).alias(name) for name, value in hashes.items()),
+    )
+
+
 def _stacked(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.withColumn(_IN_FIRST, F.lit(True)).unionByName(
         second.withColumn(_IN_FIRST, F.lit(False))
