@@ -25,6 +25,15 @@ def build_session(name: str = "playmart", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling of a session with some settings changed, which no other query is affected by."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -1,17 +1,23 @@
 """Folder trees as tables of (file_path, line_no, line), and the rules that apply per file."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.keyed import first_per_key, union_all
 from playmart.operators.sequences import RANGE, in_ranges, with_position
-from playmart.session import side_by_side
+from playmart.session import session_with, side_by_side
 from playmart.sources.hidden_files import hidden_files, read_hidden_lines
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import materialize, scratch_path
 
 _JSON_FILES = "*.json"
 
+# Spark counts each file as 4 MB, and so starts a task and writes a part for every 32 tiny ones.
+_FOR_TINY_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every line of the files that match `glob` at any depth, numbered from 1 in each file.
@@ -19,7 +25,9 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     The scan is written down once, which fixes how files are split and spares later steps from
     opening many tiny files again. Names may begin with a dot or an underscore.
     """
-    lines = materialize(_scanned(spark, folder, glob), "lines")
+    scanned = _scanned(session_with(spark, _FOR_TINY_FILES), folder, glob)
+    scanned.write.parquet(path := scratch_path(spark, "lines"))
+    lines = spark.read.schema(scanned.schema).parquet(path)
     return _shifted(lines, materialize(_block_shifts(lines), "blocks"))
 
 
@@ -118,9 +126,10 @@ def folder_manifest(spark: SparkSession, **folders: str) -> DataFrame:
 
 def _scanned(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """(file_path, block, line, serial) straight from the files."""
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=glob)
+    visible = partial(spark.read.text, folder, recursiveFileLookup=True, pathGlobFilter=glob)
+    text, paths = side_by_side(spark, call, [visible, partial(hidden_files, spark, folder, glob)])
     lines = with_serial(located(text))
-    if paths := hidden_files(spark, folder, glob):
+    if paths:
         hidden = read_hidden_lines(spark, paths)
         lines = lines.union(hidden.selectExpr("file_path", "0L", "line", "line_no"))
     return lines
