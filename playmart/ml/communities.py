@@ -5,6 +5,9 @@ label to which it is tied most *beyond what the label's size would predict*. The
 excesses is the bipartite modularity (Barber and Clark, Phys. Rev. E 80, 2009): the share of weight
 inside communities, less the share that chance would put there. Listeners and artists take turns,
 so labels cannot swing back and forth.
+
+Labels change in every sweep, so they are never broadcast: each broadcast would gather them on one
+machine. To keep the shuffles small instead, artists and labels are numbers until the end.
 """
 
 from typing import NamedTuple
@@ -15,10 +18,31 @@ from pyspark.sql import functions as F
 from playmart.analytics.relations import artist_plays
 from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key
-from playmart.storage.scratch import materialize
+from playmart.operators.sequences import with_position
+from playmart.session import side_by_side
+from playmart.storage.scratch import materialize, prompt_cleanup
 
 # A gain in modularity that the order of summing alone could make.
 _ROUNDING_ERROR = 1e-12
+_LINKS_PER_PIECE = 100_000
+
+
+class Side(NamedTuple):
+    """The listeners or the artists: (member, weight, pieces) and their links to each `neighbour`.
+
+    A member with very many links weighs its neighbours' labels in several `pieces`, a task each.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+class Graph(NamedTuple):
+    """Both sides, and the `names` (artist, number) of the artists, numbered in order of name."""
+
+    listeners: Side
+    artists: Side
+    names: DataFrame
 
 
 class Communities(NamedTuple):
@@ -28,48 +52,51 @@ class Communities(NamedTuple):
     artists: DataFrame
     modularity: float
     sweeps: int
+    names: DataFrame
 
 
-def listening_graph(log_records: DataFrame) -> DataFrame:
-    """A link per listener and artist, with its `weight` and the total weight at both its ends.
+def listening_graph(log_records: DataFrame) -> Graph:
+    """A link per listener and artist, with its `weight`, and the total weight of each member.
 
     Weights grow with the logarithm of the plays, so that one obsession doesn't outweigh a whole
     taste, and they sum to 1.
     """
     links = artist_plays(log_records).groupBy("user_id", "artist")
     links = materialize(links.agg(F.log1p(F.count("*")).alias("weight")), "listening")
-    links = links.withColumn("weight", F.col("weight") / links.agg(F.sum("weight")).scalar())
-    graph = links
-    for end in ("user_id", "artist"):
-        totals = links.groupBy(end).agg(F.sum("weight").alias(f"{end}_weight"))
-        graph = splittable_join(graph, totals, [end])
-    return materialize(graph, "listening-graph")
-
-
-def spread_labels(graph: DataFrame) -> Communities:
-    """Spread labels for as long as modularity rises. Artists start with their names."""
-    artists = graph.select("artist", F.col("artist").alias("label"), "artist_weight").distinct()
-    best = sweep(graph, artists)
-    while True:
-        found = sweep(graph, best.artists, best.sweeps)
-        if found.modularity <= best.modularity + _ROUNDING_ERROR:
-            return best
-        best = found
-
-
-def sweep(graph: DataFrame, artists: DataFrame, earlier_sweeps: int = 0) -> Communities:
+    names = with_position(links.select("artist").distinct(), [], ["artist"], "number")
+    names = materialize(names, "artist-names")
+    share = (F.col("weight") / links.agg(F.sum("weight")).scalar()).alias("weight")
+    links = materialize(_joined(links, names, "artist").select("user_id", "number", share), "links")
+    ends = ["member", "neighbour"]
+    directed = [links.toDF(*order, "weight") for order in (ends, ends[::-1])]
+    return Graph(*side_by_side(links.sparkSession, _side, directed), names)
+
+
+def spread_labels(graph: Graph) -> Communities:
+    """Spread labels for as long as modularity rises. Artists start with their own numbers."""
+    with prompt_cleanup(graph.names.sparkSession):
+        best = sweep(graph, graph.artists.members.withColumn("label", F.col("member")))
+        while True:
+            found = sweep(graph, best.artists, best.sweeps)
+            if found.modularity <= best.modularity + _ROUNDING_ERROR:
+                return best
+            best = found
+
+
+def sweep(graph: Graph, artists: DataFrame, earlier_sweeps: int = 0) -> Communities:
     """Relabel the listeners from the labels of the `artists`, and then those from the listeners."""
-    listeners = _relabel(graph, "user_id", "artist", artists)
-    artists = _relabel(graph, "artist", "user_id", listeners)
+    listeners = _relabel(graph.listeners, artists)
+    artists = _relabel(graph.artists, listeners)
     modularity = artists.agg(F.sum("excess")).first()[0] or 0.0
-    return Communities(listeners, artists, modularity, earlier_sweeps + 1)
+    return Communities(listeners, artists, modularity, earlier_sweeps + 1, graph.names)
 
 
 def members(found: Communities) -> DataFrame:
     """Every listener and artist with their community, its most played artist and its size."""
+    artists = _joined(found.artists, found.names.withColumnRenamed("number", "member"), "member")
     everyone = found.listeners.selectExpr(
-        "'listener' AS member_type", "string(user_id) AS member", "label", "NULL AS weight"
-    ).union(found.artists.select(F.lit("artist"), "artist", "label", "artist_weight"))
+        "'listener' AS member_type", "string(member) AS member", "label", "NULL AS weight"
+    ).union(artists.select(F.lit("artist"), "artist", "label", "weight"))
     is_artist = F.col("member_type") == "artist"
     leading = F.min_by("member", F.when(is_artist, F.struct(-F.col("weight"), "member")))
     summary = everyone.groupBy("label").agg(
@@ -77,22 +104,45 @@ def members(found: Communities) -> DataFrame:
         F.count_if(~is_artist).alias("community_listeners"),
         F.count_if(is_artist).alias("community_artists"),
     )
-    return splittable_join(everyone, summary, ["label"]).select(
-        "member_type", "member", F.col("label").alias("community"), *summary.columns[1:]
+    labels = found.names.selectExpr("number AS label", "artist AS community")
+    described = _joined(everyone, _joined(summary, labels, "label"), "label")
+    return described.select("member_type", "member", "community", *summary.columns[1:])
+
+
+def _side(links: DataFrame) -> Side:
+    totals = links.groupBy("member").agg(
+        F.sum("weight").alias("weight"), F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces")
     )
+    totals = materialize(totals, "members")
+    # Every sweep shuffles the links by neighbour, and in this order they compress well.
+    links = _joined(links, totals.drop("weight"), "member").orderBy("neighbour", "weight", "member")
+    return Side(totals, materialize(links, "side"))
 
 
-def _relabel(graph: DataFrame, side: str, other: str, others: DataFrame) -> DataFrame:
+def _relabel(side: Side, others: DataFrame) -> DataFrame:
     """Give each member of one side the best of its neighbours' labels."""
-    weight = F.col(f"{side}_weight")
+    sizes = others.groupBy("label").agg(F.sum("weight").alias("size"))
+    offers = _joined(others.selectExpr("member AS neighbour", "label"), sizes, "label")
+    piece = ["member", "piece"]
+    # Sorted by label, the rows repeat its number and size, which then cost the shuffle little.
     ties = (
-        splittable_join(graph, others.select(other, "label"), [other])
-        .groupBy(side, weight, "label")
-        .agg(F.sum("weight").alias("tie"))
+        _joined(side.links, offers, "neighbour")
+        .withColumn("piece", F.pmod(F.hash("label"), "pieces"))
+        .select("label", "size", "piece", "weight", "member")
+        .sortWithinPartitions("label")
+        .repartition(*piece)
+        .groupBy(*piece, "label")
+        .agg(F.sum("weight").alias("tie"), F.max("size").alias("size"))
     )
-    sizes = others.groupBy("label").agg(F.sum(f"{other}_weight").alias("size"))
-    excess = F.col("tie") - weight * F.col("size")
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    weighed = ties.join(side.members.withColumn("piece", every_piece).hint("shuffle_hash"), piece)
+    excess = F.col("tie") - F.col("weight") * F.col("size")
     # Rounding lets the label, and not the order of summing, decide between equal excesses.
-    best_first = [F.round(excess / weight, 10).desc(), "label"]
-    chosen = first_per_key(splittable_join(ties, sizes, ["label"]), [side], best_first)
-    return materialize(chosen.select(side, "label", weight, excess.alias("excess")), "labels")
+    best_first = [F.round(excess / F.col("weight"), 10).desc(), "label"]
+    chosen = first_per_key(first_per_key(weighed, piece, best_first), ["member"], best_first)
+    return materialize(chosen.select("member", "label", "weight", excess.alias("excess")), "labels")
+
+
+def _joined(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join to a `lookup` with one short row per key, without broadcasting either side."""
+    return splittable_join(rows, lookup.hint("shuffle_hash"), [key])
