@@ -12,14 +12,14 @@ deletions in such a stretch are emitted.
 Lines one word apart are found in the same way, from segments and deletion variants of their words.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import document_key, packed
+from playmart.llm.line_hashes import line_hashes
+from playmart.llm.task_memory import in_small_batches
 from playmart.operators.joins import splittable_join
-from playmart.operators.keyed import first_per_key
+from playmart.operators.keyed import first_per_key, union_all
 from playmart.storage.scratch import Store, materialize, work_tables
 
 _DIGEST = ["hash_a", "hash_b"]
@@ -49,13 +49,15 @@ def drop_repeated_lines(
     texts = docs.select(document_key().alias("key"), "text")
     with work_tables(docs.sparkSession) as store:
         lines = store(_hashed_lines(texts, max_edits, shared_words))
-        places = store(_sharing_a_segment(lines, "segments"))
-        if shared_words is not None:
-            places = places.union(store(_sharing_a_segment(lines, "word_segments"))).distinct()
-        suspects = store(_with_text(places, texts))
-        near = store(_near_repeats(suspects, max_edits, store))
+        kinds = ["segments"] if shared_words is None else ["segments", "word_segments"]
+        lines = store(_not_unique(lines, kinds, store))
+        places = first_per_key(lines.where(" OR ".join(kinds)), _DIGEST, ["place"])
+        suspects = store(_with_text(places.select("place", *kinds), texts))
+        near = store(_near_repeats(suspects.where("segments").drop(*kinds), max_edits, store))
         if shared_words is not None:
-            near = near.union(store(_one_word_off(suspects, shared_words, store)))
+            near = near.union(
+                store(_one_word_off(suspects.where("word_segments"), shared_words, store))
+            )
         repeats = _exact_repeats(lines).selectExpr("place.*", "true AS is_exact")
         repeats = repeats.union(near.selectExpr("place.*", "false"))
         losses = repeats.groupBy("key").agg(
@@ -77,48 +79,15 @@ def drop_repeated_lines(
 
 def _hashed_lines(texts: DataFrame, edits: int, shared_words: int | None) -> DataFrame:
     """For each line that isn't blank: its `place`, a 128-bit digest and its segments."""
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    sized = lines.where(F.col("line").rlike(r"\S")).withColumn("size", F.length("line"))
-    segments = [_segments(F.col("line"), F.col("size"), edits).alias("segments")]
-    if shared_words is not None:
-        sized, count = sized.withColumn("words", _words("line")), F.size("words")
-        halves = _segments(F.col("words"), count, 1, F.slice)
-        segments.append(F.when(count >= shared_words, halves).alias("word_segments"))
-    return sized.select(
-        F.struct("key", "number").alias("place"),
-        *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
-        *segments,
-    )
+    hashes = line_hashes("text", edits, shared_words)
+    lines = in_small_batches(texts).select("key", F.inline(hashes))
+    return lines.withColumn("place", F.struct("key", "number")).drop("key", "number")
 
 
 def _words(line: str) -> Column:
     return F.array_remove(F.split(line, r"\s"), "")
 
 
-def _segments(line: Column, size: Column, edits: int, cut: Callable = F.substring) -> Column:
-    """Hashes of which any two lines within `edits` share one.
-
-    They are those of the line's own segments, and of every stretch where a segment of a line that
-    is no longer could lie. Some segment `i` is unchanged with at most `i` edits before it and the
-    others after it.
-    """
-
-    def hashed(longer: int, i: int, shift: int) -> Column:
-        other = size - longer
-        start, end = (F.floor(other * (n / (edits + 1))).cast("int") for n in (i, i + 1))
-        return F.xxhash64(other, F.lit(i), cut(line, start + shift + 1, end - start))
-
-    return F.array(
-        *(
-            hashed(longer, i, shift)
-            for longer in range(edits + 1)
-            for i in range(edits + 1)
-            for shift in range(-i, i + 1)
-            if abs(longer - shift) <= edits - i
-        )
-    )
-
-
 def _exact_repeats(lines: DataFrame) -> DataFrame:
     """The places of lines that are equal to an earlier one: the variant without deletions."""
     groups = lines.groupBy(_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("count"))
@@ -126,22 +95,34 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
     return splittable_join(lines, repeated, _DIGEST).where("first < place").select("place")
 
 
+def _not_unique(lines: DataFrame, kinds: list[str], store: Store) -> DataFrame:
+    """The place and digest of the lines that may have a copy, exact or near.
+
+    Each of the `kinds` of segments becomes a flag: whether a different line shares one of them.
+    The search moves bare hashes, and a line's place is shuffled only once, at its end.
+    """
+    repeated = lines.groupBy("hash_a").count().where("count > 1").select("hash_a")
+    sharing = [store(_sharing_a_segment(lines, k)).withColumn(k, F.lit(True)) for k in kinds]
+    found = union_all([repeated, *sharing]).groupBy("hash_a")
+    flags = found.agg(*((F.count(kind) > 0).alias(kind) for kind in kinds))
+    return splittable_join(lines.drop(*kinds), flags.hint("shuffle_hash"), ["hash_a"])
+
+
 def _sharing_a_segment(lines: DataFrame, column: str) -> DataFrame:
-    """The first place of each distinct line that shares a segment with a different line."""
-    segments = lines.select("place", *_DIGEST, F.explode(column).alias("segment"))
+    """The `hash_a` of the lines that share a segment with a different line, with repeats."""
+    segments = lines.select("hash_a", F.explode(column).alias("segment"))
     differs = (F.min("hash_a") < F.max("hash_a")).alias("is_shared")
     shared = segments.groupBy("segment").agg(differs).where("is_shared").hint("shuffle_hash")
-    sharing = splittable_join(segments, shared, ["segment"], "left_semi")
-    return first_per_key(sharing, _DIGEST, ["place"]).select("place")
+    return splittable_join(segments, shared, ["segment"], "left_semi").select("hash_a")
 
 
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """(place, line) for some places."""
-    wanted = places.groupBy("place.key").agg(F.collect_list("place.number").alias("numbers"))
+    """Rows that have a `place`, each with its `line`."""
+    wanted = places.groupBy("place.key").agg(F.collect_list(F.struct(*places.columns)).alias("own"))
     found = first_per_key(texts.join(wanted.hint("shuffle_hash"), "key"), ["key"], ["key"])
-    lines = found.select("key", F.split("text", "\n").alias("lines"), "numbers")
-    each = lines.select("key", "lines", F.explode("numbers").alias("number"))
-    return each.selectExpr("struct(key, number) AS place", "lines[number] AS line")
+    lines = found.select(F.split("text", "\n").alias("lines"), "own")
+    each = lines.select("lines", F.inline("own"))
+    return each.selectExpr(*places.columns, "lines[place.number] AS line")
 
 
 def _near_repeats(lines: DataFrame, edits: int, store: Store) -> DataFrame:

@@ -10,6 +10,7 @@ from playmart.llm.jobs import deduplicate_lines
 from playmart.llm.line_dedup import drop_repeated_lines
 from tests.helpers import rows_of
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.task_metrics import with_stages
 
 
 def by_all_pairs(texts: list[str], edits: int) -> list[tuple]:
@@ -110,3 +111,24 @@ def test_odd_rows_keep_their_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert cleaned(documents(spark, [])) == []
+
+
+def test_words_are_parted_by_any_ascii_white_space_and_no_other(spark):
+    words = ["één", "two", "😀", "four", "five"]
+    spaces = [" ", "  ", "\t", "\v", "\f", "\r", " \t ", "\u00a0"]
+    texts = [
+        space + space.join([*words, str(n) * 3]) + space * (n % 2) for n, space in enumerate(spaces)
+    ]
+    result = drop_repeated_lines(documents(spark, enumerate(texts)), shared_words=4)
+    assert rows_of(result.where("n_near_lines = 0"), "doc_id") == [(0,), (7,)]
+
+
+def test_unique_lines_are_ruled_out_with_little_shuffling(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Each made-up text has 50 lines of 8 random words.
+    line = "regexp_replace(md5(string(id * 50 + n)), '(....)', '$1 ')"
+    text = f"array_join(transform(sequence(0, 49), n -> {line}), '\\n') AS text"
+    docs = spark.range(1000).selectExpr("id AS doc_id", text)
+    result, stages = with_stages(spark, lambda: drop_repeated_lines(docs, shared_words=4))
+    assert result.where("n_exact_lines + n_near_lines = 0").count() == 1000
+    assert sum(stage.shuffled_bytes for stage in stages) / 50_000 < 570
