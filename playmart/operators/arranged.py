@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.keyed import first_per_key, union_all
-from playmart.schemas import ARRIVAL, DATE_COLUMN
+from playmart.operators.partitions import in_bounded_tasks
+from playmart.schemas import ARRIVAL, DATE_COLUMN, EVENTS_PER_TASK
 
 _SAMPLE_FRACTION = 0.001
-_SAMPLED_ROWS_PER_BUCKET = 1000
+# Buckets reach tasks by their hash, so some tasks get several times their share.
+_SAMPLED_ROWS_PER_BUCKET = EVENTS_PER_TASK / 2 * _SAMPLE_FRACTION
 _SAMPLED_COPIES_OF_HOT_KEY = 10
 _HOT_KEYS_PER_DATE = 100
 
@@ -22,10 +24,11 @@ def unseen_by_date(
 ) -> DataFrame:
     """The first row to arrive of each key that `stored` lacks, with its `event_date`.
 
-    The first of the `keys` is a time. Rows and stored keys meet in buckets of a date, of about a
-    million each, so the result can be written by date as it is. `enrich` may add columns to the
-    rows before that shuffle. A sample only shapes the plan: it sizes the buckets, and names early
-    copies of keys that were sent very often, so that later copies are dropped where they are read.
+    The first of the `keys` is a time. Rows and stored keys meet in buckets of a date, so the result
+    can be written by date as it is. A task sorts all its buckets, so there is a partition for every
+    `EVENTS_PER_TASK`, however few the session has. `enrich` may add columns to the rows before that
+    shuffle. A sample only shapes the plan: it sizes the buckets, and names early copies of keys
+    that were sent very often, so that later copies are dropped where they are read.
     """
     key, arrival = F.struct(*keys), F.struct(*ARRIVAL)
 
@@ -34,8 +37,9 @@ def unseen_by_date(
 
     # A stored key arrives from no file, and so before all others.
     rows, stored = dated(rows), dated(stored.select(*keys))
+    arrivals = union_all([rows.select(*stored.columns, *ARRIVAL), stored])
     # This is one short row per date of the calendar.
-    layout = F.broadcast(_layout(union_all([rows.select(*stored.columns, *ARRIVAL), stored]), keys))
+    layout = F.broadcast(_layout(arrivals, keys))
 
     def thinned(side: DataFrame) -> DataFrame:
         early = F.try_element_at("_early_copies", key)
@@ -46,8 +50,8 @@ def unseen_by_date(
         thinned(union_all([enrich(thinned(rows).select(rows.columns)), stored]))
         .withColumn("_bucket", F.pmod(F.xxhash64(key), F.coalesce("_buckets", F.lit(1))))
         .drop("_buckets", "_early_copies")
-        .repartition(DATE_COLUMN, "_bucket")
     )
+    both = in_bounded_tasks(both, [DATE_COLUMN, "_bucket"], arrivals.count(), EVENTS_PER_TASK)
     firsts = first_per_key(both, [DATE_COLUMN, "_bucket", *keys])
     return firsts.dropna(subset="file_path").drop("_bucket")
 

@@ -1,5 +1,7 @@
 """Choosing how many tasks share a piece of work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from playmart.schemas import ARRIVAL
@@ -17,6 +19,19 @@ def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
     return min(rows.count() // rows_per_task + 1, shuffle_partitions(rows))
 
 
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], count: int, rows_per_task: int
+) -> DataFrame:
+    """Shuffle about `count` rows by `keys`, into more partitions than the session's if need be.
+
+    Adaptive execution merges small partitions, but never splits one that a window reads.
+    """
+    needed = count // rows_per_task + 1
+    if needed > shuffle_partitions(rows):
+        return rows.repartition(needed, *keys)
+    return rows.repartition(*keys)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal delivered rows out to more tasks if their scan would leave most cores idle.
 

@@ -26,6 +26,9 @@ def subset(schema: T.StructType, *names: str) -> T.StructType:
 # The column by which the folders of a dated table are named.
 DATE_COLUMN = "event_date"
 
+# Sorting this many events takes a task about 100 MB of memory.
+EVENTS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Table:
