@@ -1,6 +1,6 @@
 """Declared shapes of delivered records and of the warehouse tables."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -32,12 +32,16 @@ EVENTS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table. With `dated_by`, it is stored in one folder per date of that column."""
+    """A warehouse table. With `dated_by`, it is stored in one folder per date of that column.
+
+    With `rows_per_task`, no file has more rows than that, and a scan gives each file its own task.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    rows_per_task: int | None = field(default=None, compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -143,6 +147,7 @@ STAGING_EVENTS = Table(
         artist=TEXT,
         length=DOUBLE,
     ),
+    rows_per_task=EVENTS_PER_TASK,
 )
 
 ARTISTS = Table(

@@ -29,7 +29,8 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A sibling of a session with some settings changed, which no other query is affected by."""
     sibling = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items():
-        if sibling.conf.isModifiable(name):
+        # Settings that aren't Spark's own can be those of a file system.
+        if not name.startswith("spark.") or sibling.conf.isModifiable(name):
             sibling.conf.set(name, value)
     return sibling
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from playmart.operators.dates import on_dates
 from playmart.operators.keyed import last_per_key, no_rows, union_all
 from playmart.schemas import BIGINT, BOOLEAN, DATE_COLUMN, Table
+from playmart.session import session_with
 from playmart.storage.files import Folder
 
 _HIDDEN = StructField("is_hidden", BOOLEAN)
@@ -24,6 +25,9 @@ _REVISION = StructField("row_revision", BIGINT)
 _FOLDERS_PER_MERGE = 8
 _TIER_MARK = "m"
 
+# Spark packs files into tasks by compressed bytes, unless opening one costs more than a task holds.
+_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1t"}
+
 # A writer's name and the unit of work that it is writing, such as a stream and its batch number.
 Mark = tuple[str, str | int]
 
@@ -161,7 +165,7 @@ class TableFolder:
         batch = _batch_name(tier=0)
         following = kept.successor(
             table,
-            folders=kept.folders + self._write_rows(rows, batch, table.dated_by, change.arranged),
+            folders=kept.folders + self._write_rows(rows, batch, table, change.arranged),
             hides_rows=kept.hides_rows or change.hidden is not None,
             revised_key=list(table.key) if revises else kept.revised_key,
         )
@@ -172,7 +176,7 @@ class TableFolder:
         while due := (pointer := self.pointer()).due_for_merging:
             rows = _last_revisions(self._own_rows(table, pointer, due), pointer)
             rows = rows if table.dated_by else rows.hint("rebalance")
-            merged = self._write_rows(rows, _batch_name(_tier(due[0]) + 1), table.dated_by)
+            merged = self._write_rows(rows, _batch_name(_tier(due[0]) + 1), table)
             others = sorted(set(pointer.folders) - set(due))
             self.save(pointer.successor(table, folders=others + merged))
 
@@ -199,25 +203,31 @@ class TableFolder:
         fields = [*table.schema]
         fields += [_HIDDEN] if pointer.hides_rows else []
         fields += [_REVISION] if pointer.revised_key else []
-        reader = self._folder.spark.read.schema(StructType(fields))
+        spark = self._folder.spark
+        scanning = session_with(spark, _TASK_PER_FILE) if table.rows_per_task else spark
+        reader = scanning.read.schema(StructType(fields))
         if table.dated_by:
             reader = reader.option("basePath", self._folder.path)
         rows = reader.parquet(*((self._folder / name).path for name in folders))
+        if scanning is not spark:
+            # A union runs in the session of its first table.
+            rows = no_rows(spark, rows.schema).union(rows)
         return rows.select(_with_date([field.name for field in fields], table.dated_by))
 
     def _write_rows(
-        self, rows: DataFrame, batch: str, dated_by: str | None, arranged: bool = False
+        self, rows: DataFrame, batch: str, table: Table, arranged: bool = False
     ) -> list[str]:
         """Write a batch, and return its folders."""
-        path = (self._folder / batch).path
+        path, dated_by = (self._folder / batch).path, table.dated_by
+        options = {"maxRecordsPerFile": table.rows_per_task} if table.rows_per_task else {}
         if not dated_by:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             return [batch]
         if not arranged:
             # Rebalancing gives each date few files, yet splits a busy date over many tasks.
             dated = rows.withColumn(DATE_COLUMN, F.to_date(dated_by)).hint("rebalance", DATE_COLUMN)
             rows = dated.sortWithinPartitions(DATE_COLUMN, dated_by)
-        rows.write.partitionBy(DATE_COLUMN).parquet(path)
+        rows.write.options(**options).partitionBy(DATE_COLUMN).parquet(path)
         return self._date_folders(batch)
 
     def _date_folders(self, batch: str) -> list[str]:

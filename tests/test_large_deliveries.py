@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from playmart.operators.arranged import unseen_by_date
+from playmart.operators.keyed import no_rows, union_all
+from playmart.schemas import STAGING_EVENTS
 
 
 def events(spark, count: int, tasks: int):
@@ -25,3 +27,11 @@ def test_facts_are_sorted_in_small_tasks_however_few_partitions_the_session_has(
     rows = events(spark, 1_500_000, tasks=8)
     sizes = rows_per_task(unseen_by_date(rows, rows.where("id < 10"), ["start_time", "user_id"]))
     assert sum(sizes) == 1_499_990 and max(sizes) < 700_000
+
+
+def test_staged_events_are_read_in_small_tasks_however_well_they_compress(spark, warehouse):
+    rows = union_all([no_rows(spark, STAGING_EVENTS.schema), events(spark, 600_000, tasks=1)])
+    warehouse.replace(STAGING_EVENTS, rows)
+    staged = warehouse.read(STAGING_EVENTS)
+    assert staged.sparkSession is spark
+    assert sorted(rows_per_task(staged)) == [100_000, 250_000, 250_000]
