@@ -132,16 +132,19 @@ def stage(
     _stage(warehouse, options, songs=songs, logs=events)
 
 
-def fill_star(warehouse: Warehouse, stop_after: Table = SONGPLAYS) -> None:
+def fill_star(
+    warehouse: Warehouse, stop_after: Table = SONGPLAYS, few_instants: bool = False
+) -> None:
     """Bring the staged delivery into each star table that doesn't have it yet.
 
     The tables are computed side by side and committed in turn, parents first: artists, songs, time,
-    users and songplays. Plays that are matched in the dimensions wait for the first two.
+    users and songplays. Plays that are matched in the dimensions wait for the first two. For
+    `few_instants`, see `star.new_instants`.
     """
     delivery, match_in = staging.staged_delivery(warehouse)
     in_dimensions = match_in == "dimensions"
     wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
-    steps = _star_steps(warehouse, in_dimensions)
+    steps = _star_steps(warehouse, in_dimensions, few_instants)
 
     def draft(table: Table) -> Draft:
         return warehouse.draft(steps[table]())
@@ -165,7 +168,9 @@ def _stage(warehouse: Warehouse, options: BulkOptions, **screened: DataFrame) ->
     staging.stage(warehouse, options.on_violation, label=options.match_in, **screened)
 
 
-def _star_steps(warehouse: Warehouse, in_dimensions: bool) -> dict[Table, Callable[[], Change]]:
+def _star_steps(
+    warehouse: Warehouse, in_dimensions: bool, few_instants: bool
+) -> dict[Table, Callable[[], Change]]:
     """For each star table, a function that works out what the staged delivery adds to it."""
     songs, events = warehouse.read(STAGING_SONGS), warehouse.read(STAGING_EVENTS)
     dates = star.dates_to_compare(warehouse, events)
@@ -175,12 +180,13 @@ def _star_steps(warehouse: Warehouse, in_dimensions: bool) -> dict[Table, Callab
             lookup = star.stored_lookup(warehouse)
         else:
             lookup = materialize(delivery_lookup(songs), "lookup")
-        return star.new_songplays(warehouse, events.where(F.col("user_id") != 0), lookup, dates)
+        of_users = events.where(F.col("user_id") != 0)
+        return star.new_songplays(warehouse, of_users, lookup, dates, few_instants)
 
     return {
         ARTISTS: partial(star.new_artists, warehouse, songs),
         SONGS: partial(star.new_songs, warehouse, songs),
-        TIME: partial(star.new_instants, warehouse, events, dates),
+        TIME: partial(star.new_instants, warehouse, events, dates, few_instants=few_instants),
         USERS: partial(star.new_users, warehouse, events),
         SONGPLAYS: new_facts,
     }

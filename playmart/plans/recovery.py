@@ -69,7 +69,8 @@ def reload(
     bulk.finish_stopped_load(warehouse)
     passing = {"songs": _passing(songs), "logs": _passing(union_all(events))}
     staging.stage(warehouse, label="dimensions", **passing)
-    bulk.fill_star(warehouse)
+    # The records are few, but scattered over all dates of the history.
+    bulk.fill_star(warehouse, few_instants=True)
 
     # A rewritten file can have left two records under one line, of which only one passes.
     place = ["source", *ARRIVAL]
