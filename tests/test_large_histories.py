@@ -44,3 +44,7 @@ def test_corrected_records_meet_only_the_stored_rows_of_their_instants(spark, lo
     rows = [(n, "logs", "a.json", n, "gender", "F") for n in (EVENTS - 1, EVENTS)]
     corrections = spark.createDataFrame(rows, RECORD_CORRECTIONS)
     assert_reloaded_cheaply(loaded, lambda: recovery.reload_corrected(loaded, corrections))
+
+
+def test_records_without_their_long_text_meet_only_the_stored_rows_of_their_instants(loaded):
+    assert_reloaded_cheaply(loaded, lambda: recovery.reload_without_long_text(loaded))
