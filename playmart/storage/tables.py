@@ -28,6 +28,9 @@ _TIER_MARK = "m"
 # Spark packs files into tasks by compressed bytes, unless opening one costs more than a task holds.
 _TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1t"}
 
+# Logs and tallies are mostly text, which Snappy leaves much larger.
+_CODEC = "zstd"
+
 # A writer's name and the unit of work that it is writing, such as a stream and its batch number.
 Mark = tuple[str, str | int]
 
@@ -220,6 +223,7 @@ class TableFolder:
         """Write a batch, and return its folders."""
         path, dated_by = (self._folder / batch).path, table.dated_by
         options = {"maxRecordsPerFile": table.rows_per_task} if table.rows_per_task else {}
+        options["compression"] = _CODEC
         if not dated_by:
             rows.write.options(**options).parquet(path)
             return [batch]

@@ -5,12 +5,14 @@ from datetime import date
 import pytest
 
 from playmart.analytics.reports import standard_reports
+from playmart.operators.keyed import union_all
 from playmart.plans import maintenance
 from playmart.plans.report_tallies import REPORT_TALLIES, current_reports, refresh
 from playmart.schemas import SONGPLAYS, TIME
 from playmart.sources.dataset import working_warehouse
 from playmart.storage.tables import Change
 from tests.helpers import DAY, NOON, Crash, assert_same_rows, at, frame, rows_of
+from tests.task_metrics import with_stages
 
 FIRST, SECOND, THIRD = (date(2020, 11, day) for day in (1, 2, 3))
 
@@ -59,3 +61,16 @@ def test_a_repair_of_adopted_files_is_noticed(spark, awkward):
     maintenance.compact(warehouse)
     afresh = standard_reports(warehouse.read(SONGPLAYS), warehouse.read(TIME))
     assert_same_rows(current_reports(warehouse), afresh)
+
+
+def test_a_tally_takes_few_bytes_to_shuffle_and_store(spark, warehouse):
+    # The songs and artists are made up.
+    plays = spark.range(100_000).selectExpr(
+        "TIMESTAMP_NTZ'2020-11-01' AS start_time",
+        "left(md5(string(id)), 16) AS song",
+        "md5(string(id % 2000)) AS artist",
+    )
+    warehouse.append(SONGPLAYS, union_all([facts(spark), plays]))
+    _, stages = with_stages(spark, lambda: refresh(warehouse))
+    assert warehouse.read(REPORT_TALLIES).where("facet = 'song'").count() == 100_000
+    assert sum(stage.shuffled_bytes + stage.written_bytes for stage in stages) / 100_000 < 115
