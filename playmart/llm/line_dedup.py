@@ -16,13 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import document_key, packed
-from playmart.llm.line_hashes import line_hashes
-from playmart.llm.task_memory import in_small_batches
+from playmart.llm.line_hashes import DIGEST, hashed_lines
 from playmart.operators.joins import splittable_join
 from playmart.operators.keyed import first_per_key, union_all
 from playmart.storage.scratch import Store, materialize, work_tables
 
-_DIGEST = ["hash_a", "hash_b"]
 _ADDED = ["n_exact_lines", "n_near_lines"]
 _NO_GAP, _ANY_GAP = -1, -2
 
@@ -48,10 +46,10 @@ def drop_repeated_lines(
     """
     texts = docs.select(document_key().alias("key"), "text")
     with work_tables(docs.sparkSession) as store:
-        lines = store(_hashed_lines(texts, max_edits, shared_words))
+        lines = store(hashed_lines(texts, max_edits, shared_words))
         kinds = ["segments"] if shared_words is None else ["segments", "word_segments"]
         lines = store(_not_unique(lines, kinds, store))
-        places = first_per_key(lines.where(" OR ".join(kinds)), _DIGEST, ["place"])
+        places = first_per_key(lines.where(" OR ".join(kinds)), DIGEST, ["place"])
         suspects = store(_with_text(places.select("place", *kinds), texts))
         near = store(_near_repeats(suspects.where("segments").drop(*kinds), max_edits, store))
         if shared_words is not None:
@@ -77,22 +75,15 @@ def drop_repeated_lines(
     ).select("doc.*", *_ADDED)
 
 
-def _hashed_lines(texts: DataFrame, edits: int, shared_words: int | None) -> DataFrame:
-    """For each line that isn't blank: its `place`, a 128-bit digest and its segments."""
-    hashes = line_hashes("text", edits, shared_words)
-    lines = in_small_batches(texts).select("key", F.inline(hashes))
-    return lines.withColumn("place", F.struct("key", "number")).drop("key", "number")
-
-
 def _words(line: str) -> Column:
     return F.array_remove(F.split(line, r"\s"), "")
 
 
 def _exact_repeats(lines: DataFrame) -> DataFrame:
     """The places of lines that are equal to an earlier one: the variant without deletions."""
-    groups = lines.groupBy(_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("count"))
+    groups = lines.groupBy(DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("count"))
     repeated = groups.where("count > 1").hint("shuffle_hash")
-    return splittable_join(lines, repeated, _DIGEST).where("first < place").select("place")
+    return splittable_join(lines, repeated, DIGEST).where("first < place").select("place")
 
 
 def _not_unique(lines: DataFrame, kinds: list[str], store: Store) -> DataFrame:

@@ -1,93 +1,77 @@
 """Hashes of a text's lines and of their segments, by which equal and similar lines meet."""
 
-from functools import partial
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.llm.words import GOLDEN_RATIO, joined_bytes, text_function
+DIGEST = ["hash_a", "hash_b"]
+_ODD_SPACING = ("  ", "\t", "\v", "\f", "\r")
 
-_LINE = "number: int, hash_a: long, hash_b: long, segments: array<long>, word_segments: array<long>"
 
+def hashed_lines(texts: DataFrame, edits: int, shared_words: int | None) -> DataFrame:
+    """For each line of `texts` (key, text) that isn't blank: its `place`, digest and segments.
 
-def line_hashes(text: str, edits: int, shared_words: int | None) -> Column:
-    """For each line that isn't blank: its `number`, a 128-bit digest and its segments.
-
-    Lines within `edits` code points share one of their `segments`. Lines one word apart share one
-    of their `word_segments`, which only those with at least `shared_words` have.
+    The digest has 128 bits. Lines within `edits` code points share one of their `segments`. Lines
+    one word apart share one of their `word_segments`, which only those with at least
+    `shared_words` have.
     """
-    compute = partial(_hash_lines, edits=edits, shared_words=shared_words)
-    return text_function(compute, f"array<struct<{_LINE}>>")(text)
-
-
-def _hash_lines(texts: pa.Array, edits: int, shared_words: int | None) -> pa.Array:
-    nothing, line_feed = (pa.scalar(each, texts.type) for each in ("", "\n"))
-    data, text_offsets = joined_bytes(pc.binary_join_element_wise(texts, nothing, line_feed))
-    offsets = _offsets_after(data, "\n")
-    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
-    follows_space = np.roll(is_space, 1)
-    first_word = np.searchsorted(np.flatnonzero(follows_space & ~is_space), offsets)
-    lines = np.flatnonzero(np.diff(first_word))
-
-    # In UTF-8, all bytes of a code point but the first start with the bits 10.
-    points = np.flatnonzero(data & 0xC0 != 0x80)
-    first_point = np.searchsorted(points, offsets)
-    segments = _segments(data, points, first_point[lines], np.diff(first_point)[lines] - 1, edits)
-
-    word_segments = pa.nulls(len(lines), segments.type)
+    line = F.col("line")
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.where(line.rlike(r"\S")).withColumn("size", F.length(line))
+    segments = [_segments(line, F.col("size"), edits).alias("segments")]
     if shared_words is not None:
-        # Here each word is followed by exactly one space.
-        spaced = np.maximum(data, is_space * np.uint8(ord(" ")))[~(is_space & follows_space)]
-        counts = np.diff(first_word)[lines]
-        halves = _segments(spaced, _offsets_after(spaced, " "), first_word[lines], counts, 1)
-        word_segments = pc.if_else(counts >= shared_words, halves, word_segments)
-
-    first_line = np.searchsorted(offsets, text_offsets)
-    numbers = lines - np.repeat(first_line[:-1], np.diff(first_line))[lines]
-    digest = (_hashes(data, offsets[lines], offsets[lines + 1], n).view(np.int64) for n in (1, 2))
-    rows = pa.StructArray.from_arrays(
-        [numbers.astype(np.int32), *digest, segments, word_segments],
-        ["number", "hash_a", "hash_b", "segments", "word_segments"],
-    )
-    return pa.ListArray.from_arrays(np.searchsorted(lines, first_line).astype(np.int32), rows)
+        spaced, count = F.col("spaced"), F.col("count")
+        spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        lines = lines.withColumn("spaced", _single_spaced(line)).withColumn("count", spaces + 1)
+        halves = F.when(count >= shared_words, _word_halves(spaced, count))
+        segments.append(halves.alias("word_segments"))
+    digest = (F.xxhash64(F.lit(name), line).alias(name) for name in DIGEST)
+    return lines.select(*digest, *segments, F.struct("key", "number").alias("place"))
 
 
-def _segments(
-    data: np.ndarray, units: np.ndarray, first: np.ndarray, size: np.ndarray, edits: int
-) -> pa.Array:
+def _segments(line: Column, size: Column, edits: int) -> Column:
     """Hashes of which any two lines within `edits` share one.
 
-    A line is `size` units from the `first` on, and `units` are their offsets in `data`. The hashes
-    are those of the line's own segments, and of every stretch where a segment of a line that is no
-    longer could lie. Some segment `i` is unchanged with at most `i` edits before it and the others
-    after it.
+    They are those of the line's own segments, and of every stretch where a segment of a line that
+    is no longer could lie. Some segment `i` is unchanged with at most `i` edits before it and the
+    others after it.
     """
 
-    def hashed(longer: int, i: int, shift: int) -> np.ndarray:
+    def hashed(longer: int, i: int, shift: int) -> Column:
         other = size - longer
-        start, end = (np.clip(other * n // (edits + 1) + shift, 0, size) for n in (i, i + 1))
-        kind = (other * (edits + 1) + i).astype(np.uint64) * GOLDEN_RATIO
-        return _hashes(data, units[first + start], units[first + end]) ^ kind
+        start, end = ((other.cast("long") * n / (edits + 1)).cast("int") for n in (i, i + 1))
+        return F.xxhash64(other, F.lit(i), F.substring(line, start + shift + 1, end - start))
+
+    return F.array(
+        *(
+            hashed(longer, i, shift)
+            for longer in range(edits + 1)
+            for i in range(edits + 1)
+            for shift in range(-i, i + 1)
+            if abs(longer - shift) <= edits - i
+        )
+    )
 
-    columns = [
-        hashed(longer, i, shift)
-        for longer in range(edits + 1)
-        for i in range(edits + 1)
-        for shift in range(-i, i + 1)
-        if abs(longer - shift) <= edits - i
-    ]
-    offsets = np.arange(len(size) + 1, dtype=np.int32) * len(columns)
-    return pa.ListArray.from_arrays(offsets, np.column_stack(columns).ravel().view(np.int64))
 
+def _single_spaced(line: Column) -> Column:
+    """A line's words with one space between them. Most lines are spared the regular expression."""
+    is_odd = reduce(or_, map(line.contains, _ODD_SPACING))
+    return F.trim(F.when(is_odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
-def _offsets_after(data: np.ndarray, end_mark: str) -> np.ndarray:
-    return np.append(0, np.flatnonzero(data == ord(end_mark)) + 1)
 
+def _word_halves(spaced: Column, count: Column) -> Column:
+    """Hashes of which any two lines one word apart share one.
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    joined, hashed = data.tobytes(), xxhash.xxh64_intdigest
-    stretches = zip(starts.tolist(), ends.tolist())
-    return np.array([hashed(joined[start:end], seed) for start, end in stretches], np.uint64)
+    Both start with the first half of the shorter one, or end with its second half. The halves are
+    cut from the line, which costs far less than making a string of every word.
+    """
+    hashes = []
+    for other in (count, count - 1):
+        head = F.shiftright(other, 1)
+        # A negative number of words is counted from the end.
+        for words in (head, head - other):
+            half = F.call_function("substring_index", spaced, F.lit(" "), words)
+            hashes.append(F.xxhash64(other, words, half))
+    return F.array(*hashes)

@@ -1,10 +1,12 @@
 """Removed lines are exactly those within the edit bound of an earlier line."""
 
 import random
+import re
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playmart.llm.jobs import deduplicate_lines
 from playmart.llm.line_dedup import drop_repeated_lines
@@ -132,3 +134,17 @@ def test_unique_lines_are_ruled_out_with_little_shuffling(spark, configure):
     result, stages = with_stages(spark, lambda: drop_repeated_lines(docs, shared_words=4))
     assert result.where("n_exact_lines + n_near_lines = 0").count() == 1000
     assert sum(stage.shuffled_bytes for stage in stages) / 50_000 < 570
+
+
+def test_no_step_runs_python_in_tasks(spark, monkeypatch, capsys):
+    def explained_writer(rows) -> DataFrameWriter:
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    docs = documents(spark, enumerate(["one two three four five", "one two three four sixty"]))
+    monkeypatch.setattr(type(docs), "write", property(explained_writer))
+    result = drop_repeated_lines(docs, shared_words=4)
+    result.explain()
+    plans = capsys.readouterr().out
+    assert "word_segments" in plans and not re.search("Python|InArrow|InPandas", plans)
+    assert rows_of(result, "doc_id", "n_near_lines") == [(0, 0), (1, 1)]
