@@ -1,6 +1,5 @@
 """Equi-joins that stay parallel when one key holds much of the large side."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.partitions import shuffle_partitions
+from playmart.session import setting_in_bytes
 
 _ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _MAX_HOT_KEYS = 500
@@ -101,9 +101,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 def broadcast_threshold(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return setting_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _planned_bytes(rows: DataFrame) -> int:

@@ -2,16 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.keyed import no_rows
 from playmart.schemas import ARRIVAL
+from playmart.session import session_with, setting_in_bytes
 
 _MAX_SPREAD = 8
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Spark merges and splits partitions by compressed bytes, of which a sort needs several times more.
+_PARTITION_LIMITS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_PARTITIONS))
 
 
 def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
@@ -24,12 +33,29 @@ def in_bounded_tasks(
 ) -> DataFrame:
     """Shuffle about `count` rows by `keys`, into more partitions than the session's if need be.
 
-    Adaptive execution merges small partitions, but never splits one that a window reads.
+    Adaptive execution merges small partitions, but never splits one that a window reads. The
+    result belongs to a `sized_session`, so the joins that lead to `rows` get more tasks too.
     """
+    spark = sized_session(rows.sparkSession, count, rows_per_task)
+    # A union runs in the session of its first table.
+    sized = rows if spark is rows.sparkSession else no_rows(spark, rows.schema).union(rows)
     needed = count // rows_per_task + 1
     if needed > shuffle_partitions(rows):
-        return rows.repartition(needed, *keys)
-    return rows.repartition(*keys)
+        return sized.repartition(needed, *keys)
+    return sized.repartition(*keys)
+
+
+def sized_session(spark: SparkSession, count: int, rows_per_task: int) -> SparkSession:
+    """A session in which shuffling `count` rows makes more tasks, and not larger ones.
+
+    Unlike a `repartition`, this leaves a join's shuffle to Spark, which can then still split a hot
+    key. The caller's session is not changed, and any finer setting of its own is kept.
+    """
+    if count <= rows_per_task:
+        return spark
+    settings = {n: min(setting_in_bytes(spark, n), most) for n, most in _PARTITION_LIMITS.items()}
+    settings[_PARTITIONS] = max(int(spark.conf.get(_PARTITIONS)), count // rows_per_task + 1)
+    return session_with(spark, {name: str(value) for name, value in settings.items()})
 
 
 def spread(scanned: DataFrame) -> DataFrame:

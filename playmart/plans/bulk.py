@@ -144,7 +144,7 @@ def fill_star(
     delivery, match_in = staging.staged_delivery(warehouse)
     in_dimensions = match_in == "dimensions"
     wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
-    steps = _star_steps(warehouse, in_dimensions, few_instants)
+    steps = _star_steps(star.sized_for_delivery(warehouse), in_dimensions, few_instants)
 
     def draft(table: Table) -> Draft:
         return warehouse.draft(steps[table]())

@@ -15,13 +15,17 @@ from playmart.functions.clock import calendar_fields, wall_clock
 from playmart.operators.arranged import unseen_by_date
 from playmart.operators.dates import dates_in
 from playmart.operators.joins import narrowed
-from playmart.operators.keyed import first_per_key, unseen, upsert
+from playmart.operators.keyed import first_per_key, union_all, unseen, upsert
+from playmart.operators.partitions import sized_session
 from playmart.plans.catalog import SONG_LOOKUP, dimension_lookup, with_song_ids
 from playmart.schemas import (
     ARRIVAL,
     ARTISTS,
+    EVENTS_PER_TASK,
     SONGPLAYS,
     SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
     TEXT,
     TIME,
     USERS,
@@ -53,6 +57,14 @@ def reset(warehouse: Warehouse) -> None:
     create_tables(warehouse)
 
 
+def sized_for_delivery(warehouse: Warehouse) -> Warehouse:
+    """The warehouse in a session whose shuffles suit the staged rows and the stored catalogue."""
+    tables = (STAGING_EVENTS, STAGING_SONGS, SONGS)
+    count = union_all(warehouse.read(table).select() for table in tables).count()
+    spark = sized_session(warehouse.spark, count, EVENTS_PER_TASK)
+    return warehouse if spark is warehouse.spark else Warehouse(spark, warehouse.location)
+
+
 def new_artists(warehouse: Warehouse, songs: DataFrame) -> Change:
     """The unseen artists, each as its first record describes it."""
     return _first_seen(ARTISTS, songs, warehouse.read(ARTISTS))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the library's jobs are written for."""
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -35,6 +36,13 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return sibling
 
 
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """A session's setting of a size, such as "64MB", as a number of bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

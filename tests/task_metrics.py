@@ -9,10 +9,11 @@ class Stage(NamedTuple):
     shuffled_rows: int
     shuffled_bytes: int
     written_bytes: int
+    most_fetched_rows: int
 
 
 def with_stages(spark, action: Callable) -> tuple:
-    """What an action returns, and what each of its stages shuffled and wrote."""
+    """What an action returns, and what each stage shuffled, wrote, and fetched in one task."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,7 +24,13 @@ def with_stages(spark, action: Callable) -> tuple:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
-    return result, [
-        Stage(stage.shuffleWriteRecords(), stage.shuffleWriteBytes(), stage.outputBytes())
-        for stage in map(store.lastStageAttempt, numbers)
-    ]
+    maximum = context._gateway.new_array(context._jvm.double, 1)
+    maximum[0] = 1.0
+
+    def measured(stage) -> Stage:
+        tasks = store.taskSummary(stage.stageId(), stage.attemptId(), maximum)
+        most = tasks.get().shuffleReadMetrics().readRecords().head() if tasks.isDefined() else 0
+        shuffled = stage.shuffleWriteRecords(), stage.shuffleWriteBytes()
+        return Stage(*shuffled, stage.outputBytes(), int(most))
+
+    return result, [measured(store.lastStageAttempt(number)) for number in numbers]

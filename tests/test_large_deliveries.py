@@ -4,7 +4,11 @@ from pyspark.sql import functions as F
 
 from playmart.operators.arranged import unseen_by_date
 from playmart.operators.keyed import no_rows, union_all
-from playmart.schemas import STAGING_EVENTS
+from playmart.operators.partitions import sized_session
+from playmart.plans import bulk, recovery
+from playmart.schemas import LOG_RECORDS, SONG_RECORDS, SONGPLAYS, STAGING_EVENTS, TIME
+from tests.helpers import NOON
+from tests.task_metrics import with_stages
 
 
 def events(spark, count: int, tasks: int):
@@ -35,3 +39,63 @@ def test_staged_events_are_read_in_small_tasks_however_well_they_compress(spark,
     staged = warehouse.read(STAGING_EVENTS)
     assert staged.sparkSession is spark
     assert sorted(rows_per_task(staged)) == [100_000, 250_000, 250_000]
+
+
+def test_no_task_of_a_load_and_reload_gets_most_of_the_plays(spark, warehouse, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # The songs and plays are made up. The first play is quarantined for its gender.
+    place = "'a.json' AS file_path", "id AS line_no"
+    ids = "string(id) AS song_id", "'A1' AS artist_id"
+    songs = spark.range(1000).selectExpr(
+        *place, *ids, "string(id) AS title", "'Band' AS artist_name", "200D AS duration"
+    )
+    logs = spark.range(600_000).selectExpr(
+        *place,
+        f"{NOON} + id * 4000 AS ts",
+        "string(id % 100 + 1) AS user_id",
+        "if(id = 0, 'too long', 'F') AS gender",
+        "string(id % 1000) AS song",
+        "'Band' AS artist",
+        "200D AS length",
+    )
+    songs = union_all([no_rows(spark, SONG_RECORDS), songs])
+    logs = union_all([no_rows(spark, LOG_RECORDS), logs])
+
+    def load_and_reload() -> None:
+        bulk.load_records(warehouse, songs, logs)
+        recovery.reload_without_long_text(warehouse)
+
+    _, stages = with_stages(spark, load_and_reload)
+    matched = warehouse.read(SONGPLAYS).where("song_id = song")
+    assert matched.count() == warehouse.read(TIME).count() == 600_000
+    assert 0 < max(stage.most_fetched_rows for stage in stages) < 300_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_the_join_that_enriches_new_facts_gets_more_tasks_too(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = events(spark, 600_000, tasks=8)
+    known = spark.range(1, 1001, numPartitions=2).selectExpr("id AS user_id", "true AS is_known")
+
+    def enriched(new):
+        return new.join(known, "user_id", "left").withColumn("task", F.spark_partition_id())
+
+    facts = unseen_by_date(rows, rows.limit(0), ["start_time", "user_id"], enriched)
+    tasks = facts.groupBy("task").agg(F.count("*"), F.count("is_known")).collect()
+    _, sizes, matches = zip(*tasks)
+    assert (sum(sizes), sum(matches)) == (600_000, 1000) and max(sizes) < 300_000
+
+
+def test_a_sized_session_keeps_finer_settings(spark, configure):
+    finer = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    }
+    for name, value in finer.items():
+        configure(name, value)
+    sized = sized_session(spark, count=100, rows_per_task=10)
+    assert {name: sized.conf.get(name) for name in finer} == finer
