@@ -1,6 +1,7 @@
 """Deduplicating rows, comparing them with a table and laying them out by date in one shuffle."""
 
 from collections.abc import Callable, Sequence
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ def unseen_by_date(
     The first of the `keys` is a time. Rows and stored keys meet in buckets of a date, so the result
     can be written by date as it is. A task sorts all its buckets, so there is a partition for every
     `EVENTS_PER_TASK`, however few the session has. `enrich` may add columns to the rows before that
-    shuffle. A sample only shapes the plan: it sizes the buckets, and names early copies of keys
-    that were sent very often, so that later copies are dropped where they are read.
+    shuffle. One sample only shapes the plan: it sizes the buckets and the shuffle, and names early
+    copies of keys that were sent very often, so that later copies are dropped where they are read.
     """
     key, arrival = F.struct(*keys), F.struct(*ARRIVAL)
 
@@ -39,7 +40,10 @@ def unseen_by_date(
     rows, stored = dated(rows), dated(stored.select(*keys))
     arrivals = union_all([rows.select(*stored.columns, *ARRIVAL), stored])
     # This is one short row per date of the calendar.
-    layout = F.broadcast(_layout(arrivals, keys))
+    layout = _layout(arrivals, keys)
+    per_date = layout.toArrow()
+    count = _rows_at_most(sum(per_date["_sampled"].to_pylist()))
+    layout = F.broadcast(rows.sparkSession.createDataFrame(per_date, layout.schema))
 
     def thinned(side: DataFrame) -> DataFrame:
         early = F.try_element_at("_early_copies", key)
@@ -49,15 +53,15 @@ def unseen_by_date(
     both = (
         thinned(union_all([enrich(thinned(rows).select(rows.columns)), stored]))
         .withColumn("_bucket", F.pmod(F.xxhash64(key), F.coalesce("_buckets", F.lit(1))))
-        .drop("_buckets", "_early_copies")
+        .drop("_sampled", "_buckets", "_early_copies")
     )
-    both = in_bounded_tasks(both, [DATE_COLUMN, "_bucket"], arrivals.count(), EVENTS_PER_TASK)
+    both = in_bounded_tasks(both, [DATE_COLUMN, "_bucket"], count, EVENTS_PER_TASK)
     firsts = first_per_key(both, [DATE_COLUMN, "_bucket", *keys])
     return firsts.dropna(subset="file_path").drop("_bucket")
 
 
 def _layout(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per date, its number of `_buckets`, and for its hottest keys the arrival of an early copy."""
+    """Per date, its `_sampled` rows, its `_buckets`, and an early arrival of each hottest key."""
     copies = (
         arrivals.sample(_SAMPLE_FRACTION, seed=0)
         .groupBy(DATE_COLUMN, F.struct(*keys).alias("key"))
@@ -66,6 +70,12 @@ def _layout(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = F.when(F.col("count") >= _SAMPLED_COPIES_OF_HOT_KEY, F.struct("count", "key", "arrival"))
     hottest = F.slice(F.sort_array(F.collect_list(hot), asc=False), 1, _HOT_KEYS_PER_DATE)
     return copies.groupBy(DATE_COLUMN).agg(
+        F.sum("count").alias("_sampled"),
         F.ceil(F.sum("count") / _SAMPLED_ROWS_PER_BUCKET).alias("_buckets"),
         F.map_from_arrays(hottest["key"], hottest["arrival"]).alias("_early_copies"),
     )
+
+
+def _rows_at_most(sampled: int) -> int:
+    """The rows behind a sample, plus three standard errors so that chance makes no task larger."""
+    return int((sampled + 3 * sqrt(sampled)) / _SAMPLE_FRACTION)

@@ -131,12 +131,18 @@ def plays_load_resume(
     warehouse = working_warehouse(spark, data_dir, location)
     delivery = _delivery(spark, data_dir)
     plays.load_records(warehouse, *delivery, plays.PlaysOptions(stop_before=stop_before))
-    at_stop = warehouse.read(SONGPLAYS).groupBy("user_id").agg(F.count("*").alias("plays_at_stop"))
+    version = warehouse.version(SONGPLAYS)
+    at_stop = warehouse.read(SONGPLAYS).withColumn("at_stop", F.lit(True))
 
     reopened = Warehouse(spark, warehouse.location)
     plays.load_records(reopened, *delivery)
-    at_end = reopened.read(SONGPLAYS).groupBy("user_id").agg(F.count("*").alias("plays"))
-    users = reopened.read(USERS).join(at_stop, "user_id", "left").join(at_end, "user_id", "left")
+    added = reopened.appended_since(SONGPLAYS, version).withColumn("at_stop", F.lit(False))
+    counts = (
+        at_stop.union(added)
+        .groupBy("user_id")
+        .agg(F.count_if("at_stop").alias("plays_at_stop"), F.count("*").alias("plays"))
+    )
+    users = reopened.read(USERS).join(counts, "user_id", "left")
     return users.fillna(0, ["plays_at_stop", "plays"])
 
 

@@ -10,10 +10,11 @@ class Stage(NamedTuple):
     shuffled_bytes: int
     written_bytes: int
     most_fetched_rows: int
+    read_rows: int
 
 
 def with_stages(spark, action: Callable) -> tuple:
-    """What an action returns, and what each stage shuffled, wrote, and fetched in one task."""
+    """What an action returns, and what each stage shuffled, wrote, fetched in one task and read."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -31,6 +32,6 @@ def with_stages(spark, action: Callable) -> tuple:
         tasks = store.taskSummary(stage.stageId(), stage.attemptId(), maximum)
         most = tasks.get().shuffleReadMetrics().readRecords().head() if tasks.isDefined() else 0
         shuffled = stage.shuffleWriteRecords(), stage.shuffleWriteBytes()
-        return Stage(*shuffled, stage.outputBytes(), int(most))
+        return Stage(*shuffled, stage.outputBytes(), int(most), stage.inputRecords())
 
     return result, [measured(store.lastStageAttempt(number)) for number in numbers]
