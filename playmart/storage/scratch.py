stream_load_star: read and clean each batch once

Symptom: Every step of a batch read all 15 columns of its files and cleaned them again, and the batch's distinct instants were shuffled twice just to be measured.
Evidence: The two batches of 1.7 million log records were scanned 7 and 10 times, which made 14.5 million of the 21.9 million rows read.
Fix: The cleaned plays and their distinct instants stay on the executors' disks, not in memory, until the batch is written or fails.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1091 s, shuffle 4.14 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 9.95 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5957 -> 4145 s, shuffle 27.08 -> 26.78 GB, spill 0.00 -> 0.00 GB, read 46.63 -> 56.51 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1585 -> 1029 s, shuffle 3.90 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 9.91 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -6,12 +6,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.storage.files import Folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_FOR_KEEPING_ON_DISK = {
+    # Without this, a few rows would take a task for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Blocks are compressed on their way to disk, so encoding each column first mostly costs time.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # Computes a table once, and returns it as read from its files.
 Store = Callable[[DataFrame], DataFrame]
 
@@ -62,6 +70,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, for rows of any size: they lie on the executors' disks, as a shuffle's do."""
+    conf = rows.sparkSession.conf
+    earlier = {name: conf.get(name) for name in _FOR_KEEPING_ON_DISK}
+    for name, value in _FOR_KEEPING_ON_DISK.items():
+        conf.set(name, value)
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+        for name, value in earlier.items():
+            conf.set(name, value)
+
+
 @contextmanager
 def prompt_cleanup(spark: SparkSession, seconds: float = 10.0) -> Iterator[None]:
     """During a block, free the shuffle files that nothing refers to any more every few `seconds`.

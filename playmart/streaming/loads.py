@@ -26,7 +26,7 @@ from playmart.schemas import (
 from playmart.sources.events import level_events
 from playmart.sources.json_lines import parse_events
 from playmart.sources.lines import is_empty_object, located, numbered, record_lines, with_serial
-from playmart.storage.scratch import cached
+from playmart.storage.scratch import cached, kept_on_disk
 from playmart.storage.tables import Change, Mark
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import Stream
@@ -95,14 +95,19 @@ def _load_songplays(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None
 
 
 def _load_star(warehouse: Warehouse, plays: DataFrame, batch: Mark) -> None:
-    """Add unseen instants, upsert users by their last play, and only then show the new facts."""
-    dates, lookup = star.dates_to_compare(warehouse, plays), star.stored_lookup(warehouse)
-    warehouse.apply(
-        star.new_instants(warehouse, plays, dates, monday_first=True, few_instants=True),
-        _changed_users(warehouse, USERS, star.users_of_plays(plays), ["level"]),
-        star.new_songplays(warehouse, plays, lookup, dates, few_instants=True),
-        once=batch,
-    )
+    """Add unseen instants, upsert users by their last play, and only then show the new facts.
+
+    Spark reads and cleans all columns of a batch for every use of it, so the batch is kept. So are
+    its distinct instants, by which both the time table and the facts narrow their stored rows.
+    """
+    with kept_on_disk(plays), kept_on_disk(plays.select("start_time").distinct()) as instants:
+        dates, lookup = star.dates_to_compare(warehouse, instants), star.stored_lookup(warehouse)
+        warehouse.apply(
+            star.new_instants(warehouse, plays, dates, monday_first=True, few_instants=True),
+            _changed_users(warehouse, USERS, star.users_of_plays(plays), ["level"]),
+            star.new_songplays(warehouse, plays, lookup, dates, few_instants=True),
+            once=batch,
+        )
 
 
 def _latest_levels(records: DataFrame) -> DataFrame:

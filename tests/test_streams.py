@@ -207,6 +207,39 @@ def test_streamed_plays_reach_the_hourly_report_and_their_folders_are_merged(
     assert warehouse.scattered_dates(SONGPLAYS) == warehouse.scattered_dates(TIME) == []
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_star_stream_reads_each_batch_once(spark, warehouse, configure, tmp_path, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The plays are made up: some are repeated, and those of the last batch all lack a key.
+    keyless = [play(ts=None), play(user_id=None), play(user_id=""), play(user_id="NaN")]
+    first = [play(last_name="First"), play(), play(user_id="0", song=None), *keyless]
+    second = [play(last_name="Second", level=None), play(user_id="02", ts=NOON + 1, song="NaN")]
+    landing = str(tmp_path / "landing")
+    for number, records in enumerate([first, second, keyless]):
+        rows = frame(spark, LOG_RECORDS, in_one_file(records, f"{number}.json"))
+        rows.coalesce(1).write.parquet(f"{landing}/{number}")
+        query = runner.start(loads.LOAD_STAR, warehouse, landing)
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == len(records)
+
+    assert rows_of(warehouse.read(TIME), "start_time") == [(at(NOON),), (at(NOON + 1),)]
+    users = rows_of(warehouse.read(USERS), "user_id", "last_name", "level")
+    assert users == [(0, None, "free"), (1, "First", None), (2, None, "free")]
+    facts = rows_of(warehouse.read(SONGPLAYS), "user_id", "level", "song")
+    assert facts == [(0, "free", None), (1, "free", "Title"), (2, "free", None)]
+
+
+def test_a_crashed_batch_is_not_left_on_the_executors(spark, warehouse, feed, crash_at):
+    def kept() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    earlier = kept()
+    crash_at(warehouse, SONGPLAYS.name)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        feed(loads.LOAD_STAR, [play()])
+    assert kept() <= earlier
+
+
 def test_a_wave_that_was_not_landed_whole_is_never_read(spark, warehouse, tmp_path, monkeypatch):
     delivered = in_one_file([{"line": json_line(play())}])
     lines = read_table(spark, write_dataset(tmp_path / "data", log_lines=delivered), "log_lines")
