@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import is_play
 from playmart.operators.joins import lookup_join
+from playmart.operators.keyed import union_all
 from playmart.operators.partitions import spread
 from playmart.operators.sequences import with_position
 from playmart.plans import bulk, staging, star
-from playmart.schemas import BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, Table, struct
+from playmart.schemas import ARRIVAL, BIGINT, STAGING_EVENTS, STAGING_SONGS, TEXT, Table, struct
 from playmart.session import side_by_side
 from playmart.sources.json_lines import parse_events, parse_songs
 from playmart.sources.lines import first_of_each_file, in_json_file, read_json_trees, record_lines
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import kept_on_disk, materialize
 from playmart.storage.tables import Change
 from playmart.storage.warehouse import Warehouse
 
@@ -71,7 +72,9 @@ def load_folders(
 ) -> dict[str, Progress]:
     """Load the JSON files at any depth of two folder trees."""
     song_lines, log_lines = read_json_trees(warehouse.spark, song_folder, log_folder)
-    return load_lines(warehouse, song_lines, log_lines, options)
+    # Numbering the lines of so many tiny files takes a shuffle, which hashing and staging share.
+    with kept_on_disk(song_lines):
+        return load_lines(warehouse, song_lines, log_lines, options)
 
 
 def load_lines(
@@ -184,14 +187,23 @@ def _load(
 
 
 def _file_states(source: _Source, loaded: DataFrame) -> DataFrame:
-    """Each file as `LOADED_FILES` would list it, and whether it is `loaded`, `due` or `later`."""
-    files = source.rows.groupBy(F.lit(source.name).alias("source"), "file_path").agg(
-        F.max("line_no").alias("last_line"),
-        F.bit_xor(F.xxhash64(*source.rows.columns)).alias("content_hash"),
+    """Each file as `LOADED_FILES` would list it, and whether it is `loaded`, `due` or `later`.
+
+    A file meets its entry in `loaded` in the same shuffle that sums up its rows.
+    """
+    delivered = source.rows.select(*ARRIVAL, F.xxhash64(*source.rows.columns).alias("row_hash"))
+    listed = loaded.where(F.col("source") == source.name).drop("source")
+    last_line, content_hash = F.max("line_no"), F.bit_xor("row_hash")
+    is_loaded = (last_line == F.max("last_line")) & (content_hash == F.max("content_hash"))
+    is_later = F.col("file_path") >= F.lit(source.options.stop_before)
+    state = F.when(is_loaded, "loaded").when(is_later, "later").otherwise("due")
+    files = (
+        union_all([delivered, listed])
+        .groupBy(F.lit(source.name).alias("source"), "file_path")
+        .agg(last_line.alias("last_line"), content_hash.alias("content_hash"), state.alias("state"))
     )
-    later = F.when(F.col("file_path") >= F.lit(source.options.stop_before), "later")
-    compared = files.join(loaded.withColumn("state", F.lit("loaded")), loaded.columns, "left")
-    return compared.withColumn("state", F.coalesce("state", later, F.lit("due")))
+    # A listed file that isn't in this delivery has no rows, and so no hash.
+    return files.dropna(subset="content_hash")
 
 
 def _file_groups(files: DataFrame, files_per_commit: int | None) -> list[Row]:

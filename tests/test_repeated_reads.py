@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 
 from playmart.operators.arranged import unseen_by_date
+from playmart.plans import plays
 from playmart.plans.jobs import plays_load_resume
-from tests.helpers import NOON, in_one_file, play, rows_of, song, write_dataset
+from playmart.schemas import LOG_RECORDS, SONG_RECORDS, SONGS, STAGING_EVENTS
+from tests.helpers import NOON, frame, in_one_file, play, rows_of, song, write_dataset, write_tree
 from tests.task_metrics import with_stages
 
 
@@ -42,3 +44,33 @@ def test_a_resumed_load_reads_each_fact_once_for_both_counts(spark, tmp_path, st
     counts = rows_of(users, "user_id", "plays_at_stop", "plays")
     assert counts == [(0, at_stop[1], 1), (1, at_stop[0], 2)]
     assert read == len(counts) + sum(facts for *_, facts in counts)
+
+
+def test_song_lines_are_numbered_once_for_hashing_and_staging(spark, warehouse, tmp_path):
+    lines = ["", song(), *[song(song_id="S2")] * 98]
+    folders = write_tree(tmp_path / "songs", {"a.json": lines}), write_tree(tmp_path / "logs", {})
+    _, read = with_rows_read(spark, lambda: plays.load_folders(warehouse, *folders))
+    assert rows_of(warehouse.read(SONGS), "song_id") == [("S1",)]
+    # The lines are copied, measured per block and numbered.
+    assert read // len(lines) == 3
+
+
+def test_files_meet_the_loaded_ones_in_the_shuffle_that_hashes_them(spark, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    songs = [song(file_path=f"{number}.json", line_no=1) for number in range(100)]
+    records = frame(spark, SONG_RECORDS, songs), frame(spark, LOG_RECORDS, [])
+    plays.load_records(warehouse, *records)
+    progress, stages = with_stages(spark, lambda: plays.load_records(warehouse, *records))
+    assert progress == {"songs": (100, 100), "logs": (0, 0)}
+    assert sum(stage.shuffled_rows for stage in stages) // len(songs) == 2
+
+
+def test_only_a_file_with_the_same_source_and_rows_counts_as_loaded(spark, warehouse):
+    songs = frame(spark, SONG_RECORDS, in_one_file([song(), song()], "same.json"))
+    same, gone, twice = (in_one_file([play()], f"{n}.json") for n in ("same", "gone", "twice"))
+    odd = [play(file_path="unnumbered.json"), play(line_no=1), *in_one_file([{}], "nulls.json")]
+    for records in (same + gone + twice + odd, same + 2 * twice + odd):
+        progress = plays.load_records(warehouse, songs, frame(spark, LOG_RECORDS, records))
+    assert progress == {"songs": (1, 1), "logs": (5, 5)}
+    staged = rows_of(warehouse.read(STAGING_EVENTS), "file_path")
+    assert staged == [("twice.json",), ("twice.json",), ("unnumbered.json",)]
